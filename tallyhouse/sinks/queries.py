@@ -8,7 +8,7 @@ from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD
 from tallyhouse.sinks.database import Table, session_database
-from tallyhouse.sinks.loading import LoadOptions, is_too_wide, load, upsert, write_jdbc
+from tallyhouse.sinks.loading import LoadOptions, fits, load, upsert, write_jdbc
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources.tables import CURATED, RAW, SERVING, read_table
 from tallyhouse.sources.tree import partition_sizes, read_tree
@@ -46,7 +46,7 @@ def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_overwrite_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database table of the serving rows, after it was emptied and loaded with the raw rows."""
     database, table = session_database(spark), _new_table()
-    load(read_table(spark, data_dir, SERVING).where(~is_too_wide(table)), database, table)
+    load(read_table(spark, data_dir, SERVING).where(fits(table)), database, table)
     load(decode_rows(read_table(spark, data_dir, RAW)), database, table, overwrite=True)
     return database.read(spark, table)
 
@@ -54,7 +54,7 @@ def jdbc_overwrite_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
 def jdbc_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new database table of bounded text columns, holding the curated rows that fit."""
     database, table = session_database(spark), _new_table()
-    load(read_table(spark, data_dir, CURATED).where(~is_too_wide(table)), database, table)
+    load(read_table(spark, data_dir, CURATED).where(fits(table)), database, table)
     return database.read(spark, table)
 
 
