@@ -1,0 +1,254 @@
+"""The command line: one sub-command for each job, and ``query`` for the ready-made queries."""
+
+from __future__ import annotations
+
+import inspect
+import logging
+import os
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.catalogue import QUERIES
+from tallyhouse.errors import JobError
+from tallyhouse.plans import corrections, curate, deliveries, end_to_end, maintenance, publish
+from tallyhouse.questionnaire import HOUSEHOLD, PARTITION
+from tallyhouse.sinks.catalog import register_tree
+from tallyhouse.sinks.database import BATCH_SIZE, CONNECTIONS, PASSWORD_VARIABLE, Database
+from tallyhouse.sinks.loading import LoadOptions
+from tallyhouse.sources.csv import CsvOptions, parse_position_map
+from tallyhouse.sources.deliveries import read_delivered
+from tallyhouse.sources.tables import RAW, REVISIONS, read_table
+from tallyhouse.sources.tree import read_checked
+from tallyhouse.streaming.corrections import start_revision_log, start_upserts
+from tallyhouse.streaming.curation import start_curation
+from tallyhouse.streaming.figures import start_arrival_monitor, start_symptom_figures
+from tallyhouse.streaming.runner import StreamOptions, drain, stream_table
+
+log = logging.getLogger(__name__)
+
+SHOWN_ROWS = 50
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. A job that refuses its input gives exit status 1 and says why."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    if args.command == "list":
+        for name, query in sorted(QUERIES.items()):
+            print(f"{name}: {inspect.getdoc(query)}")
+        return 0
+    spark = SparkSession.builder.appName(f"tallyhouse {args.command}").getOrCreate()
+    try:
+        args.job(spark, args)
+    except JobError as error:
+        log.error("%s refused: %s", args.command, error)
+        return 1
+    return 0
+
+
+def _curate(spark: SparkSession, args: Namespace) -> None:
+    """Turn a tree of coded CSV files into the labelled, partitioned Parquet tree."""
+    curate.curate_csv(spark, args.source, args.target, _csv_options(args), args.hold_back)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Check and count a curated tree, and load every row into the database."""
+    publish.publish(
+        spark, args.source, _database(args), args.table, args.overwrite, _load_options(args),
+        args.set_aside,
+    )
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    """Curate, reload the database, and confirm that no layer lost or gained rows."""
+    counts = end_to_end.curate_and_publish(
+        spark, args.source, args.target, _database(args), args.table, _csv_options(args),
+        _load_options(args),
+    )
+    _show(counts.orderBy(*PARTITION))
+
+
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Reload only those partitions of the database table that differ from the curated tree."""
+    curated = read_checked(spark, args.source, HOUSEHOLD.serving_schema)
+    actions = publish.repair(
+        curated, _database(args), args.table, _load_options(args), args.set_aside
+    )
+    _show(actions.where("action != 'kept'").orderBy(*PARTITION))
+
+
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Replay all deliveries in order into one tree, skipping those that the ledger has."""
+    deliveries.backfill(*read_delivered(spark, args.data_dir), args.target, args.ledger)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge the corrections feed into a curated tree that keeps row ids."""
+    revisions = read_table(spark, args.data_dir, REVISIONS)
+    corrections.merge_into_tree(revisions, args.target, args.rejected)
+
+
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the corrections feed into a database table that is keyed by row id."""
+    revisions = read_table(spark, args.data_dir, REVISIONS)
+    corrections.merge_into_database(
+        revisions, _database(args), args.table, args.rejected, options=_load_options(args)
+    )
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the fragmented partitions of a curated tree into the fewest files."""
+    maintenance.compact(spark, args.target, args.rows_per_file)
+
+
+def _upgrade(spark: SparkSession, args: Namespace) -> None:
+    """Copy a tree whose months have different columns to a tree with one schema."""
+    _show(maintenance.upgrade_schema(spark, args.source, args.target).report)
+
+
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Make a curated tree queryable by name, or bring its partitions up to date."""
+    register_tree(spark, args.name, args.source, HOUSEHOLD.curated_schema, PARTITION)
+
+
+def _stream_curate(spark: SparkSession, args: Namespace) -> None:
+    """Curate raw rows as they land; those without a period go to the quarantine."""
+    raw = stream_table(spark, args.data_dir, RAW)
+    drain(*start_curation(raw, args.target, args.quarantine, _stream_options(args)))
+
+
+def _stream_symptoms(spark: SparkSession, args: Namespace) -> None:
+    """Keep symptom prevalence by month and state current while raw rows land."""
+    raw = stream_table(spark, args.data_dir, RAW)
+    drain(start_symptom_figures(raw, args.target, _stream_options(args)))
+
+
+def _stream_arrivals(spark: SparkSession, args: Namespace) -> None:
+    """Watch the volume and quality of landing rows over sliding seven-day windows."""
+    raw = stream_table(spark, args.data_dir, RAW)
+    drain(start_arrival_monitor(raw, args.target, _stream_options(args)))
+
+
+def _stream_log(spark: SparkSession, args: Namespace) -> None:
+    """Add each correction to a log exactly once, however often the feed sends it."""
+    revisions = stream_table(spark, args.data_dir, REVISIONS)
+    drain(start_revision_log(revisions, args.target, _stream_options(args)))
+
+
+def _stream_upsert(spark: SparkSession, args: Namespace) -> None:
+    """Upsert corrections as they arrive, never letting an older one overwrite a newer one."""
+    revisions = stream_table(spark, args.data_dir, REVISIONS)
+    options = _stream_options(args), _load_options(args)
+    drain(start_upserts(revisions, _database(args), args.table, args.rejected, *options))
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over the tables of a data folder."""
+    result = QUERIES[args.query](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("tallyhouse", description="Jobs for coded household questionnaires.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    csv, database, stream = _csv_arguments(), _database_arguments(), _stream_arguments()
+
+    def command(name: str, job: Callable, paths: str, *groups: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=groups)
+        added.set_defaults(job=job)
+        for path in paths.split():
+            added.add_argument(path)
+        return added
+
+    curating = command("curate", _curate, "source target", csv)
+    curating.add_argument(
+        "--hold-back", action="store_true", help="leave out files whose path has no period"
+    )
+    publishing = command("publish", _publish, "source", database)
+    publishing.add_argument("--overwrite", action="store_true", help="replace the table's rows")
+    command("run", _run, "source target", csv, database)
+    for loading in (publishing, command("repair", _repair, "source", database)):
+        loading.add_argument("--set-aside", help="folder for rows too wide for the table")
+    command("backfill", _backfill, "data_dir target ledger")
+    command("merge", _merge, "data_dir target rejected")
+    command("upsert", _upsert, "data_dir rejected", database)
+    compacting = command("compact", _compact, "target")
+    compacting.add_argument("--rows-per-file", type=_positive, default=maintenance.ROWS_PER_FILE)
+    command("upgrade", _upgrade, "source target")
+    command("register", _register, "source name")
+    command("stream-curate", _stream_curate, "data_dir target quarantine", stream)
+    command("stream-symptoms", _stream_symptoms, "data_dir target", stream)
+    command("stream-arrivals", _stream_arrivals, "data_dir target", stream)
+    command("stream-log", _stream_log, "data_dir target", stream)
+    command("stream-upsert", _stream_upsert, "data_dir rejected", stream, database)
+    querying = command("query", _query, "")
+    querying.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'list'")
+    querying.add_argument("data_dir", help="the folder that holds the tables")
+    querying.add_argument("--output", help="new folder for the whole result, as Parquet")
+    commands.add_parser("list", help="Name and describe the ready-made queries.")
+    return parser
+
+
+def _csv_arguments() -> ArgumentParser:
+    group = ArgumentParser(add_help=False)
+    group.add_argument("--delimiter", default=",", help="used as given; a comma by default")
+    group.add_argument("--no-header", action="store_true", help="pick fields by --positions")
+    group.add_argument("--positions", default="{}", help='1-based, as JSON: {"UF": 2, ...}')
+    group.add_argument("--strict", action="store_true", help="fail if a wanted field is absent")
+    group.add_argument("--multiline", action="store_true", help="allow line breaks in fields")
+    return group
+
+
+def _csv_options(args: Namespace) -> CsvOptions:
+    return CsvOptions(
+        delimiter=args.delimiter or ",",
+        header=not args.no_header,
+        strict=args.strict,
+        positions=parse_position_map(args.positions),
+        multiline=args.multiline,
+    )
+
+
+def _database_arguments() -> ArgumentParser:
+    group = ArgumentParser(add_help=False)
+    group.add_argument("--url", required=True, help="JDBC address of the database")
+    group.add_argument("--table", required=True, help="created if it does not exist")
+    group.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    group.add_argument("--batch-size", type=_positive, default=BATCH_SIZE, help="rows per insert")
+    group.add_argument("--writers", type=_positive, default=CONNECTIONS, help="most connections")
+    return group
+
+
+def _database(args: Namespace) -> Database:
+    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
+
+
+def _load_options(args: Namespace) -> LoadOptions:
+    return LoadOptions(args.batch_size, args.writers)
+
+
+def _stream_arguments() -> ArgumentParser:
+    group = ArgumentParser(add_help=False)
+    group.add_argument("--checkpoint", required=True, help="shared folder to resume from")
+    group.add_argument("--interval", help="such as '5 minutes'; by default, drain and stop")
+    return group
+
+
+def _stream_options(args: Namespace) -> StreamOptions:
+    return StreamOptions(args.checkpoint, args.interval)
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise ArgumentTypeError(f"not a positive whole number: {text!r}")
+    return int(text)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(SHOWN_ROWS, truncate=False)
