@@ -6,56 +6,63 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import is_valid, is_yes
-from tallyhouse.functions.shapes import as_rows, bit_mask, first_that_holds, has_bit
-from tallyhouse.operators.counts import count_by, counts_side_by_side
+from tallyhouse.functions.codes import labels
+from tallyhouse.functions.periods import SOURCE_PATH
+from tallyhouse.functions.shapes import first_that_holds
+from tallyhouse.operators.counts import count_by
+from tallyhouse.operators.decoding import dated
+from tallyhouse.operators.packing import packed_codes, unpack
+from tallyhouse.operators.revisions import winning_revisions
 from tallyhouse.questionnaire import ANSWERS, HOUSEHOLD, PERIOD
 from tallyhouse.sinks.tree import as_stored
 from tallyhouse.spec import Spec
 
 
-def refresh_impact(curated: DataFrame, batch: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
-    """What writing the decoded ``batch`` into the tree would do to each partition.
+def refresh_impact(curated: DataFrame, raw: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
+    """What curating ``raw`` into the tree would do to each partition.
 
     A partition is ``stale`` if its month is refreshed but the batch has no rows for its state.
+    Raw rows are counted by file and code first, so that only those counts need decoding.
     """
-    sides = {"n_old": curated, "n_new": batch}
-    stored = {name: as_stored(side, spec.partition_by) for name, side in sides.items()}
-    n_old, n_new = F.col("n_old"), F.col("n_new")
+    partition_by = spec.partition_by
+    codes = {field.source for field in spec.folder_fields}
+    files = dated(count_by(raw, [SOURCE_PATH, *codes], "n_new"), spec)
+    new = files.select("*", *labels(spec.folder_fields)).select(*partition_by, "n_new")
+    old = as_stored(count_by(curated, partition_by, "n_old"), partition_by)
+    sides = old.unionByName(new, allowMissingColumns=True).fillna(0, ["n_old", "n_new"])
+    n_old, n_new = F.sum("n_old"), F.sum("n_new")
     effects = {
         "added": n_old == 0,
         "replaced": n_new > 0,
         "stale": F.max(n_new).over(Window.partitionBy(*spec.period)) > 0,
     }
-    return counts_side_by_side(stored, spec.partition_by).select(
-        "*",
+    return sides.groupBy(*partition_by).agg(
+        n_old.alias("n_old"),
+        n_new.alias("n_new"),
         F.when(n_new > 0, n_new).otherwise(n_old).alias("n_after"),
         first_that_holds(effects, "untouched").alias("effect"),
     )
 
 
-def revision_impact(rows: DataFrame, winners: DataFrame) -> DataFrame:
-    """Each month's yes and valid answers before and after ``winners`` replace their rows.
+def revision_impact(raw: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each month's yes and valid answers before and after the latest revisions replace their rows.
 
-    Both inputs are decoded and have ``row_id``. The answers cross the join as two bit masks.
+    Rows cross the join packed, and only the distinct patterns of answers are spelled out.
     """
-    def packed(df: DataFrame) -> DataFrame:
-        yes, valid = bit_mask(map(is_yes, ANSWERS)), bit_mask(map(is_valid, ANSWERS))
-        return df.select("row_id", *PERIOD, yes.alias("yes"), valid.alias("valid"))
-
+    answers = Spec(tuple(map(HOUSEHOLD.field, ANSWERS)), HOUSEHOLD.period_patterns, PERIOD)
+    winners = winning_revisions(revisions, answers)
+    rows = dated(raw).select("row_id", *PERIOD, *packed_codes(answers.fields))
     replaced = winners.select("row_id", F.lit(False).alias("after"))
-    old = packed(rows).join(replaced, "row_id", "left").fillna(True, ["after"])
-    new = packed(winners).withColumns({"after": F.lit(True), "before": F.lit(False)})
-    both = old.withColumn("before", F.lit(True)).unionByName(new)
-    patterns = count_by(both, [*PERIOD, "before", "after", "yes", "valid"])
-
-    answers = patterns.select(*PERIOD, "before", "after", "n", as_rows(
-        {"question": name, "yes": has_bit(F.col("yes"), bit), "valid": has_bit(F.col("valid"), bit)}
-        for bit, name in enumerate(ANSWERS)
-    ))
-    counts = answers.groupBy(*PERIOD, "question").agg(*[
-        F.sum(F.when(F.col(side) & F.col(kind), F.col("n")).otherwise(0)).alias(f"{kind}_{side}")
+    old = rows.join(replaced, "row_id", "left").fillna(True, ["after"])
+    new = winners.select(*rows.columns, F.lit(True).alias("after"), F.lit(False).alias("before"))
+    both = old.withColumn("before", F.lit(True)).unionByName(new).drop("row_id")
+    patterns = unpack(count_by(both, both.columns))
+
+    long = patterns.unpivot([*PERIOD, "before", "after", "n"], list(ANSWERS), "question", "answer")
+    counts = long.groupBy(*PERIOD, "question").agg(*[
+        F.sum(F.when(F.col(side) & holds, F.col("n")).otherwise(0)).alias(f"{kind}_{side}")
         for side in ("before", "after")
-        for kind in ("yes", "valid")
+        for kind, holds in {"yes": is_yes("answer"), "valid": is_valid("answer")}.items()
     ])
     change = F.try_divide("yes_after", "valid_after") - F.try_divide("yes_before", "valid_before")
     return counts.withColumn("rate_change", change)

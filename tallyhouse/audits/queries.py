@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.audits import curated, deliveries, impact, raw
 from tallyhouse.operators import mapping
 from tallyhouse.operators.counts import differing_rows, period_counts, reconcile
-from tallyhouse.operators.decoding import decode_rows
-from tallyhouse.operators.revisions import winning_revisions
+from tallyhouse.operators.packing import pack, unpack
 from tallyhouse.questionnaire import PARTITION
 from tallyhouse.sources.deliveries import describe_files, read_delivered
 from tallyhouse.sources.tables import (
@@ -106,16 +105,14 @@ def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the curated table and the database table do not hold equally often."""
     left, right = (read_table(spark, data_dir, name) for name in (CURATED, SERVING))
-    return differing_rows(left, right)
+    return unpack(differing_rows(pack(left), pack(right)))
 
 
 def refresh_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitions that a refresh would add, replace or leave stale."""
-    batch = decode_rows(read_table(spark, data_dir, RAW))
-    return impact.refresh_impact(read_table(spark, data_dir, CURATED), batch)
+    return impact.refresh_impact(*[read_table(spark, data_dir, name) for name in (CURATED, RAW)])
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pending corrections would change each month's rates."""
-    rows = decode_rows(read_table(spark, data_dir, RAW), ["row_id"])
-    return impact.revision_impact(rows, winning_revisions(read_table(spark, data_dir, REVISIONS)))
+    return impact.revision_impact(*[read_table(spark, data_dir, name) for name in (RAW, REVISIONS)])

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.shapes import sum_of
+from tallyhouse.functions.shapes import sum_of, text_array, with_computed
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import write_batch
@@ -73,7 +73,7 @@ class Classifier:
             )
             weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
         effects = [part.tolist() for part in np.split(weights, np.cumsum(sizes)[:-1], axis=1)]
-        return cls(list(seen), list(seen.values()), intercepts.tolist(), [*features], levels, effects)
+        return cls([*seen], [*seen.values()], intercepts.tolist(), [*features], levels, effects)
 
     def save(self, spark: SparkSession, folder: str, version: str = "latest") -> str:
         """Store the model as one Parquet row, and return the path to :meth:`load` it from."""
@@ -97,7 +97,7 @@ class Classifier:
 
         scores = F.array(*map(score, range(len(self.classes)))).cast("array<double>")
         numbered = _with_level_numbers(rows, self.features, self.levels)
-        return numbered.select(*rows.columns, scores.alias("scores"))
+        return with_computed(numbered, {"scores": scores}).select(*rows.columns, "scores")
 
 
 def _level_column(feature: str) -> str:
@@ -107,9 +107,9 @@ def _level_column(feature: str) -> str:
 def _with_level_numbers(
     rows: DataFrame, features: Sequence[str], levels: Sequence[list[str]]
 ) -> DataFrame:
-    return rows.withColumns({
+    return with_computed(rows, {
         _level_column(name): F.coalesce(
-            F.array_position(F.lit(labels), F.col(name)).cast("int"), F.lit(0)
+            F.array_position(text_array(labels), F.col(name)).cast("int"), F.lit(0)
         )
         for name, labels in zip(features, levels)
     })

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_valid, count_where, is_no, is_symptomatic, is_yes
 from tallyhouse.functions.numbers import sampling_weight
-from tallyhouse.functions.shapes import as_rows
+from tallyhouse.functions.shapes import as_rows, with_computed
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.questionnaire import PERIOD, SYMPTOMS
@@ -27,7 +27,7 @@ def weighted_rates(raw: DataFrame) -> DataFrame:
     squares is expanded into sums that do not need the rate, so one pass is enough.
     """
     sampled = raw.where(F.col("psu_id").isNotNull())
-    weighted = sampled.select("*", as_rows([{"weight": sampling_weight(F.col("weight_text"))}]))
+    weighted = with_computed(sampled, {"weight": sampling_weight(F.col("weight_text"))})
     rows = decode_rows(weighted.dropna(subset="weight"), ["psu_id", "weight"])
 
     def weight_where(condition):

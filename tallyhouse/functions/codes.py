@@ -7,19 +7,17 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import band, lenient_int
+from tallyhouse.functions.numbers import band, band_number, lenient_int
 from tallyhouse.spec import Bands, Codebook, Field
 from tallyhouse.sql_text import spark_literal
 
 _SPELLED_CODE = r"\A0*([1-9][0-9]*)(?:\.0+)?\z"
 
 
-def look_up(key: Column, entries: Mapping[str, str]) -> Column:
+def look_up(key: Column, entries: Mapping[str, object], value_type: str = "string") -> Column:
     """The entry for ``key``, or null. Meant for short lists, as the search is linear."""
-    if not entries:
-        return F.lit(None).cast("string")
     literals = ", ".join(spark_literal(text) for entry in entries.items() for text in entry)
-    return F.try_element_at(F.expr(f"map({literals})"), key)
+    return F.try_element_at(F.expr(f"CAST(map({literals}) AS map<string, {value_type}>)"), key)
 
 
 def decode(code: Column, codebook: Codebook) -> Column:
@@ -50,11 +48,17 @@ def labels(fields: Iterable[Field]) -> list[Column]:
     return [label(field).alias(field.target) for field in fields]
 
 
-def is_lost(field: Field, value: Column | None = None) -> Column:
+def label_number(field: Field) -> Column:
+    """The place of the raw value's label among the labels of ``field``, from 0, or null."""
+    value, rule = F.col(field.source), field.rule
+    if isinstance(rule, Bands):
+        return band_number(lenient_int(value), rule)
+    numbers = {code: rule.labels.index(text) for code, text in rule.entries.items()}
+    return look_up(value, numbers, "bigint")
+
+
+def is_lost(field: Field) -> Column:
     """Whether a raw value says something, yet gives no label. Never null."""
-    value = F.col(field.source) if value is None else value
-    if isinstance(field.rule, Bands):
-        unreadable = lenient_int(value).isNull()
-    else:
-        unreadable = decode(value, field.rule).isNull()
-    return value.isNotNull() & unreadable & (value != "")
+    value = F.col(field.source)
+    read = lenient_int(value) if isinstance(field.rule, Bands) else decode(value, field.rule)
+    return value.isNotNull() & read.isNull() & (value != "")

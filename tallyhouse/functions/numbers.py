@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.shapes import sum_of, text_array
 from tallyhouse.spec import Bands
 
 _WHOLE_PART = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
@@ -14,16 +15,19 @@ _WEIGHT = r"\A[0-9]{1,9}(?:\.[0-9]{1,9})?\z"
 
 def lenient_int(text: Column) -> Column:
     """The whole part of a plain decimal number: ``" 34 "``, ``034`` and ``34.7`` all give 34."""
-    whole = F.regexp_extract(text, _WHOLE_PART, 1).try_cast("int")
-    return F.coalesce(whole, F.when(text.rlike(_FRACTION_ONLY), 0))
+    # Unmatched text must reach the cast as null: a cast that fails costs as much as 30 matches.
+    digits = F.get(F.regexp_extract_all(text, F.lit(_WHOLE_PART)), 0)
+    return F.coalesce(digits.try_cast("int"), F.when(text.rlike(_FRACTION_ONLY), 0))
+
+
+def band_number(number: Column, bands: Bands) -> Column:
+    """The place of the band that holds ``number``, from 0; null stays null."""
+    return sum_of((number >= edge).cast("long") for edge in bands.edges)
 
 
 def band(number: Column, bands: Bands) -> Column:
     """The label of the band that holds ``number``; null stays null."""
-    labelled = F.when(number.isNull(), F.lit(None).cast("string"))
-    for edge, label in zip(bands.edges, bands.labels):
-        labelled = labelled.when(number < edge, label)
-    return labelled.otherwise(bands.labels[-1])
+    return F.get(text_array(bands.labels), band_number(number, bands))
 
 
 def sampling_weight(text: Column) -> Column:

@@ -16,7 +16,7 @@ _MICROS_PER_DAY = 86_400_000_000
 
 def path_number(path: Column, pattern: str) -> Column:
     """The number in the first match of ``pattern`` anywhere in ``path``, or null."""
-    return F.regexp_extract(path, pattern, 1).try_cast("int")
+    return F.nullif(F.regexp_extract(path, pattern, 1), F.lit("")).try_cast("int")
 
 
 def has_period(spec: Spec = HOUSEHOLD) -> Column:

@@ -6,15 +6,22 @@ import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.sql_text import spark_literal
+
 
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array, built in one call to the JVM rather than one for each value."""
+    return F.expr(f"CAST(array({', '.join(map(spark_literal, values))}) AS array<string>)")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
@@ -36,12 +43,6 @@ def first_that_holds(cases: Mapping[object, Column], otherwise: object = None) -
     return chosen.otherwise(otherwise)
 
 
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """The sorted array of the names whose condition is true. Names must not hold commas."""
-    listed = F.concat_ws(",", *[F.when(conditions[name], name) for name in sorted(conditions)])
-    return F.array_remove(F.split(listed, ","), "")
-
-
 def bit_mask(conditions: Iterable[Column]) -> Column:
     """An integer whose bit ``i`` tells whether the ``i``-th condition is true."""
     return sum_of(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
@@ -51,12 +52,27 @@ def has_bit(mask: Column, bit: int) -> Column:
     return mask.bitwiseAND(1 << bit) != 0
 
 
+def names_in_mask(mask: Column, names: Sequence[str]) -> Column:
+    """The array of those ``names`` whose bit is set in a :func:`bit_mask`."""
+    return F.filter(text_array(names), lambda _, bit: F.bit_get(mask, bit) == 1)
+
+
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """A generator that turns each input row into ``rows``, whose values are columns or literals."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
     return F.inline(F.array(*structs))
 
 
+def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is evaluated once for a row, however it is used.
+
+    After ``withColumns``, Spark copies an expression into every filter on it, and may compile a
+    whole chain of steps into one method too long for the JVM to optimise. It does neither across
+    a generator.
+    """
+    return df.select("*", as_rows([columns]))
+
+
 def share_within(count: str, group: Sequence[str]) -> Column:
     """``count`` over its sum in ``group``. Only for aggregates with few rows in each group."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*group))

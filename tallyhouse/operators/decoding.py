@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import is_lost, label, labels, recover
 from tallyhouse.functions.periods import SOURCE_PATH, path_number
-from tallyhouse.functions.shapes import any_of, as_rows, names_that_hold, sum_of
+from tallyhouse.functions.shapes import any_of, bit_mask, names_in_mask, sum_of, with_computed
+from tallyhouse.operators.packing import packed_codes
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.spec import Codebook, Spec
 
@@ -21,8 +22,7 @@ def with_period(raw: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
     """Add the period columns from ``source_path``; each is null on its own if unmatched."""
     path = F.col(SOURCE_PATH)
     period = {name: path_number(path, pattern) for name, pattern in spec.period_patterns.items()}
-    # Filters are not pushed through a generator, so each pattern runs once for a row, not twice.
-    return raw.select("*", as_rows([period]))
+    return with_computed(raw, period)
 
 
 def lacks_period(spec: Spec = HOUSEHOLD) -> Column:
@@ -47,6 +47,14 @@ def to_curated(
     return rows.select(*keep, *spec.period, *labels(spec.fields))
 
 
+def to_packed(
+    rows: DataFrame, keep: Sequence[str | Column] = (), spec: Spec = HOUSEHOLD
+) -> DataFrame:
+    """Like :func:`to_curated`, with all labels but the partition's packed for a shuffle."""
+    labelled = [*labels(spec.folder_fields), *packed_codes(spec.file_fields)]
+    return rows.select(*keep, *spec.period, *labelled)
+
+
 def decode_rows(
     raw: DataFrame, keep: Sequence[str | Column] = (), spec: Spec = HOUSEHOLD
 ) -> DataFrame:
@@ -61,29 +69,31 @@ def decode_with_repairs(
 
     A label found by exact text never changes, and only the other values pay for a repair.
     """
-    coded = [field for field in spec.fields if isinstance(field.rule, Codebook)]
+    exact = {field.target: label(field) for field in spec.fields}
     repaired = {
-        field.target: F.coalesce(label(field), recover(F.col(field.source), field.rule))
-        for field in coded
+        field.target: F.coalesce(exact[field.target], recover(F.col(field.source), field.rule))
+        for field in spec.fields
+        if isinstance(field.rule, Codebook)
     }
-    rows = dated(raw, spec).select(
-        *keep,
-        *spec.period,
-        sum_of(label(field).isNotNull().cast("int") for field in coded).alias("n_exact"),
-        *[repaired.get(field.target, label(field)).alias(field.target) for field in spec.fields],
+    # In one projection, Spark computes each label once for both uses, in a method of its own.
+    n_repaired = sum_of(
+        (value.isNotNull() & exact[name].isNull()).cast("int") for name, value in repaired.items()
     )
-    n_labelled = sum_of(F.col(target).isNotNull().cast("int") for target in repaired)
-    return rows.select(*keep, (n_labelled - F.col("n_exact")).alias("n_repaired"), *spec.columns)
+    columns = [value.alias(name) for name, value in (exact | repaired).items()]
+    return dated(raw, spec).select(*keep, n_repaired.alias("n_repaired"), *spec.period, *columns)
 
 
-def faults(spec: Spec = HOUSEHOLD) -> dict[str, Column]:
-    """What can be wrong with a row of :func:`with_period`, by the column that is at fault."""
-    found = {SOURCE_PATH: lacks_period(spec)}
-    for source in spec.sources:
-        found[source] = any_of(is_lost(field) for field in spec.fields if field.source == source)
-    return found
-
+def split_by_faults(raw: DataFrame, spec: Spec = HOUSEHOLD) -> tuple[DataFrame, DataFrame]:
+    """The clean rows with their period, and the others as they came, with ``reasons``.
 
-def with_fault_reasons(raw: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
-    """Add the period and ``reasons``, the sorted names of the row's faulty columns."""
-    return with_period(raw, spec).select("*", as_rows([{"reasons": names_that_hold(faults(spec))}]))
+    The reasons are the sorted names of the faulty columns: a path without a period, and filled
+    fields that give no label.
+    """
+    faults = {SOURCE_PATH: lacks_period(spec)}
+    for source in spec.sources:
+        faults[source] = any_of(is_lost(field) for field in spec.fields if field.source == source)
+    names, found = sorted(faults), F.col("_faults")
+    checked = with_computed(with_period(raw, spec), {"_faults": bit_mask(map(faults.get, names))})
+    reasons = names_in_mask(found, names).alias("reasons")
+    faulty = checked.where(found != 0).select(*raw.columns, reasons)
+    return checked.where(found == 0).drop("_faults"), faulty

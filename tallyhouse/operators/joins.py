@@ -30,6 +30,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """``lookup``, marked for a broadcast if its measured size allows. For joins on unique keys."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyhouse.audits.deliveries import ACCEPTED, preflight
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import replace_partitions
-from tallyhouse.sources.deliveries import Delivery, decode_lines, describe_files
+from tallyhouse.sources.deliveries import Delivery, describe_files, packed_lines
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import (
     Partition,
@@ -23,11 +23,15 @@ from tallyhouse.sources.tree import (
     read_tree,
 )
 from tallyhouse.spec import Spec
+from tallyhouse.workspace import work_table
 
 log = logging.getLogger(__name__)
 
 DELIVERIES_PER_STEP = 50
 
+# For each partition, the turn of the last delivery that brought rows for it.
+Owners = dict[Partition, tuple[int, int]]
+
 
 def curate_deliveries(
     lines: DataFrame, deliveries: Sequence[Delivery], target: str, spec: Spec = HOUSEHOLD
@@ -38,7 +42,8 @@ def curate_deliveries(
     """
     rows, _ = _accepted_rows(lines, deliveries, spec)
     replace_partitions(rows, target, ["delivery_id", *spec.partition_by])
-    return read_tree(lines.sparkSession, target, rows.schema)
+    schema = StructType([rows.schema["delivery_id"], *spec.curated_schema])
+    return read_tree(lines.sparkSession, target, schema)
 
 
 def backfill(
@@ -59,7 +64,7 @@ def backfill(
     spark = lines.sparkSession
     entries = control_rows(read_ledger(spark, ledger, spec), "ledger entries")
     finished = {entry.delivery_id for entry in entries}
-    owners: dict[Partition, tuple[int, int]] = {}
+    owners: Owners = {}
     for entry in entries:
         _claim(owners, map(tuple, entry.partitions), (entry.delivered_at, entry.delivery_id))
 
@@ -86,24 +91,20 @@ def _ledger_schema(spec: Spec) -> StructType:
 
 
 def _apply_step(
-    lines: DataFrame,
-    step: Sequence[Delivery],
-    target: str,
-    owners: dict[Partition, tuple[int, int]],
-    spec: Spec,
+    lines: DataFrame, step: Sequence[Delivery], target: str, owners: Owners, spec: Spec
 ) -> list[tuple]:
     """Write what the step's deliveries win, update ``owners`` and return their ledger entries."""
-    rows, verdicts = _accepted_rows(lines, step, spec)
-    keys = ["delivery_id", *spec.partition_by]
-    brought = defaultdict(list)
-    for delivery_id, *partition in partitions_of(rows, keys):
-        brought[delivery_id].append(tuple(partition))
-    for delivery in step:
-        _claim(owners, brought[delivery.delivery_id], delivery.turn)
-    won = [(owner, *partition) for partition, (_, owner) in owners.items() if owner in verdicts]
-    if won:
-        surviving = rows.where(in_partitions(keys, won)).drop("delivery_id")
-        replace_partitions(surviving, target, spec.partition_by)
+    decoded, verdicts = _accepted_rows(lines, step, spec)
+    keys, brought = ["delivery_id", *spec.partition_by], defaultdict(list)
+    with work_table(decoded) as rows:
+        for delivery_id, *partition in partitions_of(rows, keys):
+            brought[delivery_id].append(tuple(partition))
+        for delivery in step:
+            _claim(owners, brought[delivery.delivery_id], delivery.turn)
+        won = [(owner, *partition) for partition, (_, owner) in owners.items() if owner in verdicts]
+        if won:
+            surviving = rows.where(in_partitions(keys, won)).drop("delivery_id")
+            replace_partitions(surviving, target, spec.partition_by)
 
     def entry(delivery: Delivery) -> tuple:
         found = verdicts[delivery.delivery_id]
@@ -113,7 +114,7 @@ def _apply_step(
     return [entry(delivery) for delivery in step]
 
 
-def _claim(owners: dict[Partition, tuple[int, int]], partitions, turn: tuple[int, int]) -> None:
+def _claim(owners: Owners, partitions: Iterable[Partition], turn: tuple[int, int]) -> None:
     for partition in partitions:
         owners[partition] = max(turn, owners.get(partition, turn))
 
@@ -133,5 +134,5 @@ def _accepted_rows(
                 found.n_no_period, found.n_data,
             )
     accepted = [found.delivery_id for found in verdicts if found.verdict == ACCEPTED]
-    rows = decode_lines(lines, files, accepted, spec)
+    rows = packed_lines(lines, files, accepted, spec)
     return rows, {found.delivery_id: found for found in verdicts}

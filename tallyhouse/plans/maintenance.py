@@ -16,6 +16,7 @@ from tallyhouse import folders
 from tallyhouse.errors import ConfigurationError
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.joins import join_lookup
+from tallyhouse.operators.packing import pack
 from tallyhouse.operators.schema import conform, fill_missing
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import (
@@ -61,7 +62,8 @@ def compact(
     rows = with_source_file(tree, _FILE).withColumn("_row", F.col("_metadata.row_index"))
     files = materialise(count_by(rows, [*partition_by, _FILE]))
 
-    is_compact = (F.count("*") == F.ceil(F.sum("n") / rows_per_file)) & (F.max("n") <= rows_per_file)
+    fewest_files = F.ceil(F.sum("n") / rows_per_file)
+    is_compact = (F.count("*") == fewest_files) & (F.max("n") <= rows_per_file)
     layout = files.groupBy(*partition_by).agg(is_compact.alias("is_compact"))
     fragmented = partitions_of(layout.where(~F.col("is_compact")), partition_by)
     log.info("compacting %d partitions of %s", len(fragmented), path)
@@ -71,7 +73,7 @@ def compact(
         offsets = files.where(chosen).select(_FILE, (so_far - F.col("n")).alias("_offset"))
         placed = join_lookup(rows.where(chosen), offsets, [_FILE], spread_by=["_row"])
         file_no = F.floor((F.col("_offset") + F.col("_row")) / rows_per_file).alias(FILE_NO)
-        assigned = placed.select(*tree.columns, file_no)
+        assigned = pack(placed.select(*tree.columns, file_no), spec.file_fields)
         rewrite_partitions(assigned, path, partition_by, fragmented, rows_per_file)
     return fragmented
 
@@ -103,7 +105,7 @@ def upgrade_schema(
     ]
     conformed = [conform(fill_missing(part, schema), schema) for part in parts]
     rows = reduce(DataFrame.union, conformed, control_frame(spark, [], schema))
-    replace_partitions(rows, target, spec.partition_by)
+    replace_partitions(pack(rows, spec.file_fields), target, spec.partition_by)
     report = control_frame(
         spark, findings, "period string, missing_columns array<string>, extra_columns array<string>"
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.decoding import decode_rows
+from tallyhouse.operators.packing import pack
 from tallyhouse.plans import corrections, curate, deliveries, publish, star
 from tallyhouse.questionnaire import PARTITION
 from tallyhouse.sinks.database import Database, session_database
@@ -40,7 +41,7 @@ def delivery_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the raw rows into the existing tree, replacing only the partitions they bring."""
     tree = work_folder(spark, "curated")
-    replace_partitions(read_table(spark, data_dir, CURATED), tree, PARTITION)
+    replace_partitions(pack(read_table(spark, data_dir, CURATED)), tree, PARTITION)
     return curate.curate_rows(read_table(spark, data_dir, RAW), tree, hold_back=True)
 
 

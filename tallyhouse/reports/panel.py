@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_where, is_symptomatic, is_yes
-from tallyhouse.functions.periods import is_calendar_month, month_number, period_of, utc_date
+from tallyhouse.functions.periods import (
+    SOURCE_PATH,
+    is_calendar_month,
+    month_number,
+    period_of,
+    utc_date,
+)
 from tallyhouse.functions.shapes import as_rows, first_that_holds, share_within
 from tallyhouse.operators.counts import count_by
-from tallyhouse.operators.decoding import decode_rows
+from tallyhouse.operators.decoding import dated, decode_rows, with_labels
 from tallyhouse.questionnaire import ADMITTED, PERIOD, SOUGHT_CARE
 
 LARGEST_SIZE_CLASS = 6
@@ -86,9 +92,12 @@ def household_spread(raw: DataFrame) -> DataFrame:
 
 def vintages(raw: DataFrame) -> DataFrame:
     """Each month's rows and symptomatic share as they stood after every day that brought rows."""
-    rows = decode_rows(raw, [utc_date(F.col("landed_at")).alias("landed_on")])
-    days = rows.groupBy(*PERIOD, "landed_on").agg(
-        F.count("*").alias("n_new"), count_where(is_symptomatic()).alias("n_ill")
+    rows = with_labels(raw, SYMPTOMS).withColumn("landed_on", utc_date(F.col("landed_at")))
+    files = rows.groupBy(SOURCE_PATH, "landed_on").agg(
+        F.count("*").alias("n"), count_where(is_symptomatic()).alias("n_ill")
+    )
+    days = dated(files).groupBy(*PERIOD, "landed_on").agg(
+        F.sum("n").alias("n_new"), F.sum("n_ill").alias("n_ill")
     )
     month = Window.partitionBy(*PERIOD)
     so_far = month.orderBy("landed_on")

@@ -11,6 +11,7 @@ from tallyhouse.functions.numbers import lenient_int, sampling_weight
 from tallyhouse.functions.shapes import as_rows
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
+from tallyhouse.operators.packing import pack, unpack
 from tallyhouse.questionnaire import AGE_BAND, ANSWERS, HOUSEHOLD, PARTITION, PERIOD, PROFILE, STATE
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -58,6 +59,10 @@ def age_and_weight_quantiles(raw: DataFrame) -> DataFrame:
 def frequent_patterns(
     curated: DataFrame, columns: Sequence[str] = (*PROFILE, *ANSWERS), one_in: int = 500
 ) -> DataFrame:
-    """The complete patterns of ``columns`` that at least one row in ``one_in`` holds."""
-    counts = count_by(curated, columns, "n_estimate")
-    return counts.where(F.col("n_estimate") * one_in >= count_by(curated, []).scalar())
+    """The complete patterns of ``columns`` that at least one row in ``one_in`` holds.
+
+    A packed pattern is a single number, so counting them exactly costs no more than a sketch.
+    """
+    patterns = pack(curated.select(*columns))
+    counts = count_by(patterns, patterns.columns, "n_estimate")
+    return unpack(counts.where(F.col("n_estimate") * one_in >= count_by(curated, []).scalar()))

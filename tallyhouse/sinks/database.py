@@ -31,6 +31,16 @@ CONNECTIONS = 8
 
 _ENCRYPTED_MODES = ("require", "verify-ca", "verify-full")
 _NUMBER_TYPES = {IntegerType(): "INTEGER", LongType(): "BIGINT"}
+# A scratch database need not survive a crash. Its writers take turns instead of locking rows.
+_SCRATCH_SETTINGS = {
+    "derby.system.durability": "test",
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageCacheSize": "4000",
+    "derby.storage.logBufferSize": str(2**20),
+    "derby.storage.logSwitchInterval": str(2**26),
+    "derby.storage.checkpointInterval": str(2**27),
+}
 
 
 @dataclass(frozen=True)
@@ -204,13 +214,26 @@ def session_database(spark: SparkSession) -> Database:
         return Database(url, spark.conf.get(USER_SETTING, None), os.environ.get(PASSWORD_VARIABLE))
     if not runs_in_one_process(spark):
         raise ConfigurationError(f"set {URL_SETTING} to a database that all executors can reach")
+    return _scratch_database(spark)
+
+
+def _scratch_database(spark: SparkSession) -> Database:
+    """An embedded database for this application alone, on disk if the shared folder is local."""
     folder = urlsplit(f"{shared_folder(spark)}/database-{spark.sparkContext.applicationId}")
-    if folder.scheme not in ("", "file"):
-        return Database("jdbc:derby:memory:tallyhouse;create=true")
-    settings = spark._jvm.java.lang.System.getProperties()
-    settings.setdefault("derby.stream.error.file", f"{folder.path}.log")
-    settings.setdefault("derby.locks.waitTimeout", "-1")
-    return Database(f"jdbc:derby:{folder.path};create=true")
+    on_disk = folder.scheme in ("", "file")
+    database = Database(f"jdbc:derby:{folder.path if on_disk else 'memory:scratch'};create=true")
+    log_file = {"derby.stream.error.file": f"{folder.path}.log"} if on_disk else {}
+    # Derby reads its settings from the JVM as a database starts; no other one may inherit them.
+    system, wanted = spark._jvm.java.lang.System, _SCRATCH_SETTINGS | log_file
+    unset = [name for name in wanted if system.getProperty(name) is None]
+    try:
+        for name in unset:
+            system.setProperty(name, wanted[name])
+        with database.transaction(spark):
+            return database
+    finally:
+        for name in unset:
+            system.clearProperty(name)
 
 
 def _sql_state(spark: SparkSession, error: Py4JJavaError) -> str | None:

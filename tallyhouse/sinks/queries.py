@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
+from tallyhouse.operators.packing import pack
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD
 from tallyhouse.sinks.database import Table, session_database
 from tallyhouse.sinks.loading import LoadOptions, fits, load, upsert, write_jdbc
@@ -18,7 +19,7 @@ from tallyhouse.workspace import work_folder, work_name
 def parquet_write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table stored as a tree, with one folder for each year, month and state."""
     tree = work_folder(spark, "curated")
-    replace_partitions(read_table(spark, data_dir, CURATED), tree, PARTITION)
+    replace_partitions(pack(read_table(spark, data_dir, CURATED)), tree, PARTITION)
     return read_tree(spark, tree, HOUSEHOLD.curated_schema)
 
 
@@ -31,7 +32,7 @@ def partition_overwrite_dynamic(spark: SparkSession, data_dir: str) -> DataFrame
     """A tree of the serving rows, after the curated table replaced the partitions it has."""
     tree = work_folder(spark, "curated")
     for name in (SERVING, CURATED):
-        replace_partitions(read_table(spark, data_dir, name), tree, PARTITION)
+        replace_partitions(pack(read_table(spark, data_dir, name)), tree, PARTITION)
     return read_tree(spark, tree, HOUSEHOLD.curated_schema)
 
 

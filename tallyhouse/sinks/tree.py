@@ -1,4 +1,7 @@
-"""Writing Parquet trees, one partition at a time. A tree has one writer at any moment."""
+"""Writing Parquet trees, one partition at a time. A tree has one writer at any moment.
+
+Rows may come packed. They are then shuffled and sorted narrow, and unpacked as they are written.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import folders
+from tallyhouse.operators.packing import unpack
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import Partition, partitions_of
 from tallyhouse.sql_text import spark_literal
@@ -113,14 +117,16 @@ def _apply(spark: SparkSession, entry: str, path: str) -> None:
     _write(grouped, path, partition_by, "overwrite", rows_per_file)
     vacated = {tuple(row[:-1]) for row in listed} - partitions_of(rows, partition_by)
     for partition in vacated:
-        _overwrite_with_nothing(spark, path, grouped.schema, dict(zip(partition_by, partition)))
+        named = dict(zip(partition_by, partition))
+        _overwrite_with_nothing(spark, path, unpack(grouped).schema, named)
     folders.touch(spark, f"{entry}/{_APPLIED}")
 
 
 def _write(
     df: DataFrame, path: str, partition_by: Sequence[str], mode: str, rows_per_file: int = 0
 ) -> None:
-    writer = df.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
+    rows = unpack(df.sortWithinPartitions(*partition_by))
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
     with session_settings(df.sparkSession, SPREAD_WRITES):
         writer.partitionBy(*partition_by).mode(mode).parquet(path)
 

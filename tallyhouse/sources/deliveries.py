@@ -17,8 +17,8 @@ from tallyhouse.errors import PositionMapError
 from tallyhouse.functions.answers import count_where
 from tallyhouse.functions.delimited import delimiter_pattern, is_blank, split_fields
 from tallyhouse.functions.periods import SOURCE_PATH
-from tallyhouse.functions.shapes import as_rows
-from tallyhouse.operators.decoding import to_curated, with_period
+from tallyhouse.functions.shapes import text_array, with_computed
+from tallyhouse.operators.decoding import to_packed, with_period
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.schema import read_position
 from tallyhouse.questionnaire import HOUSEHOLD
@@ -124,7 +124,7 @@ def describe_files(
     arguments = arguments_frame(lines.sparkSession, deliveries, spec)
     first_lines = _with_fields(files.join(F.broadcast(arguments), "delivery_id"))
     header_line_no = F.when(F.col("has_header"), F.col("first_line_no"))
-    in_header = F.transform(F.lit(spec.headers), lambda name: _only_position(F.col("fields"), name))
+    in_header = F.transform(text_array(spec.headers), _only_position)
     described = first_lines.select(
         *FILE, "delimiter", "delimiter_pattern", "has_header", "n_blank",
         (F.col("n_filled") - header_line_no.isNotNull().cast("long")).alias("n_data"),
@@ -152,14 +152,14 @@ def wanted_value(at: int) -> Column:
     return F.get("fields", wanted_position(at) - 1)
 
 
-def decode_lines(
+def packed_lines(
     lines: DataFrame, files: DataFrame, delivery_ids: Sequence[int], spec: Spec = HOUSEHOLD
 ) -> DataFrame:
-    """``delivery_id`` and the curated columns, for each data line of the given deliveries."""
+    """``delivery_id`` and the packed curated columns, for the data lines of some deliveries."""
     chosen = F.col("delivery_id").isin(list(delivery_ids))
     wanted = [wanted_value(at).alias(source) for at, source in enumerate(spec.sources)]
     split = data_lines(lines.where(chosen), files.where(chosen))
-    return to_curated(split.select("delivery_id", *spec.period, *wanted), ["delivery_id"], spec)
+    return to_packed(split.select("delivery_id", *spec.period, *wanted), ["delivery_id"], spec)
 
 
 def _is_true(flag: str) -> bool:
@@ -168,11 +168,10 @@ def _is_true(flag: str) -> bool:
 
 def _with_fields(lines: DataFrame) -> DataFrame:
     fields = split_fields(F.col("line_text"), F.col("delimiter"), F.col("delimiter_pattern"))
-    # The generator keeps the split from being repeated in every expression that uses it.
-    return lines.select("*", as_rows([{"fields": fields}])).drop("line_text")
+    return with_computed(lines, {"fields": fields}).drop("line_text")
 
 
-def _only_position(fields: Column, name: Column) -> Column:
-    """Where ``name`` stands among ``fields``, if it is there exactly once."""
-    occurrences = F.array_size(fields) - F.array_size(F.array_remove(fields, name))
-    return F.when(occurrences == 1, F.array_position(fields, name).cast("int"))
+def _only_position(name: Column) -> Column:
+    """Where ``name`` stands among the ``fields`` of a line, if it is there exactly once."""
+    occurrences = F.array_size("fields") - F.array_size(F.array_remove("fields", name))
+    return F.when(occurrences == 1, F.array_position("fields", name).cast("int"))

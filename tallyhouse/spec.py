@@ -88,6 +88,16 @@ class Spec:
         """The curated columns: the period, then the labels."""
         return [*self.period, *self.targets]
 
+    @property
+    def folder_fields(self) -> tuple[Field, ...]:
+        """The fields whose labels name folders of the curated tree."""
+        return tuple(field for field in self.fields if field.target in self.partition_by)
+
+    @property
+    def file_fields(self) -> tuple[Field, ...]:
+        """The fields whose labels are stored in the curated tree's files."""
+        return tuple(field for field in self.fields if field.target not in self.partition_by)
+
     @property
     def widths(self) -> dict[str, int]:
         return {field.target: field.width for field in self.fields}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.operators.packing import unpack
 from tallyhouse.operators.revisions import rejected_revisions, winning_revisions
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.database import Database, Table
@@ -69,9 +70,10 @@ def start_upserts(
         write_batch(rejected_revisions(batch, spec), rejected, batch_id)
         micros = F.coalesce(F.unix_micros("revised_at"), F.lit(_NEVER))
         winners = winning_revisions(batch, spec).withColumn("revised_micros", micros)
-        upsert(materialise(winners), database, table, load_options, _VERSION)
+        upsert(unpack(materialise(winners)), database, table, load_options, _VERSION)
 
-    return start(revisions.sparkSession, revisions.writeStream.foreachBatch(apply), options, "upsert")
+    writer = revisions.writeStream.foreachBatch(apply)
+    return start(revisions.sparkSession, writer, options, "upsert")
 
 
 def read_versioned(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.periods import has_period
-from tallyhouse.operators.decoding import decode_rows
+from tallyhouse.operators.decoding import dated, to_packed
+from tallyhouse.operators.packing import unpack
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import SPREAD_WRITES, clustered
 from tallyhouse.spec import Spec
@@ -23,7 +24,7 @@ def start_curation(
     to this stream, and batch jobs must not write to it.
     """
     spark, partition_by = raw.sparkSession, spec.partition_by
-    curated = clustered(decode_rows(raw, ["row_id"], spec), partition_by)
+    curated = unpack(clustered(to_packed(dated(raw, spec), ["row_id"], spec), partition_by))
     to_tree = curated.writeStream.format("parquet").partitionBy(*partition_by)
     to_quarantine = raw.where(~has_period(spec)).writeStream.format("parquet")
     return [

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse import folders
 from tallyhouse.errors import ConfigurationError
 
 
@@ -49,6 +50,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def work_table(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialise`, for rows too many to leave behind: a Parquet table that is
+    removed again when the block succeeds."""
+    spark = df.sparkSession
+    with folders.kept_until_success(spark, shared_folder(spark)) as folder:
+        df.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that Spark has no per-query option for, and restore them afterwards."""
