@@ -20,7 +20,7 @@ from tallyhouse.functions.periods import (
 from tallyhouse.functions.shapes import as_rows, first_that_holds, share_within
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import dated, decode_rows, with_labels
-from tallyhouse.questionnaire import ADMITTED, PERIOD, SOUGHT_CARE
+from tallyhouse.questionnaire import ADMITTED, PERIOD, SOUGHT_CARE, SYMPTOMS
 
 LARGEST_SIZE_CLASS = 6
 
