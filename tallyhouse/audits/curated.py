@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import any_yes, count_where, is_no, is_yes
+from tallyhouse.functions.codes import look_up
 from tallyhouse.functions.periods import is_calendar_month, month_number, period_of
-from tallyhouse.functions.shapes import all_of, any_of, as_rows, first_that_holds
-from tallyhouse.operators.counts import count_by, value_counts
+from tallyhouse.functions.shapes import all_of, as_rows, first_that_holds, place_in
+from tallyhouse.operators.counts import count_by, value_counts, values_where
 from tallyhouse.questionnaire import (
     ADMITTED,
     HOUSEHOLD,
@@ -27,19 +28,17 @@ from tallyhouse.workspace import materialise
 
 def stray_values(curated: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
     """The values that are no label of their column, and whether the database could hold them."""
-    is_stray = {field.target: ~F.col(field.target).isin(*field.rule.labels) for field in spec.fields}
-    values = as_rows(
-        {"column_name": name, "stray_value": F.when(is_stray[name], F.col(name)), "width": width}
-        for name, width in spec.widths.items()
-    )
-    long = curated.where(any_of(is_stray.values())).select(*spec.period, values)
+    is_stray = {
+        field.target: place_in(F.col(field.target), field.rule.labels).eqNullSafe(0)
+        for field in spec.fields
+    }
     value = ["column_name", "stray_value"]
-    by_period = count_by(long.dropna(subset="stray_value"), [*value, "width", *spec.period])
-    return by_period.groupBy(*value).agg(
-        F.sum("n").alias("n_rows"),
-        F.count("*").alias("n_periods"),
-        (F.length("stray_value") > F.max("width")).alias("too_wide"),
+    strays = values_where(curated, is_stray, spec.period).toDF(*spec.period, *value)
+    found = count_by(strays, strays.columns).groupBy(*value).agg(
+        F.sum("n").alias("n_rows"), F.count("*").alias("n_periods")
     )
+    width = look_up(F.col("column_name"), spec.widths, "int")
+    return found.withColumn("too_wide", F.length("stray_value") > width)
 
 
 def answer_conflicts(curated: DataFrame) -> DataFrame:
@@ -52,8 +51,12 @@ def answer_conflicts(curated: DataFrame) -> DataFrame:
         "sedated_without_admission": (is_yes(SEDATED), ~is_yes(ADMITTED)),
     }
     return curated.groupBy(*PARTITION).agg(as_rows(
-        {"rule_name": name, "n_checked": count_where(checked), "n_failed": count_where(checked & bad)}
-        for name, (checked, bad) in rules.items()
+        {
+            "rule_name": name,
+            "n_checked": count_where(checked),
+            "n_failed": count_where(checked & fails),
+        }
+        for name, (checked, fails) in rules.items()
     ))
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_where
 from tallyhouse.functions.codes import label
-from tallyhouse.functions.shapes import as_rows, first_that_holds
+from tallyhouse.functions.shapes import as_rows, constant_array, first_that_holds
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import lacks_period
 from tallyhouse.questionnaire import HOUSEHOLD
@@ -24,7 +24,9 @@ from tallyhouse.sources.deliveries import (
 from tallyhouse.spec import Spec
 
 ACCEPTED = "accepted"
+EMPTY = "empty"
 
+_TOTALS = ("n_files", "n_data", "n_no_period")
 _NULL_CAUSES = ("n_absent", "n_cut", "n_empty", "n_unknown", "n_labelled")
 
 
@@ -32,41 +34,24 @@ def preflight(
     files: DataFrame, deliveries: Sequence[Delivery], spec: Spec = HOUSEHOLD
 ) -> DataFrame:
     """Each delivery's ``verdict``, with the counts and field names behind it."""
-    def names_where(positions: str, holds):
-        names = F.zip_with(F.lit(spec.headers), positions, lambda name, at: F.when(holds(at), name))
-        return F.sort_array(F.array_compact(names))
-
-    lacking = F.when(F.col("header_line_no").isNotNull(), names_where("positions", F.isnull))
-    by_layout = files.groupBy("delivery_id", lacking.alias("lacking")).agg(
-        F.count("*").alias("n_files"),
-        F.sum("n_data").alias("n_data"),
-        F.sum(F.when(lacks_period(spec), F.col("n_data"))).alias("n_no_period"),
-        F.max("n_fields").alias("width"),
-    )
-    counts = ("n_files", "n_data", "n_no_period")
-    any_lacks = [F.max(F.when(F.array_contains("lacking", name), name)) for name in spec.headers]
-    found = by_layout.groupBy("delivery_id").agg(
-        *[F.sum(name).alias(name) for name in counts],
-        F.max("width").alias("width"),
-        F.sort_array(F.array_compact(F.array(*any_lacks))).alias("lacking"),
-    )
     arguments = arguments_frame(files.sparkSession, deliveries, spec)
-    runs = arguments.join(found, "delivery_id", "left").fillna(0, [*counts, "width"])
+    runs = arguments.join(_delivery_totals(files, spec), "delivery_id", "left")
+    runs = runs.fillna(0, [*_TOTALS, "width"])
 
-    unmapped = names_where("mapped_at", F.isnull)
+    unmapped = _names_where("mapped_at", F.isnull, spec)
     missing = F.when(F.col("has_header"), F.coalesce("lacking", F.array())).otherwise(unmapped)
-    outside = names_where("mapped_at", lambda at: ~at.between(1, F.col("width")))
+    outside = _names_where("mapped_at", lambda at: ~at.between(1, F.col("width")), spec)
     checked = runs.withColumns({"missing_fields": missing, "bad_positions": outside})
     n_missing = F.array_size("missing_fields")
     maps_nothing = ~F.col("has_header") & (n_missing == len(spec.headers))
     refusals = {
         "missing_fields": F.col("strict") & (n_missing > 0),
         "bad_positions": F.array_size("bad_positions") > 0,
-        "empty": (F.col("n_data") == 0) | maps_nothing,
+        EMPTY: (F.col("n_data") == 0) | maps_nothing,
         "no_period": F.col("n_no_period") > 0,
     }
     verdict = first_that_holds(refusals, ACCEPTED).alias("verdict")
-    return checked.select("delivery_id", *counts, "missing_fields", "bad_positions", verdict)
+    return checked.select("delivery_id", *_TOTALS, "missing_fields", "bad_positions", verdict)
 
 
 def header_drift(files: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
@@ -102,7 +87,7 @@ def null_causes(lines: DataFrame, files: DataFrame, spec: Spec = HOUSEHOLD) -> D
     """For each delivery and wanted name, its data lines by why they get a label or none."""
     fields = {field.header: field for field in spec.fields}
 
-    def cause(at: int, name: str):
+    def cause(at: int, name: str) -> Column:
         value = wanted_value(at)
         tests = (
             wanted_position(at).isNull(),
@@ -117,5 +102,29 @@ def null_causes(lines: DataFrame, files: DataFrame, spec: Spec = HOUSEHOLD) -> D
     counts = long.groupBy("delivery_id", "at").agg(
         *[count_where(F.col("cause") == code).alias(name) for code, name in enumerate(_NULL_CAUSES)]
     )
-    field_name = F.get(F.lit(spec.headers), "at").alias("field_name")
+    field_name = F.get(constant_array(spec.headers), "at").alias("field_name")
     return counts.select("delivery_id", field_name, *_NULL_CAUSES)
+
+
+def _delivery_totals(files: DataFrame, spec: Spec) -> DataFrame:
+    """Each delivery's counts, its ``width``, and the names that any header is ``lacking``."""
+    lacking = F.when(F.col("header_line_no").isNotNull(), _names_where("positions", F.isnull, spec))
+    by_layout = files.groupBy("delivery_id", lacking.alias("lacking")).agg(
+        F.count("*").alias("n_files"),
+        F.sum("n_data").alias("n_data"),
+        F.sum(F.when(lacks_period(spec), F.col("n_data"))).alias("n_no_period"),
+        F.max("n_fields").alias("width"),
+    )
+    any_lacks = [F.max(F.when(F.array_contains("lacking", name), name)) for name in spec.headers]
+    return by_layout.groupBy("delivery_id").agg(
+        *[F.sum(name).alias(name) for name in _TOTALS],
+        F.max("width").alias("width"),
+        F.sort_array(F.array_compact(F.array(*any_lacks))).alias("lacking"),
+    )
+
+
+def _names_where(positions: str, holds: Callable[[Column], Column], spec: Spec) -> Column:
+    """The sorted wanted names whose entry in the array ``positions`` passes a test."""
+    wanted = constant_array(spec.headers)
+    names = F.zip_with(wanted, positions, lambda name, at: F.when(holds(at), name))
+    return F.sort_array(F.array_compact(names))

@@ -9,7 +9,7 @@ from tallyhouse.functions.answers import is_valid, is_yes
 from tallyhouse.functions.codes import labels
 from tallyhouse.functions.periods import SOURCE_PATH
 from tallyhouse.functions.shapes import first_that_holds
-from tallyhouse.operators.counts import count_by
+from tallyhouse.operators.counts import count_by, merge_counts
 from tallyhouse.operators.decoding import dated
 from tallyhouse.operators.packing import packed_codes, unpack
 from tallyhouse.operators.revisions import winning_revisions
@@ -29,19 +29,16 @@ def refresh_impact(curated: DataFrame, raw: DataFrame, spec: Spec = HOUSEHOLD) -
     files = dated(count_by(raw, [SOURCE_PATH, *codes], "n_new"), spec)
     new = files.select("*", *labels(spec.folder_fields)).select(*partition_by, "n_new")
     old = as_stored(count_by(curated, partition_by, "n_old"), partition_by)
-    sides = old.unionByName(new, allowMissingColumns=True).fillna(0, ["n_old", "n_new"])
-    n_old, n_new = F.sum("n_old"), F.sum("n_new")
+    n_old, n_new = F.col("n_old"), F.col("n_new")
     effects = {
         "added": n_old == 0,
         "replaced": n_new > 0,
         "stale": F.max(n_new).over(Window.partitionBy(*spec.period)) > 0,
     }
-    return sides.groupBy(*partition_by).agg(
-        n_old.alias("n_old"),
-        n_new.alias("n_new"),
-        F.when(n_new > 0, n_new).otherwise(n_old).alias("n_after"),
-        first_that_holds(effects, "untouched").alias("effect"),
-    )
+    return merge_counts([old, new], partition_by).withColumns({
+        "n_after": F.when(n_new > 0, n_new).otherwise(n_old),
+        "effect": first_that_holds(effects, "untouched"),
+    })
 
 
 def revision_impact(raw: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in sorted(QUERIES.items()):
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
-    spark = SparkSession.builder.appName(f"tallyhouse {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tallyhouse {args.command}")
+    spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         args.job(spark, args)
     except JobError as error:
@@ -51,7 +52,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Turn a tree of coded CSV files into the labelled, partitioned Parquet tree."""
-    curate.curate_csv(spark, args.source, args.target, _csv_options(args), args.hold_back)
+    job = deliveries.curate_by_own_headers if args.own_headers else curate.curate_csv
+    job(spark, args.source, args.target, _csv_options(args), args.hold_back)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +172,9 @@ def _parser() -> ArgumentParser:
     curating.add_argument(
         "--hold-back", action="store_true", help="leave out files whose path has no period"
     )
+    curating.add_argument(
+        "--own-headers", action="store_true", help="let the layout differ from file to file"
+    )
     publishing = command("publish", _publish, "source", database)
     publishing.add_argument("--overwrite", action="store_true", help="replace the table's rows")
     command("run", _run, "source target", csv, database)

@@ -21,6 +21,10 @@ class PositionMapError(JobError):
     """A position map is unreadable, or points outside the fields of its files."""
 
 
+class HeaderDriftError(JobError):
+    """Files that were read together do not have their wanted columns in the same places."""
+
+
 class MissingPeriodError(JobError):
     """Rows lie in files whose path gives no period. ``files`` names the first of them."""
 
@@ -30,6 +34,10 @@ class MissingPeriodError(JobError):
         super().__init__(f"no period in the path of {', '.join(self.files)}{rest}")
 
 
+class DeliveryRefusedError(JobError):
+    """Delivered files failed their checks."""
+
+
 class InvalidKeyError(JobError):
     """Columns that must be filled or unique are not."""
 

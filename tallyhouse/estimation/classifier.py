@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.shapes import sum_of, text_array, with_computed
+from tallyhouse.functions.shapes import constant_array, place_in, sum_of, with_computed
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import write_batch
@@ -77,7 +77,7 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str, version: str = "latest") -> str:
         """Store the model as one Parquet row, and return the path to :meth:`load` it from."""
-        return write_batch(control_frame(spark, [vars(self).values()], _STORED), folder, version)
+        return write_batch(control_frame(spark, [astuple(self)], _STORED), folder, version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
@@ -90,7 +90,7 @@ class Classifier:
         """
         def score(class_no: int) -> Column:
             effects = (
-                F.get(_numbers(by_class[class_no]), _level_column(feature))
+                F.get(constant_array(by_class[class_no], "double"), _level_column(feature))
                 for feature, by_class in zip(self.features, self.effects)
             )
             return sum_of(effects) + self.intercepts[class_no]
@@ -108,12 +108,6 @@ def _with_level_numbers(
     rows: DataFrame, features: Sequence[str], levels: Sequence[list[str]]
 ) -> DataFrame:
     return with_computed(rows, {
-        _level_column(name): F.coalesce(
-            F.array_position(text_array(labels), F.col(name)).cast("int"), F.lit(0)
-        )
+        _level_column(name): F.coalesce(place_in(F.col(name), labels), F.lit(0))
         for name, labels in zip(features, levels)
     })
-
-
-def _numbers(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")

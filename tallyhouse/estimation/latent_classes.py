@@ -46,7 +46,8 @@ def _fit_mixture(
     shares = np.full((_STARTS, n_classes, 1), 1 / n_classes)
     likelihood = np.full(_STARTS, -np.inf)
     for _ in range(_MAX_ITERATIONS):
-        joint = shares * np.exp(np.log(profiles) @ patterns.T + np.log1p(-profiles) @ (1 - patterns.T))
+        log_chances = np.log(profiles) @ patterns.T + np.log1p(-profiles) @ (1 - patterns.T)
+        joint = shares * np.exp(log_chances)
         mixture = joint.sum(axis=1, keepdims=True)
         members = joint / mixture * frequencies
         shares = members.sum(axis=2, keepdims=True)

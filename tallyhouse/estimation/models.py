@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.estimation.classifier import Classifier, fit_logistic
 from tallyhouse.functions.answers import is_symptomatic, is_valid, is_yes
+from tallyhouse.functions.shapes import constant_array
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import with_labels
 from tallyhouse.questionnaire import (
@@ -77,7 +78,8 @@ def care_odds(curated: DataFrame, penalty: float = 0.0005) -> DataFrame:
         model = fit_logistic(cells, [F.col(name) for name in terms], **settings)
         odds = map(math.exp, [*model.coefficients, model.intercept])
         rows = zip([*terms, "intercept"], [*n_with_term, n_all], odds)
-    return control_frame(curated.sparkSession, rows, "term string, n_rows bigint, odds_ratio double")
+    schema = "term string, n_rows bigint, odds_ratio double"
+    return control_frame(curated.sparkSession, rows, schema)
 
 
 def fit_admission_risk(curated: DataFrame) -> Classifier:
@@ -123,7 +125,7 @@ def impute_education(raw: DataFrame, model: Classifier) -> DataFrame:
     """
     scored = model.with_scores(with_labels(raw, [EDUCATION, *EDUCATION_FEATURES]))
     best = F.array_position("scores", F.array_max("scores")).cast("int") - 1
-    predicted = F.get(F.lit(model.classes).cast("array<string>"), best)
+    predicted = F.get(constant_array(model.classes), best)
     imputed = F.coalesce(F.col(HOUSEHOLD.field(EDUCATION).source), F.lit("")) == ""
     return scored.select(
         "row_id",

@@ -3,6 +3,8 @@
 Deliveries with headers show which shapes of value each wanted field holds, and where it tends to
 stand. Each column of a headerless delivery is compared with those profiles. Spark reduces all
 lines to counts of a few shapes; a task only picks from one delivery's field-by-position scores.
+
+Throughout, ``at`` numbers the wanted fields from 0 and ``position`` the columns from 1.
 """
 
 from __future__ import annotations
@@ -13,16 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.audits.deliveries import preflight
-from tallyhouse.functions.shapes import as_rows, first_that_holds, share_within
+from tallyhouse.functions.shapes import constant_array, first_that_holds, place_in, share_within
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sources.deliveries import (
-    Delivery,
-    arguments_frame,
-    data_lines,
-    describe_files,
-    wanted_value,
-)
+from tallyhouse.sources.deliveries import Delivery, arguments_frame, data_lines, describe_files
 from tallyhouse.sources.tables import control_rows
 from tallyhouse.spec import Codebook, Spec
 from tallyhouse.workspace import materialise
@@ -34,6 +30,10 @@ _DRIFT_LINES = 300
 # The chance that a field stands in a particular place where no header had it.
 _UNUSUAL_PLACE = 0.01
 
+_FIELD = ["delivery_id", "at"]
+_COLUMN = ["delivery_id", "position"]
+_PAIRING = ["delivery_id", "at", "position"]
+
 
 def propose_position_maps(
     lines: DataFrame, deliveries: Sequence[Delivery], spec: Spec = HOUSEHOLD
@@ -44,70 +44,85 @@ def propose_position_maps(
     a free column fits; and otherwise ``not_found``, with a null ``position``. ``similarity`` is
     the overlap of the column's and the field's value shapes, from 0 to 1. ``margin`` is the log
     odds by which an inferred column beats the best other one that the map leaves open; small or
-    negative margins deserve a person's look.
+    negative margins deserve a person's look. ``index_map`` is the delivery's whole proposal as
+    JSON, ready to replace its argument.
     """
     files = describe_files(lines, deliveries, spec)
-    headerless = [delivery for delivery in deliveries if not delivery.options.header]
-    verdicts = control_rows(preflight(files, headerless, spec), "deliveries")
-    faulty = {found.delivery_id for found in verdicts if found.missing_fields or found.bad_positions}
-    in_need = [delivery for delivery in headerless if delivery.delivery_id in faulty]
+    in_need = _with_faulty_map(files, deliveries, spec)
+    examples = [delivery for delivery in deliveries if delivery.options.header]
 
-    def lines_of(ids: Sequence[int]) -> DataFrame:
-        chosen = F.col("delivery_id").isin(list(ids))
+    def lines_of(some: Sequence[Delivery]) -> DataFrame:
+        chosen = F.col("delivery_id").isin([delivery.delivery_id for delivery in some])
         return data_lines(lines.where(chosen), files.where(chosen))
 
     widths = files.groupBy("delivery_id").agg(F.max("n_fields").alias("width"))
-    wanted = _wanted_fields(in_need, widths, spec)
-    profiles = _field_profiles(lines_of([d.delivery_id for d in deliveries if d.options.header]), spec)
-    scores = materialise(_scores(_column_profiles(lines_of(faulty), widths), profiles, files))
+    columns = _column_profiles(lines_of(in_need), widths, spec)
+    scores = materialise(_scores(columns, _field_profiles(lines_of(examples), spec), files))
 
+    wanted = _wanted_fields(in_need, widths, spec)
     given = wanted.where(F.col("position").isNotNull())
-    free = scores.join(given, ["delivery_id", "at"], "anti")
-    inferred = _assign(free.join(given, ["delivery_id", "position"], "anti"))
-    proposed = wanted.join(inferred, ["delivery_id", "at"], "left")
+    inferred = _assign(scores.join(given, _FIELD, "anti").join(given, _COLUMN, "anti"))
     found = {"given": F.col("position").isNotNull(), "inferred": F.col("best").isNotNull()}
-    placed = proposed.withColumns({
-        "status": first_that_holds(found, "not_found"), "position": F.coalesce("position", "best")
+    placed = wanted.join(inferred, _FIELD, "left").withColumns({
+        "field_name": F.get(constant_array(spec.headers), "at"),
+        "position": F.coalesce("position", "best"),
+        "status": first_that_holds(found, "not_found"),
     })
-    field_name = F.get(F.lit(spec.headers), "at").alias("field_name")
-    return placed.join(scores, ["delivery_id", "at", "position"], "left").select(
-        "delivery_id", field_name, "position", "status", "similarity", "margin"
+    return placed.join(scores, _PAIRING, "left").select(
+        "delivery_id", "field_name", "position", "status", "similarity", "margin", _index_map()
     )
 
 
-def _shape(value: Column, spec: Spec = HOUSEHOLD) -> Column:
+def _with_faulty_map(
+    files: DataFrame, deliveries: Sequence[Delivery], spec: Spec
+) -> list[Delivery]:
+    headerless = [delivery for delivery in deliveries if not delivery.options.header]
+    verdicts = control_rows(preflight(files, headerless, spec), "deliveries")
+    faulty = {each.delivery_id for each in verdicts if each.missing_fields or each.bad_positions}
+    return [delivery for delivery in headerless if delivery.delivery_id in faulty]
+
+
+def _wanted_fields(deliveries: Sequence[Delivery], widths: DataFrame, spec: Spec) -> DataFrame:
+    """Each delivery's wanted fields, with the ``position`` from its map if that is usable."""
+    maps = arguments_frame(widths.sparkSession, deliveries, spec)
+    fields = maps.join(widths, "delivery_id", "left").select(
+        "delivery_id", "width", F.posexplode("mapped_at").alias("at", "mapped")
+    )
+    usable = F.when(F.col("mapped").between(1, F.col("width")), F.col("mapped"))
+    return fields.select(*_FIELD, usable.alias("position"))
+
+
+def _shape(value: Column, spec: Spec) -> Column:
     """A single digit stands for itself; any other value for one of a few classes."""
     books = [field.rule for field in spec.fields if isinstance(field.rule, Codebook)]
+    listed = sorted({code for book in books for code in book.entries})
     is_digits, length = F.ltrim(value, F.lit("0123456789")) == "", F.octet_length(value)
     classes = {
         "text": ~is_digits,
-        "listed code": value.isin(sorted({code for book in books for code in book.entries})),
+        "listed code": place_in(value, listed) > 0,
         "two digits": length == 2,
         "three digits": length == 3,
     }
-    return F.when(is_digits & (length <= 1), value).otherwise(first_that_holds(classes, "number"))
-
-
-def _wanted_fields(deliveries: Sequence[Delivery], widths: DataFrame, spec: Spec) -> DataFrame:
-    """Each delivery's wanted fields, with the ``position`` from its map if that is usable."""
-    maps = arguments_frame(widths.sparkSession, deliveries, spec).join(widths, "delivery_id", "left")
-    fields = maps.select("delivery_id", "width", F.posexplode("mapped_at").alias("at", "mapped"))
-    usable = F.when(F.col("mapped").between(1, F.col("width")), F.col("mapped"))
-    return fields.select("delivery_id", "at", usable.alias("position"))
+    shape = F.when(is_digits & (length <= 1), value).otherwise(first_that_holds(classes, "number"))
+    return shape.alias("shape")
 
 
 def _field_profiles(lines: DataFrame, spec: Spec) -> DataFrame:
-    values = as_rows({"at": at, "value": wanted_value(at)} for at in range(len(spec.headers)))
-    shapes = lines.select(values).dropna().withColumn("shape", _shape(F.col("value"), spec))
-    counts = count_by(shapes, ["at", "shape"])
+    """The share that is ``expected`` of each shape in each wanted field."""
+    places = lines.select("fields", F.posexplode("positions").alias("at", "position"))
+    reached = places.where(F.col("position") <= F.array_size("fields"))
+    shapes = reached.select("at", _shape(F.get("fields", F.col("position") - 1), spec))
+    counts = count_by(shapes, shapes.columns)
     return counts.select("at", "shape", share_within("n", ["at"]).alias("expected"))
 
 
-def _column_profiles(lines: DataFrame, widths: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
+def _column_profiles(lines: DataFrame, widths: DataFrame, spec: Spec) -> DataFrame:
+    """How many of a column's ``n_lines`` have each shape."""
     values = lines.select("delivery_id", F.posexplode("fields").alias("before", "value"))
-    shapes = values.withColumns({"position": F.col("before") + 1, "shape": _shape(F.col("value"), spec)})
-    counts = count_by(shapes, ["delivery_id", "position", "shape"]).join(widths, "delivery_id")
-    n_lines = F.sum("n").over(Window.partitionBy("delivery_id", "position"))
+    position = (F.col("before") + 1).alias("position")
+    shapes = values.select("delivery_id", position, _shape(F.col("value"), spec))
+    counts = count_by(shapes, shapes.columns).join(widths, "delivery_id")
+    n_lines = F.sum("n").over(Window.partitionBy(*_COLUMN))
     return counts.where(F.col("position") <= F.col("width")).withColumn("n_lines", n_lines)
 
 
@@ -115,7 +130,7 @@ def _scores(columns: DataFrame, profiles: DataFrame, files: DataFrame) -> DataFr
     """The ``similarity`` and the log-odds ``score`` of each field in each column."""
     overlap = F.sqrt(F.col("expected") * F.col("n") / F.col("n_lines"))
     # The profiles have one row for each wanted field and shape, which bounds the broadcast.
-    pairs = columns.join(F.broadcast(profiles), "shape").groupBy("delivery_id", "at", "position").agg(
+    pairings = columns.join(F.broadcast(profiles), "shape").groupBy(*_PAIRING).agg(
         F.least(F.sum(overlap), F.lit(1.0)).alias("similarity"), F.max("n_lines").alias("n_lines")
     )
     headers = files.where(F.col("header_line_no").isNotNull())
@@ -124,26 +139,34 @@ def _scores(columns: DataFrame, profiles: DataFrame, files: DataFrame) -> DataFr
     # Four times the log of the overlap approximates the log likelihood ratio of one line.
     evidence = 4 * F.log("similarity") / (1 / F.col("n_lines") + 1 / _DRIFT_LINES)
     prior = F.log(F.coalesce("habit", F.lit(0.0)) + _UNUSUAL_PLACE)
-    return pairs.join(habits, ["at", "position"], "left").select(
-        "delivery_id", "at", "position",
-        F.round("similarity", 6).alias("similarity"), F.round(evidence + prior, 6).alias("score"),
+    return pairings.join(habits, ["at", "position"], "left").select(
+        *_PAIRING,
+        F.round("similarity", 6).alias("similarity"),
+        F.round(evidence + prior, 6).alias("score"),
     )
 
 
 def _assign(scores: DataFrame) -> DataFrame:
     """Give each field at most one column and each column at most one field, best scores first."""
     plausible = scores.where(F.col("similarity") >= LEAST_SIMILARITY)
-    by_score = Window.partitionBy("delivery_id", "at").orderBy(F.desc("score"), "position")
+    by_score = Window.partitionBy(*_FIELD).orderBy(F.desc("score"), "position")
     rival = F.when(F.row_number().over(by_score) == 1, F.lead("score").over(by_score)).otherwise(
         F.first("score").over(by_score)
     )
     rated = plausible.withColumn("margin", F.round(F.col("score") - rival, 6))
     offer = F.struct("score", "at", F.col("position").alias("best"), "margin")
-    offers = rated.groupBy("delivery_id").agg(F.sort_array(F.collect_list(offer), False).alias("offers"))
+    best_first = F.sort_array(F.collect_list(offer), asc=False)
+    offers = rated.groupBy("delivery_id").agg(best_first.alias("offers"))
 
     def take_if_free(taken: Column, new: Column) -> Column:
-        clashes = F.exists(taken, lambda old: (old["at"] == new["at"]) | (old["best"] == new["best"]))
+        clashes = F.exists(taken, lambda old: (old.at == new.at) | (old.best == new.best))
         return F.when(clashes, taken).otherwise(F.array_append(taken, new))
 
     chosen = F.aggregate("offers", F.slice("offers", 1, 0), take_if_free)
     return offers.select("delivery_id", F.inline(chosen)).drop("score")
+
+
+def _index_map() -> Column:
+    entry = F.when(F.col("position").isNotNull(), F.struct("field_name", "position"))
+    entries = F.collect_list(entry).over(Window.partitionBy("delivery_id"))
+    return F.to_json(F.map_from_entries(F.sort_array(entries))).alias("index_map")

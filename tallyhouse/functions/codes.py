@@ -8,16 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import band, band_number, lenient_int
+from tallyhouse.functions.shapes import constant_array, place_in
 from tallyhouse.spec import Bands, Codebook, Field
-from tallyhouse.sql_text import spark_literal
 
 _SPELLED_CODE = r"\A0*([1-9][0-9]*)(?:\.0+)?\z"
 
 
 def look_up(key: Column, entries: Mapping[str, object], value_type: str = "string") -> Column:
     """The entry for ``key``, or null. Meant for short lists, as the search is linear."""
-    literals = ", ".join(spark_literal(text) for entry in entries.items() for text in entry)
-    return F.try_element_at(F.expr(f"CAST(map({literals}) AS map<string, {value_type}>)"), key)
+    return F.get(constant_array([None, *entries.values()], value_type), place_in(key, entries))
 
 
 def decode(code: Column, codebook: Codebook) -> Column:
@@ -60,5 +59,6 @@ def label_number(field: Field) -> Column:
 def is_lost(field: Field) -> Column:
     """Whether a raw value says something, yet gives no label. Never null."""
     value = F.col(field.source)
-    read = lenient_int(value) if isinstance(field.rule, Bands) else decode(value, field.rule)
-    return value.isNotNull() & read.isNull() & (value != "")
+    if isinstance(field.rule, Bands):
+        return value.isNotNull() & (value != "") & lenient_int(value).isNull()
+    return place_in(value, [*field.rule.entries, ""]).eqNullSafe(0)

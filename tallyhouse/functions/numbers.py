@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.shapes import sum_of, text_array
+from tallyhouse.functions.shapes import constant_array, sum_of
 from tallyhouse.spec import Bands
 
-_WHOLE_PART = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+_WITH_WHOLE_PART = r"\A\s*[+-]?[0-9]+(?:\.[0-9]*)?\s*\z"
 _FRACTION_ONLY = r"\A\s*[+-]?\.[0-9]*\s*\z"
 _WEIGHT = r"\A[0-9]{1,9}(?:\.[0-9]{1,9})?\z"
 
 
 def lenient_int(text: Column) -> Column:
     """The whole part of a plain decimal number: ``" 34 "``, ``034`` and ``34.7`` all give 34."""
-    # Unmatched text must reach the cast as null: a cast that fails costs as much as 30 matches.
-    digits = F.get(F.regexp_extract_all(text, F.lit(_WHOLE_PART)), 0)
-    return F.coalesce(digits.try_cast("int"), F.when(text.rlike(_FRACTION_ONLY), 0))
+    whole_part = F.substring_index(text, ".", 1).try_cast("int")
+    return F.when(text.rlike(_WITH_WHOLE_PART), whole_part).when(text.rlike(_FRACTION_ONLY), 0)
 
 
 def band_number(number: Column, bands: Bands) -> Column:
@@ -27,7 +26,7 @@ def band_number(number: Column, bands: Bands) -> Column:
 
 def band(number: Column, bands: Bands) -> Column:
     """The label of the band that holds ``number``; null stays null."""
-    return F.get(text_array(bands.labels), band_number(number, bands))
+    return F.get(constant_array(bands.labels), band_number(number, bands))
 
 
 def sampling_weight(text: Column) -> Column:

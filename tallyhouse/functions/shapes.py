@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +17,21 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def text_array(values: Iterable[str]) -> Column:
+def constant_array(values: Iterable[object], element_type: str = "string") -> Column:
     """A constant array, built in one call to the JVM rather than one for each value."""
-    return F.expr(f"CAST(array({', '.join(map(spark_literal, values))}) AS array<string>)")
+    literals = ", ".join(map(spark_literal, values))
+    return F.expr(f"CAST(array({literals}) AS array<{element_type}>)")
+
+
+def place_in(text: Column, choices: Collection[str]) -> Column:
+    """The 1-based place of ``text`` among a few ``choices``; 0 if it is none, and null for null.
+
+    ``find_in_set`` compiles to a single call. Searching a map or an array puts a loop into the
+    generated code for every column, which makes decoding a wide row several times slower.
+    """
+    if choices and not any("," in choice for choice in choices):
+        return F.find_in_set(text, F.lit(",".join(choices)))
+    return F.array_position(constant_array(choices), text).cast("int")
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -54,7 +66,7 @@ def has_bit(mask: Column, bit: int) -> Column:
 
 def names_in_mask(mask: Column, names: Sequence[str]) -> Column:
     """The array of those ``names`` whose bit is set in a :func:`bit_mask`."""
-    return F.filter(text_array(names), lambda _, bit: F.bit_get(mask, bit) == 1)
+    return F.filter(constant_array(names), lambda _, bit: F.bit_get(mask, bit) == 1)
 
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:

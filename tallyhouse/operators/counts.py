@@ -7,12 +7,13 @@ within each task before it is shuffled, so a very frequent group costs no more t
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_where
+from tallyhouse.functions.shapes import bit_mask, constant_array, with_computed
 from tallyhouse.questionnaire import PERIOD
 
 PREVIEW_PERIODS = 50
@@ -51,6 +52,14 @@ def counts_side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str]) ->
     return reduce(DataFrame.unionByName, sides).groupBy(*keys).agg(*counts)
 
 
+def merge_counts(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Tables of differently named counts as one, with 0 where a table lacks a value of ``keys``."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    counts = [name for name in stacked.columns if name not in keys]
+    totals = [F.sum(name).alias(name) for name in counts]
+    return stacked.fillna(0, counts).groupBy(*keys).agg(*totals)
+
+
 def reconcile(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``left_n``, ``right_n`` and their ``diff`` for each value of ``keys`` on either side."""
     counts = counts_side_by_side({"left_n": left, "right_n": right}, keys)
@@ -66,3 +75,16 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """``n`` for each group, ``column_name`` and ``value``, null included, in one scan."""
     long = df.unpivot(list(by), list(columns), "column_name", "value")
     return count_by(long, [*by, "column_name", "value"])
+
+
+def values_where(
+    df: DataFrame, conditions: Mapping[str, Column], keep: Sequence[str] = ()
+) -> DataFrame:
+    """``keep``, ``column_name`` and ``value`` for each value that meets its column's condition.
+
+    Only the rows that have such a value, which should be few, are taken apart.
+    """
+    marked = with_computed(df, {"_met": bit_mask(conditions.values())}).where(F.col("_met") != 0)
+    long = marked.select(*keep, "_met", F.posexplode(F.array(*conditions)).alias("_at", "value"))
+    name = F.get(constant_array(conditions), "_at").alias("column_name")
+    return long.where(F.bit_get("_met", "_at") == 1).select(*keep, name, "value")

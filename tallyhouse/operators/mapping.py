@@ -71,9 +71,9 @@ def apply_mapping(
 
 def mapping_coverage(raw: DataFrame, column_map: DataFrame, codebooks: DataFrame) -> DataFrame:
     """Each code that a target's codebook lists or its raw field holds, with a ``status``."""
-    mappings = control_frame(
-        raw.sparkSession, rows := control_rows(column_map, "mapped columns"), column_map.schema
-    )
+    # Taking the map as a control table bounds what is broadcast.
+    rows = control_rows(column_map, "mapped columns")
+    mappings = control_frame(raw.sparkSession, rows, column_map.schema)
     codes = codebook_entries(codebooks).join(F.broadcast(mappings), "codebook")
     codes = codes.select("target_column", "raw_code", F.lit(0).alias("n_rows"), "n_labels")
     sources = sorted({mapping.source_field for mapping in _with_known_source(raw, rows)})

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import label_number
-from tallyhouse.functions.shapes import column_named, text_array
+from tallyhouse.functions.shapes import column_named, constant_array, place_in
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.spec import Field
 
@@ -47,7 +47,7 @@ def pack(curated: DataFrame, fields: Iterable[Field] = HOUSEHOLD.file_fields) ->
     for name, group in _groups(present).items():
         values = [column_named(field.target) for field in group]
         packed = _packed(group, (
-            F.array_position(text_array(field.rule.labels), value) - 1
+            place_in(value, field.rule.labels).cast("long") - 1
             for field, value in zip(group, values)
         ))
         strays = F.when(packed < 0, F.array(*values))
@@ -104,7 +104,7 @@ def _spelled_out(packed: str, labels: dict[str, list[str]], strays: str | None)
     columns, offset = [], 0
     for at, (name, own) in enumerate(labels.items()):
         number = F.shiftright(column_named(packed), offset).bitwiseAND((1 << _bits(own)) - 1)
-        value = F.get(text_array(own), number)
+        value = F.get(constant_array(own), number)
         if strays:
             carried = column_named(strays)
             value = F.when(F.isnull(carried), value).otherwise(F.get(carried, at))

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.counts import count_by
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.operators.joins import join_lookup
+from tallyhouse.workspace import materialise
 
 
 def stratified_sample(
@@ -16,12 +17,28 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw ``size`` rows from each stratum, or all if it has fewer, without replacement.
 
-    ``expansion`` is the number of rows that each drawn one stands for. The rows with the lowest
-    hash of ``unique_id`` are drawn. Spark applies a rank limit of up to 1,000 within each task,
-    so that no stratum, however large, sends more than ``size`` rows from any task.
+    ``expansion`` is the number of rows that each drawn one stands for. A row's ticket is a hash
+    of ``unique_id``, and the lowest tickets win. A first scan counts tickets by their order of
+    magnitude, which tells exactly how high a winning one can be. Only the few rows up to there
+    are shuffled and ranked, however large their stratum is.
     """
-    lottery = Window.partitionBy(*strata).orderBy(F.xxhash64(unique_id, F.lit(seed)), unique_id)
-    drawn = df.withColumn("_ticket", F.row_number().over(lottery)).where(F.col("_ticket") <= size)
-    expansion = F.greatest(F.col("n") / size, F.lit(1.0)).alias("expansion")
-    expansions = count_by(df, strata).select(*strata, expansion)
-    return join_null_safe(drawn.drop("_ticket"), expansions, strata)
+    ticket = F.shiftrightunsigned(F.xxhash64(unique_id, F.lit(seed)), 1)
+    rows = df.withColumns({"_stratum": F.struct(*strata), "_magnitude": F.floor(F.log1p(ticket))})
+    cutoffs = materialise(_cutoffs(rows, strata, size))
+    candidates = join_lookup(rows, cutoffs, ["_stratum"], spread_by=[unique_id]).where(
+        F.col("_magnitude") <= F.col("_cutoff")
+    )
+    place = F.row_number().over(Window.partitionBy(*strata).orderBy(ticket, unique_id))
+    drawn = candidates.withColumn("_place", place).where(F.col("_place") <= size)
+    return drawn.select(*df.columns, "expansion")
+
+
+def _cutoffs(rows: DataFrame, strata: Sequence[str], size: int) -> DataFrame:
+    """For each stratum, the magnitude of its last winning ticket, and its ``expansion``."""
+    up_to_here = F.sum("n").over(Window.partitionBy(*strata).orderBy("_magnitude"))
+    counts = count_by(rows, [*strata, "_magnitude"]).withColumn("n_lower", up_to_here - F.col("n"))
+    by_stratum = counts.groupBy(*strata).agg(
+        F.max(F.when(F.col("n_lower") < size, F.col("_magnitude"))).alias("_cutoff"),
+        F.greatest(F.sum("n") / size, F.lit(1.0)).alias("expansion"),
+    )
+    return by_stratum.select(F.struct(*strata).alias("_stratum"), "_cutoff", "expansion")

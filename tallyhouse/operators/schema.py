@@ -78,5 +78,8 @@ def fill_missing(df: DataFrame, schema: StructType) -> DataFrame:
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, matched by name, in its order and of its types."""
     ordered = select_available(df, schema.names, strict=True)
-    mistyped = [want for want, have in zip(schema, ordered.schema) if want.dataType != have.dataType]
-    return ordered.withColumns({f.name: column_named(f.name).cast(f.dataType) for f in mistyped})
+    return ordered.withColumns({
+        wanted.name: column_named(wanted.name).cast(wanted.dataType)
+        for wanted, found in zip(schema, ordered.schema)
+        if wanted.dataType != found.dataType
+    })

@@ -7,13 +7,16 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.audits.deliveries import ACCEPTED, preflight
+from tallyhouse.audits.deliveries import ACCEPTED, EMPTY, preflight
+from tallyhouse.errors import ConfigurationError, DeliveryRefusedError
+from tallyhouse.functions.periods import has_period
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import replace_partitions
+from tallyhouse.sources.csv import CsvOptions
 from tallyhouse.sources.deliveries import Delivery, describe_files, packed_lines
+from tallyhouse.sources.lines import read_lines
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import (
     Partition,
@@ -46,6 +49,33 @@ def curate_deliveries(
     return read_tree(lines.sparkSession, target, schema)
 
 
+def curate_by_own_headers(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    options: CsvOptions = CsvOptions(),
+    hold_back: bool = False,
+    spec: Spec = HOUSEHOLD,
+) -> DataFrame:
+    """Like ``curate_csv``, for a CSV tree whose files do not share one layout.
+
+    Questionnaires gain, lose and reorder questions over the months. Here each file is read by its
+    own header, at the price of a second scan. Fields cannot hold line breaks.
+    """
+    if options.multiline:
+        raise ConfigurationError("files with line breaks in their fields must share one header")
+    delivery = Delivery(delivery_id=0, delivered_at=0, options=options)
+    lines = read_lines(spark, source, delivery.delivery_id)
+    if hold_back:
+        lines = lines.where(has_period(spec))
+    rows, verdicts = _accepted_rows(lines, [delivery], spec)
+    found = verdicts[delivery.delivery_id]
+    if found.verdict not in (ACCEPTED, EMPTY):
+        raise DeliveryRefusedError(f"{source} {_refusal(found)}")
+    replace_partitions(rows, target, spec.partition_by)
+    return read_tree(spark, target, spec.curated_schema)
+
+
 def backfill(
     lines: DataFrame,
     deliveries: Sequence[Delivery],
@@ -71,9 +101,7 @@ def backfill(
     pending = sorted((d for d in deliveries if d.delivery_id not in finished), key=lambda d: d.turn)
     for start in range(0, len(pending), per_step):
         step = pending[start:start + per_step]
-        new_entries = _apply_step(lines, step, target, owners, spec)
-        record = control_frame(spark, new_entries, _ledger_schema(spec))
-        record.hint("rebalance").write.mode("append").parquet(ledger)
+        _record(spark, ledger, _apply_step(lines, step, target, owners, spec), spec)
     return read_if_written(spark, target, spec.curated_schema)
 
 
@@ -90,6 +118,11 @@ def _ledger_schema(spec: Spec) -> StructType:
     return verdict.add("partitions", ArrayType(spec.schema_of(spec.partition_by)))
 
 
+def _record(spark: SparkSession, ledger: str, entries: Sequence[tuple], spec: Spec) -> None:
+    rows = control_frame(spark, entries, _ledger_schema(spec))
+    rows.hint("rebalance").write.mode("append").parquet(ledger)
+
+
 def _apply_step(
     lines: DataFrame, step: Sequence[Delivery], target: str, owners: Owners, spec: Spec
 ) -> list[tuple]:
@@ -127,12 +160,15 @@ def _accepted_rows(
     verdicts = control_rows(preflight(files, deliveries, spec), "deliveries")
     for found in verdicts:
         if found.verdict != ACCEPTED:
-            log.warning(
-                "delivery %d refused as %s: missing fields %s, bad positions %s, "
-                "%d of %d data lines without a period",
-                found.delivery_id, found.verdict, found.missing_fields, found.bad_positions,
-                found.n_no_period, found.n_data,
-            )
+            log.warning("delivery %d %s", found.delivery_id, _refusal(found))
     accepted = [found.delivery_id for found in verdicts if found.verdict == ACCEPTED]
     rows = packed_lines(lines, files, accepted, spec)
     return rows, {found.delivery_id: found for found in verdicts}
+
+
+def _refusal(found: Row) -> str:
+    return (
+        f"refused as {found.verdict}: missing fields {found.missing_fields}, "
+        f"bad positions {found.bad_positions}, "
+        f"{found.n_no_period} of {found.n_data} data lines without a period"
+    )

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_valid, count_yes, is_no, is_yes
-from tallyhouse.functions.shapes import as_rows, bit_mask, first_that_holds, has_bit
+from tallyhouse.functions.shapes import (
+    as_rows,
+    bit_mask,
+    constant_array,
+    first_that_holds,
+    names_in_mask,
+)
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import (
     ADMITTED,
@@ -35,13 +41,11 @@ def chi_square_table(
     curated: DataFrame, dimensions: Sequence[str] = DIMENSIONS, answers: Sequence[str] = ANSWERS
 ) -> DataFrame:
     """Pearson's chi-square and Cramér's V for each dimension against each yes-or-no answer."""
-    tallies = F.array(*[
-        F.struct(F.lit(name).alias("question"), count_yes(name).alias("yes"), count_valid(name).alias("n"))
-        for name in answers
-    ])
-    cells = curated.groupBy(*dimensions).agg(tallies.alias("tallies"))
-    by_level = cells.unpivot("tallies", list(dimensions), "dimension", "level").dropna(subset="level")
-    long = by_level.select("dimension", "level", F.inline("tallies")).where(F.col("n") > 0)
+    cells = curated.groupBy(*dimensions).agg(as_rows(
+        {"question": name, "yes": count_yes(name), "n": count_valid(name)} for name in answers
+    ))
+    by_level = cells.unpivot(["question", "yes", "n"], list(dimensions), "dimension", "level")
+    long = by_level.where(F.col("level").isNotNull() & (F.col("n") > 0))
     pair = ["dimension", "question"]
     levels = long.groupBy(*pair, "level").agg(F.sum("yes").alias("yes"), F.sum("n").alias("n"))
 
@@ -118,10 +122,9 @@ def association_rules(
         .join(F.broadcast(support.toDF("added", "n_consequent")), "added")
         .where(_at_least(F.col("n_both"), F.col("n_antecedent"), min_confidence))
     )
-    names = [F.when(has_bit(F.col("given"), bit), name) for bit, name in enumerate(items)]
     confidence = F.col("n_both") / F.col("n_antecedent")
     return rules.select(
-        F.concat_ws("+", *names).alias("antecedent"),
+        F.concat_ws("+", names_in_mask(F.col("given"), items)).alias("antecedent"),
         "consequent",
         "n_antecedent",
         "n_both",
@@ -132,7 +135,8 @@ def association_rules(
 
 def _subsets(mask: Column, n_bits: int) -> Column:
     """All masks contained in ``mask``, the empty one included."""
-    bits = F.filter(F.lit([1 << bit for bit in range(n_bits)]), lambda bit: mask.bitwiseAND(bit) > 0)
+    every_bit = constant_array([1 << bit for bit in range(n_bits)], "int")
+    bits = F.filter(every_bit, lambda bit: mask.bitwiseAND(bit) > 0)
     return F.aggregate(
         bits, F.lit([0]), lambda found, bit: F.concat(found, F.transform(found, lambda m: m + bit))
     )

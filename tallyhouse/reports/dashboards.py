@@ -29,8 +29,8 @@ def prevalence(df: DataFrame, answers: Sequence[str], by: Sequence[str], name: s
     aggregation, so respondents are not multiplied. This also works on a stream.
     """
     counts = df.groupBy(*by).agg(as_rows(
-        {name: answer, "n": F.count("*"), "n_yes": count_yes(answer), "n_valid": count_valid(answer)}
-        for answer in answers
+        {name: each, "n": F.count("*"), "n_yes": count_yes(each), "n_valid": count_valid(each)}
+        for each in answers
     ))
     return counts.withColumn("rate", F.try_divide("n_yes", "n_valid"))
 

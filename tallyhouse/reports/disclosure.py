@@ -50,7 +50,10 @@ def protected_admissions(curated: DataFrame, threshold: int = SMALLEST_PUBLISHED
 def _cells_with_totals(curated: DataFrame) -> DataFrame:
     """The complete grid with its totals. ``largest`` is the fullest inner cell under each cell."""
     values = {name: HOUSEHOLD.field(name).rule.labels for name in _TRAITS}
-    traits = [F.when(F.col(n).isin(*values[n]), F.col(n)).otherwise(UNKNOWN).alias(n) for n in _TRAITS]
+    traits = [
+        F.when(F.col(name).isin(*labels), F.col(name)).otherwise(UNKNOWN).alias(name)
+        for name, labels in values.items()
+    ]
     counted = curated.groupBy(*PERIOD, *traits).agg(count_yes(ADMITTED).alias("n"))
     period = F.format_string("%04d-%02d", *PERIOD).alias("period")
     occupied = materialise(counted.select(period, *_TRAITS, "n"))
@@ -75,11 +78,16 @@ def _partners(cells: DataFrame) -> dict[str, list[dict[str, str]]]:
     for axis in AXES:
         sizes = sorted((-row.n, row[axis]) for row in margins if row[axis] != TOTAL)
         ranked = [value for _, value in sizes]
-        paired = {v: ranked[at ^ 1 if at ^ 1 < len(ranked) else at - 1] for at, v in enumerate(ranked)}
-        partners[axis] = [paired, {value: ranked[0] for value in ranked}]
+        partners[axis] = [_in_pairs(ranked), {value: ranked[0] for value in ranked}]
     return partners
 
 
+def _in_pairs(values: list[str]) -> dict[str, str]:
+    """Pair the first value with the second, and so on. One left over takes its predecessor."""
+    predecessors = {value: values[at - 1] for at, value in enumerate(values)}
+    return predecessors | dict(zip(values[::2], values[1::2]))
+
+
 def _candidate_boxes(small: DataFrame, partners: dict[str, list[dict[str, str]]]) -> DataFrame:
     """Each small ``cell`` with every ``opposite`` corner it may take: at most 81.
 

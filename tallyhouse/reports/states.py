@@ -54,7 +54,8 @@ def standardised_rates(curated: DataFrame, population: DataFrame) -> DataFrame:
     """Each state's symptomatic share, crude and as if it had the national mix of sex and age."""
     stratum = [SEX, AGE_BAND]
     inhabited = population.where(F.col("persons") > 0)
-    weights = inhabited.groupBy(*stratum).agg(F.sum(F.col("persons").cast("double")).alias("weight"))
+    weight = F.sum(F.col("persons").cast("double"))
+    weights = inhabited.groupBy(*stratum).agg(weight.alias("weight"))
     shares = any_yes_share(curated, SYMPTOMS, [*PARTITION, *stratum], "n_ill")
     return shares.join(weights, stratum).groupBy(*PARTITION).agg(
         F.sum("n").alias("n"),

@@ -31,6 +31,7 @@ CONNECTIONS = 8
 
 _ENCRYPTED_MODES = ("require", "verify-ca", "verify-full")
 _NUMBER_TYPES = {IntegerType(): "INTEGER", LongType(): "BIGINT"}
+_SPREADING_TEXTS = 3
 # A scratch database need not survive a crash. Its writers take turns instead of locking rows.
 _SCRATCH_SETTINGS = {
     "derby.system.durability": "test",
@@ -98,14 +99,28 @@ class Table:
         return f"VARCHAR({self.widths[column] * dialect.units_per_character})"
 
     def create_statement(self, dialect: Dialect) -> str:
-        parts = [
-            f"{quoted(name)} {self.column_type(name, dialect)}" + " NOT NULL" * (name in self.key)
-            for name in self.schema.names
-        ]
+        parts = []
+        for name in self.schema.names:
+            constraint = " NOT NULL" if name in self.key else ""
+            parts.append(f"{quoted(name)} {self.column_type(name, dialect)}{constraint}")
         if self.key:
             parts.append(f"PRIMARY KEY ({', '.join(map(quoted, self.key))})")
         return f"CREATE TABLE {self.name} ({', '.join(parts)})"
 
+    def shares(self, n: int) -> list[str]:
+        """``n`` conditions, of which every row meets exactly one.
+
+        A numeric key spreads the rows evenly. Without one, the lengths of the first texts are
+        added to the numbers, so that even the rows of a single month are spread.
+        """
+        numbers = [column.name for column in self.schema if column.dataType in _NUMBER_TYPES]
+        texts = [name for name in self.schema.names if name not in numbers]
+        lengths = [f"LENGTH({quoted(name)})" for name in texts[:_SPREADING_TEXTS]]
+        keys = [quoted(name) for name in self.key if name in numbers]
+        values = keys or [*map(quoted, numbers), *lengths]
+        total = " + ".join(f"ABS(MOD(COALESCE({value}, 0), {n}))" for value in values)
+        return [f"MOD({total}, {n}) = {at}" for at in range(n)]
+
 
 class Transaction:
     """Statements that the database runs by itself; no rows pass through here."""
@@ -187,15 +202,11 @@ class Database:
                 transaction.execute(table.create_statement(self.dialect))
 
     def read(self, spark: SparkSession, table: Table, connections: int = CONNECTIONS) -> DataFrame:
-        """Stream ``table`` over several connections, which share out its whole-number columns."""
+        """Stream ``table`` over several connections, each of which takes its share of the rows."""
         reader = spark.read.option("fetchsize", BATCH_SIZE)
         # Databases may ignore case or trailing spaces in text, so only Spark compares it.
         properties = {**self.spark_options, "pushDownPredicate": "false"}
-        numbers = [f.name for f in table.schema if f.dataType in _NUMBER_TYPES]
-        numbers = [name for name in table.key if name in numbers] or numbers
-        terms = [f"ABS(MOD(COALESCE({quoted(name)}, 0), {connections}))" for name in numbers]
-        share = f"MOD({' + '.join(terms) or '0'}, {connections})"
-        shares = [f"{share} = {at}" for at in range(connections)]
+        shares = table.shares(connections)
         rows = reader.jdbc(self.url, table.name, predicates=shares, properties=properties)
         return conform(rows, table.schema)
 

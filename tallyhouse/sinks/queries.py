@@ -9,7 +9,7 @@ from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.operators.packing import pack
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD
 from tallyhouse.sinks.database import Table, session_database
-from tallyhouse.sinks.loading import LoadOptions, fits, load, upsert, write_jdbc
+from tallyhouse.sinks.loading import LoadOptions, fits, load, upsert
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources.tables import CURATED, RAW, SERVING, read_table
 from tallyhouse.sources.tree import partition_sizes, read_tree
@@ -37,10 +37,10 @@ def partition_overwrite_dynamic(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database table after the serving and then the curated rows were inserted straight."""
+    """A database table after the serving and then the curated rows that fit were appended."""
     database, table = session_database(spark), _new_table()
     for name in (SERVING, CURATED):
-        write_jdbc(read_table(spark, data_dir, name), database, table.name)
+        load(read_table(spark, data_dir, name).where(fits(table)), database, table)
     return database.read(spark, table)
 
 

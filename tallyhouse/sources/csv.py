@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import PositionMapError
+from tallyhouse.errors import HeaderDriftError, PositionMapError
 from tallyhouse.functions.periods import SOURCE_PATH
 from tallyhouse.operators.schema import fill_missing, select_available, select_by_position
 from tallyhouse.questionnaire import HOUSEHOLD
@@ -18,6 +21,7 @@ from tallyhouse.sources.lineage import with_source_file
 from tallyhouse.spec import Spec
 
 _LINEAGE = "_source_file"
+_HEADER_MISMATCH = r"(?s)CSV header .*?CSV file: (\S+)"
 
 
 @dataclass(frozen=True)
@@ -71,6 +75,20 @@ def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions())
     return df if options.header else df.toDF(*[f"c{at + 1}" for at in range(len(df.columns))])
 
 
+@contextmanager
+def reporting_header_drift() -> Iterator[None]:
+    """Turn the task failure that a moved column causes in :func:`read_csv` into a refusal."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        drift = re.search(_HEADER_MISMATCH, str(error))
+        if drift is None:
+            raise
+        raise HeaderDriftError(
+            f"{drift[1]} differs in layout from other files; read each by its own header"
+        ) from error
+
+
 def read_wanted_fields(
     spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), spec: Spec = HOUSEHOLD
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyhouse.errors import PositionMapError
 from tallyhouse.functions.answers import count_where
 from tallyhouse.functions.delimited import delimiter_pattern, is_blank, split_fields
 from tallyhouse.functions.periods import SOURCE_PATH
-from tallyhouse.functions.shapes import text_array, with_computed
+from tallyhouse.functions.shapes import constant_array, with_computed
 from tallyhouse.operators.decoding import to_packed, with_period
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.schema import read_position
@@ -124,7 +124,7 @@ def describe_files(
     arguments = arguments_frame(lines.sparkSession, deliveries, spec)
     first_lines = _with_fields(files.join(F.broadcast(arguments), "delivery_id"))
     header_line_no = F.when(F.col("has_header"), F.col("first_line_no"))
-    in_header = F.transform(text_array(spec.headers), _only_position)
+    in_header = F.transform(constant_array(spec.headers), _only_position)
     described = first_lines.select(
         *FILE, "delimiter", "delimiter_pattern", "has_header", "n_blank",
         (F.col("n_filled") - header_line_no.isNotNull().cast("long")).alias("n_data"),

@@ -74,7 +74,8 @@ def _keep_current(
 ) -> StreamingQuery:
     def store(batch: DataFrame, _batch_id: int) -> None:
         # As a partition, the new figures are complete before they take the place of the old.
-        replace_partitions(finish(batch).withColumn("edition", F.lit("latest")), target, ["edition"])
+        figures = finish(batch).withColumn("edition", F.lit("latest"))
+        replace_partitions(figures, target, ["edition"])
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(store)
     return start(totals.sparkSession, writer, options, "figures", _SMALL_STATE)
