@@ -8,15 +8,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.sinks.database import session_database
+from tallyhouse.sources.tables import SCHEMAS, table_path
 from tests.odd_tables import write_odd_tables
+from tests.support import write_rows
+
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A time zone other than UTC exposes any job that depends on the session's.
+    # A time zone other than UTC exposes any job that depends on the session's. Tasks get a second
+    # attempt, as on a cluster. Tiny inputs are done before the optimising compiler would pay off.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -50,6 +57,19 @@ def odd_data(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    data_dir = str(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        write_rows(table_path(data_dir, name), name, [])
+    return data_dir
+
+
+@pytest.fixture(params=["odd_data", "small_data"])
+def any_data(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def database(spark):
     return session_database(spark)

@@ -26,8 +26,9 @@ ODD_CODES = [
     "sp", "035", "26.00", "rural", 'a"b', "1,2", "\\", "\r", "2" * 300,
 ]
 ODD_AGES = [
-    "-1", "+5", ".5", "-.", ".", "-0.5", "59.", "034", " 34 ", "\t60\n", "\v7", "34.7", "1e2", "24,5",
-    "1.2.3", "２５", " 34", "\x0134", "+", "2147483647", "2147483648", "-2147483648", "0" * 30 + "15",
+    "-1", "+5", ".5", "-.", ".", "-0.5", "59.", "034", " 34 ", "\t60\n", "\v7", "34.7", "1e2",
+    "24,5", "1.2.3", "２５", " 34", "\x0134", "+", "2147483647", "2147483648", "-2147483648",
+    "0" * 30 + "15",
 ]
 ODD_WEIGHTS = [None, "", "0", "0.0", "-5", "1e3", "12,5", " 7", "7\n", "5.", "1234567890", "NaN"]
 ODD_LABELS = [None, None, "", "1", "SIM", "Sim ", "Não", "x" * 41, "😷" * 10, "😷" * 16, "o'"]
@@ -75,7 +76,8 @@ def _path(rng):
 
 
 def _instant(rng):
-    return utc(2020, 12, 30) + timedelta(days=rng.choice([0, 1, 2, 33]), hours=rng.choice([0, 1, 23]))
+    delay = timedelta(days=rng.choice([0, 1, 2, 33]), hours=rng.choice([0, 1, 23]))
+    return utc(2020, 12, 30) + delay
 
 
 def _raw(rng):
@@ -135,7 +137,9 @@ def _serving(rng, curated):
     def of(month):
         return [row for row in curated if row["mes"] == month]
 
-    stale = [row | {"febre": "Ignorado"} if row["uf_sigla"] in ("PE", "S", "") else row for row in of(1)]
+    stale = [
+        row | {"febre": "Ignorado"} if row["uf_sigla"] in ("PE", "S", "") else row for row in of(1)
+    ]
     unplaced = [row | rng.choice([{"ano": None}, {"mes": None}, {"mes": 2}]) for row in curated[:9]]
     return of(6) + of(11) * 2 + stale + unplaced + [{}]
 
@@ -144,6 +148,8 @@ def _deliveries(rng):
     in_order = {name: at for at, name in enumerate(HEADERS, start=1)}
     shuffled = ["Ano", *rng.sample(HEADERS, len(HEADERS)), "NOTE"]
     damaged = ["uf", "A003 ", "A005", "A005", "", *HEADERS[4:-1]]
+    partial = {"UF": "01", "A002": "5", "A003": 2, "V1022": 2, "uf": "x"}
+    mistyped = {"UF": 0, "A002": 2.0, "A003": True, "A005": None, "B002": "x"}
     runs = [
         (None, None, None, None, [HEADERS, shuffled, HEADERS]),
         (";", " TRUE ", "True", "{", [shuffled, HEADERS]),
@@ -151,9 +157,9 @@ def _deliveries(rng):
         (",", "true", " true", None, [HEADERS, damaged]),
         ("||", "true", None, json.dumps({"UF": 99}), [shuffled]),
         (".", "no", "true", json.dumps(in_order), [HEADERS, HEADERS]),
-        ("\\", "0", "", json.dumps({"UF": "01", "A002": "5", "A003": 2, "V1022": 2, "uf": "x"}), [HEADERS]),
+        ("\\", "0", "", json.dumps(partial), [HEADERS]),
         ("|", "false", "true", json.dumps({"UF": 1}), [HEADERS]),
-        (",", "false", None, '{"UF": 0, "A002": 2.0, "A003": true, "A005": null, "B002": "x"}', [HEADERS]),
+        (",", "false", None, json.dumps(mistyped), [HEADERS]),
         (",", " ", None, json.dumps({"UF": 1, "B005": 20, "B006": 10**30, "B002": -1}), [HEADERS]),
         (",", "false", None, "[1, 2]", [HEADERS]),
         (",", "false", None, '{"UF": 1} and more', [HEADERS]),
@@ -208,8 +214,8 @@ def _codebooks():
         ("state", "26", "Pernambuco"), ("state", "26", "Pernambuco"), ("state", "35", None),
         ("region", "26", "a"), ("region", "26", "b"), ("reply", "1", "it's ${yes} \\n"),
         ("reply", "2", "no"), ("reply", "2", "No"), ("reply", "", "empty"), ("reply", "3", ""),
-        ("reply", "\\", "slash"), ("reply", None, "none"), (None, "1", "lost"), ("job", "5", "other"),
-        *[("job", str(code), f"job {code}") for code in range(100)],
+        ("reply", "\\", "slash"), ("reply", None, "none"), (None, "1", "lost"),
+        ("job", "5", "other"), *[("job", str(code), f"job {code}") for code in range(100)],
     ]
     return [dict(zip(tables.SCHEMAS[tables.CODEBOOKS].names, entry)) for entry in entries]
 

@@ -1,7 +1,8 @@
 """Building small inputs and comparing results."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -10,7 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tallyhouse.sources.tables import CURATED, SCHEMAS, control_frame, table_path
+from tallyhouse.plain_sql import statements
+from tallyhouse.sources.tables import CURATED, RAW, SCHEMAS, control_frame, table_path
+
+JULY = "in/ano=2020/mes=07/a.csv"
+AUGUST = "in/ano=2020/mes=08/a.csv"
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -34,6 +39,57 @@ def curated(spark, rows):
     return frame(spark, CURATED, [{"ano": 2020, "mes": 7, "uf_sigla": "PE", **row} for row in rows])
 
 
+def raw(spark, rows):
+    """Raw rows, numbered from 0, that lie in one month and state unless they say otherwise."""
+    usual = {"source_path": JULY, "landed_at": utc(2020, 8, 1), "uf": "26"}
+    return frame(spark, RAW, [{"row_id": at, **usual, **row} for at, row in enumerate(rows)])
+
+
+def revision_rows(rows):
+    """Like :func:`raw`, for corrections, as dictionaries."""
+    usual = {"source_path": JULY, "received_at": utc(2020, 9, 1), "uf": "26"}
+    return [{"revision_id": at, **usual, **row} for at, row in enumerate(rows)]
+
+
+def read_rows(data_dir, table):
+    return pq.read_table(table_path(data_dir, table)).to_pylist()
+
+
+def sql_rows(data_dir, name):
+    """The rows of one of the package's SQL statements, as dictionaries."""
+    types, rows = run_sql(data_dir, statements()[name])
+    return [{column: value for (column, _), value in zip(types, row)} for row in rows]
+
+
+def grouped(rows, *keys):
+    groups = defaultdict(list)
+    for row in rows:
+        groups[tuple(row[key] for key in keys)].append(row)
+    return groups
+
+
+def evaluate(spark, expression, values):
+    """``expression`` of a text column, for each of ``values`` in turn."""
+    texts = control_frame(spark, enumerate(values), "at int, text string").repartition(1)
+    return [value for _, value in sorted(texts.select("at", expression(texts.text)).collect())]
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stop_at(monkeypatch, module, function, call=1):
+    """Make the given call of ``module.function`` raise :class:`Stop`; others go through."""
+    real, calls = getattr(module, function), count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) == call:
+            raise Stop
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, function, stopping)
+
+
 def write_rows(path, table, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[table])), path)
@@ -77,9 +133,11 @@ def assert_matches_sql(df, data_dir, sql):
     assert df.dtypes == types
     actual = [tuple(row.values()) for row in df.toArrow().to_pylist()]
     assert len(actual) == len(expected)
-    for got, wanted in zip(sorted(map(_split, actual)), sorted(map(_split, expected))):
-        assert got[0] == wanted[0]
-        assert got[1] == wanted[1] or got[1] == pytest.approx(wanted[1], rel=1e-9, abs=1e-12), got[0]
+    pairs = zip(sorted(map(_split, actual)), sorted(map(_split, expected)))
+    for (exact, floats), (wanted_exact, wanted_floats) in pairs:
+        assert exact == wanted_exact
+        if floats != wanted_floats:
+            assert floats == pytest.approx(wanted_floats, rel=1e-9, abs=1e-12), exact
 
 
 def _split(row):
