@@ -15,6 +15,15 @@ def test_on_odd_rows(spark, odd_data, name):
     assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, SQL[name])
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_data, name):
+    result = QUERIES[name](spark, empty_data)
+    if name in SQL:
+        assert_matches_sql(result, empty_data, SQL[name])
+    else:
+        assert result.isEmpty()
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, small_data, name):
     assert_matches_sql(QUERIES[name](spark, small_data), small_data, SQL[name])
