@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import any_yes, count_where, is_no, is_yes
-from tallyhouse.functions.codes import look_up
+from tallyhouse.functions.codes import is_stray, look_up
 from tallyhouse.functions.periods import is_calendar_month, month_number, period_of
-from tallyhouse.functions.shapes import all_of, as_rows, first_that_holds, place_in
+from tallyhouse.functions.shapes import all_of, as_rows, first_that_holds
 from tallyhouse.operators.counts import count_by, value_counts, values_where
 from tallyhouse.questionnaire import (
     ADMITTED,
@@ -28,12 +28,9 @@ from tallyhouse.workspace import materialise
 
 def stray_values(curated: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
     """The values that are no label of their column, and whether the database could hold them."""
-    is_stray = {
-        field.target: place_in(F.col(field.target), field.rule.labels).eqNullSafe(0)
-        for field in spec.fields
-    }
+    tests = {field.target: is_stray(field) for field in spec.fields}
     value = ["column_name", "stray_value"]
-    strays = values_where(curated, is_stray, spec.period).toDF(*spec.period, *value)
+    strays = values_where(curated, tests, spec.period).toDF(*spec.period, *value)
     found = count_by(strays, strays.columns).groupBy(*value).agg(
         F.sum("n").alias("n_rows"), F.count("*").alias("n_periods")
     )

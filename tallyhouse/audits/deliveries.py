@@ -9,18 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_where
 from tallyhouse.functions.codes import label
-from tallyhouse.functions.shapes import as_rows, constant_array, first_that_holds
+from tallyhouse.functions.shapes import any_of, constant_array, first_that_holds, with_computed
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import lacks_period
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sources.deliveries import (
-    FILE,
-    Delivery,
-    arguments_frame,
-    data_lines,
-    wanted_position,
-    wanted_value,
-)
+from tallyhouse.sources.deliveries import FILE, Delivery, arguments_frame, data_lines, field_at
 from tallyhouse.spec import Spec
 
 ACCEPTED = "accepted"
@@ -56,11 +49,9 @@ def preflight(
 
 def header_drift(files: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
     """The wanted names that a header lacks, or has elsewhere than most headers do."""
-    names = as_rows(
-        {"field_name": name, "found_at": wanted_position(at)}
-        for at, name in enumerate(spec.headers)
-    )
-    found = files.where(F.col("header_line_no").isNotNull()).select(*FILE, names)
+    headers = files.where(F.col("header_line_no").isNotNull())
+    places = headers.select(*FILE, F.posexplode("positions").alias("at", "found_at"))
+    found = places.select(*FILE, _field_name(spec), "found_at")
     votes = count_by(found.dropna(subset="found_at"), ["field_name", "found_at"])
     usual = votes.groupBy("field_name").agg(
         F.min_by("found_at", F.struct(-F.col("n"), "found_at")).alias("usual_at")
@@ -85,25 +76,25 @@ def malformed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def null_causes(lines: DataFrame, files: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
     """For each delivery and wanted name, its data lines by why they get a label or none."""
-    fields = {field.header: field for field in spec.fields}
-
-    def cause(at: int, name: str) -> Column:
-        value = wanted_value(at)
-        tests = (
-            wanted_position(at).isNull(),
-            value.isNull(),
-            value == "",
-            label(fields[name], value).isNull(),
-        )
-        return first_that_holds(dict(enumerate(tests)), len(tests))
-
-    causes = F.array(*[cause(at, name) for at, name in enumerate(spec.headers)])
-    long = data_lines(lines, files).select("delivery_id", F.posexplode(causes).alias("at", "cause"))
-    counts = long.groupBy("delivery_id", "at").agg(
+    places = data_lines(lines, files).select(
+        "delivery_id", "fields", F.posexplode("positions").alias("at", "position")
+    )
+    at, position, value = F.col("at"), F.col("position"), F.col("value")
+    gets_label = any_of(
+        (at == spec.headers.index(field.header)) & label(field, value).isNotNull()
+        for field in spec.fields
+    )
+    tests = [position.isNull(), value.isNull(), value == "", ~gets_label]
+    cause = first_that_holds(dict(enumerate(tests)), len(tests))
+    explained = with_computed(places.withColumn("value", field_at(position)), {"cause": cause})
+    counts = explained.groupBy("delivery_id", "at").agg(
         *[count_where(F.col("cause") == code).alias(name) for code, name in enumerate(_NULL_CAUSES)]
     )
-    field_name = F.get(constant_array(spec.headers), "at").alias("field_name")
-    return counts.select("delivery_id", field_name, *_NULL_CAUSES)
+    return counts.select("delivery_id", _field_name(spec), *_NULL_CAUSES)
+
+
+def _field_name(spec: Spec) -> Column:
+    return F.get(constant_array(spec.headers), "at").alias("field_name")
 
 
 def _delivery_totals(files: DataFrame, spec: Spec) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.answers import is_valid, is_yes
+from tallyhouse.functions.answers import count_where, is_valid, is_yes
 from tallyhouse.functions.codes import labels
 from tallyhouse.functions.periods import SOURCE_PATH
-from tallyhouse.functions.shapes import first_that_holds
+from tallyhouse.functions.shapes import compiled_apart, constant_array, first_that_holds
 from tallyhouse.operators.counts import count_by, merge_counts
-from tallyhouse.operators.decoding import dated
+from tallyhouse.operators.decoding import dated, to_packed
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.packing import packed_codes, unpack
 from tallyhouse.operators.revisions import winning_revisions
 from tallyhouse.questionnaire import ANSWERS, HOUSEHOLD, PERIOD
 from tallyhouse.sinks.tree import as_stored
 from tallyhouse.spec import Spec
+from tallyhouse.workspace import materialise
 
 
 def refresh_impact(curated: DataFrame, raw: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
@@ -63,3 +65,31 @@ def revision_impact(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     ])
     change = F.try_divide("yes_after", "valid_after") - F.try_divide("yes_before", "valid_before")
     return counts.withColumn("rate_change", change)
+
+
+def column_changes(raw: DataFrame, revisions: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
+    """For each curated column, what the latest revisions would do to the rows they replace.
+
+    A revision replaces a whole row, so a feed that leaves a field out blanks good answers. That
+    shows here as a large ``n_blanked``, even where the rates hardly move.
+    """
+    def values(name: str) -> Column:
+        return F.array(*[F.col(column).cast("string") for column in spec.columns]).alias(name)
+
+    winners = materialise(winning_revisions(revisions, spec))
+    stored = to_packed(dated(raw, spec), ["row_id"], spec)
+    replaced = stored.join(broadcast_if_small(winners.select("row_id")), "row_id", "semi")
+    pairs = unpack(compiled_apart(replaced)).select("row_id", values("old")).join(
+        unpack(winners).select("row_id", values("new")), "row_id"
+    )
+    names = F.posexplode(constant_array(spec.columns)).alias("at", "column_name")
+    before, after = F.get("old", "at"), F.get("new", "at")
+    effects = {
+        "n_unchanged": before.eqNullSafe(after),
+        "n_changed": before != after,
+        "n_filled": before.isNull() & after.isNotNull(),
+        "n_blanked": before.isNotNull() & after.isNull(),
+    }
+    return pairs.select("old", "new", names).groupBy("column_name").agg(
+        *[count_where(holds).alias(name) for name, holds in effects.items()]
+    )

@@ -60,6 +60,11 @@ def age_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.age_spellings(read_table(spark, data_dir, RAW))
 
 
+def person_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many person ids change sex, age, state or household between interviews."""
+    return raw.identity_conflicts(read_table(spark, data_dir, RAW))
+
+
 def upsert_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null, repeated and conflicting keys of the corrections feed."""
     return raw.key_problems(read_table(spark, data_dir, REVISIONS))
@@ -116,3 +121,8 @@ def refresh_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the pending corrections would change each month's rates."""
     return impact.revision_impact(*[read_table(spark, data_dir, name) for name in (RAW, REVISIONS)])
+
+
+def revision_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values of each column the pending corrections would change, fill or blank."""
+    return impact.column_changes(*[read_table(spark, data_dir, name) for name in (RAW, REVISIONS)])

@@ -12,7 +12,7 @@ from tallyhouse.functions.numbers import sampling_weight
 from tallyhouse.functions.shapes import as_rows, with_computed
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
-from tallyhouse.questionnaire import PERIOD, SYMPTOMS
+from tallyhouse.questionnaire import PARTITION, PERIOD, SYMPTOMS
 
 RESAMPLES = 200
 FEWEST_HOUSEHOLDS = 100
@@ -57,6 +57,24 @@ def weighted_rates(raw: DataFrame) -> DataFrame:
     )
 
 
+def effective_sizes(raw: DataFrame) -> DataFrame:
+    """How many equally weighted respondents each month and state's weighted ones are worth.
+
+    That is Kish's effective sample size. ``design_effect`` is the factor by which unequal weights
+    inflate a variance, and ``largest_share`` shows when one mistyped weight is the cause.
+    """
+    rows = decode_rows(raw, [sampling_weight(F.col("weight_text")).alias("weight")])
+    weight = F.col("weight")
+    effective_n = F.sum(weight) ** 2 / F.sum(weight * weight)
+    return rows.groupBy(*PARTITION).agg(
+        F.count("*").alias("n_rows"),
+        F.count(weight).alias("n_weighted"),
+        effective_n.alias("effective_n"),
+        (F.count(weight) / effective_n).alias("design_effect"),
+        (F.max(weight) / F.sum(weight)).alias("largest_share"),
+    )
+
+
 def bootstrap_shares(
     raw: DataFrame, resamples: int = RESAMPLES, fewest_households: int = FEWEST_HOUSEHOLDS
 ) -> DataFrame:

@@ -18,7 +18,13 @@ from tallyhouse.audits.deliveries import preflight
 from tallyhouse.functions.shapes import constant_array, first_that_holds, place_in, share_within
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sources.deliveries import Delivery, arguments_frame, data_lines, describe_files
+from tallyhouse.sources.deliveries import (
+    Delivery,
+    arguments_frame,
+    data_lines,
+    describe_files,
+    field_at,
+)
 from tallyhouse.sources.tables import control_rows
 from tallyhouse.spec import Codebook, Spec
 from tallyhouse.workspace import materialise
@@ -111,7 +117,7 @@ def _field_profiles(lines: DataFrame, spec: Spec) -> DataFrame:
     """The share that is ``expected`` of each shape in each wanted field."""
     places = lines.select("fields", F.posexplode("positions").alias("at", "position"))
     reached = places.where(F.col("position") <= F.array_size("fields"))
-    shapes = reached.select("at", _shape(F.get("fields", F.col("position") - 1), spec))
+    shapes = reached.select("at", _shape(field_at(F.col("position")), spec))
     counts = count_by(shapes, shapes.columns)
     return counts.select("at", "shape", share_within("n", ["at"]).alias("expected"))
 

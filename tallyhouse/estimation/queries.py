@@ -16,6 +16,11 @@ def weighted_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.weighted_rates(read_table(spark, data_dir, RAW))
 
 
+def effective_sample_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much precision unequal sampling weights cost, by month and state."""
+    return design.effective_sizes(read_table(spark, data_dir, RAW))
+
+
 def bootstrap_share_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error bars on each month's symptomatic share, from resampling households."""
     return design.bootstrap_shares(read_table(spark, data_dir, RAW))

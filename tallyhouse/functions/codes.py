@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -62,3 +63,19 @@ def is_lost(field: Field) -> Column:
     if isinstance(field.rule, Bands):
         return value.isNotNull() & (value != "") & lenient_int(value).isNull()
     return place_in(value, [*field.rule.entries, ""]).eqNullSafe(0)
+
+
+def is_stray(field: Field) -> Column:
+    """Whether a curated value is there, yet is none of its field's labels. Never null."""
+    return place_in(F.col(field.target), field.rule.labels).eqNullSafe(0)
+
+
+def respell(field: Field) -> Column:
+    """A curated value in its label's proper spelling. What resembles no label stays as it is.
+
+    Padding, case and decomposed accents are forgiven, and so is a code that was never decoded.
+    """
+    spellings = dict(field.rule.entries) if isinstance(field.rule, Codebook) else {}
+    for text in field.rule.labels:
+        spellings |= {unicodedata.normalize(form, text.lower()): text for form in ("NFC", "NFD")}
+    return F.coalesce(look_up(F.lower(F.trim(field.target)), spellings), field.target)

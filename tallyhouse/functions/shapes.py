@@ -78,13 +78,21 @@ def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
 def with_computed(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once for a row, however it is used.
 
-    After ``withColumns``, Spark copies an expression into every filter on it, and may compile a
-    whole chain of steps into one method too long for the JVM to optimise. It does neither across
-    a generator.
+    After ``withColumns``, Spark copies an expression into every filter on it. It does not do so
+    across a generator.
     """
     return df.select("*", as_rows([columns]))
 
 
+def compiled_apart(df: DataFrame) -> DataFrame:
+    """The same rows, with the steps that follow compiled into a method of their own.
+
+    Spark fuses a chain of projections into one method, and the JVM only interprets a method of
+    over 8,000 bytes. A generator starts a new one.
+    """
+    return with_computed(df, {"_unused": F.lit(0)}).drop("_unused")
+
+
 def share_within(count: str, group: Sequence[str]) -> Column:
     """``count`` over its sum in ``group``. Only for aggregates with few rows in each group."""
     return F.col(count) / F.sum(count).over(Window.partitionBy(*group))

@@ -63,7 +63,8 @@ def unpack(df: DataFrame) -> DataFrame:
             strays = column.name + _STRAYS
             absorbed.add(strays)
             labels = json.loads(column.metadata[_METADATA_KEY])
-            columns += _spelled_out(column.name, labels, strays if strays in df.columns else None)
+            carried = column_named(strays) if strays in df.columns else None
+            columns += _spelled_out(column_named(column.name), labels, carried)
         elif column.name not in absorbed:
             columns.append(column_named(column.name))
     return df.select(*columns) if absorbed else df
@@ -100,13 +101,14 @@ def _described(packed: Column, name: str, fields: Sequence[Field]) -> Column:
     return packed.alias(name, metadata={_METADATA_KEY: json.dumps(labels)})
 
 
-def _spelled_out(packed: str, labels: dict[str, list[str]], strays: str | None) -> list[Column]:
+def _spelled_out(
+    packed: Column, labels: dict[str, list[str]], carried: Column | None
+) -> list[Column]:
     columns, offset = [], 0
     for at, (name, own) in enumerate(labels.items()):
-        number = F.shiftright(column_named(packed), offset).bitwiseAND((1 << _bits(own)) - 1)
+        number = F.shiftright(packed, offset).bitwiseAND((1 << _bits(own)) - 1)
         value = F.get(constant_array(own), number)
-        if strays:
-            carried = column_named(strays)
+        if carried is not None:
             value = F.when(F.isnull(carried), value).otherwise(F.get(carried, at))
         columns.append(value.alias(name))
         offset += _bits(own)

@@ -1,4 +1,4 @@
-"""Upkeep of a curated tree: compacting its files and bringing its months to one schema."""
+"""Upkeep of a curated tree: its files, the spelling of its labels, and its schema."""
 
 from __future__ import annotations
 
@@ -14,17 +14,14 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import folders
 from tallyhouse.errors import ConfigurationError
-from tallyhouse.operators.counts import count_by
+from tallyhouse.functions.codes import is_stray, respell
+from tallyhouse.functions.shapes import any_of
+from tallyhouse.operators.counts import count_by, differing_rows
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.packing import pack
 from tallyhouse.operators.schema import conform, fill_missing
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sinks.tree import (
-    FILE_NO,
-    finish_interrupted_rewrite,
-    replace_partitions,
-    rewrite_partitions,
-)
+from tallyhouse.sinks.tree import FILE_NO, prepare_tree, replace_partitions, rewrite_partitions
 from tallyhouse.sources.lineage import with_source_file
 from tallyhouse.sources.tables import control_frame
 from tallyhouse.sources.tree import Partition, file_columns, in_partitions, partitions_of, read_tree
@@ -56,9 +53,7 @@ def compact(
     A row's new file follows from its place in its old one and the sizes of the files before
     that. No partition has to pass through one task, and no task gets a part of a file.
     """
-    partition_by = spec.partition_by
-    finish_interrupted_rewrite(spark, path)
-    tree = read_tree(spark, path, _with_levels(file_columns(spark, path, partition_by), spec))
+    tree, partition_by = _open_for_rewrite(spark, path, spec), spec.partition_by
     rows = with_source_file(tree, _FILE).withColumn("_row", F.col("_metadata.row_index"))
     files = materialise(count_by(rows, [*partition_by, _FILE]))
 
@@ -78,6 +73,25 @@ def compact(
     return fragmented
 
 
+def relabel(spark: SparkSession, path: str, spec: Spec = HOUSEHOLD) -> set[Partition]:
+    """Correct misspelled labels, which reports would otherwise count as answers of their own.
+
+    Returns the partitions that were rewritten: those that a corrected row lies in, or moves to
+    because its state was misspelled. No row is dropped, and no unrecognised value is changed.
+    """
+    tree, partition_by = _open_for_rewrite(spark, path, spec), spec.partition_by
+    fields = [field for field in spec.fields if field.target in tree.columns]
+    has_stray = any_of(map(is_stray, fields))
+    strays = materialise(tree.where(has_stray))
+    corrected = materialise(strays.withColumns({field.target: respell(field) for field in fields}))
+    affected = partitions_of(differing_rows(strays, corrected), partition_by)
+    log.info("relabelling %d partitions of %s", len(affected), path)
+    if affected:
+        rows = tree.where(~has_stray).union(corrected).where(in_partitions(partition_by, affected))
+        rewrite_partitions(pack(rows, spec.file_fields), path, partition_by, affected)
+    return affected
+
+
 def upgrade_schema(
     spark: SparkSession, source: str, target: str, spec: Spec = HOUSEHOLD
 ) -> Upgrade:
@@ -112,6 +126,12 @@ def upgrade_schema(
     return Upgrade(read_tree(spark, target, schema), report)
 
 
+def _open_for_rewrite(spark: SparkSession, path: str, spec: Spec) -> DataFrame:
+    """The tree with every column that any of its files has, so that a rewrite loses none."""
+    prepare_tree(spark, path)
+    return read_tree(spark, path, _with_levels(file_columns(spark, path, spec.partition_by), spec))
+
+
 def _with_levels(columns: StructType, spec: Spec) -> StructType:
     return StructType([*columns, *spec.schema_of(spec.partition_by)])
 

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.operators.packing import pack
-from tallyhouse.plans import corrections, curate, deliveries, publish, star
-from tallyhouse.questionnaire import PARTITION
+from tallyhouse.plans import corrections, curate, deliveries, maintenance, publish, star
+from tallyhouse.questionnaire import HOUSEHOLD, PARTITION
 from tallyhouse.sinks.database import Database, session_database
 from tallyhouse.sinks.loading import load
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources.deliveries import read_delivered
 from tallyhouse.sources.tables import CURATED, RAW, REVISIONS, SERVING, read_table, table_path
+from tallyhouse.sources.tree import read_tree
 from tallyhouse.workspace import work_folder, work_name
 
 
@@ -40,11 +41,17 @@ def delivery_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the raw rows into the existing tree, replacing only the partitions they bring."""
-    tree = work_folder(spark, "curated")
-    replace_partitions(pack(read_table(spark, data_dir, CURATED)), tree, PARTITION)
+    tree = _copy_of_curated(spark, data_dir)
     return curate.curate_rows(read_table(spark, data_dir, RAW), tree, hold_back=True)
 
 
+def curated_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct the misspelled labels of the curated tree, rewriting only their partitions."""
+    tree = _copy_of_curated(spark, data_dir)
+    maintenance.relabel(spark, tree)
+    return read_tree(spark, tree, HOUSEHOLD.curated_schema)
+
+
 def curate_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the clean raw rows and quarantine the others with their reasons."""
     raw, folder = read_table(spark, data_dir, RAW), work_folder(spark, "triage")
@@ -101,6 +108,12 @@ def serving_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.publish_star(curated, work_folder(spark, "star")).joined()
 
 
+def _copy_of_curated(spark: SparkSession, data_dir: str) -> str:
+    tree = work_folder(spark, "curated")
+    replace_partitions(pack(read_table(spark, data_dir, CURATED)), tree, PARTITION)
+    return tree
+
+
 def _copy_of_serving(spark: SparkSession, data_dir: str) -> tuple[Database, str]:
     database, name = session_database(spark), work_name("serving")
     publish.publish_rows(read_table(spark, data_dir, SERVING), database, name)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import folders
+from tallyhouse.errors import ConfigurationError
 from tallyhouse.operators.packing import unpack
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import Partition, partitions_of
@@ -23,14 +24,26 @@ from tallyhouse.workspace import session_settings, work_name
 log = logging.getLogger(__name__)
 
 FILE_NO = "_file_no"
-# A file takes time to create however small it is, so small partitions must not share one task.
-SPREAD_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+_WRITE_DEFAULTS = {
+    # A file takes time to create however small it is, so small partitions must not share a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A packed row compresses to a few bytes, so this gives a task about a million rows.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "6m",
+    # Decoding a long questionnaire would otherwise be one method that the JVM does not compile.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+_STREAM_LOG = "_spark_metadata"
 _JOURNAL = "_journal"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
+def write_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for writing :func:`clustered` rows. The session's own take precedence."""
+    return {name: spark.conf.get(name, value) for name, value in _WRITE_DEFAULTS.items()}
+
+
 def as_stored(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """``df`` as a tree would give it back: folder names cannot tell empty text from null."""
     text = [name for name, kind in df.dtypes if name in partition_by and kind == "string"]
@@ -51,13 +64,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
     ``df`` must not be read from the same tree; :func:`rewrite_partitions` is for that.
     """
-    finish_interrupted_rewrite(df.sparkSession, path)
+    prepare_tree(df.sparkSession, path)
     _write(clustered(df, partition_by), path, partition_by, "overwrite")
 
 
 def append_to_tree(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Add the rows of ``df`` in new files, beside those that their partitions already have."""
-    finish_interrupted_rewrite(df.sparkSession, path)
+    prepare_tree(df.sparkSession, path)
     _write(clustered(df, partition_by), path, partition_by, "append")
 
 
@@ -82,7 +95,7 @@ def rewrite_partitions(
 
     Swapping folders is not atomic, and a stop in the middle would lose the only copy of some
     rows. They are therefore journalled first, inside the tree but hidden from its readers, so
-    that :func:`finish_interrupted_rewrite` can complete the swap. Partitions without new rows
+    that :func:`prepare_tree` can complete the swap. Partitions without new rows
     cease to exist. With ``rows_per_file``, the ``FILE_NO`` column assigns rows to files.
     """
     spark = rows.sparkSession
@@ -95,8 +108,14 @@ def rewrite_partitions(
         _apply(spark, entry, path)
 
 
-def finish_interrupted_rewrite(spark: SparkSession, path: str) -> None:
-    """Complete a rewrite that stopped after it was journalled. Its journal entry is kept."""
+def prepare_tree(spark: SparkSession, path: str) -> None:
+    """Make the tree at ``path`` safe to change, before anything is read from it for that.
+
+    A rewrite that stopped after it was journalled is completed; its journal entry is kept. A
+    stream's tree is refused, since its readers only see the files in the stream's own log.
+    """
+    if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
+        raise ConfigurationError(f"{path} belongs to a stream, so batch jobs must not change it")
     for entry in folders.children(spark, f"{path}/{_JOURNAL}"):
         ready = folders.exists(spark, f"{entry}/{_READY}")
         if ready and not folders.exists(spark, f"{entry}/{_APPLIED}"):
@@ -116,9 +135,8 @@ def _apply(spark: SparkSession, entry: str, path: str) -> None:
         grouped = clustered(rows, partition_by)
     _write(grouped, path, partition_by, "overwrite", rows_per_file)
     vacated = {tuple(row[:-1]) for row in listed} - partitions_of(rows, partition_by)
-    for partition in vacated:
-        named = dict(zip(partition_by, partition))
-        _overwrite_with_nothing(spark, path, unpack(grouped).schema, named)
+    if vacated:
+        _overwrite_with_nothing(spark, path, unpack(grouped).schema, partition_by, vacated)
     folders.touch(spark, f"{entry}/{_APPLIED}")
 
 
@@ -127,20 +145,26 @@ def _write(
 ) -> None:
     rows = unpack(df.sortWithinPartitions(*partition_by))
     writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
-    with session_settings(df.sparkSession, SPREAD_WRITES):
+    with session_settings(df.sparkSession, write_settings(df.sparkSession)):
         writer.partitionBy(*partition_by).mode(mode).parquet(path)
 
 
 def _overwrite_with_nothing(
-    spark: SparkSession, path: str, schema: StructType, partition: dict[str, object]
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partition_by: Sequence[str],
+    partitions: Iterable[Partition],
 ) -> None:
     """A dynamic overwrite skips partitions that have no rows, so these are named outright."""
     view = work_name("tree")
     tree = spark.read.schema(schema).option("partitionOverwriteMode", "static").parquet(path)
     tree.createTempView(view)
-    named = ", ".join(f"`{column}` = {spark_literal(value)}" for column, value in partition.items())
-    nulls = ", ".join(["NULL"] * (len(schema) - len(partition)))
+    nulls = ", ".join(["NULL"] * (len(schema) - len(partition_by)))
     try:
-        spark.sql(f"INSERT OVERWRITE {view} PARTITION ({named}) SELECT {nulls} WHERE false")
+        for partition in partitions:
+            values = zip(partition_by, map(spark_literal, partition))
+            named = ", ".join(f"`{column}` = {value}" for column, value in values)
+            spark.sql(f"INSERT OVERWRITE {view} PARTITION ({named}) SELECT {nulls} WHERE false")
     finally:
         spark.catalog.dropTempView(view)

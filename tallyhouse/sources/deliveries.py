@@ -17,7 +17,7 @@ from tallyhouse.errors import PositionMapError
 from tallyhouse.functions.answers import count_where
 from tallyhouse.functions.delimited import delimiter_pattern, is_blank, split_fields
 from tallyhouse.functions.periods import SOURCE_PATH
-from tallyhouse.functions.shapes import constant_array, with_computed
+from tallyhouse.functions.shapes import compiled_apart, constant_array, with_computed
 from tallyhouse.operators.decoding import to_packed, with_period
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.operators.schema import read_position
@@ -121,6 +121,7 @@ def describe_files(
         F.count(filled_line_no).alias("n_filled"),
         count_where(is_blank(line)).alias("n_blank"),
     )
+    # The deliveries are a control table, whose limit bounds the broadcast.
     arguments = arguments_frame(lines.sparkSession, deliveries, spec)
     first_lines = _with_fields(files.join(F.broadcast(arguments), "delivery_id"))
     header_line_no = F.when(F.col("has_header"), F.col("first_line_no"))
@@ -142,14 +143,9 @@ def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return _with_fields(described.where(~F.col("line_no").eqNullSafe(F.col("header_line_no"))))
 
 
-def wanted_position(at: int) -> Column:
-    """Where the ``at``-th wanted name stands in a line of :func:`data_lines`."""
-    return F.get("positions", at)
-
-
-def wanted_value(at: int) -> Column:
-    """The ``at``-th wanted field of such a line; null if it is absent or the line too short."""
-    return F.get("fields", wanted_position(at) - 1)
+def field_at(position: Column) -> Column:
+    """A field of a line of :func:`data_lines`; null without a position or past the line's end."""
+    return F.get("fields", position - 1)
 
 
 def packed_lines(
@@ -157,9 +153,10 @@ def packed_lines(
 ) -> DataFrame:
     """``delivery_id`` and the packed curated columns, for the data lines of some deliveries."""
     chosen = F.col("delivery_id").isin(list(delivery_ids))
-    wanted = [wanted_value(at).alias(source) for at, source in enumerate(spec.sources)]
+    wanted = [field_at(F.get("positions", at)).alias(name) for at, name in enumerate(spec.sources)]
     split = data_lines(lines.where(chosen), files.where(chosen))
-    return to_packed(split.select("delivery_id", *spec.period, *wanted), ["delivery_id"], spec)
+    raw = compiled_apart(split.select("delivery_id", *spec.period, *wanted))
+    return to_packed(raw, ["delivery_id"], spec)
 
 
 def _is_true(flag: str) -> bool:

@@ -50,10 +50,12 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return conform(stored, schema)
 
 
-def file_columns(spark: SparkSession, path: str, partition_by: Sequence[str]) -> StructType:
-    """Every column that any file under ``path`` has; none if there are no files."""
+def file_columns(
+    spark: SparkSession, path: str, partition_by: Sequence[str], every_file: bool = True
+) -> StructType:
+    """Every column that any file under ``path`` has, or else those of one; none without files."""
     try:
-        return spark.read.option("mergeSchema", True).parquet(path).drop(*partition_by).schema
+        return spark.read.parquet(path, mergeSchema=every_file).drop(*partition_by).schema
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

@@ -22,6 +22,7 @@ SALTS = 32
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _VERSION = ("revised_micros", "revision_id")
 _NEVER = -(2**63)

@@ -9,7 +9,7 @@ from tallyhouse.functions.periods import has_period
 from tallyhouse.operators.decoding import dated, to_packed
 from tallyhouse.operators.packing import unpack
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sinks.tree import SPREAD_WRITES, clustered
+from tallyhouse.sinks.tree import clustered, write_settings
 from tallyhouse.spec import Spec
 from tallyhouse.streaming.runner import StreamOptions, start
 
@@ -21,13 +21,13 @@ def start_curation(
 
     Rows without a period go to ``quarantine`` unchanged. Both outputs keep Spark's log of
     committed files, which hides those of a failed batch from readers. The tree therefore belongs
-    to this stream, and batch jobs must not write to it.
+    to this stream, and batch jobs refuse to change it.
     """
     spark, partition_by = raw.sparkSession, spec.partition_by
     curated = unpack(clustered(to_packed(dated(raw, spec), ["row_id"], spec), partition_by))
     to_tree = curated.writeStream.format("parquet").partitionBy(*partition_by)
     to_quarantine = raw.where(~has_period(spec)).writeStream.format("parquet")
     return [
-        start(spark, to_tree.option("path", target), options, "curated", SPREAD_WRITES),
+        start(spark, to_tree.option("path", target), options, "curated", write_settings(spark)),
         start(spark, to_quarantine.option("path", quarantine), options, "quarantine"),
     ]

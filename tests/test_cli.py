@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.catalogue import QUERIES
 from tallyhouse.cli import main
 from tallyhouse.plans.publish import serving_table
-from tests.support import JULY, bag, data_files, write_files
+from tests.support import JULY, bag, data_files, sql_rows, write_files
 
 
 def test_files_are_curated_published_and_kept_up(spark, database, table_name, folder):
@@ -26,12 +26,16 @@ def test_files_are_curated_published_and_kept_up(spark, database, table_name, fo
     assert served_after("run", source, tree, *csv, *target) == once
 
     assert main(["compact", tree]) == 0
+    assert main(["relabel", tree]) == 0
+    assert main(["star", tree, f"{folder}/star"]) == 0
     assert main(["upgrade", tree, f"{folder}/upgraded"]) == 0
     assert main(["register", f"{folder}/upgraded", table_name]) == 0
     assert bag(spark.table(table_name), "uf_sigla", "febre") == once
 
 
 @pytest.mark.parametrize("command", [
+    "triage {data} {out} {folder}/quarantine",
+    "deliveries {data} {out}",
     "backfill {data} {out} {folder}/ledger",
     "upsert {data} {out} --url {url} --table {table}",
     "stream-curate {data} {out} {folder}/quarantine --checkpoint {folder}/progress",
@@ -49,6 +53,13 @@ def test_commands_over_a_data_folder_write_their_output(
     assert data_files(f"{folder}/out")
 
 
+def test_landed_rows_are_curated_and_corrected(spark, odd_data, folder):
+    assert main(["curate-rows", odd_data, f"{folder}/curated"]) == 0
+    assert main(["merge", odd_data, f"{folder}/curated", f"{folder}/rejected"]) == 0
+    expected = {(r["row_id"], r["febre"]): 1 for r in sql_rows(odd_data, "curated_merge_revisions")}
+    assert bag(spark.read.parquet(f"{folder}/curated"), "row_id", "febre") == expected
+
+
 def test_a_refusal_gives_status_one_and_the_reason(spark, folder, caplog):
     source = write_files(f"{folder}/raw", {JULY: "UF\n26\n"})
     assert main(["curate", source, f"{folder}/curated", "--strict"]) == 1

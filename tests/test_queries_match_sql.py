@@ -7,23 +7,15 @@ from tallyhouse.plain_sql import statements
 from tests.support import assert_matches_sql
 
 SQL = statements()
-STATED = [name for name in QUERIES if name in SQL]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_data, name):
-    assert_matches_sql(QUERIES[name](spark, odd_data), odd_data, SQL[name])
+@pytest.mark.parametrize("data", ["odd_data", "empty_data", "small_data"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in SQL])
+def test_matches_sql(spark, request, name, data):
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, SQL[name])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_data, name):
-    result = QUERIES[name](spark, empty_data)
-    if name in SQL:
-        assert_matches_sql(result, empty_data, SQL[name])
-    else:
-        assert result.isEmpty()
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_data, name):
-    assert_matches_sql(QUERIES[name](spark, small_data), small_data, SQL[name])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL])
+def test_the_others_give_no_rows_for_empty_tables(spark, empty_data, name):
+    assert QUERIES[name](spark, empty_data).isEmpty()

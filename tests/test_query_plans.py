@@ -8,6 +8,7 @@ from tallyhouse.catalogue import QUERIES
 from tallyhouse.operators.decoding import dated, decode_rows, split_by_faults, to_packed
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD, SYMPTOMS
 from tallyhouse.sinks.tree import replace_partitions
+from tallyhouse.sources.deliveries import describe_files, packed_lines, read_delivered
 from tallyhouse.sources.tables import RAW, read_table
 from tallyhouse.sources.tree import in_partitions, read_tree
 from tallyhouse.workspace import session_settings
@@ -25,7 +26,9 @@ def plans_fixed_in_advance(spark):
 
 def longest_method(df):
     stages = df._jdf.queryExecution().debug().codegenToSeq()
-    return max(stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size()))
+    sizes = [stages.apply(at)._3().maxMethodCodeSize() for at in range(stages.size())]
+    assert min(sizes) > 0, "a stage failed to compile"
+    return max(sizes)
 
 
 def test_decoding_is_one_compiled_pass(spark, small_data):
@@ -33,7 +36,22 @@ def test_decoding_is_one_compiled_pass(spark, small_data):
     clean, faulty = split_by_faults(raw)
     for rows in (decode_rows(raw), to_packed(dated(raw)), to_packed(clean), faulty):
         assert not re.search("Exchange|Python|Join", physical_plan(rows))
-        assert 0 < longest_method(rows) < LONGEST_COMPILED_METHOD
+        assert longest_method(rows) < LONGEST_COMPILED_METHOD
+
+
+def test_lines_are_split_and_decoded_without_a_shuffle(spark, small_data):
+    lines, listed = read_delivered(spark, small_data)
+    rows = packed_lines(lines, describe_files(lines, listed), [each.delivery_id for each in listed])
+    assert "hashpartitioning" not in physical_plan(rows)
+    assert longest_method(rows) < LONGEST_COMPILED_METHOD
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["null_cause_breakdown", "mapping_table_apply", "revision_impact", "revision_column_changes"],
+)
+def test_wide_joins_stay_compiled(spark, small_data, name):
+    assert longest_method(QUERIES[name](spark, small_data)) < LONGEST_COMPILED_METHOD
 
 
 @pytest.mark.parametrize("name, shuffles", {
@@ -59,7 +77,7 @@ def test_rows_are_combined_before_every_shuffle(spark, small_data, name, shuffle
     plan = physical_plan(result)
     assert plan.count("Exchange") == len(re.findall(r"Exchange.*\n.*Aggregate", plan)) == shuffles
     assert not re.search("Python|Join|Window", plan)
-    assert 0 < longest_method(result) < LONGEST_COMPILED_METHOD
+    assert longest_method(result) < LONGEST_COMPILED_METHOD
 
 
 def test_a_report_reads_only_its_columns(spark, small_data):

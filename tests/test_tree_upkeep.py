@@ -6,9 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConfigurationError
+from tallyhouse.errors import ConfigurationError, MissingColumnsError
 from tallyhouse.plans.corrections import curate_revisable, merge_into_tree
-from tallyhouse.plans.maintenance import compact, upgrade_schema
+from tallyhouse.plans.maintenance import compact, relabel, upgrade_schema
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION
 from tallyhouse.sinks import tree as writing
 from tallyhouse.sinks.catalog import register_tree
@@ -98,6 +98,11 @@ class TestMerging:
             assert merge(repeated) == self.MERGED
             assert data_files(tree) == files
 
+    def test_a_tree_without_ids_is_refused(self, spark, tree, folder):
+        replace_partitions(curated(spark, [{}]), tree, PARTITION)
+        with pytest.raises(MissingColumnsError):
+            merge_into_tree(frame(spark, REVISIONS, self.FEED), tree, f"{folder}/rejected")
+
     @pytest.mark.parametrize("step", ["_apply", "_overwrite_with_nothing"])
     def test_a_rerun_after_a_stop_ends_the_same(self, merge, monkeypatch, step):
         stop_at(monkeypatch, writing, step)
@@ -106,6 +111,20 @@ class TestMerging:
         assert merge(self.FEED) == self.MERGED
 
 
+class TestRelabelling:
+    def test_only_recognised_spellings_and_their_partitions_change(self, spark, tree):
+        rows = [("pe", "1"), ("PE", "Na\u0303o"), ("RJ", "SIM "), ("SP", "maybe"), ("SP", None)]
+        misspelled = curated(spark, [{"uf_sigla": state, "febre": text} for state, text in rows])
+        append_to_tree(misspelled.withColumn("row_id", F.lit(5)), tree, PARTITION)
+        untouched = files_of(tree, "SP")
+        assert {state for _, _, state in relabel(spark, tree)} == {"pe", "PE", "RJ"}
+        assert bag(spark.read.parquet(tree).where("row_id = 5"), "uf_sigla", "febre") == {
+            ("PE", "Sim"): 1, ("PE", "Não"): 1, ("RJ", "Sim"): 1, rows[3]: 1, rows[4]: 1
+        }
+        assert files_of(tree, "SP") == untouched
+        assert relabel(spark, tree) == set()
+
+
 class TestCompaction:
     @pytest.fixture
     def before(self, spark, tree):
