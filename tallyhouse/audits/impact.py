@@ -49,9 +49,9 @@ def revision_impact(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     Rows cross the join packed, and only the distinct patterns of answers are spelled out.
     """
     answers = Spec(tuple(map(HOUSEHOLD.field, ANSWERS)), HOUSEHOLD.period_patterns, PERIOD)
-    winners = winning_revisions(revisions, answers)
+    winners = materialise(winning_revisions(revisions, answers))
     rows = dated(raw).select("row_id", *PERIOD, *packed_codes(answers.fields))
-    replaced = winners.select("row_id", F.lit(False).alias("after"))
+    replaced = broadcast_if_small(winners.select("row_id", F.lit(False).alias("after")))
     old = rows.join(replaced, "row_id", "left").fillna(True, ["after"])
     new = winners.select(*rows.columns, F.lit(True).alias("after"), F.lit(False).alias("before"))
     both = old.withColumn("before", F.lit(True)).unionByName(new).drop("row_id")

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import AGE_BAND, AREA, PERIOD, SEX, STATE
 from tallyhouse.sources.tables import control_frame, control_rows
-from tallyhouse.workspace import materialise
+from tallyhouse.workspace import materialise, send_with_tasks
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +22,9 @@ MARGINS = ([STATE], [AREA], [SEX, AGE_BAND])
 TOLERANCE = 1e-6
 MAX_SWEEPS = 50
 
+# For one margin: the number of each cell's value in it, and the population of that value.
+Aim = tuple[np.ndarray, np.ndarray]
+
 
 def rake(
     curated: DataFrame,
@@ -50,25 +53,40 @@ def rake(
 
     def fit_month(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("cell_no")
-        at, n = cells["cell_no"].to_numpy(), cells["n"].to_numpy(float)
-        covered = np.all([np.isin(margin, margin[at]) for margin in margins], axis=0)
-        aims = [(m[at], np.bincount(m, persons * covered)[m[at]]) for m in margins]
-        weight, converged = np.ones(len(cells)), False
-
-        def reached(value: np.ndarray, target: np.ndarray) -> np.ndarray:
-            return np.bincount(value, weight * n)[value] / target
-
-        for _ in range(max_sweeps):
-            for aim in aims:
-                weight /= reached(*aim)
-            converged = all(np.abs(reached(*aim) - 1).max() <= tolerance for aim in aims)
-            if converged:
-                break
+        aims = _aims(cells["cell_no"].to_numpy(), margins, persons)
+        weight, converged = _fit(cells["n"].to_numpy(float), aims, tolerance, max_sweeps)
         return cells.assign(weight=weight, converged=converged)
 
-    schema = StructType(counts.schema.fields[:]).add("weight", "double").add("converged", "boolean")
+    send_with_tasks(__name__)
+    schema = StructType(list(counts.schema)).add("weight", "double").add("converged", "boolean")
     weights = materialise(counts.groupBy(*PERIOD).applyInPandas(fit_month, schema))
     unsettled = weights.where(~F.col("converged")).select(*PERIOD).distinct()
     for year, month in sorted(control_rows(unsettled, "periods")):
         log.warning("the weights of %s-%s did not converge in %d sweeps", year, month, max_sweeps)
     return weights.select(*PERIOD, *CELL, "n", "weight", "converged")
+
+
+def _aims(occupied: np.ndarray, margins: list[np.ndarray], persons: np.ndarray) -> list[Aim]:
+    """The aims of a month that has rows in the ``occupied`` population cells."""
+    covered = np.all([np.isin(margin, margin[occupied]) for margin in margins], axis=0)
+    return [
+        (margin[occupied], np.bincount(margin, persons * covered)[margin[occupied]])
+        for margin in margins
+    ]
+
+
+def _fit(
+    n: np.ndarray, aims: list[Aim], tolerance: float, max_sweeps: int
+) -> tuple[np.ndarray, bool]:
+    """The weight for cells of ``n`` rows, and whether it meets all aims."""
+    weight = np.ones(len(n))
+
+    def reached(value: np.ndarray, target: np.ndarray) -> np.ndarray:
+        return np.bincount(value, weight * n)[value] / target
+
+    for _ in range(max_sweeps):
+        for aim in aims:
+            weight /= reached(*aim)
+        if all(np.abs(reached(*aim) - 1).max() <= tolerance for aim in aims):
+            return weight, True
+    return weight, False

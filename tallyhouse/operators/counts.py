@@ -34,6 +34,7 @@ def period_counts(
 ) -> DataFrame:
     """The first periods with their ``place`` and rows, beside the total of all periods."""
     counts = count_by(df, period)
+    # The window has no partitions, but only sees the periods that are shown.
     return first_n(counts, period, shown).select(
         F.row_number().over(Window.orderBy(*period)).alias("place"),
         *period,

@@ -70,6 +70,10 @@ def unpack(df: DataFrame) -> DataFrame:
     return df.select(*columns) if absorbed else df
 
 
+def packed_columns(df: DataFrame) -> list[str]:
+    return [column.name for column in df.schema if _METADATA_KEY in column.metadata]
+
+
 def _bits(labels: Sequence[str]) -> int:
     """The room for a label's number, where the number after the last label's stands for null."""
     return len(labels).bit_length()

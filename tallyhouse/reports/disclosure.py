@@ -1,32 +1,37 @@
 """A public table of admissions in which no small count can be worked out.
 
 Hiding only the small cells is not enough, because totals give them away. This uses the hypercube
-method: a small cell takes one partner in each dimension, either another value or the total, and
-all 16 corners of that box are hidden. One admission can then be added to half of the corners and
-taken from the other half without changing any published number, so every hidden cell has at
-least two possible values. Boxes in which that would need a negative count are not used.
+method: a small cell takes one partner on each axis, either another value or the total, and all 16
+corners of that box are hidden. One admission can then be added to some corners and taken from the
+others without changing any published number, so every hidden cell has at least two possible
+values. Boxes in which that would need a negative count are not used.
 
-Only the first aggregation reads respondents. The rest works on a grid of 812 cells for each month.
+Only the first aggregation reads respondents. It leaves a grid of 812 cells for each month, and a
+task searches the boxes of at most twelve months.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_yes
-from tallyhouse.functions.codes import look_up
-from tallyhouse.functions.shapes import has_bit, sum_of
-from tallyhouse.operators.joins import join_lookup
+from tallyhouse.functions.shapes import constant_array, place_in
 from tallyhouse.questionnaire import ADMITTED, AGE_BAND, HOUSEHOLD, PERIOD, SEX, STATE
-from tallyhouse.sources.tables import control_rows
-from tallyhouse.workspace import materialise
+from tallyhouse.sources.tables import control_frame, control_rows
+from tallyhouse.workspace import materialise, send_with_tasks
 
 SMALLEST_PUBLISHED = 5
+MONTHS_PER_TASK = 12
 TOTAL = "Total"
 UNKNOWN = "Unknown"
 
-_TRAITS = (STATE, AGE_BAND, SEX)
+_TRAITS = {name: HOUSEHOLD.field(name).rule.labels for name in (STATE, AGE_BAND, SEX)}
 AXES = ("period", *_TRAITS)
 
 
@@ -37,93 +42,80 @@ def protected_admissions(curated: DataFrame, threshold: int = SMALLEST_PUBLISHED
     their ``n_admitted`` is null. The result does not say which hidden cells are the small ones.
     Missing and stray traits are published as ``Unknown``, never as their text.
     """
-    cells = materialise(_cells_with_totals(curated))
-    is_small = F.col("n").between(1, threshold - 1)
-    boxes = _candidate_boxes(cells.where(is_small), _partners(cells))
-    hidden = _corners(_cheapest_usable(boxes, cells, is_small)).select(*AXES).distinct()
-    marked = cells.join(hidden.withColumn("hidden", F.lit(True)), list(AXES), "left")
-    return marked.fillna(False, ["hidden"]).select(
-        *AXES, F.when(~F.col("hidden"), F.col("n")).alias("n_admitted"), "hidden"
+    occupied = materialise(_admissions(curated))
+    months = sorted(row.period for row in control_rows(_periods(occupied), "periods"))
+    tasks = control_frame(curated.sparkSession, _tasks(months), "period string, task int")
+    cells = _grid_with_totals(occupied).join(F.broadcast(tasks), "period")
+    marked = cells.withColumn("hidden", F.col("n").between(1, threshold - 1))
+
+    send_with_tasks(__name__)
+    protected = marked.groupBy("task").applyInPandas(_hide_boxes, marked.schema)
+    hidden = F.bool_or("hidden")
+    return protected.groupBy(*AXES).agg(
+        F.when(~hidden, F.max("n")).alias("n_admitted"), hidden.alias("hidden")
     )
 
 
-def _cells_with_totals(curated: DataFrame) -> DataFrame:
-    """The complete grid with its totals. ``largest`` is the fullest inner cell under each cell."""
-    values = {name: HOUSEHOLD.field(name).rule.labels for name in _TRAITS}
+def _admissions(curated: DataFrame) -> DataFrame:
     traits = [
-        F.when(F.col(name).isin(*labels), F.col(name)).otherwise(UNKNOWN).alias(name)
-        for name, labels in values.items()
+        F.when(place_in(F.col(name), labels) > 0, F.col(name)).otherwise(UNKNOWN).alias(name)
+        for name, labels in _TRAITS.items()
     ]
     counted = curated.groupBy(*PERIOD, *traits).agg(count_yes(ADMITTED).alias("n"))
-    period = F.format_string("%04d-%02d", *PERIOD).alias("period")
-    occupied = materialise(counted.select(period, *_TRAITS, "n"))
+    return counted.select(F.format_string("%04d-%02d", *PERIOD).alias("period"), *_TRAITS, "n")
+
+
+def _periods(cells: DataFrame) -> DataFrame:
+    return cells.select("period").distinct()
 
+
+def _grid_with_totals(occupied: DataFrame) -> DataFrame:
     # A row that is left out would be a known zero, so empty cells are listed too.
-    empty = occupied.select("period", F.lit(0).alias("n")).distinct()
-    for name in _TRAITS:
-        empty = empty.withColumn(name, F.explode(F.lit([*values[name], UNKNOWN])))
-    inner = occupied.unionByName(empty).withColumn("inner", F.struct("n", *AXES))
-    cube = inner.cube(*AXES).agg(F.sum("n").alias("n"), F.max("inner").alias("largest"))
+    empty = _periods(occupied).withColumn("n", F.lit(0))
+    for name, labels in _TRAITS.items():
+        empty = empty.withColumn(name, F.explode(constant_array([*labels, UNKNOWN])))
+    cube = occupied.unionByName(empty).cube(*AXES).agg(F.sum("n").alias("n"))
     return cube.fillna(TOTAL, list(AXES))
 
 
-def _partners(cells: DataFrame) -> dict[str, list[dict[str, str]]]:
-    """Two partners for each value of each axis: its neighbour in size, and the largest value.
+def _tasks(months: Sequence[str]) -> list[tuple[str, int]]:
+    """Deal the months out to tasks. Every task also gets the totals over all months."""
+    n_tasks = math.ceil(len(months) / MONTHS_PER_TASK)
+    dealt = [(month, at % n_tasks) for at, month in enumerate(months)]
+    return dealt + [(TOTAL, task) for task in range(n_tasks)]
 
-    All cells choose among the same partners, so their boxes overlap and fewer cells are hidden.
-    """
-    n_totals = sum_of((F.col(axis) == TOTAL).cast("int") for axis in AXES)
-    margins = control_rows(cells.where(n_totals == len(AXES) - 1), "one-way totals")
-    partners = {}
-    for axis in AXES:
-        sizes = sorted((-row.n, row[axis]) for row in margins if row[axis] != TOTAL)
-        ranked = [value for _, value in sizes]
-        partners[axis] = [_in_pairs(ranked), {value: ranked[0] for value in ranked}]
-    return partners
 
+def _hide_boxes(cells: pd.DataFrame) -> pd.DataFrame:
+    """Hide a box around each small cell, totals first, reusing what is hidden already."""
+    # As empty text the total sorts first, so it has place 0 on every axis.
+    places = tuple(pd.factorize(cells[axis].replace(TOTAL, ""), sort=True)[0] for axis in AXES)
+    counts = np.zeros([along.max() + 1 for along in places])
+    hidden = np.zeros_like(counts, dtype=bool)
+    counts[places], hidden[places] = cells["n"], cells["hidden"]
 
-def _in_pairs(values: list[str]) -> dict[str, str]:
-    """Pair the first value with the second, and so on. One left over takes its predecessor."""
-    predecessors = {value: values[at - 1] for at, value in enumerate(values)}
-    return predecessors | dict(zip(values[::2], values[1::2]))
+    is_ours = (cells["period"] != TOTAL) | (cells["task"] == 0)
+    small = np.transpose(places)[cells["hidden"] & is_ours].tolist()
+    for cell in sorted(small, key=lambda cell: (-cell.count(0), cell)):
+        hidden[np.ix_(*zip(cell, _opposite_corner(cell, counts, hidden)))] = True
+    return cells.assign(hidden=hidden[places])
 
 
-def _candidate_boxes(small: DataFrame, partners: dict[str, list[dict[str, str]]]) -> DataFrame:
-    """Each small ``cell`` with every ``opposite`` corner it may take: at most 81.
+def _opposite_corner(cell: list[int], counts: np.ndarray, hidden: np.ndarray) -> tuple[int, ...]:
+    """The far corner of the usable box around ``cell`` that hides the fewest further admissions.
 
-    The box that takes the total on every axis needs no count to fall, so one is always usable.
+    All boxes are rated at once, by extending them one axis at a time. The box that reaches the
+    total on every axis needs no count to fall, so one is always usable.
     """
-    boxes = small.repartition(small.sparkSession.sparkContext.defaultParallelism, *AXES)
-    for axis in AXES:
-        own = F.col(axis)
-        others = F.array(*[look_up(own, choice) for choice in partners[axis]], F.lit(TOTAL))
-        choices = F.when(own == TOTAL, F.array(F.col("largest")[axis])).otherwise(
-            F.array_remove(F.array_distinct(others), own)
+    loss = np.where(hidden, 0, counts + 1)
+    # The grand total is the last resort, so it must outweigh a whole box of other cells.
+    loss.flat[0] *= 2 ** len(cell) + 1
+    can_rise, can_fall = np.ones_like(hidden), counts > 0
+    for axis, (own, partner) in enumerate(zip(cell, np.indices(counts.shape, sparse=True))):
+        # Two values move against each other, while a total moves with its part.
+        opposed = (partner != 0) & (own != 0)
+        loss = np.where(partner == own, np.inf, loss + loss.take([own], axis))
+        can_rise, can_fall = (
+            can_rise.take([own], axis) & np.where(opposed, can_fall, can_rise),
+            can_fall.take([own], axis) & np.where(opposed, can_rise, can_fall),
         )
-        boxes = boxes.withColumn(f"opposite_{axis}", F.explode(choices))
-    opposite = F.struct(*[F.col(f"opposite_{axis}").alias(axis) for axis in AXES])
-    return boxes.select(F.struct(*AXES).alias("cell"), opposite.alias("opposite"))
-
-
-def _corners(boxes: DataFrame) -> DataFrame:
-    """The corners of each box. ``with_cell`` tells whether a corner rises when the cell does."""
-    coordinates, swaps = [], []
-    for bit, axis in enumerate(AXES):
-        near, far, crossed = F.col("cell")[axis], F.col("opposite")[axis], has_bit(F.col("no"), bit)
-        coordinates.append(F.when(crossed, far).otherwise(near).alias(axis))
-        swaps.append((crossed & (near != TOTAL) & (far != TOTAL)).cast("int"))
-    numbered = boxes.withColumn("no", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(AXES) - 1))))
-    with_cell = (sum_of(swaps) % 2 == 0).alias("with_cell")
-    return numbered.select("cell", "opposite", *coordinates, with_cell)
-
-
-def _cheapest_usable(boxes: DataFrame, cells: DataFrame, is_small: Column) -> DataFrame:
-    """For each small cell, the usable box that hides the least beyond other small cells."""
-    corners = join_lookup(_corners(boxes), cells.select(*AXES, "n"), AXES, spread_by=["cell"])
-    can_fall, with_cell = F.col("n") > 0, F.col("with_cell")
-    rated = corners.groupBy("cell", "opposite").agg(
-        (F.bool_and(can_fall | with_cell) | F.bool_and(can_fall | ~with_cell)).alias("usable"),
-        F.sum(F.when(is_small, 0).otherwise(F.col("n") + 1)).alias("loss"),
-    )
-    cheapest = F.min(F.struct("loss", "opposite"))["opposite"]
-    return rated.where("usable").groupBy("cell").agg(cheapest.alias("opposite"))
+    return np.unravel_index(np.where(can_rise | can_fall, loss, np.inf).argmin(), counts.shape)

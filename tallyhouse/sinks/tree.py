@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import folders
 from tallyhouse.errors import ConfigurationError
-from tallyhouse.operators.packing import unpack
+from tallyhouse.operators.packing import packed_columns, unpack
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import Partition, partitions_of
 from tallyhouse.sql_text import spark_literal
@@ -143,7 +143,8 @@ def _apply(spark: SparkSession, entry: str, path: str) -> None:
 def _write(
     df: DataFrame, path: str, partition_by: Sequence[str], mode: str, rows_per_file: int = 0
 ) -> None:
-    rows = unpack(df.sortWithinPartitions(*partition_by))
+    # Equal answers side by side become runs in Parquet, which makes files several times smaller.
+    rows = unpack(df.sortWithinPartitions(*partition_by, *packed_columns(df)))
     writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file)
     with session_settings(df.sparkSession, write_settings(df.sparkSession)):
         writer.partitionBy(*partition_by).mode(mode).parquet(path)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+import sys
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import folders
@@ -60,6 +62,11 @@ def work_table(df: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(df.schema).parquet(f"{folder}/rows")
 
 
+def send_with_tasks(module: str) -> None:
+    """Have a module's functions travel with their tasks, so that executors need no install."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that Spark has no per-query option for, and restore them afterwards."""

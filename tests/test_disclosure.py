@@ -2,10 +2,13 @@
 
 from collections import Counter
 from itertools import product
+from operator import ne
 
 import numpy as np
+import pytest
 
 from tallyhouse.questionnaire import HOUSEHOLD
+from tallyhouse.reports import disclosure
 from tallyhouse.reports.disclosure import AXES, TOTAL, UNKNOWN, protected_admissions
 from tallyhouse.reports.queries import protected_public_table
 from tallyhouse.sources.tables import CURATED
@@ -40,7 +43,11 @@ def sums_over(unknowns, cells):
     return matrix
 
 
-def test_no_hidden_count_follows_from_the_published_ones(spark, any_data):
+@pytest.mark.parametrize("months_per_task", [3, 12])
+def test_no_hidden_count_follows_from_the_published_ones(
+    spark, any_data, monkeypatch, months_per_task
+):
+    monkeypatch.setattr(disclosure, "MONTHS_PER_TASK", months_per_task)
     truth = true_counts(read_rows(any_data, CURATED))
     table = published(protected_public_table(spark, any_data))
     shown = [cell for cell, n in table.items() if n is not None]
@@ -56,6 +63,27 @@ def test_no_hidden_count_follows_from_the_published_ones(spark, any_data):
     assert np.abs(sums_over(unknowns, hidden) @ unseen_changes).max(axis=1).min() > 1e-6
 
 
+def test_every_small_cell_could_differ_without_any_count_below_zero(spark, odd_data):
+    truth = true_counts(read_rows(odd_data, CURATED))
+    table = published(protected_public_table(spark, odd_data))
+    hidden = {cell for cell, n in table.items() if n is None}
+
+    def allows_a_change(cell, opposite):
+        sides = [[value for value in pair if value != TOTAL] for pair in zip(cell, opposite)]
+        change = Counter()
+        for corner in product(*map(enumerate, sides)):
+            places, inner = zip(*corner)
+            change.update(dict.fromkeys(with_totals(inner), (-1) ** sum(places)))
+        moved = {other: step for other, step in change.items() if step}
+        lowest = [min(truth[other] + way * moved[other] for other in moved) for way in (1, -1)]
+        return max(lowest) >= 0 and cell in moved and moved.keys() <= hidden
+
+    for cell in (cell for cell, n in truth.items() if n < 5):
+        opposites = (other for other in hidden if all(map(ne, cell, other)))
+        boxes = (other for other in opposites if hidden.issuperset(product(*zip(cell, other))))
+        assert any(allows_a_change(cell, opposite) for opposite in boxes), cell
+
+
 def test_a_lone_small_cell_costs_one_box_and_has_another_possible_value(spark):
     cells = list(product((7, 8, 9), ("PE", "SP", "RJ"), ("0-14", "60+"), ("Feminino", "Masculino")))
     rows = [
