@@ -93,9 +93,10 @@ def _hide_boxes(cells: pd.DataFrame) -> pd.DataFrame:
     hidden = np.zeros_like(counts, dtype=bool)
     counts[places], hidden[places] = cells["n"], cells["hidden"]
 
-    is_ours = (cells["period"] != TOTAL) | (cells["task"] == 0)
-    small = np.transpose(places)[cells["hidden"] & is_ours].tolist()
-    for cell in sorted(small, key=lambda cell: (-cell.count(0), cell)):
+    small = hidden.copy()
+    # A total over all months is protected by the tasks whose months add to it.
+    small[0] &= counts[1:].any(axis=0)
+    for cell in sorted(np.argwhere(small).tolist(), key=np.count_nonzero):
         hidden[np.ix_(*zip(cell, _opposite_corner(cell, counts, hidden)))] = True
     return cells.assign(hidden=hidden[places])
 
