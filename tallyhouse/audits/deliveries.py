@@ -9,11 +9,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_where
 from tallyhouse.functions.codes import label
+from tallyhouse.functions.numbers import lenient_int
 from tallyhouse.functions.shapes import any_of, constant_array, first_that_holds, with_computed
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import lacks_period
-from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sources.deliveries import FILE, Delivery, arguments_frame, data_lines, field_at
+from tallyhouse.questionnaire import HOUSEHOLD, STATED_YEAR
+from tallyhouse.sources.deliveries import (
+    FILE,
+    Delivery,
+    arguments_frame,
+    data_lines,
+    describe_files,
+    field_at,
+)
 from tallyhouse.spec import Spec
 
 ACCEPTED = "accepted"
@@ -93,6 +101,22 @@ def null_causes(lines: DataFrame, files: DataFrame, spec: Spec = HOUSEHOLD) -> D
     return counts.select("delivery_id", _field_name(spec), *_NULL_CAUSES)
 
 
+def misfiled_lines(lines: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """For each dated file whose header has a year field, its lines by the year that they state.
+
+    Curation takes the period from the path alone, so a file in the wrong folder would silently
+    replace that folder's month. An unreadable year is null and contradicts nothing.
+    """
+    with_headers = [delivery for delivery in deliveries if delivery.options.header]
+    files = describe_files(lines, with_headers, names=[STATED_YEAR])
+    position = F.get("positions", 0)
+    stating = data_lines(lines, files.where(position.isNotNull() & ~lacks_period()))
+    years = stating.withColumn("stated_year", lenient_int(field_at(position)))
+    counts = count_by(years, [*FILE, "ano", "stated_year"], "n_lines")
+    contradicts = F.coalesce(F.col("stated_year") != F.col("ano"), F.lit(False))
+    return counts.withColumn("contradicts_path", contradicts)
+
+
 def _field_name(spec: Spec) -> Column:
     return F.get(constant_array(spec.headers), "at").alias("field_name")
 

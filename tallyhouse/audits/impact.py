@@ -1,10 +1,13 @@
-"""Previews of what a refresh or a batch of corrections would change."""
+"""Previews of what a refresh, a backfill or a batch of corrections would change."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.audits.deliveries import ACCEPTED, preflight
 from tallyhouse.functions.answers import count_where, is_valid, is_yes
 from tallyhouse.functions.codes import labels
 from tallyhouse.functions.periods import SOURCE_PATH
@@ -16,6 +19,8 @@ from tallyhouse.operators.packing import packed_codes, unpack
 from tallyhouse.operators.revisions import winning_revisions
 from tallyhouse.questionnaire import ANSWERS, HOUSEHOLD, PERIOD
 from tallyhouse.sinks.tree import as_stored
+from tallyhouse.sources.deliveries import Delivery, describe_files, packed_lines
+from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.spec import Spec
 from tallyhouse.workspace import materialise
 
@@ -43,6 +48,30 @@ def refresh_impact(curated: DataFrame, raw: DataFrame, spec: Spec = HOUSEHOLD) -
     })
 
 
+def backfill_impact(
+    lines: DataFrame, deliveries: Sequence[Delivery], spec: Spec = HOUSEHOLD
+) -> DataFrame:
+    """Each partition that an accepted delivery brings, and what a replay in order would do to it.
+
+    A delivery replaces partitions whole, so a few late lines can wipe out a full month. That shows
+    as ``n_rows`` far below ``n_replaced``. Only rows marked ``is_final`` would end up in the tree.
+    """
+    files = describe_files(lines, deliveries, spec)
+    passing = preflight(files, deliveries, spec).where(F.col("verdict") == ACCEPTED)
+    accepted = [found.delivery_id for found in control_rows(passing, "deliveries")]
+    rows = packed_lines(lines, files, accepted, spec)
+    turns = control_frame(
+        lines.sparkSession, [each.turn for each in deliveries], "at bigint, delivery_id bigint"
+    )
+    sizes = count_by(rows, ["delivery_id", *spec.partition_by], "n_rows").join(turns, "delivery_id")
+    in_turn = Window.partitionBy(*spec.partition_by).orderBy("at", "delivery_id")
+    return sizes.withColumns({
+        "replaces": F.lag("delivery_id").over(in_turn),
+        "n_replaced": F.lag("n_rows", default=0).over(in_turn),
+        "is_final": F.lead("delivery_id").over(in_turn).isNull(),
+    }).drop("at")
+
+
 def revision_impact(raw: DataFrame, revisions: DataFrame) -> DataFrame:
     """Each month's yes and valid answers before and after the latest revisions replace their rows.
 

@@ -45,6 +45,16 @@ def null_cause_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.null_causes(lines, describe_files(lines, listed))
 
 
+def misfiled_year_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the year that a file's lines state is the year of the folder that it lies in."""
+    return deliveries.misfiled_lines(*read_delivered(spark, data_dir))
+
+
+def backfill_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which delivery would replace which in each partition, and how many rows that would cost."""
+    return impact.backfill_impact(*read_delivered(spark, data_dir))
+
+
 def source_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed file with its period, size and delay."""
     return raw.file_inventory(read_table(spark, data_dir, RAW))

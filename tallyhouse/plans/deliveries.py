@@ -7,16 +7,18 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.audits.deliveries import ACCEPTED, EMPTY, preflight
 from tallyhouse.errors import ConfigurationError, DeliveryRefusedError
 from tallyhouse.functions.periods import has_period
+from tallyhouse.operators.guards import check_period
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources.csv import CsvOptions
 from tallyhouse.sources.deliveries import Delivery, describe_files, packed_lines
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import open_lines
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import (
     Partition,
@@ -43,7 +45,7 @@ def curate_deliveries(
 
     A refused delivery writes nothing, and the log says why. The others share one Spark write.
     """
-    rows, _ = _accepted_rows(lines, deliveries, spec)
+    rows, _ = _accepted_rows(lines, describe_files(lines, deliveries, spec), deliveries, spec)
     replace_partitions(rows, target, ["delivery_id", *spec.partition_by])
     schema = StructType([rows.schema["delivery_id"], *spec.curated_schema])
     return read_tree(lines.sparkSession, target, schema)
@@ -65,14 +67,14 @@ def curate_by_own_headers(
     if options.multiline:
         raise ConfigurationError("files with line breaks in their fields must share one header")
     delivery = Delivery(delivery_id=0, delivered_at=0, options=options)
-    lines = read_lines(spark, source, delivery.delivery_id)
-    if hold_back:
-        lines = lines.where(has_period(spec))
-    rows, verdicts = _accepted_rows(lines, [delivery], spec)
-    found = verdicts[delivery.delivery_id]
-    if found.verdict not in (ACCEPTED, EMPTY):
-        raise DeliveryRefusedError(f"{source} {_refusal(found)}")
-    replace_partitions(rows, target, spec.partition_by)
+    with open_lines(spark, source, delivery.delivery_id) as lines:
+        files = describe_files(lines, [delivery], spec)
+        check_period(files.where(F.col("n_data") > 0), hold_back, spec)
+        rows, verdicts = _accepted_rows(lines, files.where(has_period(spec)), [delivery], spec)
+        found = verdicts[delivery.delivery_id]
+        if found.verdict not in (ACCEPTED, EMPTY):
+            raise DeliveryRefusedError(f"{source} {_refusal(found)}")
+        replace_partitions(rows, target, spec.partition_by)
     return read_tree(spark, target, spec.curated_schema)
 
 
@@ -127,7 +129,7 @@ def _apply_step(
     lines: DataFrame, step: Sequence[Delivery], target: str, owners: Owners, spec: Spec
 ) -> list[tuple]:
     """Write what the step's deliveries win, update ``owners`` and return their ledger entries."""
-    decoded, verdicts = _accepted_rows(lines, step, spec)
+    decoded, verdicts = _accepted_rows(lines, describe_files(lines, step, spec), step, spec)
     keys, brought = ["delivery_id", *spec.partition_by], defaultdict(list)
     with work_table(decoded) as rows:
         for delivery_id, *partition in partitions_of(rows, keys):
@@ -153,10 +155,9 @@ def _claim(owners: Owners, partitions: Iterable[Partition], turn: tuple[int, int
 
 
 def _accepted_rows(
-    lines: DataFrame, deliveries: Sequence[Delivery], spec: Spec
+    lines: DataFrame, files: DataFrame, deliveries: Sequence[Delivery], spec: Spec
 ) -> tuple[DataFrame, dict[int, Row]]:
     """The decoded rows of the deliveries that pass their checks, and every delivery's verdict."""
-    files = describe_files(lines, deliveries, spec)
     verdicts = control_rows(preflight(files, deliveries, spec), "deliveries")
     for found in verdicts:
         if found.verdict != ACCEPTED:

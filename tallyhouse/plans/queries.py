@@ -42,7 +42,7 @@ def delivery_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate the raw rows into the existing tree, replacing only the partitions they bring."""
     tree = _copy_of_curated(spark, data_dir)
-    return curate.curate_rows(read_table(spark, data_dir, RAW), tree, hold_back=True)
+    return curate.curate_rows(read_table(spark, data_dir, RAW), tree)
 
 
 def curated_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,9 @@ HOUSEHOLD = Spec(
     partition_by=("ano", "mes", "uf_sigla"),
 )
 
+# The header of a field that states the year. Curation goes by the path instead.
+STATED_YEAR = "Ano"
+
 STATE = "uf_sigla"
 AREA = "situacao_domicilio"
 SEX = "sexo"

@@ -51,6 +51,7 @@ class Dialect:
     url_pattern: str
     jdbc_class: str
     remote: bool
+    properties: Mapping[str, str]
     no_such_table: tuple[str, ...]
     staging_table: str
     unbounded_text: str
@@ -61,6 +62,7 @@ POSTGRESQL = Dialect(
     url_pattern="jdbc:postgresql:",
     jdbc_class="org.postgresql.Driver",
     remote=True,
+    properties={"ssl": "true", "sslmode": "require", "reWriteBatchedInserts": "true"},
     no_such_table=("42P01",),
     staging_table="UNLOGGED TABLE",
     unbounded_text="TEXT",
@@ -71,6 +73,7 @@ EMBEDDED_DERBY = Dialect(
     url_pattern="jdbc:derby:(?!//)",
     jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
     remote=False,
+    properties={},
     no_such_table=("42X05", "42Y07"),
     staging_table="TABLE",
     unbounded_text="CLOB",
@@ -166,8 +169,8 @@ class Database:
 
     @property
     def connection_properties(self) -> dict[str, str]:
-        encryption = {"ssl": "true", "sslmode": "require"} if self.dialect.remote else {}
-        given = {**encryption, **self.properties, "user": self.user, "password": self.password}
+        credentials = {"user": self.user, "password": self.password}
+        given = {**self.dialect.properties, **self.properties, **credentials}
         return {name: value for name, value in given.items() if value is not None}
 
     @property

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -15,11 +16,18 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.errors import HeaderDriftError, PositionMapError
 from tallyhouse.functions.periods import SOURCE_PATH
-from tallyhouse.operators.schema import fill_missing, select_available, select_by_position
+from tallyhouse.operators.schema import (
+    fill_missing,
+    missing_columns,
+    select_available,
+    select_by_position,
+)
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sources.lineage import with_source_file
 from tallyhouse.spec import Spec
 
+log = logging.getLogger(__name__)
+
 _LINEAGE = "_source_file"
 _HEADER_MISMATCH = r"(?s)CSV header .*?CSV file: (\S+)"
 
@@ -100,5 +108,8 @@ def read_wanted_fields(
         picked = select_by_position(
             scanned, options.positions, spec.headers, options.strict, carry=[_LINEAGE]
         )
+    absent = missing_columns(picked, spec.headers)
+    if absent:
+        log.warning("absent fields are read as null: %s", ", ".join(absent))
     complete = fill_missing(picked, spec.schema_of(spec.headers))
     return complete.select(_LINEAGE, *spec.headers).toDF(SOURCE_PATH, *spec.sources)

@@ -104,13 +104,17 @@ def arguments_frame(
 
 
 def describe_files(
-    lines: DataFrame, deliveries: Sequence[Delivery], spec: Spec = HOUSEHOLD
+    lines: DataFrame,
+    deliveries: Sequence[Delivery],
+    spec: Spec = HOUSEHOLD,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """One stored row for each file of ``deliveries``.
 
     Beside its delivery's arguments and its period, a file has ``n_blank`` and ``n_data`` lines,
     the ``n_fields`` of its first non-blank line, its ``header_line_no`` if it has a header, and
-    ``positions``, which tells where each wanted name stands, or null if nowhere.
+    ``positions``, which tells where each wanted name stands, or null if nowhere. With ``names``,
+    headers are searched for those instead.
     """
     line, line_no = F.col("line_text"), F.col("line_no")
     filled_line_no = F.when(~is_blank(line), line_no)
@@ -125,7 +129,7 @@ def describe_files(
     arguments = arguments_frame(lines.sparkSession, deliveries, spec)
     first_lines = _with_fields(files.join(F.broadcast(arguments), "delivery_id"))
     header_line_no = F.when(F.col("has_header"), F.col("first_line_no"))
-    in_header = F.transform(constant_array(spec.headers), _only_position)
+    in_header = F.transform(constant_array(names or spec.headers), _only_position)
     described = first_lines.select(
         *FILE, "delimiter", "delimiter_pattern", "has_header", "n_blank",
         (F.col("n_filled") - header_line_no.isNotNull().cast("long")).alias("n_data"),
@@ -137,9 +141,10 @@ def describe_files(
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The data lines of ``files``, split into ``fields``, with their file's description."""
+    """The data lines of ``files``, split into ``fields``, with their file's layout and period."""
     filled = lines.where(~is_blank(F.col("line_text"))).select(*FILE, "line_no", "line_text")
-    described = join_lookup(filled, files, FILE, spread_by=["line_no"])
+    layouts = files.drop("has_header", "n_blank", "n_data")
+    described = join_lookup(filled, layouts, FILE, spread_by=["line_no"])
     return _with_fields(described.where(~F.col("line_no").eqNullSafe(F.col("header_line_no"))))
 
 

@@ -191,6 +191,7 @@ def _file(rng, sep, layout, has_header):
 
     def data():
         codes = _codes(rng)
+        codes["ano"] = {"1": "2020", "2": " 2021"}.get(codes["a003"], f"a{sep}b")
         values = [codes.get(name.lower(), f"a{sep}b") for name in layout]
         return line(_mostly(rng, [values], [values[:3], values[:-1], [*values, ""]], 0.2))
 

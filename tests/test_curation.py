@@ -7,7 +7,7 @@ from tallyhouse.plans.curate import curate_csv, curate_rows, curate_with_quarant
 from tallyhouse.plans.deliveries import curate_by_own_headers
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sources.csv import CsvOptions, parse_position_map
-from tallyhouse.sources.lines import read_lines
+from tallyhouse.sources.lines import open_lines
 from tallyhouse.workspace import session_settings
 from tests.support import AUGUST, JULY, bag, data_files, raw, write_files
 
@@ -65,9 +65,10 @@ def test_a_map_without_wanted_names_gives_no_rows(run, job):
 
 
 @BOTH_READERS
-def test_files_without_a_period_can_be_held_back(run, job):
+def test_files_without_a_period_can_be_held_back(run, job, caplog):
     tree = run({JULY: "UF\n26\n", "stray.csv": "UF\n35\n"}, job, hold_back=True)
     assert bag(tree, "uf_sigla") == {("PE",): 1}
+    assert "stray.csv" in caplog.text
 
 
 def test_quoted_fields_may_span_lines(run):
@@ -83,10 +84,11 @@ def test_strict_mode_names_every_absent_field(run, target):
     assert not target.exists()
 
 
-def test_rows_without_a_period_fail_the_run_before_any_write(run, target):
+@BOTH_READERS
+def test_rows_without_a_period_fail_the_run_before_any_write(run, job, target):
     files = {JULY: "UF\n26\n", "stray.csv": "UF\n35\n", "in/ano=20/only_header.csv": "UF\n"}
     with pytest.raises(errors.MissingPeriodError) as refusal:
-        run(files)
+        run(files, job)
     assert [path.rpartition("/")[2] for path in refusal.value.files] == ["stray.csv"]
     assert not target.exists()
 
@@ -110,19 +112,26 @@ class TestChangingLayouts:
         assert bag(tree, "mes", "febre", "tosse") == {(7, "Sim", "Não"): 1, (8, "Não", "Sim"): 1}
 
     def test_a_refused_tree_writes_nothing(self, run, target):
-        with pytest.raises(errors.DeliveryRefusedError, match="no_period"):
-            run(self.FILES | {"stray.csv": "UF\n26\n"}, curate_by_own_headers)
+        with pytest.raises(errors.DeliveryRefusedError, match="missing fields .'A002'"):
+            run(self.FILES, curate_by_own_headers, strict=True)
         assert not target.exists()
 
     def test_lines_keep_their_order_when_tasks_share_a_file(self, spark, tmp_path):
         lines = [str(at) if at % 3 else "" for at in range(700)]
         source = write_files(tmp_path, {"a.csv": "\n".join(lines) + "\n", "b.csv": "\n" * 150})
         tiny = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
-        with session_settings(spark, tiny):
-            read = read_lines(spark, source, 1).where("source_path LIKE '%a.csv'").collect()
+        with session_settings(spark, tiny), open_lines(spark, source, 1) as table:
+            read = table.where("source_path LIKE '%a.csv'").collect()
         assert len({row.line_no for row in read}) == len(lines)
         assert [row.line_text for row in sorted(read, key=lambda row: row.line_no)] == lines
 
+    def test_lines_keep_their_numbers_when_the_cluster_shrinks(self, spark, tmp_path):
+        source = write_files(tmp_path, {f"{at}.csv": "UF\n26\n" for at in range(4)})
+        with open_lines(spark, source, 1) as table:
+            before = bag(table, "source_path", "line_no")
+            with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+                assert bag(table, "source_path", "line_no") == before
+
 
 def test_a_refresh_replaces_only_the_partitions_it_brings(spark, target):
     curate_rows(raw(spark, [{"uf": "26"}, {"uf": "35"}, {"uf": None}]), str(target))

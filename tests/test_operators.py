@@ -68,7 +68,7 @@ class TestGuards:
             guards.require_not_null(curated(spark, [{}, {"mes": None}]), ["ano", "mes"])
 
     def test_no_rows_pass(self, spark):
-        assert guards.require_period(raw(spark, [])).isEmpty()
+        guards.check_period(raw(spark, []))
 
     def test_an_oversized_control_table_is_refused_rather_than_cut(self, spark):
         assert len(control_rows(spark.range(3), "things", limit=3)) == 3
