@@ -50,6 +50,10 @@ class MismatchError(JobError):
     """Two stores that should hold the same rows do not."""
 
 
+class UnfinishedRewriteError(JobError):
+    """A tree may lack rows, because a job stopped while it was rewriting partitions."""
+
+
 class ControlTableTooLargeError(JobError):
     """A table that steers a job is too large to be a control table."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_valid, count_where, is_no, is_symptomatic, is_yes
@@ -30,7 +30,7 @@ def weighted_rates(raw: DataFrame) -> DataFrame:
     weighted = with_computed(sampled, {"weight": sampling_weight(F.col("weight_text"))})
     rows = decode_rows(weighted.dropna(subset="weight"), ["psu_id", "weight"])
 
-    def weight_where(condition):
+    def weight_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("weight")).otherwise(0.0))
 
     areas = rows.groupBy("psu_id", *PERIOD).agg(as_rows(
@@ -88,22 +88,9 @@ def bootstrap_shares(
     households = rows.groupBy("household_id", *PERIOD).agg(
         F.count("*").alias("size"), count_where(is_symptomatic()).alias("ill")
     )
-    kind = [*PERIOD, "size", "ill"]
-
-    @F.pandas_udf("array<bigint>")
-    def observed_then_drawn(counts: pd.Series, seeds: pd.Series) -> pd.Series:
-        generators = [np.random.default_rng(int(seed) % 2**64) for seed in seeds]
-        return pd.Series([[k, *rng.poisson(k, resamples)] for k, rng in zip(counts, generators)])
-
-    draws = F.posexplode(observed_then_drawn("n", F.xxhash64(*kind))).alias("sample", "k")
-    samples = count_by(households, kind).select(*kind, draws).groupBy(*PERIOD, "sample").agg(
-        F.sum(F.col("k") * F.col("size")).alias("n"),
-        F.sum("k").alias("n_households"),
-        F.sum(F.col("k") * F.col("ill")).alias("n_ill"),
-    )
-    shares = samples.withColumn("share", F.try_divide("n_ill", "n"))
+    shares = _resampled_shares(households, resamples)
 
-    def observed(name: str):
+    def observed(name: str) -> Column:
         return F.max(F.when(F.col("sample") == 0, F.col(name)))
 
     resampled = F.when(F.col("sample") > 0, F.col("share"))
@@ -119,3 +106,21 @@ def bootstrap_shares(
         *[observed(name).alias(name) for name in ("n", "n_households", "share")],
         *[F.when(enough, value).alias(name) for name, value in spread.items()],
     )
+
+
+def _resampled_shares(households: DataFrame, resamples: int) -> DataFrame:
+    """Each month's ``share`` in every ``sample``, of which number 0 is the observed one."""
+    kind = [*PERIOD, "size", "ill"]
+
+    @F.pandas_udf("array<bigint>")
+    def observed_then_drawn(counts: pd.Series, seeds: pd.Series) -> pd.Series:
+        generators = [np.random.default_rng(int(seed) % 2**64) for seed in seeds]
+        return pd.Series([[k, *rng.poisson(k, resamples)] for k, rng in zip(counts, generators)])
+
+    draws = F.posexplode(observed_then_drawn("n", F.xxhash64(*kind))).alias("sample", "k")
+    samples = count_by(households, kind).select(*kind, draws).groupBy(*PERIOD, "sample").agg(
+        F.sum(F.col("k") * F.col("size")).alias("n"),
+        F.sum("k").alias("n_households"),
+        F.sum(F.col("k") * F.col("ill")).alias("n_ill"),
+    )
+    return samples.withColumn("share", F.try_divide("n_ill", "n"))

@@ -34,6 +34,11 @@ def place_in(text: Column, choices: Collection[str]) -> Column:
     return F.array_position(constant_array(choices), text).cast("int")
 
 
+def as_one_text(columns: Iterable[str]) -> Column:
+    """Text columns as one value that compares exactly as they do, in a fraction of the room."""
+    return F.to_json(F.array(*columns))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
@@ -60,10 +65,6 @@ def bit_mask(conditions: Iterable[Column]) -> Column:
     return sum_of(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
 
 
-def has_bit(mask: Column, bit: int) -> Column:
-    return mask.bitwiseAND(1 << bit) != 0
-
-
 def names_in_mask(mask: Column, names: Sequence[str]) -> Column:
     """The array of those ``names`` whose bit is set in a :func:`bit_mask`."""
     return F.filter(constant_array(names), lambda _, bit: F.bit_get(mask, bit) == 1)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import InvalidKeyError
 from tallyhouse.functions.answers import HEADLINE_COUNTS, headline_counts
+from tallyhouse.functions.shapes import as_one_text
 from tallyhouse.operators.counts import counts_side_by_side
 from tallyhouse.questionnaire import PARTITION, PROFILE
 from tallyhouse.sinks.tree import write_batch
@@ -41,7 +42,7 @@ def publish_star(curated: DataFrame, target: str, batch: str = "all") -> Star:
     A profile's id is a hash of its values. It therefore stays the same from run to run, and
     facts get it without a join. The check would expose a collision.
     """
-    profile_id = F.xxhash64(F.to_json(F.array(*PROFILE)))
+    profile_id = F.xxhash64(as_one_text(PROFILE))
     counts = curated.groupBy(*PARTITION, *PROFILE).agg(*headline_counts())
     cells = materialise(counts.withColumn("profile_id", profile_id))
 

@@ -17,7 +17,14 @@ from tallyhouse import folders
 from tallyhouse.errors import ConfigurationError
 from tallyhouse.operators.packing import packed_columns, unpack
 from tallyhouse.sources.tables import control_frame, control_rows
-from tallyhouse.sources.tree import Partition, partitions_of
+from tallyhouse.sources.tree import (
+    APPLIED,
+    JOURNAL,
+    READY,
+    Partition,
+    partitions_of,
+    unfinished_rewrites,
+)
 from tallyhouse.sql_text import spark_literal
 from tallyhouse.workspace import session_settings, work_name
 
@@ -34,9 +41,6 @@ _WRITE_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _STREAM_LOG = "_spark_metadata"
-_JOURNAL = "_journal"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
 
 
 def write_settings(spark: SparkSession) -> dict[str, str]:
@@ -100,11 +104,11 @@ def rewrite_partitions(
     """
     spark = rows.sparkSession
     listed = control_frame(spark, partitions, rows.select(*partition_by).schema)
-    with folders.kept_until_success(spark, f"{path}/{_JOURNAL}") as entry:
+    with folders.kept_until_success(spark, f"{path}/{JOURNAL}") as entry:
         rows.write.parquet(f"{entry}/rows")
         manifest = listed.withColumn("rows_per_file", F.lit(rows_per_file))
         manifest.write.parquet(f"{entry}/partitions")
-        folders.touch(spark, f"{entry}/{_READY}")
+        folders.touch(spark, f"{entry}/{READY}")
         _apply(spark, entry, path)
 
 
@@ -116,11 +120,9 @@ def prepare_tree(spark: SparkSession, path: str) -> None:
     """
     if folders.exists(spark, f"{path}/{_STREAM_LOG}"):
         raise ConfigurationError(f"{path} belongs to a stream, so batch jobs must not change it")
-    for entry in folders.children(spark, f"{path}/{_JOURNAL}"):
-        ready = folders.exists(spark, f"{entry}/{_READY}")
-        if ready and not folders.exists(spark, f"{entry}/{_APPLIED}"):
-            log.warning("finishing an interrupted rewrite from %s", entry)
-            _apply(spark, entry, path)
+    for entry in unfinished_rewrites(spark, path):
+        log.warning("finishing an interrupted rewrite from %s", entry)
+        _apply(spark, entry, path)
 
 
 def _apply(spark: SparkSession, entry: str, path: str) -> None:
@@ -137,7 +139,7 @@ def _apply(spark: SparkSession, entry: str, path: str) -> None:
     vacated = {tuple(row[:-1]) for row in listed} - partitions_of(rows, partition_by)
     if vacated:
         _overwrite_with_nothing(spark, path, unpack(grouped).schema, partition_by, vacated)
-    folders.touch(spark, f"{entry}/{_APPLIED}")
+    folders.touch(spark, f"{entry}/{APPLIED}")
 
 
 def _write(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import folders
+from tallyhouse.errors import UnfinishedRewriteError
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.schema import conform, require_columns
 from tallyhouse.sources.lineage import with_source_file
@@ -17,6 +18,11 @@ from tallyhouse.sources.tables import control_frame, control_rows
 
 Partition = tuple
 
+# Rewrites in place are journalled in a hidden folder. Two marker files show an entry's progress.
+JOURNAL = "_journal"
+READY = "_READY"
+APPLIED = "_APPLIED"
+
 _NAME_SEPARATOR = "\x1f"
 
 
@@ -37,7 +43,12 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 
 def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table by its own columns and conform it to ``schema``, failing if any is missing."""
+    """Read a table by its own columns and conform it to ``schema``.
+
+    This fails if a column is missing, or if a stopped job may have left the table incomplete.
+    """
+    if unfinished_rewrites(spark, path):
+        raise UnfinishedRewriteError(f"a job stopped while rewriting {path}; run it again first")
     stored = spark.read.parquet(path)
     require_columns(stored, schema.names)
     declared = {field.name: field for field in schema}
@@ -50,6 +61,13 @@ def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return conform(stored, schema)
 
 
+def unfinished_rewrites(spark: SparkSession, path: str) -> list[str]:
+    """The tree's journal entries that are complete, but not known to be applied."""
+    entries = folders.children(spark, f"{path}/{JOURNAL}")
+    ready = [entry for entry in entries if folders.exists(spark, f"{entry}/{READY}")]
+    return [entry for entry in ready if not folders.exists(spark, f"{entry}/{APPLIED}")]
+
+
 def file_columns(
     spark: SparkSession, path: str, partition_by: Sequence[str], every_file: bool = True
 ) -> StructType:

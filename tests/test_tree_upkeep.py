@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import ConfigurationError, MissingColumnsError
+from tallyhouse.errors import ConfigurationError, MissingColumnsError, UnfinishedRewriteError
 from tallyhouse.plans.corrections import curate_revisable, merge_into_tree
 from tallyhouse.plans.maintenance import compact, relabel, upgrade_schema
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION
@@ -149,6 +149,8 @@ class TestCompaction:
         # The worst moment: the old files are gone and the new ones not yet in place.
         for name in files_of(tree, "PE"):
             Path(tree, name).unlink()
+        with pytest.raises(UnfinishedRewriteError):
+            read_checked(spark, tree, HOUSEHOLD.serving_schema)
         compact(spark, tree)
         assert stored(spark, tree) == before
         assert len(files_of(tree, "PE")) == 1
