@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sql_text import spark_literal
 
+_MASK_BITS = 63
+
 
 def column_named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -62,7 +64,10 @@ def first_that_holds(cases: Mapping[object, Column], otherwise: object = None) -
 
 def bit_mask(conditions: Iterable[Column]) -> Column:
     """An integer whose bit ``i`` tells whether the ``i``-th condition is true."""
-    return sum_of(F.when(holds, 1 << bit).otherwise(0) for bit, holds in enumerate(conditions))
+    numbered = list(enumerate(conditions))
+    if len(numbered) > _MASK_BITS:
+        raise ValueError(f"at most {_MASK_BITS} conditions can be checked at once")
+    return sum_of(F.when(holds, 1 << bit).otherwise(0) for bit, holds in numbered)
 
 
 def names_in_mask(mask: Column, names: Sequence[str]) -> Column:

@@ -6,7 +6,7 @@ from tallyhouse import Bands, Codebook, Field, Spec, errors
 from tallyhouse.plans.curate import curate_csv, curate_rows, curate_with_quarantine
 from tallyhouse.plans.deliveries import curate_by_own_headers
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sources.csv import CsvOptions, parse_position_map
+from tallyhouse.sources.csv import CsvOptions, parse_position_map, read_wanted_fields
 from tallyhouse.sources.lines import open_lines
 from tallyhouse.workspace import session_settings
 from tests.support import AUGUST, JULY, bag, data_files, raw, write_files
@@ -166,3 +166,14 @@ def test_another_questionnaire_needs_only_another_spec(run, job):
     )
     tree = run({"wave-3/a.csv": "Q2,Q1\n12,m\n9,x\n"}, job, spec=spec)
     assert bag(tree) == {(3, "rail", "far"): 1, (3, None, "near"): 1}
+
+
+def test_a_long_questionnaire_is_curated_and_checked_in_every_field(spark, tmp_path, target):
+    fields = tuple(Field(f"q{at:02}", f"a{at}", Codebook({"1": "yes"}), 3) for at in range(62))
+    spec = Spec(fields, HOUSEHOLD.period_patterns, ("ano", "mes"))
+    lines = [spec.headers, ["1"] * 62, ["x", *["1"] * 60, "x"]]
+    source = write_files(tmp_path / "raw", {JULY: "\n".join(map(",".join, lines))})
+    rows = read_wanted_fields(spark, source, spec=spec).selectExpr("*", "0L AS row_id")
+    triage = curate_with_quarantine(rows, str(target), str(tmp_path / "quarantine"), spec=spec)
+    assert bag(triage.curated) == {(0, 2020, 7, *["yes"] * 62): 1}
+    assert triage.quarantine.first().reasons == ["q00", "q61"]
