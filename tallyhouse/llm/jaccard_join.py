@@ -231,8 +231,10 @@ def _spanning_links(sets: DataFrame, similarity: Similarity, keep: Keep) -> Data
         .drop("pivot_size", "pivot_tokens")
     )
     stars = neighbours.where("settled").selectExpr("node", "pivot AS other")
-    tiles = _tiles(neighbours, similarity, keep)
-    return stars.union(tiles.applyInArrow(lambda tile: _tile_forest(similarity, tile), stars.schema))
+    forests = _tiles(neighbours, similarity, keep).applyInArrow(
+        lambda tile: _tile_forest(similarity, tile), stars.schema
+    )
+    return stars.union(forests)
 
 
 def _tiles(neighbours: DataFrame, similarity: Similarity, keep: Keep) -> GroupedData:

@@ -144,7 +144,7 @@ def redact_personal_data(
 
 def _tagged(letters: Column, spans: Column) -> Column:
     def between(start: Column, end: Column) -> Column:
-        return F.array_join(F.slice(letters, (start + 1).cast("int"), (end - start).cast("int")), "")
+        return F.array_join(F.slice(letters, start + 1, end - start), "")
 
     def up_to_tag(span: Column) -> Column:
         tag = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
