@@ -43,16 +43,17 @@ class Training:
     At most ``max_examples`` labelled ids, chosen by hash, and the ``max_features`` most frequent
     words and stems are used. They bound all that is broadcast or collected.
 
-    A prior weighs as much as ``prior_weight`` uses. A feature leaves its prior's centre only if the
-    likelihood-ratio statistic against it reaches ``min_deviance``. Words whose log-odds stay below
+    A prior weighs as much as ``firm_prior`` uses, or only ``loose_prior`` once the likelihood-ratio
+    statistic against its centre reaches ``min_deviance``. Words whose log-odds stay below
     ``min_log_odds`` are ordinary, and each of them lowers a segment's score by ``gap_cost``.
     """
 
     max_examples: int = 200_000
     max_features: int = 200_000
-    prior_weight: float = 1.0
-    min_deviance: float = 18.0
-    min_log_odds: float = 2.5
+    firm_prior: float = 15.0
+    loose_prior: float = 1.0
+    min_deviance: float = 12.0
+    min_log_odds: float = 2.0
     gap_cost: float = 0.05
 
 
@@ -109,8 +110,8 @@ def score_toxicity(
     """For each row its id, its ``score`` from 0 to 1 and its ``passages``, from the whole text.
 
     A passage has a ``start`` and an ``end`` in code points, and the ``e_value`` that says how many
-    as bad a clean text of this length would have by chance. A text without passages, such as a null
-    or empty one, scores below 0.5. Each row stands alone, and other columns are ignored.
+    as bad a clean text of this length would have by chance. A text without toxic words, such as a
+    null or empty one, scores below 0.5. Each row stands alone, and other columns are ignored.
     """
     lexicon = per_worker(docs.sparkSession, _Lexicon, model.features, model.weights[None])
     chance, intercept, slope = model.chance, model.intercept, model.slope
@@ -119,12 +120,13 @@ def score_toxicity(
         scores = lexicon().scores(utf8)
         segments = maximal_segments(scores)
         evidence = _evidence(chance, [score for _, _, score in segments], len(scores))
-        places = [word.span() for word in regex.finditer(_WORD, _text(utf8))] if evidence else []
-        passages = [
-            (places[start][0], places[end - 1][1], math.exp(-surprise))
+        unlikely = [
+            (start, end, math.exp(-surprise))
             for start, end, score in segments
             if (surprise := chance.surprise(score, len(scores))) > 0
         ]
+        places = [word.span() for word in regex.finditer(_WORD, _text(utf8))] if unlikely else []
+        passages = [(places[start][0], places[end - 1][1], e) for start, end, e in unlikely]
         return 1 / (1 + math.exp(-intercept - slope * evidence)), passages
 
     texts = docs.select(id_column, text_or_empty(text_column).cast("binary").alias("utf8"))
@@ -183,7 +185,7 @@ def _feature_counts(examples: DataFrame, limit: int) -> tuple[list[str], np.ndar
     Feature 0 is the empty stem, which all words have.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    uses = examples.select((2 * F.col("fold") + F.col("y")).alias("cell"), F.explode(words).alias("w"))
+    uses = examples.select(F.expr("2 * fold + y AS cell"), F.explode(words).alias("w"))
     cells = [f"n{cell}" for cell in range(2 * FOLDS)]
     by_word = uses.groupBy("w").agg(
         *(F.count_if(F.col("cell") == cell).alias(name) for cell, name in enumerate(cells))
@@ -211,8 +213,9 @@ def _weights(counts: np.ndarray, parents: np.ndarray, training: Training) -> np.
     for _ in range(len(STEM_LENGTHS) + 1):
         prior = shares[:, parents]
         deviance = 2 * (counts * np.log(observed / prior)).sum(0)
-        posterior = (counts + training.prior_weight * prior) / (uses + training.prior_weight)
-        shares = np.where(deviance >= training.min_deviance, posterior, prior)
+        departs = deviance >= training.min_deviance
+        weight = np.where(departs, training.loose_prior, training.firm_prior)
+        shares = (counts + weight * prior) / (uses + weight)
     clean, toxic = np.log(shares / overall)
     return np.where(toxic - clean >= training.min_log_odds, toxic - clean, -training.gap_cost)
 
@@ -235,7 +238,9 @@ def _fit_chance(clean: DataFrame, floor: float) -> ChanceLaw:
 
 
 def _evidence(chance: ChanceLaw, scores: list[float], n_tokens: int) -> float:
-    return math.log1p(sum(max(chance.surprise(score, n_tokens), 0) for score in scores))
+    """Passages add their surprise; segments short of being one add a little."""
+    surprises = [chance.surprise(score, n_tokens) for score in scores]
+    return math.log1p(np.logaddexp(0, surprises).sum()) if scores else 0.0
 
 
 def _fit_curve(scanned: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
@@ -245,7 +250,8 @@ def _fit_curve(scanned: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
     """
 
     def evidence(segments: pa.Array, n_tokens: pa.Array) -> list[list[float]]:
-        return [[_evidence(chance, *row) for row in zip(segments.to_pylist(), n_tokens.to_pylist())]]
+        rows = zip(segments.to_pylist(), n_tokens.to_pylist())
+        return [[_evidence(chance, *row) for row in rows]]
 
     table = map_columns(scanned, ["segments", "n_tokens"], evidence, "evidence double").toArrow()
     inputs = np.column_stack([np.ones(table.num_rows), table["evidence"].to_numpy()])
