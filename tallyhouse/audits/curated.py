@@ -9,7 +9,7 @@ from tallyhouse.functions.answers import any_yes, count_where, is_no, is_yes
 from tallyhouse.functions.codes import is_stray, look_up
 from tallyhouse.functions.periods import is_calendar_month, month_number, period_of
 from tallyhouse.functions.shapes import all_of, as_rows, first_that_holds
-from tallyhouse.operators.counts import count_by, value_counts, values_where
+from tallyhouse.operators.counts import count_by, label_counts, values_where
 from tallyhouse.questionnaire import (
     ADMITTED,
     HOUSEHOLD,
@@ -74,21 +74,19 @@ def coverage_gaps(curated: DataFrame) -> DataFrame:
 def distribution_drift(curated: DataFrame) -> DataFrame:
     """The total variation distance of each text column from its previous calendar month."""
     rows = curated.where(is_calendar_month()).withColumn("month", month_number())
-
-    def beside_previous_month(counts: DataFrame, keys: list[str]) -> DataFrame:
-        both_roles = as_rows([
-            {"month": F.col("month"), "now": F.col("n"), "before": F.lit(0).cast("long")},
-            {"month": F.col("month") + 1, "now": F.lit(0).cast("long"), "before": F.col("n")},
-        ])
-        grouped = counts.select(*keys, both_roles).groupBy("month", *keys)
-        return grouped.agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-
-    now, before = F.col("now"), F.col("before")
-    sizes = beside_previous_month(count_by(rows, ["month"]), []).where((now > 0) & (before > 0))
-    counts = value_counts(rows, HOUSEHOLD.targets, ["month"])
-    values = beside_previous_month(counts, ["column_name", "value"])
+    both_roles = as_rows([
+        {"month": F.col("month"), "now": F.col("n"), "before": F.lit(0).cast("long")},
+        {"month": F.col("month") + 1, "now": F.lit(0).cast("long"), "before": F.col("n")},
+    ])
+    keys, now, before = ["column_name", "value"], F.col("now"), F.col("before")
+    counts = label_counts(rows, HOUSEHOLD.targets, ["month"]).select(*keys, both_roles)
+    values = counts.groupBy("month", *keys).agg(
+        F.sum(now).alias("now"), F.sum(before).alias("before")
+    )
+    column = Window.partitionBy("month", "column_name")
+    sizes = {"rows_now": F.sum(now).over(column), "rows_before": F.sum(before).over(column)}
+    compared = values.withColumns(sizes).where("rows_now > 0 AND rows_before > 0")
     shift = F.abs(now / F.col("rows_now") - before / F.col("rows_before"))
-    compared = values.join(sizes.toDF("month", "rows_now", "rows_before"), "month")
     drift = compared.groupBy("month", "column_name").agg(
         F.least(F.sum(shift) / 2, F.lit(1.0)).alias("distance"),
         count_where(before == 0).alias("n_new_values"),

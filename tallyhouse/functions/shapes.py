@@ -70,9 +70,25 @@ def bit_mask(conditions: Iterable[Column]) -> Column:
     return sum_of(F.when(holds, 1 << bit).otherwise(0) for bit, holds in numbered)
 
 
-def names_in_mask(mask: Column, names: Sequence[str]) -> Column:
-    """The array of those ``names`` whose bit is set in a :func:`bit_mask`."""
-    return F.filter(constant_array(names), lambda _, bit: F.bit_get(mask, bit) == 1)
+def bit_masks(conditions: Iterable[Column]) -> Column:
+    """Any number of conditions as an array of :func:`bit_mask` values."""
+    listed = list(conditions)
+    starts = range(0, len(listed), _MASK_BITS)
+    return F.array(*[bit_mask(listed[start:start + _MASK_BITS]) for start in starts])
+
+
+def any_bit(masks: Column) -> Column:
+    return F.array_max(masks) > 0
+
+
+def has_bit(masks: Column, at: Column) -> Column:
+    """Whether the condition numbered ``at``, from 0, is true in :func:`bit_masks`."""
+    return F.bit_get(F.get(masks, (at / _MASK_BITS).cast("int")), at % _MASK_BITS) == 1
+
+
+def names_in_masks(masks: Column, names: Sequence[str]) -> Column:
+    """The array of those ``names`` whose bit is set in :func:`bit_masks`."""
+    return F.filter(constant_array(names), lambda _, at: has_bit(masks, at))
 
 
 def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.answers import count_where
-from tallyhouse.functions.shapes import bit_mask, constant_array, with_computed
+from tallyhouse.functions.shapes import any_bit, bit_masks, constant_array, has_bit, with_computed
+from tallyhouse.operators.packing import pack, unpack
 from tallyhouse.questionnaire import PERIOD
 
 PREVIEW_PERIODS = 50
@@ -33,14 +34,10 @@ def period_counts(
     df: DataFrame, period: Sequence[str] = PERIOD, shown: int = PREVIEW_PERIODS
 ) -> DataFrame:
     """The first periods with their ``place`` and rows, beside the total of all periods."""
-    counts = count_by(df, period)
-    # The window has no partitions, but only sees the periods that are shown.
-    return first_n(counts, period, shown).select(
-        F.row_number().over(Window.orderBy(*period)).alias("place"),
-        *period,
-        "n",
-        counts.select(F.sum("n")).scalar().alias("n_total"),
-    )
+    # The windows have no partitions, but see only one row for each period.
+    counts = count_by(df, period).withColumn("n_total", F.sum("n").over(Window.partitionBy()))
+    place = F.row_number().over(Window.orderBy(*period)).alias("place")
+    return first_n(counts, period, shown).select(place, *counts.columns)
 
 
 def counts_side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
@@ -78,6 +75,14 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return count_by(long, [*by, "column_name", "value"])
 
 
+def label_counts(curated: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """:func:`value_counts` for label columns. Only distinct packed rows are taken apart."""
+    packed = pack(curated.select(*by, *columns))
+    patterns = unpack(count_by(packed, packed.columns))
+    long = patterns.unpivot([*by, "n"], list(columns), "column_name", "value")
+    return long.groupBy(*by, "column_name", "value").agg(F.sum("n").alias("n"))
+
+
 def values_where(
     df: DataFrame, conditions: Mapping[str, Column], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -85,7 +90,8 @@ def values_where(
 
     Only the rows that have such a value, which should be few, are taken apart.
     """
-    marked = with_computed(df, {"_met": bit_mask(conditions.values())}).where(F.col("_met") != 0)
+    met = F.col("_met")
+    marked = with_computed(df, {"_met": bit_masks(conditions.values())}).where(any_bit(met))
     long = marked.select(*keep, "_met", F.posexplode(F.array(*conditions)).alias("_at", "value"))
     name = F.get(constant_array(conditions), "_at").alias("column_name")
-    return long.where(F.bit_get("_met", "_at") == 1).select(*keep, name, "value")
+    return long.where(has_bit(met, F.col("_at"))).select(*keep, name, "value")

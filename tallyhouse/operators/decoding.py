@@ -12,17 +12,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import is_lost, label, labels, recover
 from tallyhouse.functions.periods import SOURCE_PATH, path_number
-from tallyhouse.functions.shapes import any_of, bit_mask, names_in_mask, sum_of, with_computed
+from tallyhouse.functions.shapes import (
+    any_bit,
+    any_of,
+    bit_masks,
+    compiled_apart,
+    names_in_masks,
+    sum_of,
+    with_computed,
+)
 from tallyhouse.operators.packing import packed_codes
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.spec import Codebook, Spec
 
 
 def with_period(raw: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
-    """Add the period columns from ``source_path``; each is null on its own if unmatched."""
+    """Add the period columns from ``source_path``; each is null on its own if unmatched.
+
+    A filter on them becomes a filter on the path, by which a file scan skips whole files.
+    """
     path = F.col(SOURCE_PATH)
     period = {name: path_number(path, pattern) for name, pattern in spec.period_patterns.items()}
-    return with_computed(raw, period)
+    return compiled_apart(raw.withColumns(period))
 
 
 def lacks_period(spec: Spec = HOUSEHOLD) -> Column:
@@ -93,7 +104,7 @@ def split_by_faults(raw: DataFrame, spec: Spec = HOUSEHOLD) -> tuple[DataFrame,
     for source in spec.sources:
         faults[source] = any_of(is_lost(field) for field in spec.fields if field.source == source)
     names, found = sorted(faults), F.col("_faults")
-    checked = with_computed(with_period(raw, spec), {"_faults": bit_mask(map(faults.get, names))})
-    reasons = names_in_mask(found, names).alias("reasons")
-    faulty = checked.where(found != 0).select(*raw.columns, reasons)
-    return checked.where(found == 0).drop("_faults"), faulty
+    checked = with_computed(with_period(raw, spec), {"_faults": bit_masks(map(faults.get, names))})
+    reasons = names_in_masks(found, names).alias("reasons")
+    faulty = checked.where(any_bit(found)).select(*raw.columns, reasons)
+    return checked.where(~any_bit(found)).drop("_faults"), faulty

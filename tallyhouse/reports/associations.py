@@ -19,7 +19,7 @@ from tallyhouse.functions.shapes import (
     bit_mask,
     constant_array,
     first_that_holds,
-    names_in_mask,
+    names_in_masks,
 )
 from tallyhouse.operators.counts import count_by
 from tallyhouse.questionnaire import (
@@ -124,7 +124,7 @@ def association_rules(
     )
     confidence = F.col("n_both") / F.col("n_antecedent")
     return rules.select(
-        F.concat_ws("+", names_in_mask(F.col("given"), items)).alias("antecedent"),
+        F.concat_ws("+", names_in_masks(F.array("given"), items)).alias("antecedent"),
         "consequent",
         "n_antecedent",
         "n_both",

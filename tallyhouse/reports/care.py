@@ -82,7 +82,7 @@ def symptom_patterns(curated: DataFrame) -> DataFrame:
         yes_rate(SOUGHT_CARE).alias("care_rate"),
         yes_rate(ADMITTED).alias("admitted_rate"),
     )
-    share = F.col("n") / count_by(curated, []).scalar()
+    share = share_within("n", [])
     return counts.select("pattern", "n", share.alias("share"), "care_rate", "admitted_rate")
 
 

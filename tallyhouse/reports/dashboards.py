@@ -16,9 +16,8 @@ from tallyhouse.functions.answers import (
     count_yes,
     headline_counts,
 )
-from tallyhouse.functions.shapes import as_rows
-from tallyhouse.operators.counts import count_by, value_counts
-from tallyhouse.operators.joins import join_null_safe
+from tallyhouse.functions.shapes import as_rows, share_within
+from tallyhouse.operators.counts import label_counts
 from tallyhouse.questionnaire import ANSWERS, DIMENSIONS, PARTITION, PERIOD, PROFILE
 
 
@@ -80,6 +79,5 @@ def frequencies(
     curated: DataFrame, columns: Sequence[str] = (*PROFILE, *ANSWERS), by: Sequence[str] = PARTITION
 ) -> DataFrame:
     """How often each group gave each value of each column, missing and stray values included."""
-    counts = value_counts(curated, columns, by).withColumnRenamed("value", "answer")
-    sized = join_null_safe(counts, count_by(curated, by, "n_group"), by)
-    return sized.withColumn("share", F.col("n") / F.col("n_group")).drop("n_group")
+    counts = label_counts(curated, columns, by).withColumnRenamed("value", "answer")
+    return counts.withColumn("share", share_within("n", [*by, "column_name"]))

@@ -13,6 +13,7 @@ from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.operators.packing import pack, unpack
 from tallyhouse.questionnaire import AGE_BAND, ANSWERS, HOUSEHOLD, PARTITION, PERIOD, PROFILE, STATE
+from tallyhouse.workspace import materialise
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -64,5 +65,6 @@ def frequent_patterns(
     A packed pattern is a single number, so counting them exactly costs no more than a sketch.
     """
     patterns = pack(curated.select(*columns))
-    counts = count_by(patterns, patterns.columns, "n_estimate")
-    return unpack(counts.where(F.col("n_estimate") * one_in >= count_by(curated, []).scalar()))
+    counts = materialise(count_by(patterns, patterns.columns, "n_estimate"))
+    total = counts.select(F.sum("n_estimate")).scalar()
+    return unpack(counts.where(F.col("n_estimate") * one_in >= total))
