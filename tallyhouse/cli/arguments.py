@@ -6,7 +6,7 @@ import os
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 
 from tallyhouse.sinks.database import BATCH_SIZE, CONNECTIONS, PASSWORD_VARIABLE, Database
-from tallyhouse.sinks.loading import LoadOptions
+from tallyhouse.sinks.loading import MODES, UNITS, LoadOptions
 from tallyhouse.sources.csv import CsvOptions, parse_position_map
 from tallyhouse.streaming.runner import StreamOptions
 
@@ -53,6 +53,7 @@ DATABASE = (
     argument("--user", f"the password is read from {PASSWORD_VARIABLE}"),
     argument("--batch-size", "rows in each insert", type=positive, default=BATCH_SIZE),
     argument("--writers", "most connections at once", type=positive, default=CONNECTIONS),
+    argument("--mode", "how a full load commits its rows", choices=MODES, default=UNITS),
 )
 STREAM = (
     argument("--checkpoint", "shared folder to resume from", required=True),
@@ -77,7 +78,7 @@ def database(args: Namespace) -> Database:
 
 
 def load_options(args: Namespace) -> LoadOptions:
-    return LoadOptions(args.batch_size, args.writers)
+    return LoadOptions(args.batch_size, args.writers, args.mode)
 
 
 def stream_options(args: Namespace) -> StreamOptions:

@@ -55,6 +55,7 @@ class Dialect:
     no_such_table: tuple[str, ...]
     staging_table: str
     unbounded_text: str
+    writable_text: str
     units_per_character: int
 
 
@@ -66,9 +67,11 @@ POSTGRESQL = Dialect(
     no_such_table=("42P01",),
     staging_table="UNLOGGED TABLE",
     unbounded_text="TEXT",
+    writable_text="VARCHAR",
     units_per_character=1,
 )
-# Derby measures text in UTF-16 units, of which one character takes up to two.
+# Derby measures text in UTF-16 units, of which one character takes up to two. Spark's own writer
+# can put a null text only into a CLOB there.
 EMBEDDED_DERBY = Dialect(
     url_pattern="jdbc:derby:(?!//)",
     jdbc_class="org.apache.derby.jdbc.EmbeddedDriver",
@@ -77,18 +80,25 @@ EMBEDDED_DERBY = Dialect(
     no_such_table=("42X05", "42Y07"),
     staging_table="TABLE",
     unbounded_text="CLOB",
+    writable_text="CLOB",
     units_per_character=2,
 )
 
 
 @dataclass(frozen=True)
 class Table:
-    """A database table. ``widths`` bounds each text column, in characters."""
+    """A database table. ``widths`` bounds each text column, in characters.
+
+    Loads are cut into units by the ``period`` columns. A table that is created for ``direct_loads``
+    gets a text type that Spark's own writer can fill.
+    """
 
     name: str
     schema: StructType
     widths: Mapping[str, int]
     key: tuple[str, ...] = ()
+    period: tuple[str, ...] = ()
+    direct_loads: bool = False
 
     def __post_init__(self) -> None:
         checked_table_name(self.name)
@@ -99,7 +109,8 @@ class Table:
             return _NUMBER_TYPES[kind]
         if not bounded:
             return dialect.unbounded_text
-        return f"VARCHAR({self.widths[column] * dialect.units_per_character})"
+        text = dialect.writable_text if self.direct_loads else "VARCHAR"
+        return f"{text}({self.widths[column] * dialect.units_per_character})"
 
     def create_statement(self, dialect: Dialect) -> str:
         parts = []
@@ -111,16 +122,15 @@ class Table:
         return f"CREATE TABLE {self.name} ({', '.join(parts)})"
 
     def shares(self, n: int) -> list[str]:
-        """``n`` conditions, of which every row meets exactly one.
+        """``n`` conditions, of which every row of a table without a key meets exactly one.
 
-        A numeric key spreads the rows evenly. Without one, the lengths of the first texts are
-        added to the numbers, so that even the rows of a single month are spread.
+        The lengths of the first texts are added to the numbers, so that even the rows of a single
+        month are spread.
         """
         numbers = [column.name for column in self.schema if column.dataType in _NUMBER_TYPES]
         texts = [name for name in self.schema.names if name not in numbers]
         lengths = [f"LENGTH({quoted(name)})" for name in texts[:_SPREADING_TEXTS]]
-        keys = [quoted(name) for name in self.key if name in numbers]
-        values = keys or [*map(quoted, numbers), *lengths]
+        values = [*map(quoted, numbers), *lengths]
         total = " + ".join(f"ABS(MOD(COALESCE({value}, 0), {n}))" for value in values)
         return [f"MOD({total}, {n}) = {at}" for at in range(n)]
 
@@ -133,17 +143,24 @@ class Transaction:
 
     def execute(self, sql: str, parameters: Sequence[object] = ()) -> int:
         """Run a statement and return the number of rows it changed."""
+        with self._prepared(sql, parameters) as statement:
+            return statement.executeLargeUpdate()
+
+    def numbers(self, sql: str, parameters: Sequence[object] = ()) -> list[tuple[int, ...]]:
+        """The few rows of a query that steers a load, with nulls as zero."""
+        with self._prepared(sql, parameters) as statement:
+            result, rows = statement.executeQuery(), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(result.getLong(at) for at in columns))
+            return rows
+
+    @contextmanager
+    def _prepared(self, sql: str, parameters: Sequence[object]) -> Iterator:
         with closing(self._connection.prepareStatement(sql)) as statement:
             for at, value in enumerate(parameters, start=1):
                 statement.setObject(at, value)
-            return statement.executeLargeUpdate()
-
-    def numbers(self, sql: str) -> list[int]:
-        """The one row of an aggregate query, with nulls as zero."""
-        with closing(self._connection.createStatement()) as statement:
-            result = statement.executeQuery(sql)
-            result.next()
-            return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
+            yield statement
 
 
 @dataclass(frozen=True)
@@ -193,23 +210,42 @@ class Database:
                 raise
             connection.commit()
 
-    def ensure_table(self, spark: SparkSession, table: Table) -> None:
-        """Create ``table`` unless it exists. An existing definition is never changed."""
+    def has_table(self, spark: SparkSession, table: Table) -> bool:
         try:
             with self.transaction(spark) as transaction:
                 transaction.numbers(f"SELECT COUNT(*) FROM {table.name} WHERE 1 = 0")
         except Py4JJavaError as error:
             if _sql_state(spark, error) not in self.dialect.no_such_table:
                 raise
+            return False
+        return True
+
+    def ensure_table(self, spark: SparkSession, table: Table) -> None:
+        """Create ``table`` unless it exists. An existing definition is never changed."""
+        if not self.has_table(spark, table):
             with self.transaction(spark) as transaction:
                 transaction.execute(table.create_statement(self.dialect))
 
     def read(self, spark: SparkSession, table: Table, connections: int = CONNECTIONS) -> DataFrame:
-        """Stream ``table`` over several connections, each of which takes its share of the rows."""
+        """Stream ``table`` over several connections, each of which takes its share of the rows.
+
+        With a numeric key the shares are ranges, so that each connection reads only its own rows.
+        """
+        if not table.key or table.schema[table.key[0]].dataType not in _NUMBER_TYPES:
+            return self.read_where(spark, table, table.shares(connections))
+        key = quoted(table.key[0])
+        with self.transaction(spark) as transaction:
+            [(low, high)] = transaction.numbers(f"SELECT MIN({key}), MAX({key}) FROM {table.name}")
+        cuts = sorted({low + (high - low) * at // connections for at in range(1, connections)})
+        above = ["1 = 1", *(f"{key} > {cut}" for cut in cuts)]
+        below = [*(f"{key} <= {cut}" for cut in cuts), "1 = 1"]
+        return self.read_where(spark, table, list(map(" AND ".join, zip(above, below))))
+
+    def read_where(self, spark: SparkSession, table: Table, shares: Sequence[str]) -> DataFrame:
+        """The rows that meet each of the SQL conditions ``shares``, over one connection each."""
         reader = spark.read.option("fetchsize", BATCH_SIZE)
         # Databases may ignore case or trailing spaces in text, so only Spark compares it.
         properties = {**self.spark_options, "pushDownPredicate": "false"}
-        shares = table.shares(connections)
         rows = reader.jdbc(self.url, table.name, predicates=shares, properties=properties)
         return conform(rows, table.schema)
 

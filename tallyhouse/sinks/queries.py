@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.operators.packing import pack
+from tallyhouse.plans.publish import publish_rows, serving_table
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD
 from tallyhouse.sinks.database import Table, session_database
-from tallyhouse.sinks.loading import LoadOptions, fits, load, upsert
+from tallyhouse.sinks.loading import LoadOptions, load, upsert
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources.tables import CURATED, RAW, SERVING, read_table
 from tallyhouse.sources.tree import partition_sizes, read_tree
@@ -37,26 +39,21 @@ def partition_overwrite_dynamic(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database table after the serving and then the curated rows that fit were appended."""
-    database, table = session_database(spark), _new_table()
-    for name in (SERVING, CURATED):
-        load(read_table(spark, data_dir, name).where(fits(table)), database, table)
-    return database.read(spark, table)
+    """Each serving and curated row after two appends: in the database table, or ``set_aside``."""
+    return _loaded(spark, [read_table(spark, data_dir, name) for name in (SERVING, CURATED)])
 
 
 def jdbc_overwrite_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
     """A database table of the serving rows, after it was emptied and loaded with the raw rows."""
     database, table = session_database(spark), _new_table()
-    load(read_table(spark, data_dir, SERVING).where(fits(table)), database, table)
+    publish_rows(read_table(spark, data_dir, SERVING), database, table.name)
     load(decode_rows(read_table(spark, data_dir, RAW)), database, table, overwrite=True)
     return database.read(spark, table)
 
 
 def jdbc_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new database table of bounded text columns, holding the curated rows that fit."""
-    database, table = session_database(spark), _new_table()
-    load(read_table(spark, data_dir, CURATED).where(fits(table)), database, table)
-    return database.read(spark, table)
+    """Each curated row: in a new database table of bounded text columns, or ``set_aside``."""
+    return _loaded(spark, [read_table(spark, data_dir, CURATED)])
 
 
 def bounded_writers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +74,14 @@ def jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_table() -> Table:
-    return Table(work_name("serving"), HOUSEHOLD.serving_schema, HOUSEHOLD.widths)
+    return serving_table(work_name("serving"))
+
+
+def _loaded(spark: SparkSession, batches: list[DataFrame]) -> DataFrame:
+    database, table = session_database(spark), _new_table()
+    reports = [publish_rows(rows, database, table.name) for rows in batches]
+    found = database.read(spark, table).withColumn("set_aside", F.lit(False))
+    for folder in filter(None, (report.set_aside_at for report in reports)):
+        too_wide = read_tree(spark, folder, table.schema)
+        found = found.union(too_wide.withColumn("set_aside", F.lit(True)))
+    return found

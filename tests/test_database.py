@@ -4,6 +4,7 @@ The addresses and credentials here are made up for the tests, and nothing connec
 """
 
 import logging
+from dataclasses import replace
 from unittest.mock import MagicMock
 
 import pytest
@@ -15,7 +16,7 @@ from tallyhouse.plans import end_to_end, publish
 from tallyhouse.plans.corrections import keyed_table, merge_into_database
 from tallyhouse.questionnaire import EDUCATION_LEVELS, PARTITION
 from tallyhouse.sinks import loading
-from tallyhouse.sinks.database import POSTGRESQL, Database, Table
+from tallyhouse.sinks.database import POSTGRESQL, Database, Table, Transaction
 from tallyhouse.sinks.loading import LoadOptions, load, upsert
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources.tables import REVISIONS, control_frame
@@ -23,6 +24,7 @@ from tests import support
 from tests.support import JULY, Stop, bag, curated, frame, stop_at
 
 ADDRESS = "jdbc:postgresql://db.example/health"
+ATOMIC, DIRECT = LoadOptions(mode=loading.ATOMIC), LoadOptions(mode=loading.DIRECT)
 
 
 @pytest.fixture
@@ -71,6 +73,13 @@ class TestConnections:
         assert by_task.total() == len(rows)
         assert len(by_task) >= 4
 
+    def test_a_keyed_table_is_read_in_ranges(self, spark, database, table_name):
+        numbers = spark.range(-40, 40)
+        table = Table(table_name, numbers.schema, {}, key=("id",))
+        load(numbers, database, table)
+        read = database.read(spark, table, 4).selectExpr("id", "spark_partition_id()")
+        assert bag(read) == {(number, (number + 40) // 20): 1 for number in range(-40, 40)}
+
 
 class TestLoading:
     def test_appends_add_up_and_an_overwrite_starts_afresh(self, spark, database, table, fevers):
@@ -85,16 +94,17 @@ class TestLoading:
         with pytest.raises(errors.TextTooWideError):
             load(curated(spark, [{"uf_sigla": "PE "}]), database, table)
 
-    def test_a_failed_overwrite_leaves_the_old_rows(
+    def test_a_failed_atomic_overwrite_leaves_the_old_rows(
         self, spark, database, table, fevers, monkeypatch
     ):
         load(curated(spark, [{"febre": "Sim"}]), database, table)
         monkeypatch.setattr(loading, "_insert_statement", lambda *_: "INSERT INTO nowhere")
         with pytest.raises(Py4JJavaError):
-            load(curated(spark, [{"febre": "Não"}]), database, table, overwrite=True)
+            load(curated(spark, [{"febre": "Não"}]), database, table, ATOMIC, overwrite=True)
         assert fevers() == {("Sim",): 1}
 
-    def test_a_task_that_dies_halfway_doubles_nothing(self, spark, database, table_name):
+    @pytest.mark.parametrize("mode", loading.MODES)
+    def test_a_task_that_dies_halfway_doubles_nothing(self, spark, database, table_name, mode):
         def die_once(batches):
             yield from batches
             if TaskContext.get().attemptNumber() == 0:
@@ -102,7 +112,9 @@ class TestLoading:
 
         numbers = spark.range(0, 40, numPartitions=2)
         table = Table(table_name, numbers.schema, {})
-        load(numbers.mapInArrow(die_once, numbers.schema), database, table, LoadOptions(5))
+        database.ensure_table(spark, table)
+        options = LoadOptions(5, mode=mode)
+        load(numbers.mapInArrow(die_once, numbers.schema), database, table, options)
         assert bag(database.read(spark, table)) == bag(numbers)
 
     def test_a_task_that_commits_twice_doubles_nothing(
@@ -116,6 +128,90 @@ class TestLoading:
         assert fevers() == {("Sim",): 1}
 
 
+class TestUnits:
+    @pytest.fixture
+    def rows(self, spark):
+        months = [7] * 3 + [8] * 3 + [None]
+        return curated(spark, [{"mes": mes, "febre": str(at % 5)} for at, mes in enumerate(months)])
+
+    @pytest.fixture
+    def staged(self, monkeypatch):
+        """The months of each write to a staging table."""
+        write, months = loading.write_jdbc, []
+
+        def recording(rows, *args):
+            months.append({month for month, in bag(rows, "mes")})
+            write(rows, *args)
+
+        monkeypatch.setattr(loading, "write_jdbc", recording)
+        return months
+
+    def test_a_doubled_task_restages_only_its_unit(
+        self, spark, database, table, rows, staged, monkeypatch
+    ):
+        write = loading.write_jdbc
+        monkeypatch.setattr(
+            loading, "write_jdbc",
+            lambda rows, *args: write(rows if staged else rows.union(rows.where("mes = 8")), *args),
+        )
+        load(rows, database, table)
+        assert staged == [{7, 8, None}, {8}]
+        assert bag(database.read(spark, table), *rows.columns) == bag(rows)
+
+    @pytest.mark.parametrize("overwrite", [False, True])
+    def test_a_stopped_load_goes_on_without_doubling(
+        self, spark, database, table, rows, staged, monkeypatch, overwrite
+    ):
+        monkeypatch.setattr(loading, "UNITS_PER_STAGE", 1)
+        stop_at(monkeypatch, loading, "_insert_statement", call=2)
+        with pytest.raises(Stop):
+            load(rows, database, table, overwrite=overwrite)
+        load(rows, database, table, overwrite=overwrite)
+        assert staged == [{7}, {8}, {8}, {None}]
+        assert bag(database.read(spark, table), *rows.columns) == bag(rows)
+
+    def test_an_overwrite_voids_a_stopped_load(self, spark, database, table, rows, monkeypatch):
+        stop_at(monkeypatch, loading, "_insert_statement", call=2)
+        with pytest.raises(Stop):
+            load(rows, database, table)
+        load(rows.limit(0), database, table, ATOMIC, overwrite=True)
+        load(rows, database, table, LoadOptions(unit_rows=2))
+        assert bag(database.read(spark, table), *rows.columns) == bag(rows)
+        load(rows, database, table)
+        assert database.read(spark, table).count() == 14
+
+
+class TestDirectLoads:
+    def test_no_statement_but_the_inserts_runs(self, spark, database, table, fevers, monkeypatch):
+        rows = curated(spark, [{"febre": "Sim"}, {"febre": None}])
+        with pytest.raises(errors.ConfigurationError, match="to exist"):
+            load(rows, database, table, DIRECT)
+        database.ensure_table(spark, replace(table, direct_loads=True))
+        stop_at(monkeypatch, Transaction, "execute")
+        load(rows, database, table, DIRECT)
+        assert fevers() == {("Sim",): 1, (None,): 1}
+
+    def test_a_doubled_task_fails_the_account(self, spark, database, table, folder, monkeypatch):
+        replace_partitions(curated(spark, [{}]), folder, PARTITION)
+        database.ensure_table(spark, replace(table, direct_loads=True))
+        write = loading.write_jdbc
+        monkeypatch.setattr(loading, "write_jdbc", lambda *args: [write(*args), write(*args)])
+        with pytest.raises(errors.MismatchError):
+            publish.publish_directly(spark, folder, database, table.name)
+
+    @pytest.mark.parametrize("mode", loading.MODES)
+    def test_only_so_many_tasks_write(self, spark, database, table_name, mode):
+        def task_numbers(batches):
+            for batch in batches:
+                yield batch.assign(id=TaskContext.get().partitionId())
+
+        numbers = spark.range(120, numPartitions=12).mapInPandas(task_numbers, "id long")
+        table = Table(table_name, numbers.schema, {})
+        database.ensure_table(spark, table)
+        load(numbers, database, table, LoadOptions(writers=3, mode=mode))
+        assert bag(database.read(spark, table)) == {(0,): 40, (1,): 40, (2,): 40}
+
+
 class TestPublishing:
     def test_rows_are_counted_and_wide_ones_set_aside(
         self, spark, database, table, fevers, folder, caplog
