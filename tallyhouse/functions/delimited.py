@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = '(?:[^"]++|"")*+'
 
+# With this setting, a task keeps the first lines of this many files before it resorts to sorting.
+FIRST_LINE_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000"}
+
 
 def delimiter_pattern(delimiter: str) -> str:
     """The pattern that matches ``delimiter`` literally."""
@@ -23,6 +26,15 @@ def is_blank(line: Column) -> Column:
     return F.ltrim(line, F.lit(" \t")) == ""
 
 
+def first_line(line: Column, number: Column) -> Column:
+    """An aggregate: the line with the least ``number`` that is not null.
+
+    For ``min_by`` alone, Spark would sort every line with its text. An aggregate that keeps an
+    object, here a set of at most two values, makes it use a hash table instead.
+    """
+    return F.when(F.array_max(F.collect_set(number.isNotNull())), F.min_by(line, number))
+
+
 def split_fields(line: Column, delimiter: Column, pattern: Column) -> Column:
     """The untrimmed fields of ``line``; ``pattern`` is the :func:`delimiter_pattern`.
 

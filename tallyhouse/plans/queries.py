@@ -6,17 +6,28 @@ copy of it, and the result is read back from where the job stored it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.decoding import decode_rows
 from tallyhouse.operators.packing import pack
-from tallyhouse.plans import corrections, curate, deliveries, maintenance, publish, star
+from tallyhouse.plans import corrections, curate, deliveries, history, maintenance, publish, star
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION
 from tallyhouse.sinks.database import Database, session_database
 from tallyhouse.sinks.loading import load
-from tallyhouse.sinks.tree import replace_partitions
+from tallyhouse.sinks.tree import replace_partitions, write_batch
 from tallyhouse.sources.deliveries import read_delivered
-from tallyhouse.sources.tables import CURATED, RAW, REVISIONS, SERVING, read_table, table_path
+from tallyhouse.sources.discovery import discover_schemas
+from tallyhouse.sources.tables import (
+    CURATED,
+    LINES,
+    RAW,
+    REVISIONS,
+    SERVING,
+    read_table,
+    table_path,
+)
 from tallyhouse.sources.tree import read_tree
 from tallyhouse.workspace import work_folder, work_name
 
@@ -68,6 +79,20 @@ def curated_merge_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.drop("revised_at")
 
 
+def curated_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each record, with the time in which it was valid."""
+    raw, revisions = (read_table(spark, data_dir, name) for name in (RAW, REVISIONS))
+    folder = work_folder(spark, "history")
+    return history.build_history(raw, revisions, f"{folder}/versions", f"{folder}/rejected")
+
+
+def raw_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a catalogue of each landed file's delimiter, header, field names and field types."""
+    catalogue = discover_schemas(read_table(spark, data_dir, LINES))
+    stored = write_batch(catalogue, work_folder(spark, "schemas"), "all")
+    return read_tree(spark, stored, catalogue.schema)
+
+
 def serving_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw rows into a keyed database table and upsert the corrections into it."""
     database, table = session_database(spark), corrections.keyed_table(work_name("keyed"))
@@ -96,6 +121,12 @@ def curated_to_database_overwrite(spark: SparkSession, data_dir: str) -> DataFra
     return database.read(spark, publish.serving_table(name))
 
 
+def serving_direct_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the curated table straight into the database table, and account for every row."""
+    database, name = _copy_of_serving(spark, data_dir, direct_loads=True)
+    return publish.publish_directly(spark, table_path(data_dir, CURATED), database, name)
+
+
 def serving_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the database table by reloading the partitions that differ from the curated one."""
     database, name = _copy_of_serving(spark, data_dir)
@@ -114,7 +145,10 @@ def _copy_of_curated(spark: SparkSession, data_dir: str) -> str:
     return tree
 
 
-def _copy_of_serving(spark: SparkSession, data_dir: str) -> tuple[Database, str]:
+def _copy_of_serving(
+    spark: SparkSession, data_dir: str, direct_loads: bool = False
+) -> tuple[Database, str]:
     database, name = session_database(spark), work_name("serving")
+    database.ensure_table(spark, replace(publish.serving_table(name), direct_loads=direct_loads))
     publish.publish_rows(read_table(spark, data_dir, SERVING), database, name)
     return database, name
