@@ -23,10 +23,14 @@ from tallyhouse.cli.arguments import (
     stream_options,
 )
 from tallyhouse.plans import corrections, curate, deliveries, end_to_end, maintenance, publish, star
+from tallyhouse.plans.history import build_history
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION
 from tallyhouse.sinks.catalog import register_tree
+from tallyhouse.sinks.loading import DIRECT
+from tallyhouse.sinks.tree import write_batch
 from tallyhouse.sources.deliveries import read_delivered
-from tallyhouse.sources.tables import RAW, REVISIONS, read_table
+from tallyhouse.sources.discovery import discover_schemas
+from tallyhouse.sources.tables import LINES, RAW, REVISIONS, read_table
 from tallyhouse.sources.tree import read_checked
 from tallyhouse.streaming.corrections import start_revision_log, start_upserts
 from tallyhouse.streaming.curation import start_curation
@@ -52,12 +56,10 @@ def _command(name: str, *arguments: ArgumentParser) -> Callable[[Job], Job]:
     paths("csv_tree", "tree"),
     *CSV,
     argument("--hold-back", "leave out files whose path has no period", action="store_true"),
-    argument("--own-headers", "let the layout differ from file to file", action="store_true"),
 )
 def _curate(spark: SparkSession, args: Namespace) -> None:
     """Turn a tree of coded CSV files into the labelled, partitioned Parquet tree."""
-    job = deliveries.curate_by_own_headers if args.own_headers else curate.curate_csv
-    job(spark, args.csv_tree, args.tree, csv_options(args), args.hold_back)
+    curate.curate_csv(spark, args.csv_tree, args.tree, csv_options(args), args.hold_back)
 
 
 @_command(
@@ -70,7 +72,11 @@ def _curate(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Check and count a curated tree, and load every row into the database."""
     target, options = database(args), load_options(args)
-    publish.publish(spark, args.tree, target, args.table, args.overwrite, options, args.set_aside)
+    place = spark, args.tree, target, args.table
+    if args.mode == DIRECT and not args.overwrite:
+        _show(publish.publish_directly(*place, options, args.set_aside))
+    else:
+        publish.publish(*place, args.overwrite, options, args.set_aside)
 
 
 @_command("run", paths("csv_tree", "tree"), *CSV, *DATABASE)
@@ -129,6 +135,19 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     corrections.merge_into_tree(revisions, args.tree, args.rejected, args.batch)
 
 
+@_command("history", paths("data_dir", "target", "rejected"), BATCH)
+def _history(spark: SparkSession, args: Namespace) -> None:
+    """Store every version of each record, with the time in which it was valid."""
+    raw, revisions = (read_table(spark, args.data_dir, name) for name in (RAW, REVISIONS))
+    build_history(raw, revisions, args.target, args.rejected, args.batch)
+
+
+@_command("discover", paths("data_dir", "target"), BATCH)
+def _discover(spark: SparkSession, args: Namespace) -> None:
+    """Store a catalogue of each landed file's delimiter, header, field names and field types."""
+    write_batch(discover_schemas(read_table(spark, args.data_dir, LINES)), args.target, args.batch)
+
+
 @_command("upsert", paths("data_dir", "rejected"), *DATABASE, BATCH)
 def _upsert(spark: SparkSession, args: Namespace) -> None:
     """Upsert the corrections feed into a database table that is keyed by row id."""

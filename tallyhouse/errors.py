@@ -21,21 +21,16 @@ class PositionMapError(JobError):
     """A position map is unreadable, or points outside the fields of its files."""
 
 
-class HeaderDriftError(JobError):
-    """Files that were read together do not have their wanted columns in the same places."""
-
-
 class MissingPeriodError(JobError):
-    """Rows lie in files whose path gives no period. ``files`` names the first of them."""
+    """Rows lie in files whose path gives no period.
 
-    def __init__(self, files: Sequence[str], n_files: int):
-        self.files = list(files)
-        rest = f" and {n_files - len(self.files)} more" if n_files > len(self.files) else ""
-        super().__init__(f"no period in the path of {', '.join(self.files)}{rest}")
+    ``files`` names the first of them, and the Parquet table at ``report`` all of them.
+    """
 
-
-class DeliveryRefusedError(JobError):
-    """Delivered files failed their checks."""
+    def __init__(self, files: Sequence[str], n_files: int, report: str):
+        self.files, self.report = list(files), report
+        rest = f" and {n_files - len(self.files)} more" if n_files > len(self.files) else ""
+        super().__init__(f"no period in the path of {', '.join(self.files)}{rest}; see {report}")
 
 
 class InvalidKeyError(JobError):

@@ -17,7 +17,7 @@ from tallyhouse.functions.shapes import column_named, first_that_holds
 from tallyhouse.operators.counts import count_by, value_counts
 from tallyhouse.operators.joins import join_lookup
 from tallyhouse.sources.tables import control_frame, control_rows
-from tallyhouse.workspace import materialise
+from tallyhouse.workspace import materialise, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +40,13 @@ def apply_mapping(
     codebooks: DataFrame,
     targets: Sequence[str] | None = None,
     keep: Sequence[str] = ("row_id",),
+    rejected: str | None = None,
 ) -> DataFrame:
     """``keep`` and one label column for each target, for every raw row.
 
     ``targets`` defaults to all that ``column_map`` lists. Whatever the workbook leaves open gives
-    null; codes with conflicting labels and source fields that do not exist are also logged.
+    null. Source fields that do not exist are logged. Codes with conflicting labels are all stored,
+    in the new folder ``rejected`` or else in a work folder, and the first of them are logged.
     Short codebooks become expressions, and each longer one costs a lookup join.
     """
     mappings = {row.target_column: row for row in control_rows(column_map, "mapped columns")}
@@ -52,7 +54,7 @@ def apply_mapping(
     usable = _with_known_source(raw, [mappings[name] for name in targets if name in mappings])
     in_use = F.col("codebook").isin([mapping.codebook for mapping in usable])
     entries = materialise(codebook_entries(codebooks.where(in_use)))
-    _log_conflicts(entries)
+    _report_conflicts(entries, rejected)
     labelled = entries.where(F.col("label_text").isNotNull())
     short_books, long_books = _split_by_length(labelled)
 
@@ -111,10 +113,12 @@ def _split_by_length(entries: DataFrame) -> tuple[dict[str, dict[str, str]], set
     return short_books, {row.codebook for row in lengths} - set(short_books)
 
 
-def _log_conflicts(entries: DataFrame) -> None:
-    conflicts = entries.where(F.col("n_labels") > 1).orderBy("codebook", "raw_code")
-    named = conflicts.take(_NAMED_IN_LOG)
+def _report_conflicts(entries: DataFrame, folder: str | None) -> None:
+    conflicts = entries.where(F.col("n_labels") > 1).drop("label_text")
+    named = conflicts.orderBy("codebook", "raw_code").take(_NAMED_IN_LOG)
     for row in named:
         log.warning("%s: code %r rejected for %d labels", row.codebook, row.raw_code, row.n_labels)
-    if len(named) == _NAMED_IN_LOG:
-        log.warning("%d codes rejected in all; mapping_coverage lists them", conflicts.count())
+    if named or folder:
+        folder = folder or work_folder(entries.sparkSession, "rejected-codes")
+        conflicts.write.parquet(folder)
+        log.warning("all rejected codes are listed in %s", folder)

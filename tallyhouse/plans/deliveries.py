@@ -10,15 +10,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.audits.deliveries import ACCEPTED, EMPTY, preflight
-from tallyhouse.errors import ConfigurationError, DeliveryRefusedError
-from tallyhouse.functions.periods import has_period
-from tallyhouse.operators.guards import check_period
+from tallyhouse import folders
+from tallyhouse.audits.deliveries import ACCEPTED, preflight
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sinks.tree import replace_partitions
-from tallyhouse.sources.csv import CsvOptions
 from tallyhouse.sources.deliveries import Delivery, describe_files, packed_lines
-from tallyhouse.sources.lines import open_lines
 from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.sources.tree import (
     Partition,
@@ -51,33 +47,6 @@ def curate_deliveries(
     return read_tree(lines.sparkSession, target, schema)
 
 
-def curate_by_own_headers(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    options: CsvOptions = CsvOptions(),
-    hold_back: bool = False,
-    spec: Spec = HOUSEHOLD,
-) -> DataFrame:
-    """Like ``curate_csv``, for a CSV tree whose files do not share one layout.
-
-    Questionnaires gain, lose and reorder questions over the months. Here each file is read by its
-    own header, at the price of a second scan. Fields cannot hold line breaks.
-    """
-    if options.multiline:
-        raise ConfigurationError("files with line breaks in their fields must share one header")
-    delivery = Delivery(delivery_id=0, delivered_at=0, options=options)
-    with open_lines(spark, source, delivery.delivery_id) as lines:
-        files = describe_files(lines, [delivery], spec)
-        check_period(files.where(F.col("n_data") > 0), hold_back, spec)
-        rows, verdicts = _accepted_rows(lines, files.where(has_period(spec)), [delivery], spec)
-        found = verdicts[delivery.delivery_id]
-        if found.verdict not in (ACCEPTED, EMPTY):
-            raise DeliveryRefusedError(f"{source} {_refusal(found)}")
-        replace_partitions(rows, target, spec.partition_by)
-    return read_tree(spark, target, spec.curated_schema)
-
-
 def backfill(
     lines: DataFrame,
     deliveries: Sequence[Delivery],
@@ -94,16 +63,13 @@ def backfill(
     also keeps a delivery that is listed late from displacing a later one.
     """
     spark = lines.sparkSession
-    entries = control_rows(read_ledger(spark, ledger, spec), "ledger entries")
-    finished = {entry.delivery_id for entry in entries}
-    owners: Owners = {}
-    for entry in entries:
-        _claim(owners, map(tuple, entry.partitions), (entry.delivered_at, entry.delivery_id))
-
-    pending = sorted((d for d in deliveries if d.delivery_id not in finished), key=lambda d: d.turn)
+    listed = control_frame(spark, [(each.delivery_id,) for each in deliveries], "delivery_id long")
+    unfinished = listed.join(read_ledger(spark, ledger, spec), "delivery_id", "anti")
+    ids = {row.delivery_id for row in control_rows(unfinished, "deliveries", len(deliveries))}
+    pending = sorted((each for each in deliveries if each.delivery_id in ids), key=lambda d: d.turn)
     for start in range(0, len(pending), per_step):
         step = pending[start:start + per_step]
-        _record(spark, ledger, _apply_step(lines, step, target, owners, spec), spec)
+        _record(spark, ledger, _apply_step(lines, step, target, ledger, spec), spec)
     return read_if_written(spark, target, spec.curated_schema)
 
 
@@ -126,14 +92,15 @@ def _record(spark: SparkSession, ledger: str, entries: Sequence[tuple], spec: Sp
 
 
 def _apply_step(
-    lines: DataFrame, step: Sequence[Delivery], target: str, owners: Owners, spec: Spec
+    lines: DataFrame, step: Sequence[Delivery], target: str, ledger: str, spec: Spec
 ) -> list[tuple]:
-    """Write what the step's deliveries win, update ``owners`` and return their ledger entries."""
+    """Write what the step's deliveries win, and return their ledger entries."""
     decoded, verdicts = _accepted_rows(lines, describe_files(lines, step, spec), step, spec)
     keys, brought = ["delivery_id", *spec.partition_by], defaultdict(list)
     with work_table(decoded) as rows:
         for delivery_id, *partition in partitions_of(rows, keys):
             brought[delivery_id].append(tuple(partition))
+        owners = _recorded_owners(lines.sparkSession, ledger, set().union(*brought.values()), spec)
         for delivery in step:
             _claim(owners, brought[delivery.delivery_id], delivery.turn)
         won = [(owner, *partition) for partition, (_, owner) in owners.items() if owner in verdicts]
@@ -149,6 +116,19 @@ def _apply_step(
     return [entry(delivery) for delivery in step]
 
 
+def _recorded_owners(
+    spark: SparkSession, ledger: str, partitions: set[Partition], spec: Spec
+) -> Owners:
+    """What the ledger says about ``partitions``. The ledger itself may be of any length."""
+    if not folders.exists(spark, ledger):
+        return {}
+    turn = F.struct("delivered_at", "delivery_id").alias("turn")
+    claims = read_ledger(spark, ledger, spec).select(turn, F.inline("partitions"))
+    concerned = claims.where(in_partitions(spec.partition_by, partitions))
+    latest = concerned.groupBy(*spec.partition_by).agg(F.max("turn"))
+    return {tuple(row[:-1]): tuple(row[-1]) for row in control_rows(latest, "partitions")}
+
+
 def _claim(owners: Owners, partitions: Iterable[Partition], turn: tuple[int, int]) -> None:
     for partition in partitions:
         owners[partition] = max(turn, owners.get(partition, turn))

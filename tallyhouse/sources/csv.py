@@ -1,35 +1,41 @@
-"""Trees of raw CSV files."""
+"""Trees of raw CSV files, each read by its own header.
+
+A scan of the plain lines finds each file's layout. Files of one layout are then parsed together.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
-import re
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from tallyhouse.errors import HeaderDriftError, PositionMapError
-from tallyhouse.functions.periods import SOURCE_PATH
-from tallyhouse.operators.schema import (
-    fill_missing,
-    missing_columns,
-    select_available,
-    select_by_position,
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tallyhouse.errors import MissingColumnsError, PositionMapError
+from tallyhouse.functions.delimited import (
+    FIRST_LINE_SETTINGS,
+    delimiter_pattern,
+    first_line,
+    is_blank,
+    split_fields,
 )
+from tallyhouse.functions.periods import SOURCE_PATH
+from tallyhouse.operators.schema import fill_missing, select_by_position
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sources.lineage import with_source_file
+from tallyhouse.sources.lines import numbered_lines
+from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.spec import Spec
+from tallyhouse.sql_text import spark_literal
+from tallyhouse.workspace import session_settings
 
 log = logging.getLogger(__name__)
 
 _LINEAGE = "_source_file"
-_HEADER_MISMATCH = r"(?s)CSV header .*?CSV file: (\S+)"
 
 
 @dataclass(frozen=True)
@@ -38,7 +44,7 @@ class CsvOptions:
 
     ``strict`` refuses files that lack a wanted field, instead of reading it as null.
     ``positions`` gives header names their 1-based positions in files without a header.
-    ``multiline`` allows line breaks in quoted fields, at the price of one task for each file.
+    ``multiline`` allows line breaks in quoted fields. A file that has any is read by one task.
     """
 
     delimiter: str = ","
@@ -58,58 +64,106 @@ def parse_position_map(text: str) -> dict[str, object]:
     return positions
 
 
-def read_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """Every file under ``path`` as text, with empty fields as null.
+def read_csv(
+    spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), lineage: str | None = None
+) -> DataFrame:
+    """Every file under ``path`` as text, with empty fields as null and short lines padded.
 
-    Short lines are padded and long ones cut. Without a header the fields are named ``c1``,
-    ``c2`` and so on. With one, a file in which a selected column has moved fails the scan
-    instead of silently swapping values.
+    With headers there is a column for each name that some header has exactly once. It is null for
+    the other files, and fields beyond a file's header are cut. Without headers the fields are named
+    ``c1``, ``c2`` and so on, as far as the longest line goes. ``lineage`` names a first column for
+    each row's file.
     """
-    reader = spark.read.options(
-        sep=options.delimiter,
-        header=options.header,
-        multiLine=options.multiline,
-        escape='"',
-        mode="PERMISSIVE",
-        enforceSchema=False,
-        recursiveFileLookup=True,
-    )
-    try:
-        df = reader.csv(path)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        df = reader.schema(StructType()).csv(path)
-    return df if options.header else df.toDF(*[f"c{at + 1}" for at in range(len(df.columns))])
-
-
-@contextmanager
-def reporting_header_drift() -> Iterator[None]:
-    """Turn the task failure that a moved column causes in :func:`read_csv` into a refusal."""
-    try:
-        yield
-    except (Py4JJavaError, PySparkException) as error:
-        drift = re.search(_HEADER_MISMATCH, str(error))
-        if drift is None:
-            raise
-        raise HeaderDriftError(
-            f"{drift[1]} differs in layout from other files; read each by its own header"
-        ) from error
+    layouts = _layouts(spark, path, options)
+    names = list(dict.fromkeys(name for layout in layouts for name in _places(layout)))
+    rows = _read(spark, path, options, layouts, names)
+    return rows.withColumnRenamed(_LINEAGE, lineage) if lineage else rows.drop(_LINEAGE)
 
 
 def read_wanted_fields(
     spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), spec: Spec = HOUSEHOLD
 ) -> DataFrame:
     """The raw rows under ``path``: ``source_path`` and the wanted fields, null where absent."""
-    scanned = with_source_file(read_csv(spark, path, options), _LINEAGE)
     if options.header:
-        picked = select_available(scanned, spec.headers, options.strict, carry=[_LINEAGE])
+        layouts = _layouts(spark, path, options)
+        _report_absent({layout.files[0]: _places(layout) for layout in layouts}, options, spec)
+        picked = _read(spark, path, options, layouts, spec.headers)
     else:
-        picked = select_by_position(
-            scanned, options.positions, spec.headers, options.strict, carry=[_LINEAGE]
-        )
-    absent = missing_columns(picked, spec.headers)
-    if absent:
-        log.warning("absent fields are read as null: %s", ", ".join(absent))
+        _report_absent({path: options.positions}, options, spec)
+        scanned = read_csv(spark, path, options, _LINEAGE)
+        picked = select_by_position(scanned, options.positions, spec.headers, carry=[_LINEAGE])
     complete = fill_missing(picked, spec.schema_of(spec.headers))
     return complete.select(_LINEAGE, *spec.headers).toDF(SOURCE_PATH, *spec.sources)
+
+
+def _report_absent(names_at: Mapping[str, Mapping], options: CsvOptions, spec: Spec) -> None:
+    absent = [name for name in spec.headers if any(name not in own for own in names_at.values())]
+    if absent and options.strict:
+        raise MissingColumnsError(absent)
+    for place, own in names_at.items():
+        if lacking := [name for name in absent if name not in own]:
+            log.warning("read as null in %s and files like it: %s", place, ", ".join(lacking))
+
+
+def _layouts(spark: SparkSession, path: str, options: CsvOptions) -> list[Row]:
+    """The ``files`` that share a ``header``, or else a ``width``, and the need for ``multiline``.
+
+    The width is that of the longest line, preferably one that is a whole record. The paths take no
+    more room than the listing that Spark holds for any scan.
+    """
+    line, delimiter = F.col("line_text"), options.delimiter
+    fields = split_fields(line, F.lit(delimiter), F.lit(delimiter_pattern(delimiter)))
+    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1 if options.multiline else F.lit(False)
+    files = numbered_lines(spark, path).where(~is_blank(line)).groupBy(SOURCE_PATH).agg(
+        first_line(line, F.col("line_no")).alias("line_text"),
+        F.max(F.struct(~open_quote, F.array_size(fields).alias("n")))["n"].alias("width"),
+        F.bool_or(open_quote).alias("multiline"),
+    )
+    shape = fields.alias("header") if options.header else F.col("width")
+    listed = F.sort_array(F.collect_list(SOURCE_PATH)).alias("files")
+    with session_settings(spark, FIRST_LINE_SETTINGS):
+        layouts = control_rows(files.groupBy(shape, "multiline").agg(listed), "layouts")
+    return sorted(layouts, key=lambda layout: layout.files)
+
+
+def _fields(layout: Row) -> list[str]:
+    return layout.header if "header" in layout else list(_numbered(layout.width))
+
+
+def _numbered(width: int) -> Iterator[str]:
+    return (f"c{at + 1}" for at in range(width))
+
+
+def _places(layout: Row) -> dict[str, str]:
+    """The numbered field for each name that the layout has exactly once."""
+    names = _fields(layout)
+    numbered = zip(names, _numbered(len(names)))
+    return {name: place for name, place in numbered if name and names.count(name) == 1}
+
+
+def _text_schema(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _read(
+    spark: SparkSession, path: str, options: CsvOptions, layouts: list[Row], names: Sequence[str]
+) -> DataFrame:
+    """Each row's file and ``names``. A filter on the file's path skips all other files."""
+    width = max((len(_fields(layout)) for layout in layouts), default=0)
+    reader = spark.read.schema(_text_schema(list(_numbered(width)))).options(
+        sep=options.delimiter, header=options.header, escape='"', recursiveFileLookup=True
+    )
+    scans = {
+        multiline: with_source_file(reader.csv(path, multiLine=multiline), _LINEAGE)
+        for multiline in {layout.multiline for layout in layouts}
+    }
+    parts = []
+    for layout in layouts:
+        rows, places = scans[layout.multiline], _places(layout)
+        if len(layouts) > 1:
+            rows = rows.where(f"{_LINEAGE} IN ({', '.join(map(spark_literal, layout.files))})")
+        columns = [places.get(name, "CAST(NULL AS string)") for name in names]
+        parts.append(rows.selectExpr(_LINEAGE, *columns).toDF(_LINEAGE, *names))
+    if not parts:
+        return control_frame(spark, [], _text_schema([_LINEAGE, *names]))
+    return reduce(DataFrame.union, parts)

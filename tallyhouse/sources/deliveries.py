@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import PositionMapError
 from tallyhouse.functions.answers import count_where
-from tallyhouse.functions.delimited import delimiter_pattern, is_blank, split_fields
+from tallyhouse.functions.delimited import (
+    FIRST_LINE_SETTINGS,
+    delimiter_pattern,
+    first_line,
+    is_blank,
+    split_fields,
+)
 from tallyhouse.functions.periods import SOURCE_PATH
 from tallyhouse.functions.shapes import compiled_apart, constant_array, with_computed
 from tallyhouse.operators.decoding import to_packed, with_period
@@ -25,7 +31,7 @@ from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sources.csv import CsvOptions, parse_position_map
 from tallyhouse.sources.tables import DELIVERIES, LINES, control_frame, control_rows, read_table
 from tallyhouse.spec import Spec
-from tallyhouse.workspace import materialise
+from tallyhouse.workspace import materialise, session_settings
 
 FILE = ("delivery_id", SOURCE_PATH)
 
@@ -121,7 +127,7 @@ def describe_files(
     ids = [delivery.delivery_id for delivery in deliveries]
     files = lines.where(F.col("delivery_id").isin(ids)).groupBy(*FILE).agg(
         F.min(filled_line_no).alias("first_line_no"),
-        F.min_by(line, filled_line_no).alias("line_text"),
+        first_line(line, filled_line_no).alias("line_text"),
         F.count(filled_line_no).alias("n_filled"),
         count_where(is_blank(line)).alias("n_blank"),
     )
@@ -137,7 +143,8 @@ def describe_files(
         header_line_no.alias("header_line_no"),
         F.when(F.col("has_header"), in_header).otherwise(F.col("mapped_at")).alias("positions"),
     )
-    return materialise(with_period(described, spec))
+    with session_settings(lines.sparkSession, FIRST_LINE_SETTINGS):
+        return materialise(with_period(described, spec))
 
 
 def data_lines(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ COLUMN_MAP = "column_map"
 CODEBOOKS = "codebooks"
 POPULATION = "population_totals"
 
+CONTROL_ROWS_SETTING = "spark.tallyhouse.controlTableRows"
 CONTROL_TABLE_ROWS = 200_000
 
 _INTEGERS = {
@@ -65,15 +66,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def control_rows(df: DataFrame, what: str, limit: int = CONTROL_TABLE_ROWS) -> list[Row]:
+def control_rows(df: DataFrame, what: str, limit: int | None = None) -> list[Row]:
     """All rows of a table that steers a job, such as a list of runs or partitions.
 
     Their number does not follow the number of respondents. A table that outgrows ``limit``
-    anyway is refused rather than cut short.
+    anyway, by default that of the session, is refused rather than cut short.
     """
+    if limit is None:
+        limit = int(df.sparkSession.conf.get(CONTROL_ROWS_SETTING, str(CONTROL_TABLE_ROWS)))
     rows = df.take(limit + 1)
     if len(rows) > limit:
-        raise ControlTableTooLargeError(f"more than {limit} {what}; split the run")
+        raise ControlTableTooLargeError(f"more than {limit} {what}; raise {CONTROL_ROWS_SETTING}")
     return rows
 
 

@@ -23,6 +23,7 @@ def test_files_are_curated_published_and_kept_up(spark, database, table_name, fo
     assert served_after("publish", tree, *target) == dict.fromkeys(once, 2)
     assert served_after("repair", tree, *target) == once
     assert served_after("publish", tree, "--overwrite", *target) == once
+    assert served_after("publish", tree, "--overwrite", "--mode", "atomic", *target) == once
     assert served_after("run", source, tree, *csv, *target) == once
 
     assert main(["compact", tree]) == 0
@@ -37,6 +38,8 @@ def test_files_are_curated_published_and_kept_up(spark, database, table_name, fo
     "triage {data} {out} {folder}/quarantine",
     "deliveries {data} {out}",
     "backfill {data} {out} {folder}/ledger",
+    "history {data} {out} {folder}/rejected",
+    "discover {data} {out}",
     "upsert {data} {out} --url {url} --table {table}",
     "stream-curate {data} {out} {folder}/quarantine --checkpoint {folder}/progress",
     "stream-symptoms {data} {out} --checkpoint {folder}/progress",

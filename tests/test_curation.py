@@ -3,16 +3,14 @@
 import pytest
 
 from tallyhouse import Bands, Codebook, Field, Spec, errors
+from tallyhouse.audits.raw import unknown_codes
 from tallyhouse.plans.curate import curate_csv, curate_rows, curate_with_quarantine
-from tallyhouse.plans.deliveries import curate_by_own_headers
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sources.csv import CsvOptions, parse_position_map, read_wanted_fields
-from tallyhouse.sources.lines import open_lines
+from tallyhouse.sources.csv import CsvOptions, parse_position_map, read_csv, read_wanted_fields
+from tallyhouse.sources.lines import numbered_lines
 from tallyhouse.workspace import session_settings
 from tests.support import AUGUST, JULY, bag, data_files, raw, write_files
 
-BOTH_READERS = pytest.mark.parametrize("job", [curate_csv, curate_by_own_headers])
-
 
 @pytest.fixture
 def target(tmp_path):
@@ -21,17 +19,16 @@ def target(tmp_path):
 
 @pytest.fixture
 def run(spark, tmp_path_factory, target):
-    def curate(files, job=curate_csv, hold_back=False, spec=HOUSEHOLD, **options):
+    def curate(files, hold_back=False, spec=HOUSEHOLD, **options):
         source = write_files(tmp_path_factory.mktemp("raw"), files)
-        return job(spark, source, str(target), CsvOptions(**options), hold_back, spec)
+        return curate_csv(spark, source, str(target), CsvOptions(**options), hold_back, spec)
 
     return curate
 
 
-@BOTH_READERS
-def test_lines_are_padded_cut_and_skipped_but_never_merged(run, job):
+def test_lines_are_padded_cut_and_skipped_but_never_merged(run):
     lines = ["UF,A002,B0011", "26,34.7,1", "26,34.7,1", "", "35", "99,x,2,surplus", '"26","",01']
-    tree = run({JULY: "\n".join(lines)}, job)
+    tree = run({JULY: "\n".join(lines)})
     assert tree.schema == HOUSEHOLD.curated_schema
     assert bag(tree, "ano", "mes", "uf_sigla", "faixa_idade", "febre", "tosse") == {
         (2020, 7, "PE", "25-39", "Sim", None): 2,
@@ -41,32 +38,27 @@ def test_lines_are_padded_cut_and_skipped_but_never_merged(run, job):
     }
 
 
-@BOTH_READERS
-def test_header_names_match_exactly(run, job):
-    tree = run({JULY: "uf\tA003 \tOTHER\n26\t1\t1\n"}, job, delimiter="\t")
+def test_header_names_match_exactly(run):
+    tree = run({JULY: "uf\tA003 \tOTHER\n26\t1\t1\n"}, delimiter="\t")
     assert bag(tree, "mes", "uf_sigla", "sexo") == {(7, None, None): 1}
 
 
-@BOTH_READERS
-def test_a_byte_order_mark_and_windows_line_ends_are_no_data(run, job):
-    tree = run({JULY: "\ufeffUF,A003\r\n26,1\r\n"}, job)
+def test_a_byte_order_mark_and_windows_line_ends_are_no_data(run):
+    tree = run({JULY: "\ufeffUF,A003\r\n26,1\r\n"})
     assert bag(tree, "uf_sigla", "sexo") == {("PE", "Masculino"): 1}
 
 
-@BOTH_READERS
-def test_headerless_fields_are_picked_by_position(run, job):
-    tree = run({JULY: "x;2;26\n"}, job, delimiter=";", header=False, positions={"UF": 3, "A003": 2})
+def test_headerless_fields_are_picked_by_position(run):
+    tree = run({JULY: "x;2;26\n"}, delimiter=";", header=False, positions={"UF": 3, "A003": 2})
     assert bag(tree, "uf_sigla", "sexo") == {("PE", "Feminino"): 1}
 
 
-@BOTH_READERS
-def test_a_map_without_wanted_names_gives_no_rows(run, job):
-    assert run({JULY: "26,1\n"}, job, header=False, positions={"OTHER": 1}).isEmpty()
+def test_a_map_without_wanted_names_gives_no_rows(run):
+    assert run({JULY: "26,1\n"}, header=False, positions={"OTHER": 1}).isEmpty()
 
 
-@BOTH_READERS
-def test_files_without_a_period_can_be_held_back(run, job, caplog):
-    tree = run({JULY: "UF\n26\n", "stray.csv": "UF\n35\n"}, job, hold_back=True)
+def test_files_without_a_period_can_be_held_back(run, caplog):
+    tree = run({JULY: "UF\n26\n", "stray.csv": "UF\n35\n"}, hold_back=True)
     assert bag(tree, "uf_sigla") == {("PE",): 1}
     assert "stray.csv" in caplog.text
 
@@ -84,15 +76,20 @@ def test_strict_mode_names_every_absent_field(run, target):
     assert not target.exists()
 
 
-@BOTH_READERS
-def test_rows_without_a_period_fail_the_run_before_any_write(run, job, target):
+def test_rows_without_a_period_fail_the_run_before_any_write(run, target):
     files = {JULY: "UF\n26\n", "stray.csv": "UF\n35\n", "in/ano=20/only_header.csv": "UF\n"}
     with pytest.raises(errors.MissingPeriodError) as refusal:
-        run(files, job)
+        run(files)
     assert [path.rpartition("/")[2] for path in refusal.value.files] == ["stray.csv"]
     assert not target.exists()
 
 
+def test_every_file_without_a_period_is_listed(spark, run):
+    with pytest.raises(errors.MissingPeriodError, match="and 50 more") as refusal:
+        run({f"stray-{at}.csv": "UF\n35\n" for at in range(150)})
+    assert spark.read.parquet(refusal.value.report).distinct().count() == 150
+
+
 @pytest.mark.parametrize("text", ['{"UF": ', "[1]", "null"])
 def test_a_position_map_must_be_a_json_object(text):
     with pytest.raises(errors.PositionMapError):
@@ -100,38 +97,58 @@ def test_a_position_map_must_be_a_json_object(text):
 
 
 class TestChangingLayouts:
-    FILES = {JULY: "UF,B0011,B0012\n26,1,2\n", AUGUST: "UF,B0012,B0011\n26,1,2\n"}
-
-    def test_a_shared_read_refuses_to_swap_values(self, run, target):
-        with pytest.raises(errors.HeaderDriftError):
-            run(self.FILES)
-        assert not data_files(target)
+    SMALL_TASKS = {
+        "spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"
+    }
 
-    def test_each_file_can_be_read_by_its_own_header(self, run):
-        tree = run(self.FILES, curate_by_own_headers)
+    def test_each_file_is_read_by_its_own_header(self, run):
+        tree = run({JULY: "UF,B0011,B0012\n26,1,2\n", AUGUST: "\nUF,B0012,B0011\n26,1,2\n"})
         assert bag(tree, "mes", "febre", "tosse") == {(7, "Sim", "Não"): 1, (8, "Não", "Sim"): 1}
 
-    def test_a_refused_tree_writes_nothing(self, run, target):
-        with pytest.raises(errors.DeliveryRefusedError, match="missing fields .'A002'"):
-            run(self.FILES, curate_by_own_headers, strict=True)
-        assert not target.exists()
+    @pytest.mark.parametrize("n_july, n_august", [(1, 50), (50, 1)])
+    def test_the_sizes_of_files_decide_nothing(self, run, n_july, n_august):
+        tree = run({JULY: "UF,b0011" + "\n26,1" * n_july, AUGUST: "UF,B0011" + "\n26,1" * n_august})
+        assert bag(tree, "mes", "febre") == {(7, None): n_july, (8, "Sim"): n_august}
+
+    def test_a_field_is_null_only_in_the_month_that_lacks_it(self, run, target):
+        fewer = [name for name in HOUSEHOLD.headers if name != "B006"]
+        files = {
+            path: "\n".join(map(",".join, [names, "1" * len(names)]))
+            for path, names in ((JULY, fewer), (AUGUST, HOUSEHOLD.headers))
+        }
+        with pytest.raises(errors.MissingColumnsError) as refusal:
+            run(files, strict=True)
+        assert refusal.value.columns == ["B006"] and not target.exists()
+        assert bag(run(files), "mes", "sedado_entubado") == {(7, None): 1, (8, "Sim"): 1}
+
+    def test_repeated_names_and_odd_paths(self, run):
+        odd = "in/ano=2020/mes=08/it's [a] {b} 100%.csv"
+        assert bag(run({JULY: "UF,UF\n26,35\n", odd: "UF\n26\n"}), "mes", "uf_sigla") == {
+            (7, None): 1, (8, "PE"): 1
+        }
+
+    def test_a_short_first_line_does_not_reject_a_position_map(self, run):
+        tree = run({JULY: "x\nx,26\n"}, header=False, positions={"UF": 2})
+        assert bag(tree, "uf_sigla") == {(None,): 1, ("PE",): 1}
+        with pytest.raises(errors.PositionMapError):
+            run({JULY: "x\nx,26\n"}, header=False, positions={"UF": 3})
+
+    def test_a_line_break_keeps_only_its_own_file_in_one_task(self, spark, tmp_path):
+        files = {"a.csv": "N" + '\n"one\ntwo"' * 200, "b.csv": "N" + '\n"one two"' * 200}
+        with session_settings(spark, self.SMALL_TASKS):
+            rows = read_csv(spark, write_files(tmp_path, files), CsvOptions(multiline=True))
+            tasks = [text for text, _ in bag(rows.selectExpr("N", "spark_partition_id()"))]
+        assert bag(rows) == {("one\ntwo",): 200, ("one two",): 200}
+        assert tasks.count("one\ntwo") == 1 < tasks.count("one two")
 
     def test_lines_keep_their_order_when_tasks_share_a_file(self, spark, tmp_path):
         lines = [str(at) if at % 3 else "" for at in range(700)]
         source = write_files(tmp_path, {"a.csv": "\n".join(lines) + "\n", "b.csv": "\n" * 150})
-        tiny = {"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "0"}
-        with session_settings(spark, tiny), open_lines(spark, source, 1) as table:
-            read = table.where("source_path LIKE '%a.csv'").collect()
+        with session_settings(spark, self.SMALL_TASKS):
+            read = numbered_lines(spark, source).where("source_path LIKE '%a.csv'").collect()
         assert len({row.line_no for row in read}) == len(lines)
         assert [row.line_text for row in sorted(read, key=lambda row: row.line_no)] == lines
 
-    def test_lines_keep_their_numbers_when_the_cluster_shrinks(self, spark, tmp_path):
-        source = write_files(tmp_path, {f"{at}.csv": "UF\n26\n" for at in range(4)})
-        with open_lines(spark, source, 1) as table:
-            before = bag(table, "source_path", "line_no")
-            with session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
-                assert bag(table, "source_path", "line_no") == before
-
 
 def test_a_refresh_replaces_only_the_partitions_it_brings(spark, target):
     curate_rows(raw(spark, [{"uf": "26"}, {"uf": "35"}, {"uf": None}]), str(target))
@@ -154,8 +171,22 @@ def test_a_rerun_doubles_neither_the_tree_nor_the_quarantine(spark, folder):
     assert (held.b0011, held.reasons) == ("01", ["a002", "b0011", "source_path"])
 
 
-@BOTH_READERS
-def test_another_questionnaire_needs_only_another_spec(run, job):
+def test_batches_that_share_a_partition_leave_each_row_in_one_output(spark, folder):
+    def triage(batch, *rows):
+        outputs = f"{folder}/curated", f"{folder}/quarantine"
+        found = curate_with_quarantine(raw(spark, rows), *outputs, batch).destinations()
+        return sorted(row[:2] for row in found.collect())
+
+    triage("a", {"row_id": 1}, {"row_id": 2, "b0011": "x"}, {"row_id": 3, "uf": "35"})
+    assert triage("b", {"row_id": 4}) == [
+        (1, "curated"), (2, "quarantine"), (3, "curated"), (4, "curated")
+    ]
+    assert triage("a", {"row_id": 1}, {"row_id": 2}, {"row_id": 3, "uf": "35", "a002": "x"}) == [
+        (1, "curated"), (2, "curated"), (3, "quarantine"), (4, "curated")
+    ]
+
+
+def test_another_questionnaire_needs_only_another_spec(run):
     spec = Spec(
         fields=(
             Field("q1", "travel", Codebook({"b": "bus", "t": "rail", "m": "rail"}), 4),
@@ -164,16 +195,17 @@ def test_another_questionnaire_needs_only_another_spec(run, job):
         period_patterns={"wave": "wave-([0-9]+)"},
         partition_by=("wave",),
     )
-    tree = run({"wave-3/a.csv": "Q2,Q1\n12,m\n9,x\n"}, job, spec=spec)
+    tree = run({"wave-3/a.csv": "Q2,Q1\n12,m\n9,x\n"}, spec=spec)
     assert bag(tree) == {(3, "rail", "far"): 1, (3, None, "near"): 1}
 
 
 def test_a_long_questionnaire_is_curated_and_checked_in_every_field(spark, tmp_path, target):
-    fields = tuple(Field(f"q{at:02}", f"a{at}", Codebook({"1": "yes"}), 3) for at in range(62))
+    fields = tuple(Field(f"q{at:02}", f"a{at}", Codebook({"1": "yes"}), 3) for at in range(100))
     spec = Spec(fields, HOUSEHOLD.period_patterns, ("ano", "mes"))
-    lines = [spec.headers, ["1"] * 62, ["x", *["1"] * 60, "x"]]
+    lines = [spec.headers, ["1"] * 100, ["x", *["1"] * 98, "x"]]
     source = write_files(tmp_path / "raw", {JULY: "\n".join(map(",".join, lines))})
     rows = read_wanted_fields(spark, source, spec=spec).selectExpr("*", "0L AS row_id")
     triage = curate_with_quarantine(rows, str(target), str(tmp_path / "quarantine"), spec=spec)
-    assert bag(triage.curated) == {(0, 2020, 7, *["yes"] * 62): 1}
-    assert triage.quarantine.first().reasons == ["q00", "q61"]
+    assert bag(triage.curated) == {(0, 2020, 7, *["yes"] * 100): 1}
+    assert triage.quarantine.first().reasons == ["q00", "q99"]
+    assert bag(unknown_codes(rows, spec), "field_name") == {("q00",): 1, ("q99",): 1}

@@ -6,7 +6,8 @@ from tallyhouse.plans import deliveries as jobs
 from tallyhouse.plans.deliveries import backfill, curate_deliveries, read_ledger
 from tallyhouse.sources.csv import CsvOptions
 from tallyhouse.sources.deliveries import Delivery, typed_options
-from tallyhouse.sources.tables import LINES
+from tallyhouse.sources.tables import CONTROL_ROWS_SETTING, LINES
+from tallyhouse.workspace import session_settings
 from tests.support import JULY, Stop, bag, data_files, frame, stop_at
 
 FIRST = Delivery(30, 100, CsvOptions())
@@ -77,3 +78,9 @@ def test_a_replay_resumes_without_redoing_finished_deliveries(replay, folder, mo
 def test_a_delivery_that_is_listed_late_displaces_no_later_one(replay):
     replay([LAST])
     assert replay([FIRST, LAST]) == REPLAYED
+
+
+def test_a_ledger_beyond_the_control_limit_still_resumes(spark, replay):
+    replay([LAST, *(Delivery(100 + at, at, CsvOptions()) for at in range(20))])
+    with session_settings(spark, {CONTROL_ROWS_SETTING: "5"}):
+        assert replay([FIRST, LAST]) == REPLAYED

@@ -147,3 +147,14 @@ class TestLookups:
         assert bag(mapped, "row_id", "state", "plan") == {(0, "PE", None): 1, (1, None, None): 1}
         assert "b007 does not exist" in caplog.text
         assert "code '35' rejected" in caplog.text
+
+    def test_every_rejected_code_is_stored(self, spark, folder):
+        column_map = frame(spark, tables.COLUMN_MAP, [
+            {"target_column": "state", "source_field": "uf", "codebook": "states"}
+        ])
+        codebooks = frame(spark, tables.CODEBOOKS, [
+            {"codebook": "states", "raw_code": str(code), "label_text": text}
+            for code in range(150) for text in "ab"
+        ])
+        apply_mapping(raw(spark, []), column_map, codebooks, rejected=f"{folder}/codes")
+        assert len(bag(spark.read.parquet(f"{folder}/codes"), "raw_code")) == 150

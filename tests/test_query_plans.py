@@ -8,11 +8,13 @@ from tallyhouse.catalogue import QUERIES
 from tallyhouse.operators.decoding import dated, decode_rows, split_by_faults, to_packed
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD, SYMPTOMS
 from tallyhouse.sinks.tree import replace_partitions
+from tallyhouse.sources import deliveries
+from tallyhouse.sources.csv import read_wanted_fields
 from tallyhouse.sources.deliveries import describe_files, packed_lines, read_delivered
 from tallyhouse.sources.tables import RAW, read_table
 from tallyhouse.sources.tree import in_partitions, read_tree
 from tallyhouse.workspace import session_settings
-from tests.support import curated, physical_plan
+from tests.support import AUGUST, JULY, curated, physical_plan, write_files
 
 # The JVM never compiles a longer method, and interprets it many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -93,3 +95,28 @@ def test_a_list_of_partitions_prunes_folders(spark, folder):
     assert "PartitionFilters: []" not in physical_plan(chosen)
     assert "DataFilters: []" in physical_plan(chosen)
     assert chosen.count() == 1
+
+
+def test_a_filter_on_the_period_skips_files(spark, folder):
+    write_files(folder, {JULY: "UF\n26\n", AUGUST: "UF\n35\n"})
+    july = decode_rows(read_wanted_fields(spark, folder)).where("mes = 7")
+    assert len(july.collect()) == 1
+    scan = july._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() == 1
+
+
+def test_files_are_described_without_sorting_their_lines(spark, small_data, monkeypatch):
+    monkeypatch.setattr(deliveries, "materialise", lambda described: described)
+    assert "Sort" not in physical_plan(describe_files(*read_delivered(spark, small_data)))
+
+
+@pytest.mark.parametrize("name", [
+    "preload_period_counts",
+    "symptom_combinations",
+    "approx_frequent_patterns",
+    "answer_frequencies",
+    "answer_distribution_drift",
+])
+def test_totals_need_no_second_scan(spark, small_data, name):
+    plan = physical_plan(QUERIES[name](spark, small_data))
+    assert plan.count("FileScan") == (0 if "ExistingRDD" in plan else 1)
