@@ -32,11 +32,14 @@ log = logging.getLogger(__name__)
 
 FILE_NO = "_file_no"
 
+FILE_ROWS_SETTING = "spark.tallyhouse.targetRowsPerFile"
+FILE_ROWS = 50_000_000
+# About what a packed row takes in a compressed shuffle, by which Spark sizes the writing tasks.
+_SHUFFLED_ROW_BYTES = 6
+
 _WRITE_DEFAULTS = {
     # A file takes time to create however small it is, so small partitions must not share a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    # A packed row compresses to a few bytes, so this gives a task about a million rows.
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "6m",
     # Decoding a long questionnaire would otherwise be one method that the JVM does not compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
@@ -45,7 +48,9 @@ _STREAM_LOG = "_spark_metadata"
 
 def write_settings(spark: SparkSession) -> dict[str, str]:
     """The settings for writing :func:`clustered` rows. The session's own take precedence."""
-    return {name: spark.conf.get(name, value) for name, value in _WRITE_DEFAULTS.items()}
+    task_bytes = _SHUFFLED_ROW_BYTES * int(spark.conf.get(FILE_ROWS_SETTING, str(FILE_ROWS)))
+    sized = _WRITE_DEFAULTS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes)}
+    return {name: spark.conf.get(name, value) for name, value in sized.items()}
 
 
 def as_stored(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
