@@ -1,20 +1,20 @@
 """A public table of admissions in which no small count can be worked out.
 
 Hiding only the small cells is not enough, because totals give them away. This uses the hypercube
-method: a small cell takes one partner on each axis, either another value or the total, and all 16
+method: a small cell takes one partner on each axis, either another value or the total, and all 8
 corners of that box are hidden. One admission can then be added to some corners and taken from the
 others without changing any published number, so every hidden cell has at least two possible
 values. Boxes in which that would need a negative count are not used.
 
-Only the first aggregation reads respondents. It leaves a grid of 812 cells for each month, and a
-task searches the boxes of at most twelve months.
+Each month's boxes are chosen from that month alone, so a later release repeats its pattern. The
+totals over all months of two releases differ by the months between them. Such a total is therefore
+hidden wherever one of its months is.
+
+Only the first aggregation reads respondents. It leaves a grid of 812 cells for each month.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.answers import count_yes
 from tallyhouse.functions.shapes import constant_array, place_in
 from tallyhouse.questionnaire import ADMITTED, AGE_BAND, HOUSEHOLD, PERIOD, SEX, STATE
-from tallyhouse.sources.tables import control_frame, control_rows
 from tallyhouse.workspace import materialise, send_with_tasks
 
 SMALLEST_PUBLISHED = 5
-MONTHS_PER_TASK = 12
 TOTAL = "Total"
 UNKNOWN = "Unknown"
 
@@ -40,19 +38,20 @@ def protected_admissions(curated: DataFrame, threshold: int = SMALLEST_PUBLISHED
 
     Counts from 1 to below ``threshold`` are ``hidden``, along with the cells that protect them;
     their ``n_admitted`` is null. The result does not say which hidden cells are the small ones.
+    ``n_at_least`` adds up the months that are published, which bounds a hidden total from below.
     Missing and stray traits are published as ``Unknown``, never as their text.
     """
-    occupied = materialise(_admissions(curated))
-    months = sorted(row.period for row in control_rows(_periods(occupied), "periods"))
-    tasks = control_frame(curated.sparkSession, _tasks(months), "period string, task int")
-    cells = _grid_with_totals(occupied).join(F.broadcast(tasks), "period")
+    cells = _grid_with_totals(materialise(_admissions(curated)))
     marked = cells.withColumn("hidden", F.col("n").between(1, threshold - 1))
-
     send_with_tasks(__name__)
-    protected = marked.groupBy("task").applyInPandas(_hide_boxes, marked.schema)
-    hidden = F.bool_or("hidden")
-    return protected.groupBy(*AXES).agg(
-        F.when(~hidden, F.max("n")).alias("n_admitted"), hidden.alias("hidden")
+    months = marked.groupBy("period").applyInPandas(_hide_boxes, marked.schema)
+
+    hidden, shown = F.bool_or("hidden"), F.sum(F.when(F.col("hidden"), 0).otherwise(F.col("n")))
+    with_totals = months.withColumn("period", F.explode(F.array("period", F.lit(TOTAL))))
+    return with_totals.groupBy(*AXES).agg(
+        F.when(~hidden, shown).alias("n_admitted"),
+        hidden.alias("hidden"),
+        shown.alias("n_at_least"),
     )
 
 
@@ -65,38 +64,24 @@ def _admissions(curated: DataFrame) -> DataFrame:
     return counted.select(F.format_string("%04d-%02d", *PERIOD).alias("period"), *_TRAITS, "n")
 
 
-def _periods(cells: DataFrame) -> DataFrame:
-    return cells.select("period").distinct()
-
-
 def _grid_with_totals(occupied: DataFrame) -> DataFrame:
     # A row that is left out would be a known zero, so empty cells are listed too.
-    empty = _periods(occupied).withColumn("n", F.lit(0))
+    empty = occupied.select("period").distinct().withColumn("n", F.lit(0))
     for name, labels in _TRAITS.items():
         empty = empty.withColumn(name, F.explode(constant_array([*labels, UNKNOWN])))
     cube = occupied.unionByName(empty).cube(*AXES).agg(F.sum("n").alias("n"))
-    return cube.fillna(TOTAL, list(AXES))
-
-
-def _tasks(months: Sequence[str]) -> list[tuple[str, int]]:
-    """Deal the months out to tasks. Every task also gets the totals over all months."""
-    n_tasks = math.ceil(len(months) / MONTHS_PER_TASK)
-    dealt = [(month, at % n_tasks) for at, month in enumerate(months)]
-    return dealt + [(TOTAL, task) for task in range(n_tasks)]
+    return cube.dropna(subset="period").fillna(TOTAL, list(_TRAITS))
 
 
 def _hide_boxes(cells: pd.DataFrame) -> pd.DataFrame:
     """Hide a box around each small cell, totals first, reusing what is hidden already."""
     # As empty text the total sorts first, so it has place 0 on every axis.
-    places = tuple(pd.factorize(cells[axis].replace(TOTAL, ""), sort=True)[0] for axis in AXES)
+    places = tuple(pd.factorize(cells[axis].replace(TOTAL, ""), sort=True)[0] for axis in _TRAITS)
     counts = np.zeros([along.max() + 1 for along in places])
     hidden = np.zeros_like(counts, dtype=bool)
     counts[places], hidden[places] = cells["n"], cells["hidden"]
 
-    small = hidden.copy()
-    # A total over all months is protected by the tasks whose months add to it.
-    small[0] &= counts[1:].any(axis=0)
-    for cell in sorted(np.argwhere(small).tolist(), key=np.count_nonzero):
+    for cell in sorted(np.argwhere(hidden).tolist(), key=np.count_nonzero):
         hidden[np.ix_(*zip(cell, _opposite_corner(cell, counts, hidden)))] = True
     return cells.assign(hidden=hidden[places])
 
@@ -107,8 +92,9 @@ def _opposite_corner(cell: list[int], counts: np.ndarray, hidden: np.ndarray) ->
     All boxes are rated at once, by extending them one axis at a time. The box that reaches the
     total on every axis needs no count to fall, so one is always usable.
     """
-    loss = np.where(hidden, 0, counts + 1)
-    # The grand total is the last resort, so it must outweigh a whole box of other cells.
+    # A total matters more to readers than a single cell, so each totalled axis doubles its loss.
+    loss = np.where(hidden, 0, counts + 1) * 2 ** (np.indices(counts.shape) == 0).sum(axis=0)
+    # The month's total is the last resort, so it must outweigh a whole box of other cells.
     loss.flat[0] *= 2 ** len(cell) + 1
     can_rise, can_fall = np.ones_like(hidden), counts > 0
     for axis, (own, partner) in enumerate(zip(cell, np.indices(counts.shape, sparse=True))):

@@ -5,10 +5,8 @@ from itertools import product
 from operator import ne
 
 import numpy as np
-import pytest
 
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.reports import disclosure
 from tallyhouse.reports.disclosure import AXES, TOTAL, UNKNOWN, protected_admissions
 from tallyhouse.reports.queries import protected_public_table
 from tallyhouse.sources.tables import CURATED
@@ -43,24 +41,53 @@ def sums_over(unknowns, cells):
     return matrix
 
 
-@pytest.mark.parametrize("months_per_task", [3, 12])
-def test_no_hidden_count_follows_from_the_published_ones(
-    spark, any_data, monkeypatch, months_per_task
-):
-    monkeypatch.setattr(disclosure, "MONTHS_PER_TASK", months_per_task)
+def assert_undetermined(equations, asked):
+    """Each row of ``asked`` can change while every row of ``equations`` stays the same."""
+    strengths, directions = np.linalg.eigh(equations.T @ equations)
+    unseen_changes = directions[:, strengths < 1e-8]
+    assert np.abs(asked @ unseen_changes).max(axis=1).min() > 1e-6
+
+
+def test_no_hidden_count_follows_from_the_published_ones(spark, any_data):
     truth = true_counts(read_rows(any_data, CURATED))
-    table = published(protected_public_table(spark, any_data))
+    result = protected_public_table(spark, any_data)
+    table = published(result)
     shown = [cell for cell, n in table.items() if n is not None]
     hidden = [cell for cell, n in table.items() if n is None]
     assert truth.keys() <= table.keys()
     assert all(table[cell] == truth[cell] and not 0 < truth[cell] < 5 for cell in shown)
-    assert (TOTAL,) * len(AXES) in shown
+    grand_total = (TOTAL,) * len(AXES)
+    [at_least] = (row.n_at_least for row in result.collect() if row[:len(AXES)] == grand_total)
+    months = [cell for cell in shown if cell[1:] == grand_total[1:] and cell != grand_total]
+    assert at_least == sum(truth[cell] for cell in months)
 
     unknowns = [cell for cell in hidden if TOTAL not in cell]
-    equations = sums_over(unknowns, shown)
-    strengths, directions = np.linalg.eigh(equations.T @ equations)
-    unseen_changes = directions[:, strengths < 1e-8]
-    assert np.abs(sums_over(unknowns, hidden) @ unseen_changes).max(axis=1).min() > 1e-6
+    assert_undetermined(sums_over(unknowns, shown), sums_over(unknowns, hidden))
+
+
+def test_two_releases_together_give_nothing_away(spark):
+    rng = np.random.default_rng(13)
+    cells = product(range(1, 14), ("PE", "SP", "RJ"), ("0-14", "60+"), ("Feminino", "Masculino"))
+    rows = [
+        dict(zip(("mes", *AXES[1:]), cell), ano=2020, internacao="Sim")
+        for cell in cells
+        for _ in range(rng.integers(25))
+    ]
+    earlier, later = (
+        published(protected_admissions(curated(spark, rows).where(f"mes <= {n_months}")))
+        for n_months in (12, 13)
+    )
+    assert all(later[cell] == n for cell, n in earlier.items() if cell[0] != TOTAL)
+    assert later[(TOTAL,) * len(AXES)] == len(rows)
+
+    hidden = [cell for cell, n in later.items() if n is None]
+    unknowns = [cell for cell in hidden if TOTAL not in cell]
+    equations = [
+        sums_over(unknowns, [cell for cell, n in table.items() if n is not None])
+        * [unknown in table for unknown in unknowns]
+        for table in (earlier, later)
+    ]
+    assert_undetermined(np.vstack(equations), sums_over(unknowns, hidden))
 
 
 def test_every_small_cell_could_differ_without_any_count_below_zero(spark, odd_data):
@@ -94,9 +121,11 @@ def test_a_lone_small_cell_costs_one_box_and_has_another_possible_value(spark):
     truth, table = true_counts(rows), published(protected_admissions(curated(spark, rows)))
     hidden = [cell for cell, n in table.items() if n is None]
     assert len(hidden) == 16
-    assert all(TOTAL not in cell for cell in hidden)
+    assert {cell[0] for cell in hidden} == {"2020-07", TOTAL}
+    assert all(TOTAL not in cell[1:] for cell in hidden)
 
-    changes = np.array(list(product((-1, 1), repeat=len(hidden))))
-    equations = sums_over(hidden, [cell for cell in truth if cell not in hidden])
+    box = [cell for cell in hidden if TOTAL not in cell]
+    changes = np.array(list(product((-1, 1), repeat=len(box))))
+    equations = sums_over(box, [cell for cell in truth if cell not in hidden])
     unseen = changes[~(changes @ equations.T).any(axis=1)]
-    assert (unseen + [truth[cell] for cell in hidden] >= 0).all(axis=1).any()
+    assert (unseen + [truth[cell] for cell in box] >= 0).all(axis=1).any()
