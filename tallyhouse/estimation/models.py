@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.estimation.classifier import Classifier, fit_logistic
@@ -49,6 +49,11 @@ class Evaluation:
     model: float | None
     baseline: float | None
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the figures as a one-row Parquet table in the new folder ``path``."""
+        columns = "n bigint, model double, baseline double"
+        control_frame(spark, [astuple(self)], columns).write.parquet(path)
+
 
 def care_odds(curated: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """Mutually adjusted odds ratios for symptomatic people to seek care.

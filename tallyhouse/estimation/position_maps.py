@@ -1,22 +1,28 @@
 """Proposing position maps for headerless deliveries, from what the fields look like elsewhere.
 
-Deliveries with headers show which shapes of value each wanted field holds, and where it tends to
-stand. Each column of a headerless delivery is compared with those profiles. Spark reduces all
-lines to counts of a few shapes; a task only picks from one delivery's field-by-position scores.
+Deliveries with headers show which shapes of value each wanted field holds, how the fields depend on
+one another, and in which order they tend to stand. Spark reduces all lines to counts of pairs of
+shapes. One task for each delivery then matches its columns to the fields from those counts alone.
 
 Throughout, ``at`` numbers the wanted fields from 0 and ``position`` the columns from 1.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyhouse.audits.deliveries import preflight
-from tallyhouse.functions.shapes import constant_array, first_that_holds, place_in, share_within
-from tallyhouse.operators.counts import count_by
+from tallyhouse.estimation.matching import Examples, Matcher
+from tallyhouse.functions.shapes import first_that_holds, place_in
 from tallyhouse.questionnaire import HOUSEHOLD
 from tallyhouse.sources.deliveries import (
     Delivery,
@@ -27,18 +33,16 @@ from tallyhouse.sources.deliveries import (
 )
 from tallyhouse.sources.tables import control_rows
 from tallyhouse.spec import Codebook, Spec
-from tallyhouse.workspace import materialise
+from tallyhouse.workspace import send_with_tasks
 
-# A column that is less alike than this is not proposed for a field.
-LEAST_SIMILARITY = 0.7
-# Answers drift between months, so lines beyond about this many add little evidence.
-_DRIFT_LINES = 300
-# The chance that a field stands in a particular place where no header had it.
-_UNUSUAL_PLACE = 0.01
+# The log odds by which a column must beat every alternative to enter a map.
+LEAST_MARGIN = 4.0
 
-_FIELD = ["delivery_id", "at"]
-_COLUMN = ["delivery_id", "position"]
-_PAIRING = ["delivery_id", "at", "position"]
+_N_SHAPES = 16
+_PROPOSAL = (
+    "delivery_id bigint, field_name string, position int, status string, "
+    "similarity double, margin double, index_map string"
+)
 
 
 def propose_position_maps(
@@ -47,35 +51,34 @@ def propose_position_maps(
     """One row for each wanted name of each headerless delivery with a broken or incomplete map.
 
     ``status`` is ``given`` where the map has a usable position, which is kept; ``inferred`` where
-    a free column fits; and otherwise ``not_found``, with a null ``position``. ``similarity`` is
-    the overlap of the column's and the field's value shapes, from 0 to 1. ``margin`` is the log
-    odds by which an inferred column beats the best other one that the map leaves open; small or
-    negative margins deserve a person's look. ``index_map`` is the delivery's whole proposal as
-    JSON, ready to replace its argument.
+    a free column clearly fits best; ``ambiguous`` where it does so only narrowly, which is for a
+    person to settle; and otherwise ``not_found``, with a null ``position``. ``similarity`` is the
+    overlap of the column's and the field's value shapes, from 0 to 1. ``margin`` is the log odds
+    against the best assignment that puts the field elsewhere. ``index_map`` is the JSON of the
+    delivery's given and inferred positions.
     """
     files = describe_files(lines, deliveries, spec)
     in_need = _with_faulty_map(files, deliveries, spec)
-    examples = [delivery for delivery in deliveries if delivery.options.header]
 
-    def lines_of(some: Sequence[Delivery]) -> DataFrame:
+    def lines_of(some: Sequence[Delivery], described: DataFrame) -> DataFrame:
         chosen = F.col("delivery_id").isin([delivery.delivery_id for delivery in some])
-        return data_lines(lines.where(chosen), files.where(chosen))
+        return data_lines(lines.where(chosen), described.where(chosen))
+
+    for module in (__name__, Matcher.__module__):
+        send_with_tasks(module)
+    headed = [delivery for delivery in deliveries if delivery.options.header]
+    examples = _examples(lines_of(headed, files), files, spec)
 
     widths = files.groupBy("delivery_id").agg(F.max("n_fields").alias("width"))
-    columns = _column_profiles(lines_of(in_need), widths, spec)
-    scores = materialise(_scores(columns, _field_profiles(lines_of(examples), spec), files))
-
-    wanted = _wanted_fields(in_need, widths, spec)
-    given = wanted.where(F.col("position").isNotNull())
-    inferred = _assign(scores.join(given, _FIELD, "anti").join(given, _COLUMN, "anti"))
-    found = {"given": F.col("position").isNotNull(), "inferred": F.col("best").isNotNull()}
-    placed = wanted.join(inferred, _FIELD, "left").withColumns({
-        "field_name": F.get(constant_array(spec.headers), "at"),
-        "position": F.coalesce("position", "best"),
-        "status": first_that_holds(found, "not_found"),
-    })
-    return placed.join(scores, _PAIRING, "left").select(
-        "delivery_id", "field_name", "position", "status", "similarity", "margin", _index_map()
+    columns = F.slice("fields", 1, F.col("width"))
+    counts = _pair_counts(lines_of(in_need, files.join(widths, "delivery_id")), columns, spec)
+    maps = arguments_frame(lines.sparkSession, in_need, spec).join(widths, "delivery_id", "left")
+    schema, names = StructType.fromDDL(_PROPOSAL), spec.headers
+    return maps.groupBy("delivery_id").cogroup(counts.groupBy("delivery_id")).applyInArrow(
+        lambda own, seen: pa.Table.from_pylist(
+            _proposal(examples, names, own.to_pylist()[0], seen), to_arrow_schema(schema)
+        ),
+        schema,
     )
 
 
@@ -88,91 +91,77 @@ def _with_faulty_map(
     return [delivery for delivery in headerless if delivery.delivery_id in faulty]
 
 
-def _wanted_fields(deliveries: Sequence[Delivery], widths: DataFrame, spec: Spec) -> DataFrame:
-    """Each delivery's wanted fields, with the ``position`` from its map if that is usable."""
-    maps = arguments_frame(widths.sparkSession, deliveries, spec)
-    fields = maps.join(widths, "delivery_id", "left").select(
-        "delivery_id", "width", F.posexplode("mapped_at").alias("at", "mapped")
-    )
-    usable = F.when(F.col("mapped").between(1, F.col("width")), F.col("mapped"))
-    return fields.select(*_FIELD, usable.alias("position"))
-
-
 def _shape(value: Column, spec: Spec) -> Column:
-    """A single digit stands for itself; any other value for one of a few classes."""
+    """A single digit stands for itself. Other values are empty, text, a listed code, or a number
+    of two, three or more digits. A field that a line does not reach has the shape -1."""
     books = [field.rule for field in spec.fields if isinstance(field.rule, Codebook)]
     listed = sorted({code for book in books for code in book.entries})
     is_digits, length = F.ltrim(value, F.lit("0123456789")) == "", F.octet_length(value)
-    classes = {
-        "text": ~is_digits,
-        "listed code": place_in(value, listed) > 0,
-        "two digits": length == 2,
-        "three digits": length == 3,
-    }
-    shape = F.when(is_digits & (length <= 1), value).otherwise(first_that_holds(classes, "number"))
-    return shape.alias("shape")
-
-
-def _field_profiles(lines: DataFrame, spec: Spec) -> DataFrame:
-    """The share that is ``expected`` of each shape in each wanted field."""
-    places = lines.select("fields", F.posexplode("positions").alias("at", "position"))
-    reached = places.where(F.col("position") <= F.array_size("fields"))
-    shapes = reached.select("at", _shape(field_at(F.col("position")), spec))
-    counts = count_by(shapes, shapes.columns)
-    return counts.select("at", "shape", share_within("n", ["at"]).alias("expected"))
-
-
-def _column_profiles(lines: DataFrame, widths: DataFrame, spec: Spec) -> DataFrame:
-    """How many of a column's ``n_lines`` have each shape."""
-    values = lines.select("delivery_id", F.posexplode("fields").alias("before", "value"))
-    position = (F.col("before") + 1).alias("position")
-    shapes = values.select("delivery_id", position, _shape(F.col("value"), spec))
-    counts = count_by(shapes, shapes.columns).join(widths, "delivery_id")
-    n_lines = F.sum("n").over(Window.partitionBy(*_COLUMN))
-    return counts.where(F.col("position") <= F.col("width")).withColumn("n_lines", n_lines)
-
-
-def _scores(columns: DataFrame, profiles: DataFrame, files: DataFrame) -> DataFrame:
-    """The ``similarity`` and the log-odds ``score`` of each field in each column."""
-    overlap = F.sqrt(F.col("expected") * F.col("n") / F.col("n_lines"))
-    # The profiles have one row for each wanted field and shape, which bounds the broadcast.
-    pairings = columns.join(F.broadcast(profiles), "shape").groupBy(*_PAIRING).agg(
-        F.least(F.sum(overlap), F.lit(1.0)).alias("similarity"), F.max("n_lines").alias("n_lines")
-    )
+    classes = [length == 0, ~is_digits, place_in(value, listed) > 0, length == 2, length == 3]
+    other = first_that_holds(dict(enumerate([*classes, length > 3], start=10)), -1)
+    return F.when(is_digits & (length == 1), value.cast("int")).otherwise(other)
+
+
+def _pair_counts(lines: DataFrame, values: Column, spec: Spec) -> DataFrame:
+    """How many of a delivery's lines have both ``left`` and ``right``, each a column and shape."""
+    shapes = lines.select("delivery_id", F.transform(values, lambda value: _shape(value, spec)))
+    counted = shapes.mapInArrow(_count_pairs, "delivery_id long, left long, right long, n long")
+    return counted.groupBy("delivery_id", "left", "right").agg(F.sum("n").alias("n"))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A matrix product counts all pairs of a batch at once, so no line is expanded into pairs."""
+    for batch in batches:
+        for delivery_id in batch[0].unique():
+            lines = batch[1].filter(pc.equal(batch[0], delivery_id))
+            shapes, line = lines.flatten().to_numpy(), lines.value_parent_indices().to_numpy()
+            cells = (np.arange(len(line)) - np.searchsorted(line, line)) * _N_SHAPES + shapes
+            cells, place = np.unique(cells[shapes >= 0], return_inverse=True)
+            held = np.zeros((len(lines), len(cells)), np.float32)
+            held[line[shapes >= 0], place] = 1
+            counts = (held.T @ held).astype(np.int64)
+            left, right = np.nonzero(counts)
+            yield pa.record_batch({
+                "delivery_id": pa.repeat(delivery_id, len(left)),
+                "left": cells[left],
+                "right": cells[right],
+                "n": counts[left, right],
+            })
+
+
+def _dense(pairs: pa.Table, n_columns: int) -> np.ndarray:
+    counts = np.zeros((n_columns * _N_SHAPES,) * 2)
+    if pairs.num_rows:
+        counts[pairs["left"].to_numpy(), pairs["right"].to_numpy()] = pairs["n"].to_numpy()
+    return counts.reshape(n_columns, _N_SHAPES, n_columns, _N_SHAPES)
+
+
+def _examples(lines: DataFrame, files: DataFrame, spec: Spec) -> Examples:
+    """What is collected here has at most one row for each two wanted fields and shapes."""
+    counts = _pair_counts(lines, F.transform("positions", field_at), spec)
+    pooled = counts.groupBy("left", "right").agg(F.sum("n").alias("n")).toArrow()
     headers = files.where(F.col("header_line_no").isNotNull())
     places = headers.select(F.posexplode("positions").alias("at", "position")).dropna()
-    habits = count_by(places, ["at", "position"]).withColumn("habit", share_within("n", ["at"]))
-    # Four times the log of the overlap approximates the log likelihood ratio of one line.
-    evidence = 4 * F.log("similarity") / (1 / F.col("n_lines") + 1 / _DRIFT_LINES)
-    prior = F.log(F.coalesce("habit", F.lit(0.0)) + _UNUSUAL_PLACE)
-    return pairings.join(habits, ["at", "position"], "left").select(
-        *_PAIRING,
-        F.round("similarity", 6).alias("similarity"),
-        F.round(evidence + prior, 6).alias("score"),
-    )
-
-
-def _assign(scores: DataFrame) -> DataFrame:
-    """Give each field at most one column and each column at most one field, best scores first."""
-    plausible = scores.where(F.col("similarity") >= LEAST_SIMILARITY)
-    by_score = Window.partitionBy(*_FIELD).orderBy(F.desc("score"), "position")
-    rival = F.when(F.row_number().over(by_score) == 1, F.lead("score").over(by_score)).otherwise(
-        F.first("score").over(by_score)
-    )
-    rated = plausible.withColumn("margin", F.round(F.col("score") - rival, 6))
-    offer = F.struct("score", "at", F.col("position").alias("best"), "margin")
-    best_first = F.sort_array(F.collect_list(offer), asc=False)
-    offers = rated.groupBy("delivery_id").agg(best_first.alias("offers"))
-
-    def take_if_free(taken: Column, new: Column) -> Column:
-        clashes = F.exists(taken, lambda old: (old.at == new.at) | (old.best == new.best))
-        return F.when(clashes, taken).otherwise(F.array_append(taken, new))
-
-    chosen = F.aggregate("offers", F.slice("offers", 1, 0), take_if_free)
-    return offers.select("delivery_id", F.inline(chosen)).drop("score")
-
-
-def _index_map() -> Column:
-    entry = F.when(F.col("position").isNotNull(), F.struct("field_name", "position"))
-    entries = F.collect_list(entry).over(Window.partitionBy("delivery_id"))
-    return F.to_json(F.map_from_entries(F.sort_array(entries))).alias("index_map")
+    usual = np.full(len(spec.headers), -1)
+    for at, position in places.groupBy("at").agg(F.mode("position", deterministic=True)).collect():
+        usual[at] = position - 1
+    return Examples(_dense(pooled, len(spec.headers)), usual)
+
+
+def _proposal(examples: Examples, names: Sequence[str], delivery: dict, pairs: pa.Table) -> list:
+    width = delivery["width"] or 0
+    given = np.array([at - 1 if at and at <= width else width for at in delivery["mapped_at"]])
+    matcher = Matcher(examples, _dense(pairs, width), given)
+    rows = []
+    for at, (column, margin) in enumerate(zip(*matcher.best())):
+        row = {"field_name": names[at], "status": "not_found"}
+        if column < width:
+            similarity = round(matcher.similarity[at, column], 6)
+            row |= {"position": int(column) + 1, "similarity": similarity, "status": "given"}
+        if column != given[at]:
+            status = "inferred" if margin >= LEAST_MARGIN else "ambiguous"
+            row |= {"margin": round(margin, 6), "status": status}
+        rows.append(row)
+    sure = {r["field_name"]: r["position"] for r in rows if r["status"] in ("given", "inferred")}
+    whole = {"delivery_id": delivery["delivery_id"], "index_map": json.dumps(sure, sort_keys=True)}
+    return [row | whole for row in rows]

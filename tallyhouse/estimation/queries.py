@@ -45,9 +45,10 @@ def symptom_latent_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def admission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each newly landed symptomatic respondent's risk of admission, by a stored model."""
     fitted = models.fit_admission_risk(read_table(spark, data_dir, CURATED))
-    stored = Classifier.load(spark, fitted.save(spark, work_folder(spark, "admission-model")))
+    folder = work_folder(spark, "admission-model")
+    stored = Classifier.load(spark, fitted.save(spark, f"{folder}/model"))
     scored = models.score_admission_risk(read_table(spark, data_dir, RAW), stored)
-    models.evaluate_admission_risk(scored, stored)
+    models.evaluate_admission_risk(scored, stored).save(spark, f"{folder}/evaluation")
     return scored.select("row_id", "risk")
 
 
@@ -55,7 +56,9 @@ def education_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows with missing education filled in by a model of the curated history."""
     model = models.fit_education(read_table(spark, data_dir, CURATED))
     imputed = models.impute_education(read_table(spark, data_dir, RAW), model)
-    models.evaluate_education(imputed, model)
+    folder = work_folder(spark, "education-model")
+    model.save(spark, f"{folder}/model")
+    models.evaluate_education(imputed, model).save(spark, f"{folder}/evaluation")
     return imputed
 
 

@@ -7,6 +7,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.estimation import design, models, queries, raking
 from tallyhouse.estimation.classifier import Classifier
@@ -14,7 +15,7 @@ from tallyhouse.estimation.latent_classes import symptom_classes
 from tallyhouse.estimation.position_maps import propose_position_maps
 from tallyhouse.questionnaire import EDUCATION_LEVELS, HOUSEHOLD, PERIOD, SYMPTOMS
 from tallyhouse.sources.csv import CsvOptions
-from tallyhouse.sources.deliveries import Delivery, read_delivered
+from tallyhouse.sources.deliveries import Delivery, data_lines, describe_files, read_delivered
 from tallyhouse.sources.tables import CURATED, LINES, POPULATION, RAW, read_table
 from tests.support import bag, curated, frame, grouped, raw, read_rows, sql_rows
 
@@ -162,6 +163,8 @@ class TestAdmissionRisk:
         scored = models.score_admission_risk(read_table(spark, large_data, RAW), model)
         log_loss = models.evaluate_admission_risk(scored, model)
         assert log_loss.model < 0.92 * log_loss.baseline
+        log_loss.save(spark, f"{folder}/evaluation")
+        assert models.Evaluation(*spark.read.parquet(f"{folder}/evaluation").first()) == log_loss
 
     def test_every_symptomatic_row_gets_the_risk_of_its_features(self, spark, odd_data):
         rows = [row for row in sql_rows(odd_data, "labelled_raw") if is_symptomatic(row)]
@@ -205,6 +208,29 @@ class TestPositionMaps:
         [(status, index_map)] = bag(proposed, "status", "index_map")
         assert (status, json.loads(index_map)) == ("inferred", mapped.options.positions)
 
+    def test_unseen_layouts_put_no_wrong_field_into_a_map(self, spark, large_data):
+        lines, listed = read_delivered(spark, large_data)
+        mapped = next(d for d in listed if set(d.options.positions) == set(HOUSEHOLD.headers))
+        fields = data_lines(lines, describe_files(lines, [mapped]))
+        width = fields.agg(F.max("n_fields")).first()[0]
+        shifted = [width, *range(width)]
+        layouts = [shifted, *(np.random.default_rng(seed).permutation(width) for seed in range(8))]
+        deliveries, expected = [each for each in listed if each.options.header], {}
+        for number, layout in enumerate(map(list, layouts), start=1000):
+            moved = F.array(*[F.get("fields", int(at)) for at in layout])
+            text = F.array_join(moved, "\t", "").alias("line_text")
+            own = fields.select(F.lit(number).alias("delivery_id"), "source_path", "line_no", text)
+            lines = lines.unionByName(own, allowMissingColumns=True)
+            deliveries.append(Delivery(number, 0, CsvOptions("\t", header=False)))
+            positions = mapped.options.positions.items()
+            expected[number] = {name: layout.index(at - 1) + 1 for name, at in positions}
+
+        proposed = bag(propose_position_maps(lines, deliveries), "delivery_id", "index_map")
+        maps = {number: json.loads(text) for number, text in proposed}
+        assert maps[1000] == expected[1000]
+        assert all(maps[number].items() <= wanted.items() for number, wanted in expected.items())
+        assert min(map(len, maps.values())) >= 10, sorted(map(len, maps.values()))
+
     def test_moved_fields_are_told_by_their_values(self, spark):
         people = [(35 if at % 2 else 26, 60 + at, 1 + at % 7) for at in range(35)]
         texts = {
