@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhouse.operators.deduplication import thinned
 from tallyhouse.operators.packing import unpack
 from tallyhouse.operators.revisions import rejected_revisions, winning_revisions
 from tallyhouse.questionnaire import HOUSEHOLD
@@ -17,8 +18,6 @@ from tallyhouse.spec import Spec
 from tallyhouse.streaming.runner import StreamOptions, start
 from tallyhouse.workspace import materialise
 
-SALTS = 32
-
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -32,12 +31,11 @@ def start_revision_log(revisions: DataFrame, target: str, options: StreamOptions
     """Add each revision once to the Parquet log at ``target``, however late a copy comes.
 
     That needs every id to be remembered, so the state lives in RocksDB rather than on the heap.
-    Copies are first thinned under a salt, so that a revision sent endlessly reaches the task that
-    owns its id at most ``SALTS`` times.
+    Copies are first thinned within each task's record batches, without state, so that a revision
+    sent endlessly does not swamp the task that owns its id.
     """
-    salted = revisions.withColumn("_salt", F.spark_partition_id() % SALTS)
-    once = salted.dropDuplicates(["revision_id", "_salt"]).dropDuplicates(["revision_id"])
-    writer = once.drop("_salt").writeStream.format("parquet").option("path", target)
+    once = thinned(revisions, "revision_id").dropDuplicates(["revision_id"])
+    writer = once.writeStream.format("parquet").option("path", target)
     return start(revisions.sparkSession, writer, options, "log", _STATE_ON_DISK)
 
 
