@@ -7,9 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import InvalidKeyError, MissingColumnsError
 from tallyhouse.functions.codes import labels
 from tallyhouse.functions.numbers import lenient_int
-from tallyhouse.functions.periods import SOURCE_PATH
+from tallyhouse.functions.periods import SOURCE_PATH, has_period
 from tallyhouse.operators import counts, decoding, deduplication, guards, mapping, schema
 from tallyhouse.questionnaire import (
     AGE_BAND,
@@ -32,6 +33,7 @@ from tallyhouse.sources.tables import (
     REVISIONS,
     SCHEMAS,
     SERVING,
+    control_frame,
     read_table,
     table_path,
 )
@@ -51,9 +53,17 @@ def select_available(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def require_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The serving table, provided that its files have every curated column."""
-    stored = spark.read.parquet(table_path(data_dir, SERVING))
-    return schema.require_columns(stored, HOUSEHOLD.columns)
+    """For each table of respondents: its rows, and the curated columns that its files lack."""
+    def verdict(name: str) -> tuple:
+        stored = spark.read.parquet(table_path(data_dir, name))
+        try:
+            schema.require_columns(stored, HOUSEHOLD.columns)
+        except MissingColumnsError as refusal:
+            return name, stored.count(), refusal.columns
+        return name, stored.count(), []
+
+    columns = "table_name string, n_rows bigint, missing_columns array<string>"
+    return control_frame(spark, map(verdict, (RAW, CURATED, SERVING)), columns)
 
 
 def fill_missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +88,17 @@ def filter_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fail_fast_guard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table, provided that no row lacks its year or month."""
-    return guards.require_not_null(read_table(spark, data_dir, CURATED), PERIOD)
+    """Whether the guard on year and month passes all raw rows, and the dated ones alone."""
+    def passes(rows: DataFrame) -> bool:
+        try:
+            guards.require_not_null(rows, PERIOD)
+        except InvalidKeyError:
+            return False
+        return True
+
+    rows = path_period_extract(spark, data_dir)
+    verdicts = [("all", passes(rows)), ("dated", passes(rows.where(has_period())))]
+    return control_frame(spark, verdicts, "raw_rows string, passed boolean")
 
 
 def lenient_int_cast(spark: SparkSession, data_dir: str) -> DataFrame:
