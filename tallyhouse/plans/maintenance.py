@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse import folders
 from tallyhouse.errors import ConfigurationError
@@ -26,12 +26,14 @@ from tallyhouse.sources.lineage import with_source_file
 from tallyhouse.sources.tables import control_frame
 from tallyhouse.sources.tree import Partition, file_columns, in_partitions, partitions_of, read_tree
 from tallyhouse.spec import Spec
+from tallyhouse.sql_text import spark_literal
 from tallyhouse.workspace import materialise
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+_ABSENT = "<no such column>"
 _FILE = "_file"
 _SCHEMA_READERS = 8
 
@@ -104,8 +106,7 @@ def upgrade_schema(
         raise ConfigurationError("an upgrade drops columns, so it must write to a new tree")
     schema = spec.serving_schema
     findings, layouts = [], defaultdict(list)
-    for folder, stored in _period_schemas(spark, source, spec).items():
-        missing = [name for name in schema.names if name not in stored.names]
+    for folder, (stored, missing) in _period_schemas(spark, source, spec).items():
         extra = [name for name in stored.names if name not in schema.names]
         period = "/".join(folder.split("/")[-len(spec.period):])
         level = logging.WARNING if missing or extra else logging.INFO
@@ -136,14 +137,30 @@ def _with_levels(columns: StructType, spec: Spec) -> StructType:
     return StructType([*columns, *spec.schema_of(spec.partition_by)])
 
 
-def _period_schemas(spark: SparkSession, path: str, spec: Spec) -> dict[str, StructType]:
-    """Each period folder that has data files, with all the columns that any of them has."""
+def _period_schemas(
+    spark: SparkSession, path: str, spec: Spec
+) -> dict[str, tuple[StructType, list[str]]]:
+    """Each period folder with data: the columns that any file has, and those that any lacks."""
     if not folders.exists(spark, path):
         raise ConfigurationError(f"there is no tree at {path}")
     found = [path]
     for level in spec.period:
         below = [child for folder in found for child in folders.children(spark, folder)]
         found = [child for child in below if child.rpartition("/")[2].startswith(f"{level}=")]
+
+    def describe(folder: str) -> tuple[StructType, list[str]]:
+        return file_columns(spark, folder, spec.partition_by), _lacking(spark, folder, spec)
+
     with ThreadPoolExecutor(_SCHEMA_READERS) as pool:
-        schemas = pool.map(lambda folder: file_columns(spark, folder, spec.partition_by), found)
-    return {folder: _with_levels(own, spec) for folder, own in zip(found, schemas) if own.fields}
+        described = zip(found, pool.map(describe, found))
+    return {at: (_with_levels(own, spec), gaps) for at, (own, gaps) in described if own.fields}
+
+
+def _lacking(spark: SparkSession, folder: str, spec: Spec) -> list[str]:
+    """Spark fills a column that a file lacks with its default, which tells it from stored nulls."""
+    names = [name for name in spec.serving_schema.names if name not in spec.partition_by]
+    default = {"EXISTS_DEFAULT": spark_literal(_ABSENT)}
+    schema = StructType([StructField(name, StringType(), metadata=default) for name in names])
+    rows = spark.read.schema(schema).parquet(folder)
+    found = rows.select(*[F.bool_or(F.col(name) == _ABSENT) for name in names]).first()
+    return [name for name, is_absent in zip(names, found) if is_absent]

@@ -172,6 +172,12 @@ class TestUpgrade:
         for name in data_files(f"{folder}/new"):
             assert pq.read_schema(f"{folder}/new/{name}").names == HOUSEHOLD.columns[3:]
 
+    def test_a_column_that_only_some_files_lack_is_reported(self, spark, tree, folder):
+        for rows in (curated(spark, [{}]), curated(spark, [{"uf_sigla": "SP"}]).drop("tosse")):
+            replace_partitions(rows, tree, PARTITION)
+        [found] = upgrade_schema(spark, tree, f"{folder}/new").report.collect()
+        assert found.missing_columns == ["tosse"]
+
     def test_the_old_tree_is_never_overwritten(self, spark, tree):
         with pytest.raises(ConfigurationError):
             upgrade_schema(spark, tree, f"file:{tree}/")
