@@ -38,19 +38,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
