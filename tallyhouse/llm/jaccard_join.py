@@ -29,6 +29,7 @@ from tallyhouse.llm.shingles import shingle_sets, signatures
 from tallyhouse.llm.storage import Keep, scratch, store
 from tallyhouse.llm.tasks import list_array, map_columns
 from tallyhouse.llm.tiles import sides, tiled
+from tallyhouse.operators.joins import broadcast_if_small
 
 _TOKENS_PER_SET = 512
 _COLUMNS_PER_PRODUCT = 4096
@@ -184,9 +185,9 @@ def _shared_tokens(
     rows: DataFrame, members: DataFrame, similarity: Similarity, keep: Keep
 ) -> DataFrame:
     """For each text that may link: its size, and the tokens that others have too, rarest first."""
-    contenders = keep(_contenders(rows, members, similarity))
+    contenders = broadcast_if_small(keep(_contenders(rows, members, similarity)))
     texts = rows.selectExpr("key AS node", "text").join(contenders, "node", "left_semi")
-    sets = keep(_with_tokens(texts, similarity).dropDuplicates(["node"]))
+    sets = keep(_with_tokens(texts.dropDuplicates(["node"]), similarity))
     sized = sets.withColumn("size", F.size("tokens").cast("long"))
     tokens = sized.select("node", "size", F.explode("tokens").alias("token"))
     counted = tokens.groupBy("token").agg(F.count("*").alias("frequency"))

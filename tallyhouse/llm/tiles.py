@@ -29,7 +29,8 @@ def tiled(
     partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
     dealt = rows.withColumn("part", part).withColumn("partner", partners)
     tile = {"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")}
-    return dealt.withColumns(tile).drop("partner").groupBy(*keys, *tile)
+    # Left to itself, Spark would reuse an earlier shuffle by ``keys`` and keep a group in one task.
+    return dealt.withColumns(tile).drop("partner").repartition(*keys, *tile).groupBy(*keys, *tile)
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
