@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.shapes import column_named
 from tallyhouse.llm.jaccard_join import Similarity, drop_near_duplicates
 from tallyhouse.llm.line_dedup import remove_repeated_lines
 from tallyhouse.llm.packing import pack_documents
@@ -32,7 +33,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     whole = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     cleaned = remove_repeated_lines(whole, window=3)
     kept = cleaned.where((F.col("n_lines_removed") == 0) | F.col("text").rlike(r"\S"))
-    return _recounted(kept.select("text", "rest.*").to(docs.schema))
+    return _recounted(kept.select("text", "rest.*").select(*map(column_named, docs.columns)))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
