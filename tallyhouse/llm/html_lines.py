@@ -125,12 +125,11 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         zone = zone or {"article": 2, "main": 1}.get(values.get("role"), 0)
         furniture = furniture or _marks_furniture(values)
-    # A form that wraps the article is the page's frame, not something to fill in.
+    # Whatever wraps the main part is the page's frame, and so is a form that wraps the article.
+    furniture = furniture or parent.furniture and name != "main"
     in_form = name == "form" or parent.in_form and not zone
-    return _Element(
-        name, parent.furniture or furniture, max(parent.zone, zone),
-        parent.prose or name in _PROSE, in_form,
-    )
+    prose = parent.prose or name in _PROSE
+    return _Element(name, furniture, max(parent.zone, zone), prose, in_form)
 
 
 def _marks_furniture(values: dict[str, str]) -> bool:

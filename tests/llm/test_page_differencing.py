@@ -90,6 +90,7 @@ def test_the_sample_pages_give_their_articles(spark, medium_data):
         ("<form><article><p>x</p><form><label>Name</label></form></article></form>", "x"),
         ("<div class='has-sidebar'><p>x</p><aside>y</aside><p hidden>z</div></b>", "x"),
         ("<ul><li class=ad>a<li>b</ul><svg/><p>c", "b c"),
+        ("<div class=content-sidebar-wrap><main>x</main><div>y</div></div>", "x"),
         ("<p>x<script>never closed", "x"),
         pytest.param("<div>" * 100000 + "deep" + "</b>" * 100000 + "<a " * 100000, "deep", id="deep"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="huge reference"),
