@@ -23,6 +23,7 @@ from tallyhouse.llm.tasks import map_columns
 
 MARK_BITS = 5
 
+_STRETCH = 2**14
 # Two primes below 2 ** 31, and for each a base that generates its whole multiplicative group.
 _PRIMES = np.array([[2_147_483_647], [2_147_483_629]], np.int64)
 _BASES = np.array([[950_706_376], [1_234_567_901]], np.int64)
@@ -94,26 +95,28 @@ def equal_spans(pairs: DataFrame, left: str, right: str, spans: str) -> DataFram
 
 
 class PrefixHasher:
-    """Builds prefix arrays and compares their spans. It keeps the powers that it has needed."""
+    """Builds prefix arrays and compares their spans. An array takes 8 bytes for each code point."""
 
     def __init__(self) -> None:
         self.powers = np.ones((2, 1), np.int64)
+        while (known := self.powers.shape[1]) < _STRETCH:
+            self.powers = np.hstack([self.powers, self.powers * _power(known) % _PRIMES])
 
     def prefixes(self, text: str) -> np.ndarray:
-        while self.powers.shape[1] <= len(text):
-            step = self.powers[:, -1:] * _BASES % _PRIMES
-            self.powers = np.hstack([self.powers, self.powers * step % _PRIMES])
-        points = np.frombuffer(text.encode("utf-32-le"), "<i4") + 1
-        sums = np.zeros((2, len(text) + 1), np.int64)
-        np.cumsum(self.powers[:, : len(text)] * points % _PRIMES, axis=1, out=sums[:, 1:])
-        return sums % _PRIMES
+        sums = np.zeros((2, len(text) + 1), np.int32)
+        for start in range(0, len(text), _STRETCH):
+            points = np.frombuffer(text[start : start + _STRETCH].encode("utf-32-le"), "<i4") + 1
+            own = np.cumsum(self.powers[:, : len(points)] * points % _PRIMES, axis=1) % _PRIMES
+            if start:
+                own = (sums[:, start, None] + own * _power(start)) % _PRIMES
+            sums[:, start + 1 : start + 1 + len(points)] = own
+        return sums
 
     def equal(self, a: np.ndarray, b: np.ndarray, at_a: int, at_b: int, length: int) -> bool:
         if None in (at_a, at_b, length) or not 0 <= length <= _room(a, b, at_a, at_b):
             return False
-        span_a, span_b = a[:, at_a + length] - a[:, at_a], b[:, at_b + length] - b[:, at_b]
-        difference = span_a * self.powers[:, at_b] - span_b * self.powers[:, at_a]
-        return not (difference % _PRIMES[:, 0]).any()
+        span_a, span_b = a[:, [at_a + length]] - a[:, [at_a]], b[:, [at_b + length]] - b[:, [at_b]]
+        return not ((span_a * _power(at_b) - span_b * _power(at_a)) % _PRIMES).any()
 
     def extension(self, a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> int:
         lengths = () if None in (at_a, at_b) else range(1, _room(a, b, at_a, at_b) + 1)
@@ -140,8 +143,7 @@ def likeness(first: str, second: str) -> float:
     long = long[:, :, : n_spans + 1]
 
     from_start = (long[0] - short[0]) % _PRIMES
-    moduli = np.hstack([_BASES, _PRIMES]).tolist()
-    shift = [[pow(base, n_long - n_short, prime)] for base, prime in moduli]
+    shift = _power(n_long - n_short)
     from_end = (long[1, :, :1] - long[1] - (short[1, :, :1] - short[1]) * shift) % _PRIMES
     n_head = bisect_left(range(1, n_spans + 1), True, key=lambda at: from_start[:, at].any())
     n_tail = bisect_left(range(1, n_spans - n_head + 1), True, key=lambda at: from_end[:, at].any())
@@ -150,6 +152,11 @@ def likeness(first: str, second: str) -> float:
     return min((n_head + n_between + n_tail) * spacing, n_long - 1) / n_long
 
 
+def _power(exponent: int) -> np.ndarray:
+    moduli = zip(_BASES.ravel().tolist(), _PRIMES.ravel().tolist())
+    return np.array([[pow(base, exponent, prime)] for base, prime in moduli], np.int64)
+
+
 def _room(a: np.ndarray, b: np.ndarray, at_a: int, at_b: int) -> int:
     return min(a.shape[1] - at_a, b.shape[1] - at_b) - 1 if min(at_a, at_b) >= 0 else -1
 

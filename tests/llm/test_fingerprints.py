@@ -32,6 +32,12 @@ def test_longest_common_extension(first, second, at_first, at_second):
     assert found == len(os.path.commonprefix([first[at_first:], second[at_second:]]))
 
 
+def test_an_extension_across_a_long_text():
+    hasher, common = PrefixHasher(), "".join(random.Random(6).choices("ab😀", k=70_000))
+    first, second = hasher.prefixes(f"{common}1"), hasher.prefixes(f"{'x' * 20_001}{common}2")
+    assert hasher.extension(first, second, 5, 20_006) == 69_995
+
+
 @given(TEXTS, TEXTS)
 def test_likeness_is_symmetric_and_one_only_for_equal_texts(first, second):
     assert 0 <= alike(first, second) == alike(second, first) <= 1
