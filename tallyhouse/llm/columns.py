@@ -41,14 +41,15 @@ def with_finding(
     """``rows`` with ``columns(finding)`` added or replaced, whatever other columns they have.
 
     ``findings`` has the columns ``key``, which is unique, and ``finding``. The finding of a row
-    that has none is null.
+    that has none is null. Findings grow with the corpus, so they are never broadcast; a hash join
+    spares sorting the texts.
     """
     taken = {name.lower() for name in rows.columns}
     spare = "_found"
     while taken & {spare, f"{spare}_key"}:
         spare += "_"
     findings = findings.select(F.col("key").alias(f"{spare}_key"), F.col("finding").alias(spare))
-    joined = rows.join(findings, key == F.col(f"{spare}_key"), "left")
+    joined = rows.join(findings.hint("shuffle_hash"), key == F.col(f"{spare}_key"), "left")
     return joined.withColumns(columns(F.col(spare))).drop(spare, f"{spare}_key")
 
 
