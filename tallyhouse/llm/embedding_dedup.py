@@ -9,6 +9,9 @@ The range join lays a grid over the block and sends each vector to the cells wit
 A close pair therefore meets in the cell of its midpoint. It is counted only there, and only in the
 first block that finds it, so pairs never leave a task: tasks emit counts and spanning forests.
 Rotated coordinates are rounded to integers, so that all tasks agree on these decisions.
+
+A large cluster of near copies crowds the same cells in every block. Its *core*, a ball of half the
+linking distance, links within itself by the triangle inequality, so those links are only counted.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import digest, row_key
@@ -27,6 +30,8 @@ from tallyhouse.llm.graphs import connected_components, local_roots
 from tallyhouse.llm.storage import Keep, scratch, store
 from tallyhouse.llm.tasks import list_array, map_columns
 from tallyhouse.llm.tiles import sides, tiled
+from tallyhouse.operators.counts import count_by
+from tallyhouse.operators.joins import broadcast_if_small
 
 _SCALE = 2**14
 _ROTATION_SEED = 1
@@ -97,7 +102,7 @@ def near_duplicate_vectors(
 def _range_joins(
     distinct: DataFrame, min_cosine: float, block_width: int, tile_rows: int, keep: Keep
 ) -> DataFrame:
-    """For each tile and linked vector: its links there, and another node of its component."""
+    """For each linked vector of each core and tile: its links there, and a node that it reaches."""
     needed = F.ceil(F.log2(F.ceil(F.count("*") / tile_rows)))
     halvings = F.least(needed, F.lit(_GRID_BITS))
     grids = keep(distinct.groupBy("space").agg(halvings.alias("halvings")))
@@ -106,18 +111,61 @@ def _range_joins(
         F.col("space").withField("halvings", F.col("halvings")).alias("space"),
     )
     locate = partial(_locate, min_cosine, block_width)
-    located = keep(map_columns(gridded, ["raw", "bits"], locate, "code binary, cells array<long>"))
-    in_cells = located.withColumn("cell", F.explode("cells")).drop("cells")
-    n_parts = F.round(F.count("*") / tile_rows).cast("int").alias("n_parts")
-    crowded = keep(in_cells.groupBy("space", "cell").agg(n_parts).where("n_parts > 1"))
-
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    tiles = tiled(
-        in_cells.join(crowded, ["space", "cell"], "left"),
-        ["space", "cell"], F.pmod(F.hash("node"), n_parts), n_parts,
+    outputs = "code array<short>, cells array<long>"
+    located = keep(map_columns(gridded, ["raw", "bits"], locate, outputs))
+    cores = keep(_cores(located, min_cosine, tile_rows, keep))
+    totals = keep(
+        cores.groupBy("space", "core").agg(F.min("node").alias("other"), F.sum("copies").alias("n"))
+    )
+    within_cores = cores.join(totals, ["space", "core"]).selectExpr(
+        "node", "other", "n - copies AS n_links"
+    )
+    tiles = _tiles(located.join(cores.select("node", "core"), "node", "left"), tile_rows, keep)
+    compared = tiles.applyInArrow(
+        lambda tile: _join_tile(min_cosine, block_width, tile), within_cores.schema
+    )
+    return within_cores.union(compared)
+
+
+def _cores(located: DataFrame, min_cosine: float, tile_rows: int, keep: Keep) -> DataFrame:
+    """The vectors within half the linking distance of the median of their most crowded cell."""
+    visits = located.select("node", "space", F.explode("cells").alias("core"))
+    crowded = keep(count_by(visits, ["space", "core"]).where(F.col("n") > 2 * tile_rows))
+    homes = visits.join(crowded, ["space", "core"]).groupBy("node").agg(
+        F.max(F.struct("n", "core"))["core"].alias("core")
+    )
+    homed = keep(located.select("node", "space", "copies", "code").join(homes, "node"))
+    coordinates = homed.select("space", "core", F.posexplode("code"))
+    medians = coordinates.groupBy("space", "core", "pos").agg(
+        F.percentile_approx("col", 0.5, 100).cast("double").alias("median")
+    )
+    centres = medians.groupBy("space", "core").agg(
+        F.sort_array(F.collect_list(F.struct("pos", "median")))["median"].alias("centre")
+    )
+    squares = F.zip_with("code", "centre", lambda own, usual: (own - usual) * (own - usual))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    radius = _SCALE * math.sqrt(2 - 2 * min_cosine) / 2 - F.sqrt(F.size("code"))
+    inside = homed.join(keep(centres), ["space", "core"]).where(distance <= radius)
+    return inside.select("node", "space", "core", "copies")
+
+
+def _tiles(located: DataFrame, tile_rows: int, keep: Keep) -> GroupedData:
+    """Tiles of each cell, in which the members of its largest core need not meet one another."""
+    visits = located.withColumn("cell", F.explode("cells")).drop("cells")
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("n", "core")))
+    n_inside = F.coalesce(largest["n"], F.lit(0))
+
+    def n_parts(n_rows: Column) -> Column:
+        return F.greatest(F.round(n_rows / tile_rows), F.sign(n_rows)).cast("int")
+
+    layouts = count_by(visits, ["space", "cell", "core"]).groupBy("space", "cell").agg(
+        largest["core"].alias("largest_core"),
+        n_parts(n_inside).alias("n_settled"),
+        n_parts(F.sum("n") - n_inside).alias("n_open"),
     )
-    schema = distinct.selectExpr("node", "node AS other", "copies AS n_links").schema
-    return tiles.applyInArrow(lambda tile: _join_tile(min_cosine, block_width, tile), schema)
+    settled = F.coalesce(F.col("core") == F.col("largest_core"), F.lit(False))
+    laid_out = visits.join(broadcast_if_small(keep(layouts)), ["space", "cell"])
+    return tiled(laid_out.withColumn("settled", settled).drop("largest_core"), ["space", "cell"])
 
 
 class _Blocks:
@@ -178,24 +226,26 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 def _locate(min_cosine: float, block_width: int, vectors: pa.Array, halvings: pa.Array) -> tuple:
     shapes = np.column_stack([vectors.value_lengths().to_numpy(), halvings.to_numpy()])
-    packed, cells = [None] * len(vectors), [None] * len(vectors)
+    rotated, cells = [None] * len(vectors), [None] * len(vectors)
     for shape in np.unique(shapes, axis=0):
         rows = np.flatnonzero((shapes == shape).all(1))
         blocks = _Blocks(*shape.tolist(), min_cosine, block_width)
         codes = blocks.codes(_matrix(vectors.take(rows)))
-        for row, code, near in zip(rows, codes.astype("<i2"), blocks.cells_near(codes)):
-            packed[row], cells[row] = code.tobytes(), near
-    return packed, list_array(cells)
+        for row, code, near in zip(rows, codes.astype(np.int16), blocks.cells_near(codes)):
+            rotated[row], cells[row] = code.ravel(), near
+    return list_array(rotated), list_array(cells)
 
 
 def _join_tile(min_cosine: float, block_width: int, tile: pa.Table) -> pa.Table:
     space = tile["space"][0].as_py()
     blocks = _Blocks(space["length"], space["halvings"], min_cosine, block_width)
     cell, block = divmod(tile["cell"][0].as_py(), blocks.count)
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), "<i2").astype(np.float64)
+    codes = tile["code"].combine_chunks().flatten().to_numpy().astype(np.float64)
     codes = codes.reshape(tile.num_rows, blocks.count, blocks.width)
 
     left, right, pairs = sides(tile)
+    core = tile["core"].fill_null(-1).to_numpy()
+    pairs &= (core[left, None] != core[right]) | (core[right] < 0)
     pairs &= blocks.in_range(codes[left, block], codes[right, block])
     has_right, has_left = pairs.any(1), pairs.any(0)
     left, right, pairs = left[has_right], right[has_left], pairs[has_right][:, has_left]

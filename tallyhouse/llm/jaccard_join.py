@@ -31,7 +31,7 @@ from tallyhouse.llm.tasks import list_array, map_columns
 from tallyhouse.llm.tiles import sides, tiled
 from tallyhouse.operators.joins import broadcast_if_small
 
-_TOKENS_PER_SET = 512
+_TOKENS_PER_SET = 256
 _COLUMNS_PER_PRODUCT = 4096
 
 
@@ -202,7 +202,11 @@ def _shared_tokens(
 
 
 def _neighbours(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
-    """``pivot, node, size, tokens`` for each member of each neighbourhood."""
+    """The members of each neighbourhood, each ``settled`` if it links with the ``pivot``.
+
+    A member's ``tokens`` are those in which it differs from the pivot, which for near copies are
+    few. ``n_shared`` counts the tokens that it has in common with any text.
+    """
     standing = F.struct((F.col("size") - F.size("tokens")).alias("n_own"), "node")
     signed = keep(
         map_columns(
@@ -215,7 +219,16 @@ def _neighbours(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFram
         F.min("standing")["node"].alias("pivot"), F.count("*").alias("n")
     )
     met = index.join(keep(lists.where("n > 1").drop("n")), "signature")
-    return met.select("pivot", "standing.node").distinct().join(sets.drop("frequencies"), "node")
+    pivots = sets.selectExpr("node AS pivot", "size AS pivot_size", "tokens AS usual")
+    members = met.select("pivot", "standing.node").distinct().join(sets, "node")
+    overlap = F.size(F.array_intersect("tokens", "usual")).cast("long")
+    differences = F.concat(F.array_except("tokens", "usual"), F.array_except("usual", "tokens"))
+    return members.join(pivots, "pivot").select(
+        "pivot", "node", "size",
+        F.size("tokens").cast("long").alias("n_shared"),
+        differences.alias("tokens"),
+        similarity.links(overlap, F.col("size"), F.col("pivot_size")).alias("settled"),
+    )
 
 
 def _spanning_links(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
@@ -224,13 +237,7 @@ def _spanning_links(sets: DataFrame, similarity: Similarity, keep: Keep) -> Data
     Members that link with their pivot are *settled*: they are connected already, and need not be
     compared with one another.
     """
-    pivots = sets.selectExpr("node AS pivot", "size AS pivot_size", "tokens AS pivot_tokens")
-    overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("long")
-    neighbours = keep(
-        _neighbours(sets, similarity, keep).join(pivots, "pivot")
-        .withColumn("settled", similarity.links(overlap, F.col("size"), F.col("pivot_size")))
-        .drop("pivot_size", "pivot_tokens")
-    )
+    neighbours = keep(_neighbours(sets, similarity, keep))
     stars = neighbours.where("settled").selectExpr("node", "pivot AS other")
     forests = _tiles(neighbours, similarity, keep).applyInArrow(
         lambda tile: _tile_forest(similarity, tile), stars.schema
@@ -245,39 +252,37 @@ def _tiles(neighbours: DataFrame, similarity: Similarity, keep: Keep) -> Grouped
         weight = F.sum(F.when(among, F.size("tokens") + _TOKENS_PER_SET).otherwise(0))
         return F.ceil(weight / similarity.tile_tokens).cast("int")
 
-    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
     layouts = neighbours.groupBy("pivot").agg(
-        n_parts(~settled).alias("n_open"),
-        n_parts(settled).alias("n_settled"),
+        n_parts(~F.col("settled")).alias("n_open"),
+        n_parts(F.col("settled")).alias("n_settled"),
         F.min("size").alias("least_size"),
     )
-    at_best = F.size("tokens").cast("long")
-    hopeful = neighbours.join(keep(layouts.where(n_open > 0)), "pivot").where(
-        similarity.links(at_best, F.col("size"), F.col("least_size"))
-    )
-    mixed = F.hash("node")
-    part = F.when(settled, n_open + F.pmod(mixed, n_settled)).otherwise(F.pmod(mixed, n_open))
-    return tiled(hopeful, ["pivot"], part, n_open + n_settled, n_open)
+    hopeful = similarity.links(F.col("n_shared"), F.col("size"), F.col("least_size"))
+    unsettled = neighbours.join(keep(layouts.where("n_open > 0")), "pivot")
+    return tiled(unsettled.where(hopeful), ["pivot"])
 
 
 def _verified(similarity: Similarity, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers and similarity of each linked pair, from a product of incidence matrices."""
     left, right, pairs = sides(tile)
     sets = tile["tokens"].combine_chunks()
-    owners = np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy())
+    lengths = sets.value_lengths().to_numpy()
+    owners = np.repeat(np.arange(len(sets)), lengths)
     tokens = sets.flatten().to_numpy()
     order = np.argsort(tokens)
     owners, tokens = owners[order], tokens[order]
     columns = np.cumsum(np.r_[0, tokens[1:] != tokens[:-1]])
 
     overlap = np.zeros(pairs.shape, np.int64)
-    for first in range(0, columns[-1] + 1, _COLUMNS_PER_PRODUCT):
+    for first in range(0, columns[-1] + 1 if len(tokens) else 0, _COLUMNS_PER_PRODUCT):
         held = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
         incidence = np.zeros((len(sets), columns[held][-1] - first + 1), np.float32)
         incidence[owners[held], columns[held] - first] = 1
         overlap += (incidence[left] @ incidence[right].T).astype(np.int64)
 
-    sizes = tile["size"].to_numpy()
+    # Two sets differ in just the tokens in which one of them, but not both, differs from the pivot.
+    sizes, surplus = tile["size"].to_numpy(), tile["n_shared"].to_numpy() - lengths
+    overlap += (surplus[left, None] + surplus[right]) // 2
     pairs &= similarity.links(overlap, sizes[left, None], sizes[right])
     at_left, at_right = np.nonzero(pairs)
     left, right, overlap = left[at_left], right[at_right], overlap[at_left, at_right]

@@ -10,27 +10,25 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 
-def tiled(
-    rows: DataFrame,
-    keys: Sequence[str],
-    part: Column,
-    n_parts: Column,
-    n_open: Column | None = None,
-) -> GroupedData:
-    """``rows`` grouped by tile. ``part`` counts from 0 within the group that ``keys`` name.
+def tiled(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``rows`` grouped by tile, within the groups that ``keys`` name.
 
-    If ``n_open`` is given, parts from that number on need not meet one another.
+    Rows that are ``settled`` need not meet one another. They are dealt by their ``node`` into the
+    group's ``n_settled`` parts, and the others into its ``n_open`` parts.
     """
-    n_partners = n_parts if n_open is None else F.when(part < n_open, n_parts).otherwise(n_open)
-    partners = F.explode(F.sequence(F.lit(0), n_partners - 1))
-    dealt = rows.withColumn("part", part).withColumn("partner", partners)
-    tile = {"low_part": F.least("part", "partner"), "high_part": F.greatest("part", "partner")}
+    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    mixed = F.hash("node")
+    part = F.when(settled, n_open + F.pmod(mixed, n_settled)).otherwise(F.pmod(mixed, n_open))
+    partners = F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1)
+    dealt = rows.where(n_open > 0).withColumn("part", part).withColumn("with", F.explode(partners))
+    tile = {"low_part": F.least("part", "with"), "high_part": F.greatest("part", "with")}
+    narrow = dealt.withColumns(tile).drop("with", "settled", "n_open", "n_settled")
     # Left to itself, Spark would reuse an earlier shuffle by ``keys`` and keep a group in one task.
-    return dealt.withColumns(tile).drop("partner").repartition(*keys, *tile).groupBy(*keys, *tile)
+    return narrow.repartition(*keys, *tile).groupBy(*keys, *tile)
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

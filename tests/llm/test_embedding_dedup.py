@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from tallyhouse.llm import embedding_dedup
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.sources.tables import control_frame
 from tests.llm.support import bag, least_reachable
@@ -24,13 +25,15 @@ def clustered(length):
     """Clusters whose inner cosines straddle the threshold; one holds a third of all rows."""
     rng = np.random.default_rng(length)
     centres = rng.standard_normal((40, length))[np.r_[[0] * 200, rng.integers(40, size=400)]]
-    vectors = (centres + 0.15 * rng.standard_normal(centres.shape)) * rng.uniform(0.1, 9, (600, 1))
+    noise = rng.choice([0.03, 0.09, 0.15], (600, 1)) * rng.standard_normal(centres.shape)
+    vectors = (centres + noise) * rng.uniform(0.1, 9, (600, 1))
     vectors[::10] = vectors[0]
     return [(at, vector.tolist(), at % 7 // 6) for at, vector in enumerate(vectors)]
 
 
 @pytest.mark.parametrize(
-    ("length", "min_cosine", "tile_rows"), [(64, 0.98, 1024), (64, 0.98, 40), (13, 0.97, 40), (2, 0.9999, 8)]
+    ("length", "min_cosine", "tile_rows"),
+    [(64, 0.98, 1024), (64, 0.98, 40), (13, 0.97, 40), (2, 0.9999, 8)],
 )
 def test_matches_brute_force(spark, length, min_cosine, tile_rows):
     rows = clustered(length)
@@ -40,6 +43,16 @@ def test_matches_brute_force(spark, length, min_cosine, tile_rows):
     assert bag(found.collect()) == bag(expected)
 
 
+def test_a_tight_cluster_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(embedding_dedup, "_join_tile", refuse)
+    vectors = 1 + 0.03 * np.random.default_rng(1).standard_normal((3000, 64))
+    table = control_frame(spark, [(at, row, 0) for at, row in enumerate(vectors.tolist())], SCHEMA)
+    assert {row[1:3] for row in near_duplicate_vectors(table).collect()} == {(2999, 0)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)] + [
