@@ -12,6 +12,7 @@ the markup overrules it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tallyhouse.llm.html_lines import Role, text_lines
 from tallyhouse.llm.ordering import with_next
 from tallyhouse.llm.storage import Keep, scratch, store
 from tallyhouse.llm.tasks import map_columns
+from tallyhouse.operators.joins import broadcast_if_small
 
 
 def main_texts(
@@ -64,7 +66,7 @@ def main_texts(
         deletions = store(verdicts.where(F.array_contains("deleted", True)).distinct())
 
     staying = F.filter("lines", lambda _, i: ~F.coalesce(F.get("deleted", i), F.lit(False)))
-    texts = parsed.join(deletions, "page", "left").select(
+    texts = parsed.join(broadcast_if_small(deletions), "page", "left").select(
         F.col("id").alias(id_column),
         F.col("url").alias(url_column),
         F.array_join(staying["text"], " ").alias("text"),
@@ -76,7 +78,7 @@ def _parse(htmls: pa.Array, trust_markup: bool) -> tuple[list, list]:
     """For each page the hashes of all its lines, and the lines that may belong to the article."""
     hashes, candidates = [], []
     for html in htmls.to_pylist():
-        lines = [(line, role if trust_markup else Role.UNMARKED) for line, role in text_lines(html)]
+        lines = _units(text_lines(html), trust_markup)
         hashes.append([xxh3_64_intdigest(line.encode()) >> 1 for line, _ in lines])
         candidates.append([
             (at, role == Role.UNMARKED, line)
@@ -86,6 +88,16 @@ def _parse(htmls: pa.Array, trust_markup: bool) -> tuple[list, list]:
     return hashes, candidates
 
 
+def _units(lines: list[tuple[str, Role]], trust_markup: bool) -> list[tuple[str, Role]]:
+    """The lines to align. A run of lines that the markup protects is aligned as one."""
+    if not trust_markup:
+        return [(line, Role.UNMARKED) for line, _ in lines]
+    units = []
+    for role, run in groupby(lines, key=lambda entry: entry[1]):
+        units += [(" ".join(line for line, _ in run), role)] if role == Role.ARTICLE else run
+    return units
+
+
 def _neighbours(outlines: DataFrame, keep: Keep) -> DataFrame:
     """For each place, the line hashes at the paths before and after it, the nearer one first."""
     places = keep(outlines.groupBy("place").agg(F.min("hashes").alias("hashes")))
