@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-RANGES_PER_PARTITION = 8
+RANGES_PER_PARTITION = 128
+MOST_RANGES = 2**18
+FEWEST_ROWS_PER_RANGE = 16
 
 
 def with_next(rows: DataFrame, key: str) -> DataFrame:
@@ -39,9 +41,10 @@ def with_next(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _cuts(keys: DataFrame) -> list:
-    """The least key and a few more for each shuffle partition, in order, as JSON values."""
+    """The least key and, on average, at most ``MOST_RANGES`` others, in order, as JSON values."""
     n_partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chosen = keys.orderBy(F.xxhash64("key")).limit(RANGES_PER_PARTITION * n_partitions)
-    cuts = chosen.union(keys.orderBy("key").limit(1))
-    ordered = cuts.select(F.to_json(F.sort_array(F.collect_set("key"))))
-    return json.loads(ordered.first()[0])
+    n_ranges = min(RANGES_PER_PARTITION * n_partitions, MOST_RANGES)
+    one_in = max(keys.count() // n_ranges, FEWEST_ROWS_PER_RANGE)
+    chosen = F.collect_set(F.when(F.xxhash64("key") % one_in == 0, F.col("key")))
+    cuts = F.array_compact(F.array_union(chosen, F.array(F.min("key"))))
+    return json.loads(keys.select(F.to_json(F.sort_array(cuts))).first()[0])
