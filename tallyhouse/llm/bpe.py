@@ -18,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -28,6 +28,7 @@ from tallyhouse.llm.tasks import Memo, list_array, map_columns, per_worker
 from tallyhouse.llm.vocabulary import read_definition, text_encoder
 
 _REMEMBERED_PAIRS = 300_000
+_DECODED = "token_ids array<int>, decoded string"
 _UNSUPPORTED_OPTIONS = (
     "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 )
@@ -42,16 +43,9 @@ def encode(
     No special tokens are added; those that a text spells out get their ids. A null or empty text
     has no tokens. Each row stands alone, so ids may be null or repeated. Other columns are ignored.
     """
-    definition = read_definition(tokenizer_path)
-    _require_plain_bpe(json.loads(definition))
-    encoder = per_worker(docs.sparkSession, _text_encoder, definition)
-
-    def encoded(texts: pa.Array) -> list[pa.Array]:
-        packed = map(encoder(), texts.to_pylist())
-        return [list_array([np.frombuffer(ids, "<i4") for ids in packed])]
-
+    encoder = _shared_encoder(docs.sparkSession, tokenizer_path)
     texts = docs.select(id_column, text_or_empty(text_column).cast("binary").alias("utf8"))
-    return map_columns(texts, ["utf8"], encoded, "token_ids array<int>")
+    return map_columns(texts, ["utf8"], lambda utf8: [encoder(utf8)], "token_ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id") -> DataFrame:
@@ -62,10 +56,22 @@ def decode(encoded: DataFrame, tokenizer_path: str, id_column: str = "doc_id") -
     """
     decoder = per_worker(encoded.sparkSession, _list_decoder, read_definition(tokenizer_path))
     lists = encoded.select(id_column, F.col("token_ids").cast("array<int>"))
-    return map_columns(
-        lists, ["token_ids"], lambda ids: (ids, decoder()(ids)),
-        "token_ids array<int>, decoded string",
-    )
+    return map_columns(lists, ["token_ids"], lambda ids: (ids, decoder()(ids)), _DECODED)
+
+
+def round_trip(
+    docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """:func:`decode` of :func:`encode`, with one Python worker for each task instead of two."""
+    encoder = _shared_encoder(docs.sparkSession, tokenizer_path)
+    decoder = per_worker(docs.sparkSession, _list_decoder, read_definition(tokenizer_path))
+
+    def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        ids = encoder(texts)
+        return ids, decoder()(ids)
+
+    texts = docs.select(id_column, text_or_empty(text_column).cast("binary").alias("utf8"))
+    return map_columns(texts, ["utf8"], there_and_back, _DECODED)
 
 
 class WordEncoder:
@@ -130,6 +136,15 @@ class WordEncoder:
         return ids[::-1]
 
 
+def _shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], pa.Array]:
+    definition = read_definition(tokenizer_path)
+    _require_plain_bpe(json.loads(definition))
+    encoder = per_worker(spark, _text_encoder, definition)
+    return lambda texts: list_array(
+        [np.frombuffer(ids, "<i4") for ids in map(encoder(), texts.to_pylist())]
+    )
+
+
 def _require_plain_bpe(definition: dict) -> None:
     model = definition["model"]
     flags = (*_UNSUPPORTED_FLAGS, "normalized") if definition["normalizer"] else _UNSUPPORTED_FLAGS

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.bpe import decode, encode
+from tallyhouse.llm.bpe import round_trip
 from tallyhouse.llm.embedding_dedup import near_duplicate_vectors
 from tallyhouse.llm.jaccard_join import Similarity, duplicate_groups
 from tallyhouse.llm.line_dedup import remove_repeated_lines
@@ -56,8 +56,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and return digests of its ids and of the decoded text."""
-    path = tokenizer_file(TOKENIZER)
-    return decode(encode(read_corpus(spark, data_dir, DOCUMENTS), path), path).select(
+    return round_trip(read_corpus(spark, data_dir, DOCUMENTS), tokenizer_file(TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),

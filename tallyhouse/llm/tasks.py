@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import TypeVar
 
@@ -12,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 BATCH_BYTES = 2 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
 
@@ -23,7 +25,12 @@ def map_columns(
 
     ``compute`` takes one Arrow array for each input, of about ``BATCH_BYTES`` in all, and returns
     one sequence of values for each output. Other columns pass through.
+
+    Spark's own batches take several times their size outside the heap. The result is lazy, so the
+    session is left with a smaller limit for them, unless it has set one itself.
     """
+    settings = df.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(BATCH_BYTES)))
     added = StructType.fromDDL(outputs)
     passed = [field for field in df.schema if field.name not in (*inputs, *added.names)]
     names, types = [field.name for field in passed], to_arrow_schema(added).types
@@ -62,6 +69,7 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
     def get() -> Built:
         held = slot.value
         if "built" not in held:
+            gc.collect()  # what the worker built for earlier jobs may still be held by cycles
             held["built"] = build(*held["arguments"])
         return held["built"]
 
