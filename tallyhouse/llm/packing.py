@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.columns import text_or_empty
@@ -98,17 +97,18 @@ def best_fit(
         .withColumn("stream", F.spark_partition_id())
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only the lengths enter Python. A place depends on the rows before it, so Spark must not move
+    # this step or drop the sort.
+    @F.arrow_udf("bin long, offset long")
+    def place(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bins = OpenBins(capacity, open_bins)
-        for batch in batches:
-            places = [bins.place(length) for length in batch["piece"].field("length").to_pylist()]
-            numbers, offsets = (pa.array(column, pa.int64()) for column in zip(*places))
-            yield batch.append_column("bin", numbers).append_column("offset", offsets)
-
-    schema = StructType([*arriving.schema, *StructType.fromDDL("bin long, offset long")])
-    sequence_id = F.col("bin") * n_streams + F.col("stream")
-    placed = arriving.mapInArrow(place, schema)
-    return placed.select("piece.*", sequence_id.alias("sequence_id"), "offset")
+        for lengths in batches:
+            places = list(map(bins.place, lengths.to_pylist()))
+            yield pa.array(places, pa.struct({"bin": pa.int64(), "offset": pa.int64()}))
+
+    placed = arriving.withColumn("place", place.asNondeterministic()("piece.length"))
+    sequence_id = F.col("place.bin") * n_streams + F.col("stream")
+    return placed.select("piece.*", sequence_id.alias("sequence_id"), "place.offset")
 
 
 def sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:

@@ -32,7 +32,7 @@ STEM_LENGTHS = range(3, 9)
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_END = "$"
-_REMEMBERED_CHUNKS = 1_000_000
+_REMEMBERED_CHUNKS = 500_000
 _VERDICT = "score double, passages array<struct<start: long, end: long, e_value: double>>"
 
 
