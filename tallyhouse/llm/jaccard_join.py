@@ -32,6 +32,9 @@ from tallyhouse.llm.tiles import sides, tiled
 from tallyhouse.operators.joins import broadcast_if_small
 
 _TOKENS_PER_SET = 256
+# Even a neighbourhood that would fit one tile is shared among tasks: in parts of this many sets,
+# until there are this many parts.
+_SPREAD = 32
 _COLUMNS_PER_PRODUCT = 4096
 
 
@@ -250,7 +253,8 @@ def _tiles(neighbours: DataFrame, similarity: Similarity, keep: Keep) -> Grouped
 
     def n_parts(among: Column) -> Column:
         weight = F.sum(F.when(among, F.size("tokens") + _TOKENS_PER_SET).otherwise(0))
-        return F.ceil(weight / similarity.tile_tokens).cast("int")
+        spread = F.least(F.count_if(among) / _SPREAD, F.lit(_SPREAD))
+        return F.ceil(F.greatest(weight / similarity.tile_tokens, spread)).cast("int")
 
     layouts = neighbours.groupBy("pivot").agg(
         n_parts(~F.col("settled")).alias("n_open"),
