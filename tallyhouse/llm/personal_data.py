@@ -60,9 +60,11 @@ RECOGNISERS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 KINDS = tuple(RECOGNISERS)
 
 # What may be an identifier: digits in groups, or a token with a digit or an at sign.
+_TOKEN = r"[\p{L}\p{N}_.%+@-]*[\p{L}\p{N}]"
+_DIGIT_GROUPS = r"[+(]?[0-9](?:[ ().-]{0,2}[0-9])++"
 _CANDIDATE = (
-    r"(?<![\p{L}\p{N}_.%+@-])(?:[+(]?[0-9](?:[ ().-]{0,2}[0-9])++(?![\p{L}_@])"
-    r"|(?=[\p{L}_.%+-]*+[0-9@])[\p{L}\p{N}_.%+@-]*[\p{L}\p{N}])"
+    r"(?<![\p{L}\p{N}_.%+@-])"
+    rf"(?:{_DIGIT_GROUPS}(?:(?=[\p{{L}}_@]){_TOKEN})?|(?=[\p{{L}}_.%+-]*+[0-9@]){_TOKEN})"
 )
 
 

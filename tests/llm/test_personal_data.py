@@ -59,7 +59,7 @@ def test_base_spans_match_brute_force(spark):
     for row in found:
         assert [span[:3] for span in row.spans if span.base] == brute_force(texts[row.doc_id])
         for span in (span for span in row.spans if not span.base):
-            assert [other for other in row.spans if other.start < span.end > span.start < other.end] == [span]
+            assert sum(span.start < it.end and it.start < span.end for it in row.spans) == 1
 
 
 def test_the_sample_corpus(spark, medium_data):
@@ -87,18 +87,20 @@ def test_patterns_lead_to_unseen_identifiers_and_those_to_more_patterns(spark):
 
 def test_a_context_that_mostly_holds_other_things_is_not_trusted(spark):
     texts = [f"seen at 10.0.0.{at} then" for at in range(5)] + ["seen at 10.0.0.1 then"] * 200
-    assert learned(spark, texts + [f"seen at 2020-01-{day:02} then" for day in range(1, 29)]) == set()
+    texts += [f"seen at 2020-01-{day:02} then" for day in range(1, 29)]
+    assert learned(spark, texts) == set()
 
 
 def test_given_seeds_teach_a_new_kind(spark):
     keys = [f"k{at:02}x9041z" for at in range(10)]
-    seeds = control_frame(spark, [("secret", key.upper()) for key in keys[:8]], "kind string, value string")
+    known = [("secret", key.upper()) for key in keys[:8]]
+    seeds = control_frame(spark, known, "kind string, value string")
     found = learned(spark, [f'api key = "{key}"' for key in keys], seeds=seeds)
     assert found == {("secret", key) for key in keys}
 
 
 def test_redaction_of_odd_rows(spark):
-    runs = "1" * 200_000 + " " + "a" * 200_000 + " " + "1 " * 50_000 + "x" + "a." * 50_000
+    runs = "1" * 200_000 + " " + "a" * 200_000 + " " + "1 " * 200_000 + "1x" + "a." * 50_000
     cases = [
         (1, None, None), (2, "", ""), (3, "clean", "clean"), (4, runs, runs),
         (None, "😀 a@b.cd, 10.0.0.1", "😀 <EMAIL>, <IP>"),
