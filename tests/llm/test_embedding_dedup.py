@@ -16,7 +16,8 @@ SCHEMA = "vec_id long, embedding array<double>, label int"
 def brute_force(rows, min_cosine):
     vectors, labels = np.array([row[1] for row in rows]), np.array([row[2] for row in rows])
     norms = np.linalg.norm(vectors, axis=1)
-    close = (vectors @ vectors.T / np.outer(norms, norms) >= min_cosine) & (labels[:, None] == labels)
+    cosines = vectors @ vectors.T / np.outer(norms, norms)
+    close = (cosines >= min_cosine) & (labels[:, None] == labels)
     roots = least_reachable(range(len(rows)), np.argwhere(close).tolist())
     return [(at, int(close[at].sum()) - 1, root, at == root) for at, root in roots.items()]
 
@@ -37,7 +38,8 @@ def clustered(length):
 )
 def test_matches_brute_force(spark, length, min_cosine, tile_rows):
     rows = clustered(length)
-    found = near_duplicate_vectors(control_frame(spark, rows, SCHEMA), min_cosine, tile_rows=tile_rows)
+    table = control_frame(spark, rows, SCHEMA)
+    found = near_duplicate_vectors(table, min_cosine, tile_rows=tile_rows)
     expected = brute_force(rows, min_cosine)
     assert len({row[1] for row in expected}) > 5
     assert bag(found.collect()) == bag(expected)
@@ -57,7 +59,8 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)] + [
         (20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (None, [1.0, 2.0], 1),
-        (30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1), (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1),
+        (30, [1.0, 2.0], 1), (30, [1.0, 2.0], 1),
+        (31, [1e300, 2e300], 1), (32, [1e-300, 2e-300], 1),
         (40, [1.0, 2.0, 0.0], 1), (41, [1.0, 2.0], 2), (42, [-1.0, -2.0], 1),
     ]
     table = control_frame(spark, rows, SCHEMA).selectExpr("*", "1 AS n_links", "2 AS digest")

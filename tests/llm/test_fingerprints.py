@@ -60,18 +60,24 @@ def test_likeness_follows_the_share_that_an_edit_leaves(n):
 
 
 def test_fingerprints_of_odd_rows(spark):
+    def compared(*rows):
+        pairs = control_frame(spark, rows, "id long, a string, b string").selectExpr("*", "0 near")
+        prints = with_fingerprints(pairs, {"a": "fa", "b": "fb"})
+        found = with_likeness(prints, "fa", {"fb": "near"}).collect()
+        assert all(len(row.fa) < 700 for row in found)
+        return bag((row.id, round(row.near, 2)) for row in found)
+
     long = "x" * 500_000
-    rows = [(1, None, ""), (2, "a", None), (None, long, long), (3, long, long + "y"), (3, "ab", "ac")]
-    for given_rows, expected in ((rows, [(1, 1), (2, 0), (None, 1), (3, 0.98), (3, 0.5)]), ([], [])):
-        pairs = control_frame(spark, given_rows, "id long, a string, b string").selectExpr("*", "0 AS near")
-        found = with_likeness(with_fingerprints(pairs, {"a": "fa", "b": "fb"}), "fa", {"fb": "near"})
-        assert bag((row.id, round(row.near, 2)) for row in found.collect()) == bag(expected)
-        assert all(len(row.fa) < 700 for row in found.collect())
+    assert compared((1, None, ""), (2, "a", None)) == [(1, 1), (2, 0)]
+    assert compared((None, long, long)) == [(None, 1)]
+    assert compared((3, long, long + "y"), (3, "ab", "ac")) == [(3, 0.5), (3, 0.98)]
+    assert compared() == []
 
 
 def test_spans_and_extensions_of_text_pairs(spark):
     schema = "a string, b string, asked array<array<long>>"
-    starts = [("banana", "a😀nanas", [[2, 2], [0, 0], [9, 0], [-1, 0], [None, 0], None]), (None, "", None)]
+    places = [[2, 2], [0, 0], [9, 0], [-1, 0], [None, 0], None]
+    starts = [("banana", "a😀nanas", places), (None, "", None)]
     found = common_extensions(control_frame(spark, starts, schema), "a", "b", "asked")
     assert [row.extensions for row in found.collect()] == [[4, 0, 0, 0, 0, 0], []]
     spans = [("banana", "a😀nanas", [[2, 2, 4], [2, 4, 2], [2, 2, 5], [0, 0, 1], [0, 0, None]])]

@@ -10,7 +10,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm.jaccard_join import Similarity, drop_near_duplicates, duplicate_groups, similar_pairs
+from tallyhouse.llm.jaccard_join import (
+    Similarity,
+    drop_near_duplicates,
+    duplicate_groups,
+    similar_pairs,
+)
 from tallyhouse.llm.shingles import set_signatures, shingle_sets
 from tests.llm.support import bag, documents, least_reachable, random_words
 
@@ -34,7 +39,8 @@ def edited_corpus():
     """Families of edited copies, one with a third of all texts, and a passage that many share."""
     rng = random.Random(8)
     passage, texts = random_words(rng, 30), []
-    for length, n_copies in [(120, 150), (400, 20), *((rng.randrange(1, 90), 7) for _ in range(40))]:
+    small_families = [(rng.randrange(1, 90), 7) for _ in range(40)]
+    for length, n_copies in [(120, 150), (400, 20), *small_families]:
         family = [random_words(rng, length) + passage * (length % 3 == 1)]
         for _ in range(n_copies):
             words = list(rng.choice(family))
@@ -47,7 +53,9 @@ def edited_corpus():
     return texts
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(5, 80, 8000), Similarity(1, 50)])
+@pytest.mark.parametrize(
+    "similarity", [Similarity(4, 85), Similarity(5, 80, 8000), Similarity(1, 50)]
+)
 def test_groups_match_brute_force(spark, similarity):
     texts = edited_corpus()
     sets, links = brute_force(texts, similarity)
@@ -65,12 +73,14 @@ def test_pairs_match_brute_force(spark):
 def test_odd_rows(spark):
     long = " ".join(map(str, range(100_000)))
     rows = [
-        (1, None), (2, ""), (3, " \n"), (4, " \n"), (None, "a b"), (5, "A\tb "), (6, "a b"), (6, "a b"),
+        (1, None), (2, ""), (3, " \n"), (4, " \n"), (None, "a b"),
+        (5, "A\tb "), (6, "a b"), (6, "a b"),
         (7, "É"), (8, "é"), (8, "a b"), (9, long), (9, long), (10, long + " more"),
     ]
     docs = documents(spark, rows)
     assert bag(duplicate_groups(docs).collect()) == bag([
-        (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (None, 1, None), (5, 1, 5), (6, 1, 5), (6, 1, 5),
+        (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 0, 4), (None, 1, None),
+        (5, 1, 5), (6, 1, 5), (6, 1, 5),
         (7, 1, 7), (8, 1, 8), (8, 1, 5), (9, 99_996, 9), (9, 99_996, 9), (10, 99_997, 9),
     ])
     kept = drop_near_duplicates(docs)
@@ -82,7 +92,10 @@ def test_empty_table(spark):
     assert duplicate_groups(documents(spark, [])).collect() == []
 
 
-@given(st.lists(st.none() | st.text("aAbÉ \t\n\x0b\x0c\r\x1c\xa0", max_size=20), min_size=1), st.integers(1, 5))
+@given(
+    st.lists(st.none() | st.text("aAbÉ \t\n\x0b\x0c\r\x1c\xa0", max_size=20), min_size=1),
+    st.integers(1, 5),
+)
 def test_hashed_sets_overlap_as_the_shingles_do(texts, n_words):
     hashed = shingle_sets(pa.array(texts, pa.string()), n_words)
     for (a, a_text), (b, b_text) in itertools.product(zip(hashed, texts), repeat=2):
@@ -97,12 +110,15 @@ def test_sets_at_the_threshold_share_a_signature(seed, n_common, percent):
     tokens = rng.integers(-(2**63), 2**63, n_all)
     frequencies = np.sort(rng.choice([2, 100, 5000], n_all, p=rng.dirichlet([0.3] * 3)))
     # The tokens that differ come early in the order, where they do most harm.
-    differing = rng.permutation(min(n_all, (n_all - n_common) * rng.integers(1, 4)))[: n_all - n_common]
+    n_differing = n_all - n_common
+    differing = rng.permutation(min(n_all, n_differing * rng.integers(1, 4)))[:n_differing]
     first, second = (
         np.delete(np.arange(n_all), lacking)
         for lacking in np.split(differing, [rng.integers(len(differing) + 1)])
     )
-    found = [set_signatures(percent, len(at), tokens[at], frequencies[at]) for at in (first, second)]
+    found = [
+        set_signatures(percent, len(at), tokens[at], frequencies[at]) for at in (first, second)
+    ]
     assert np.intersect1d(*found).size
 
 

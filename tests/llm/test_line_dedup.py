@@ -23,7 +23,8 @@ def brute_force(rows, size):
 
 
 def deduplicated(docs, **options):
-    return bag(remove_repeated_lines(docs, **options).select("doc_id", "text", "n_lines_removed").collect())
+    result = remove_repeated_lines(docs, **options)
+    return bag(result.select("doc_id", "text", "n_lines_removed").collect())
 
 
 @pytest.mark.parametrize("size", [1, 3])

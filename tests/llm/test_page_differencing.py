@@ -18,7 +18,8 @@ from tests.llm.support import bag
 
 def extracted(spark, rows, **options):
     pages = control_frame(spark, rows, "page_id long, url string, html string")
-    found = main_texts(pages.selectExpr("*", "1 AS text", "2 AS lines", "3 AS page"), **options).collect()
+    clashing = pages.selectExpr("*", "1 AS text", "2 AS lines", "3 AS page")
+    found = main_texts(clashing, **options).collect()
     assert all(row.n_chars == len(row.text) for row in found)
     return bag((row.page_id, row.text) for row in found)
 
@@ -51,7 +52,7 @@ def test_a_host_with_many_pages(spark):
 
 
 def test_markup_overrules_differencing_only_if_trusted(spark):
-    page = "<div class=ad>Buy {0}</div><article><p>Quote</p><p>Own {0}</p><div>Print</div></article>"
+    page = "<div class=ad>Buy {0}</div><article><p>Quote<p>Own {0}</p><div>Print</div></article>"
     rows = [(at, f"http://a.test/{at}", page.format(at)) for at in (1, 2)]
     assert extracted(spark, rows) == [(1, "Quote Own 1"), (2, "Quote Own 2")]
     assert extracted(spark, rows, trust_markup=False) == [(1, "Buy 1 Own 1"), (2, "Buy 2 Own 2")]
@@ -60,11 +61,13 @@ def test_markup_overrules_differencing_only_if_trusted(spark):
 def test_odd_rows(spark):
     long = "<p>word</p>" * 50000
     rows = [
-        (1, "http://a.test/", None), (2, "http://a.test/", ""), (None, None, "<p>x"), (3, "junk", "<p>x"),
+        (1, "http://a.test/", None), (2, "http://a.test/", ""),
+        (None, None, "<p>x"), (3, "junk", "<p>x"),
         (4, "http://b.test/", "<p>😀"), (4, "http://b.test/", "<p>😀"), (5, "http://c.test/", long),
     ]
     assert extracted(spark, rows) == bag([
-        (1, ""), (2, ""), (None, "x"), (3, "x"), (4, "😀"), (4, "😀"), (5, " ".join(["word"] * 50000)),
+        (1, ""), (2, ""), (None, "x"), (3, "x"), (4, "😀"), (4, "😀"),
+        (5, " ".join(["word"] * 50000)),
     ])
     assert extracted(spark, []) == []
 
@@ -92,7 +95,7 @@ def test_the_sample_pages_give_their_articles(spark, medium_data):
         ("<ul><li class=ad>a<li>b</ul><svg/><p>c", "b c"),
         ("<div class=content-sidebar-wrap><main>x</main><div>y</div></div>", "x"),
         ("<p>x<script>never closed", "x"),
-        pytest.param("<div>" * 100000 + "deep" + "</b>" * 100000 + "<a " * 100000, "deep", id="deep"),
+        pytest.param("<div>" * 10**5 + "deep" + "</b>" * 10**5 + "<a " * 10**5, "deep", id="deep"),
         pytest.param("&#" + "9" * 5000 + ";", "\ufffd", id="huge reference"),
     ],
 )
@@ -106,7 +109,8 @@ def test_the_common_subsequence_is_a_longest_one(own, other):
     def longest(i, j):
         if i == len(own) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), (own[i] == other[j]) + longest(i + 1, j + 1))
+        paired = (own[i] == other[j]) + longest(i + 1, j + 1)
+        return max(longest(i + 1, j), longest(i, j + 1), paired)
 
     places, rest = common_subsequence(own, other), iter(other)
     assert places == sorted(set(places)) and len(places) == longest(0, 0)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from tallyhouse.llm.storage import store
@@ -40,11 +41,14 @@ def test_stages(spark, folder, texts):
     write_corpus(spark, folder, [*texts.items(), (2, texts[2]), (None, "no id")], toxic)
     docs, expected = read_corpus(spark, folder, DOCUMENTS), {**texts, None: "no id"}
     effects = [
-        (range(0, 300, 20), {}), ([301], {302: "own line"}), ([303], {}), ([], {304: "write to <EMAIL>"}),
+        (range(0, 300, 20), {}),
+        ([301], {302: "own line"}),
+        ([303], {}),
+        ([], {304: "write to <EMAIL>"}),
     ]
     for (_, stage), (gone, changed) in zip(corpus_pipeline.STAGES, effects):
         before, docs = docs, store(stage(spark, docs, folder))
-        expected = {doc_id: text for doc_id, text in expected.items() if doc_id not in gone} | changed
+        expected = {at: text for at, text in expected.items() if at not in gone} | changed
         assert docs.dtypes == before.dtypes
         assert {row.doc_id: row.text for row in docs.collect()} == expected
     assert docs.count() == len(expected)
@@ -54,6 +58,20 @@ def test_stages(spark, folder, texts):
     assert bag(pieces.select("doc_id").collect()) == bag((doc_id,) for doc_id in expected)
 
 
+def test_tasks_that_fail_once_change_nothing(spark, folder, texts):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    write_corpus(spark, folder, texts.items(), [])
+    docs = read_corpus(spark, folder, DOCUMENTS).coalesce(2)
+    shaky = docs.mapInArrow(die_once, docs.schema)
+    for stage in (corpus_pipeline.without_near_duplicates, corpus_pipeline.packed):
+        found, expected = (stage(spark, given, folder).collect() for given in (shaky, docs))
+        assert bag(found) == bag(expected)
+
+
 def test_empty_tables(spark, folder):
     write_corpus(spark, folder, [], [])
     assert corpus_pipeline.run(spark, folder).collect() == []

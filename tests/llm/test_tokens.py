@@ -28,7 +28,8 @@ VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 def odd_texts():
     rng = random.Random(4)
     pieces = [
-        "the", "The", "É", "e\u0301", "ß", "ÿ", "İ", "ΑΣ", "'s", "'LL", "'", "12", "½", ".", ",", "!?",
+        "the", "The", "É", "e\u0301", "ß", "ÿ", "İ", "ΑΣ",
+        "'s", "'LL", "'", "12", "½", ".", ",", "!?",
         " ", " ", "  ", "\n", "\t", "\x0b", "\x1c", "\x85", "\xa0", "\u2003", "\u200b", "\x00",
         "😀", "漢字", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>",
     ]
@@ -80,8 +81,10 @@ def test_digests_and_pieces_of_the_sample_corpus(spark, small_data):
     for row in read_corpus(spark, small_data, DOCUMENTS).collect():
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        digests.append((row.doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
-        for piece, part in enumerate(np.split(np.array([*ids, 1], "<u4"), range(4096, len(ids) + 1, 4096))):
+        hashed = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        digests.append((row.doc_id, len(ids), *hashed))
+        ended = np.array([*ids, 1], "<u4")
+        for piece, part in enumerate(np.split(ended, range(4096, len(ended), 4096))):
             pieces.append((row.doc_id, piece, 4096 * piece, len(part), zlib.crc32(part.tobytes())))
     assert bag(queries.token_digests(spark, small_data).collect()) == bag(digests)
     placed = queries.packed_pieces(spark, small_data).collect()
@@ -123,7 +126,8 @@ def test_repeated_rows_and_empty_tables_are_packed(spark):
 
 
 def test_several_streams_waste_little_and_repeat_exactly(spark):
-    pieces = spark.range(30000).selectExpr("id", "1 + pmod(hash(id), 1 + pmod(hash(-id), 999)) AS length")
+    mostly_short = "1 + pmod(hash(id), 1 + pmod(hash(-id), 999)) AS length"
+    pieces = spark.range(30000).selectExpr("id", mostly_short)
     placed = best_fit(pieces, 1000, n_streams=3).collect()
     assert count_gapless(placed, 1000) < 1.003 * sum(row.length for row in placed) / 1000
     assert bag(best_fit(pieces, 1000, n_streams=3).collect()) == bag(placed)

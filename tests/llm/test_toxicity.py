@@ -41,12 +41,14 @@ def test_a_segment_surprises_less_in_a_longer_text():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rng, rows, labels = random.Random(10), [(None, "x"), (900, None)], [(None, 1), (900, 1), (1, None)]
+    rng = random.Random(10)
+    rows, labels = [(None, "x"), (900, None)], [(None, 1), (900, 1), (1, None)]
     for at in range(400):
         words = random_words(rng, 80, 300) + rng.sample(INSULTS, 2 if at % 20 == 0 else 0)
         rows += [(at, " ".join(rng.sample(words, len(words))))] * 2
         labels.append((at, int(at % 20 == 0)))
-    return train_toxicity(documents(spark, rows), control_frame(spark, labels * 2, "doc_id long, toxic int"))
+    marked = control_frame(spark, labels * 2, "doc_id long, toxic int")
+    return train_toxicity(documents(spark, rows), marked)
 
 
 def test_every_passage_is_found_wherever_it_lies(spark, model):
@@ -59,7 +61,7 @@ def test_every_passage_is_found_wherever_it_lies(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, "?!"), (None, "w1 w2"), (4, "a grumblepot"), (4, "a grumblepot")]
+    rows = [(1, None), (2, ""), (3, "?!"), (None, "w1 w2")] + [(4, "a grumblepot")] * 2
     docs = documents(spark, rows)
     scores = [row.score for row in score_toxicity(docs, model).collect()]
     assert [score >= 0.5 for score in scores] == [False] * 4 + [True] * 2

@@ -54,7 +54,8 @@ def test_distrust_flows_against_links_and_trust_along_them(spark):
     rules = [("allow", "good.test", "/"), ("block", "bad.test", "/")]
     rules += [("allow", "tie.test", "/"), ("block", "tie.test", "/")]
     crawl = pages(spark, [(1, f"http://{host}/", html) for host, html in sites.items()])
-    found = {row.host: row for row in judge_urls(crawl, rule_table(spark, rules), ["casino"]).collect()}
+    judged = judge_urls(crawl, rule_table(spark, rules), ["casino"])
+    found = {row.host: row for row in judged.collect()}
     blocked = {host for host, row in found.items() if row.verdict == "block"}
     assert blocked == {"bad.test", "farm.test", "feeder.test", "tie.test"}
     assert found["cited.test"].trust == 0.85 and found["cited.test"].distrust == 0.425
@@ -80,7 +81,8 @@ def test_only_real_anchors_to_other_hosts_are_links(spark):
         "<!-- <a href='http://c.test'> --><script>'<a href=http://d.test>'</script>"
         "<a data-href='http://e.test'></a><link href='http://f.test'>" + "<a " * 50_000
     )
-    assert bag(host_links(pages(spark, [(1, "http://a.test/", html)])).collect()) == [("a.test", "b.test")]
+    links = host_links(pages(spark, [(1, "http://a.test/", html)]))
+    assert bag(links.collect()) == [("a.test", "b.test")]
 
 
 def test_empty_tables(spark):
