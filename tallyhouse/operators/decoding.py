@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.codes import is_lost, label, labels, recover
-from tallyhouse.functions.periods import SOURCE_PATH, path_number
+from tallyhouse.functions.periods import SOURCE_PATH, has_period, path_number
 from tallyhouse.functions.shapes import (
     any_bit,
     any_of,
@@ -43,7 +43,7 @@ def lacks_period(spec: Spec = HOUSEHOLD) -> Column:
 
 def dated(raw: DataFrame, spec: Spec = HOUSEHOLD) -> DataFrame:
     """The rows whose path has a period, with the period columns added."""
-    return with_period(raw, spec).where(~lacks_period(spec))
+    return with_period(raw.where(has_period(spec)), spec)
 
 
 def with_labels(raw: DataFrame, targets: Iterable[str], spec: Spec = HOUSEHOLD) -> DataFrame:

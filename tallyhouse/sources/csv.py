@@ -113,7 +113,8 @@ def _layouts(spark: SparkSession, path: str, options: CsvOptions) -> list[Row]:
     """
     line, delimiter = F.col("line_text"), options.delimiter
     fields = split_fields(line, F.lit(delimiter), F.lit(delimiter_pattern(delimiter)))
-    open_quote = F.regexp_count(line, F.lit('"')) % 2 == 1 if options.multiline else F.lit(False)
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    open_quote = n_quotes % 2 == 1 if options.multiline else F.lit(False)
     files = numbered_lines(spark, path).where(~is_blank(line)).groupBy(SOURCE_PATH).agg(
         first_line(line, F.col("line_no")).alias("line_text"),
         F.max(F.struct(~open_quote, F.array_size(fields).alias("n")))["n"].alias("width"),
