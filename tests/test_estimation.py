@@ -250,3 +250,14 @@ class TestPositionMaps:
         assert found == dict.fromkeys(HOUSEHOLD.headers, (None, "not_found")) | {
             "A005": (1, "inferred"), "A002": (3, "given"), "UF": (4, "inferred")
         }
+
+    def test_a_close_call_stays_out_of_the_map(self, spark):
+        texts = {1: ["UF,A002", *["26,61"] * 30], 2: ["26,26,x,x,61"] * 30}
+        lines = frame(spark, LINES, [
+            {"delivery_id": delivery_id, "source_path": "a.csv", "line_no": at, "line_text": text}
+            for delivery_id, file in texts.items()
+            for at, text in enumerate(file)
+        ])
+        deliveries = [Delivery(1, 0, CsvOptions()), Delivery(2, 0, CsvOptions(header=False))]
+        state = propose_position_maps(lines, deliveries).where("field_name = 'UF'").first()
+        assert (state.status, json.loads(state.index_map)) == ("ambiguous", {"A002": 5})
