@@ -1,4 +1,7 @@
-"""Main texts, from markup and from differences between neighbouring pages."""
+"""Main texts, from markup and from differences between neighbouring pages.
+
+The pages here, the broken ones too, are made up for the tests.
+"""
 
 import html
 import re

@@ -26,6 +26,7 @@ VOCABULARIES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
 def odd_texts():
+    """Garbled texts, made up for the tests."""
     rng = random.Random(4)
     pieces = [
         "the", "The", "É", "e\u0301", "ß", "ÿ", "İ", "ΑΣ",

@@ -1,4 +1,4 @@
-"""Rules decide where they fit, and reputation decides elsewhere."""
+"""Rules decide where they fit, and reputation decides elsewhere. All hosts are made up."""
 
 import numpy as np
 import pytest
