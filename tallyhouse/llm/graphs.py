@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.storage import Keep
@@ -37,10 +37,11 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
-    """The arcs of a hub are spread by a salt, so the window sees at most ``SALTS`` rows."""
+    """A hub's arcs are spread by a salt, and its least neighbour is sent to each salt in use."""
     salted = arcs.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(SALTS)))
-    partial = salted.groupBy("node", "salt").agg(F.min("other").alias("least"))
-    least = partial.withColumn("least", F.min("least").over(Window.partitionBy("node")))
+    least = salted.groupBy("node").agg(
+        F.min("other").alias("least"), F.explode(F.collect_set("salt")).alias("salt")
+    )
     return salted.join(least, ["node", "salt"])
 
 
