@@ -16,7 +16,7 @@ from tallyhouse.llm.tasks import Memo
 
 Encode = Callable[[str], Sequence[int]]
 
-REMEMBERED_CHUNKS = 1_000_000
+REMEMBERED_CHUNKS = 690_000  # a few more, and the dictionary would double its table
 
 # The split pattern of word-end vocabularies: contractions, letters, single digits, punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
