@@ -140,9 +140,7 @@ def _shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Ar
     definition = read_definition(tokenizer_path)
     _require_plain_bpe(json.loads(definition))
     encoder = per_worker(spark, _text_encoder, definition)
-    return lambda texts: list_array(
-        [np.frombuffer(ids, "<i4") for ids in map(encoder(), texts.to_pylist())]
-    )
+    return lambda texts: list_array([np.frombuffer(ids, "<i4") for ids in encoder()(texts)])
 
 
 def _require_plain_bpe(definition: dict) -> None:
@@ -154,7 +152,7 @@ def _require_plain_bpe(definition: dict) -> None:
         raise ConfigurationError(f"not a plain BPE tokenizer: {', '.join(used) or model['type']}")
 
 
-def _text_encoder(definition_json: str) -> Callable[[bytes], bytes]:
+def _text_encoder(definition_json: str) -> Callable[[pa.Array], list[bytes]]:
     """The file's own normalizer and pre-tokenizer find the words that ``WordEncoder`` encodes."""
     definition, tokenizer = json.loads(definition_json), Tokenizer.from_str(definition_json)
     normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer

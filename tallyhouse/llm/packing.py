@@ -56,7 +56,7 @@ def token_pieces(
     end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
 
     def cut(texts: pa.Array) -> list[list]:
-        encoded = (ids + end for ids in map(encoder(), texts.to_pylist()))
+        encoded = (ids + end for ids in encoder()(texts))
         return [[[ids[at : at + step] for at in range(0, len(ids), step)] for ids in encoded]]
 
     texts = docs.select(id_column, text_or_empty(text_column).cast("binary").alias("utf8"))
@@ -160,7 +160,7 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
-def _text_encoder(definition: str) -> Callable[[bytes], bytes]:
+def _text_encoder(definition: str) -> Callable[[pa.Array], list[bytes]]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

@@ -41,6 +41,7 @@ def map_columns(
                 values = compute(*(part[name] for name in inputs))
                 arrays = [pa.array(column, kind) for column, kind in zip(values, types)]
                 yield pa.record_batch([*part.select(names).columns, *arrays], names + added.names)
+        _release_freed_memory()
 
     return df.mapInArrow(run, StructType([*passed, *added]))
 
@@ -53,6 +54,12 @@ def _small_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and allocators keep what was freed unless they are asked."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def list_array(rows: Sequence[np.ndarray]) -> pa.ListArray:
     """One or more NumPy arrays as an Arrow list column."""
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
@@ -62,7 +69,8 @@ def list_array(rows: Sequence[np.ndarray]) -> pa.ListArray:
 def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) -> Callable[[], Built]:
     """A getter for tasks that calls ``build(*arguments)`` once in each Python worker.
 
-    The arguments are broadcast, so they must be plain values of bounded size.
+    The arguments are broadcast, so they must be plain values of bounded size. The worker moves to
+    the system's allocator, because Arrow's own holds on to whole huge pages around lasting arrays.
     """
     slot = spark.sparkContext.broadcast({"arguments": arguments})
 
@@ -70,7 +78,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *arguments) ->
         held = slot.value
         if "built" not in held:
             gc.collect()  # what the worker built for earlier jobs may still be held by cycles
+            _release_freed_memory()
+            pa.set_memory_pool(pa.system_memory_pool())
             held["built"] = build(*held["arguments"])
+            _release_freed_memory()
         return held["built"]
 
     return get

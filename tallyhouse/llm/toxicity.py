@@ -12,6 +12,7 @@ probability. The law of chance and the curve are fitted on texts scored without
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from struct import pack
 
@@ -21,18 +22,18 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.chunks import ChunkMemo, split_at_white_space
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.segments import ChanceLaw, maximal_segments
 from tallyhouse.llm.shingles import shingle_sets
 from tallyhouse.llm.storage import scratch
-from tallyhouse.llm.tasks import Memo, map_columns, per_worker
+from tallyhouse.llm.tasks import map_columns, per_worker
 
 FOLDS = 4
 STEM_LENGTHS = range(3, 9)
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_END = "$"
-_REMEMBERED_CHUNKS = 500_000
 _VERDICT = "score double, passages array<struct<start: long, end: long, e_value: double>>"
 
 
@@ -113,11 +114,10 @@ def score_toxicity(
     as bad a clean text of this length would have by chance. A text without toxic words, such as a
     null or empty one, scores below 0.5. Each row stands alone, and other columns are ignored.
     """
-    lexicon = per_worker(docs.sparkSession, _Lexicon, model.features, model.weights[None])
+    scorer = per_worker(docs.sparkSession, _word_scorer, model.features, model.weights[None])
     chance, intercept, slope = model.chance, model.intercept, model.slope
 
-    def verdict(utf8: bytes) -> tuple[float, list]:
-        scores = lexicon().scores(utf8)
+    def verdict(utf8: bytes, scores: np.ndarray) -> tuple[float, list]:
         segments = maximal_segments(scores)
         evidence = _evidence(chance, [score for _, _, score in segments], len(scores))
         unlikely = [
@@ -129,8 +129,11 @@ def score_toxicity(
         passages = [(places[start][0], places[end - 1][1], e) for start, end, e in unlikely]
         return 1 / (1 + math.exp(-intercept - slope * evidence)), passages
 
+    def verdicts(texts: pa.Array) -> Iterable[tuple]:
+        return zip(*map(verdict, texts.to_pylist(), scorer()(texts, [0] * len(texts))))
+
     texts = docs.select(id_column, text_or_empty(text_column).cast("binary").alias("utf8"))
-    return map_columns(texts, ["utf8"], lambda utf8: zip(*map(verdict, utf8.to_pylist())), _VERDICT)
+    return map_columns(texts, ["utf8"], verdicts, _VERDICT)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
@@ -139,25 +142,28 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text_column: str = "text")
     return score_toxicity(whole, model, "row").where("score < 0.5").select("row.*")
 
 
-class _Lexicon:
-    """Turns a text into the scores of its words, under one of several rows of ``weights``."""
-
-    def __init__(self, features: list[str], weights: np.ndarray):
-        self.numbers = {feature: number for number, feature in enumerate(features)}
-        self.weights, self.find_words = weights, regex.compile(_WORD).findall
-        self.chunks = Memo(self._packed_numbers, _REMEMBERED_CHUNKS)
-
-    def scores(self, utf8: bytes, row: int = 0) -> np.ndarray:
-        packed = b"".join(map(self.chunks.__getitem__, utf8.split()))
-        return self.weights[row][np.frombuffer(packed, "<i4")]
+def _word_scorer(
+    features: list[str], weights: np.ndarray
+) -> Callable[[pa.Array, list[int]], list[np.ndarray]]:
+    """Turns texts into the scores of their words, each text under its own row of ``weights``."""
+    numbers = {feature: number for number, feature in enumerate(features)}
+    find_words = regex.compile(_WORD).findall
 
-    def _packed_numbers(self, chunk: bytes) -> bytes:
+    def packed_numbers(chunk: bytes) -> bytes:
         found = [
-            self.numbers.get(word + _WORD_END) or _longest_stem(self.numbers, word)
-            for word in map(str.lower, self.find_words(_text(chunk)))
+            numbers.get(word + _WORD_END) or _longest_stem(numbers, word)
+            for word in map(str.lower, find_words(_text(chunk)))
         ]
         return pack(f"<{len(found)}i", *found)
 
+    remembered = ChunkMemo(packed_numbers)
+
+    def scores(texts: pa.Array, rows: list[int]) -> list[np.ndarray]:
+        packed = remembered.translate(split_at_white_space(texts))
+        return [weights[row][np.frombuffer(found, "<i4")] for found, row in zip(packed, rows)]
+
+    return scores
+
 
 def _text(utf8: bytes) -> str:
     return utf8.decode(errors="replace")
@@ -221,10 +227,10 @@ def _weights(counts: np.ndarray, parents: np.ndarray, training: Training) -> np.
 
 
 def _scan_out_of_fold(examples: DataFrame, features: list[str], weights: np.ndarray) -> DataFrame:
-    lexicon = per_worker(examples.sparkSession, _Lexicon, features, weights)
+    scorer = per_worker(examples.sparkSession, _word_scorer, features, weights)
 
     def scan(texts: pa.Array, folds: pa.Array) -> tuple[list, list]:
-        scored = list(map(lexicon().scores, texts.cast(pa.binary()).to_pylist(), folds.to_pylist()))
+        scored = scorer()(texts, folds.to_pylist())
         segments = [[score for _, _, score in maximal_segments(scores)] for scores in scored]
         return list(map(len, scored)), segments
 

@@ -9,15 +9,15 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from struct import pack
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyhouse.errors import ConfigurationError
-from tallyhouse.llm.tasks import Memo
+from tallyhouse.llm.chunks import ChunkMemo, split_at_white_space
 
 Encode = Callable[[str], Sequence[int]]
 
-REMEMBERED_CHUNKS = 690_000  # a few more, and the dictionary would double its table
-
 # The split pattern of word-end vocabularies: contractions, letters, single digits, punctuation.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
@@ -29,12 +29,9 @@ _WORD_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_SPLITTERS = {
-    "words": lambda text: text.split(),
-    "leading_spaces": lambda text: re.split(rb"(?<=[!-~])(?= )", text),
-    "unknown": lambda text: [text],
-}
-_PLAIN_CHUNK = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+_PLAIN_WORD = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# One of those letters in UTF-8, and the marks that close its chunk.
+_CLOSING_MARKS = r"([A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])([.,;:!?]+\s)"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -52,29 +49,34 @@ def read_definition(path: str) -> str:
 
 def text_encoder(
     tokenizer: Tokenizer, encode_text: Encode, encode_word: Encode
-) -> Callable[[bytes], bytes]:
-    """An encoder from UTF-8 to little-endian 32-bit ids that remembers each distinct chunk.
+) -> Callable[[pa.Array], list[bytes]]:
+    """An encoder from UTF-8 texts to little-endian 32-bit ids that remembers each distinct chunk.
 
     A text is cut into chunks only where the tokenizer is known to cut it; for unknown kinds of
     tokenizer, nowhere. ``encode_text`` takes any chunk. ``encode_word`` takes one word as the
-    tokenizer's model sees it, and serves the usual chunk of Latin letters and closing marks.
+    tokenizer's model sees it, and serves the usual chunk of Latin letters.
     """
     kind = _kind(json.loads(tokenizer.to_str()))
     spelling = _spelling(tokenizer) if kind == "words" else None
 
     def packed(chunk: bytes) -> bytes:
         text = chunk.decode(errors="replace")
-        if spelling and (plain := _PLAIN_CHUNK.fullmatch(text)):
-            word, marks = plain.groups()
-            if marks:
-                return remembered[word.encode()] + remembered[marks.encode()]
-            ids = encode_word(word.translate(spelling))
-        else:
-            ids = encode_text(text)
+        plain = spelling and _PLAIN_WORD.fullmatch(text)
+        ids = encode_word(text.translate(spelling)) if plain else encode_text(text)
         return pack(f"<{len(ids)}I", *ids)
 
-    split, remembered = _SPLITTERS[kind], Memo(packed, REMEMBERED_CHUNKS)
-    return lambda text: b"".join(map(remembered.__getitem__, split(text)))
+    remembered = ChunkMemo(packed)
+    return lambda texts: remembered.translate(_chunks(texts, kind))
+
+
+def _chunks(texts: pa.Array, kind: str) -> pa.ListArray:
+    if kind == "words":
+        return split_at_white_space(pc.replace_substring_regex(texts, _CLOSING_MARKS, r"\1 \2"))
+    lists = [
+        re.split(rb"(?<=[!-~])(?= )", text) if kind == "leading_spaces" else [text]
+        for text in texts.to_pylist()
+    ]
+    return pa.array(lists, pa.list_(pa.binary()))
 
 
 def _kind(definition: dict) -> str:
@@ -93,12 +95,12 @@ def _kind(definition: dict) -> str:
 
 
 def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
-    """What normalizing and pre-tokenizing make of each letter of a plain chunk."""
+    """What normalizing and pre-tokenizing make of each letter of a plain word."""
     normalize = str if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str
     return {
         code: tokenizer.pre_tokenizer.pre_tokenize_str(normalize(chr(code)))[0][0]
         for code in range(256)
-        if _PLAIN_CHUNK.fullmatch(chr(code))
+        if _PLAIN_WORD.fullmatch(chr(code))
     }
 
 

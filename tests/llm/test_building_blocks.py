@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse import folders
+from tallyhouse.llm.chunks import ChunkMemo, split_at_white_space
 from tallyhouse.llm.graphs import connected_components, local_roots
 from tallyhouse.llm.ordering import with_next
 from tallyhouse.llm.storage import scratch
@@ -51,6 +53,33 @@ def test_a_memo_stays_within_its_capacity():
     assert list(memo) == ["c"]
 
 
+def bracketed(chunk):
+    return b"[%s]" % chunk if chunk else b""
+
+
+# Garbled bytes, made up for the test; many are not UTF-8.
+GARBLED = st.lists(st.sampled_from(b"ab \t\n\x0b\x1c\x00\xa0\xff"), max_size=12).map(bytes)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(GARBLED, max_size=5), max_size=5), st.sampled_from([0, 60, 10_000]))
+def test_remembering_chunks_changes_no_result(batches, capacity):
+    memo = ChunkMemo(bracketed, capacity)
+    for texts in batches:
+        sliced = pa.array([b"before", *texts, b"after"]).slice(1, len(texts))
+        expected = [b"".join(map(bracketed, text.split())) for text in texts]
+        assert memo.translate(split_at_white_space(sliced)) == expected
+
+
+def test_a_full_chunk_memo_keeps_the_frequent_chunks():
+    computed = []
+    memo = ChunkMemo(lambda chunk: computed.append(chunk) or chunk, capacity=8000)
+    for at in range(1000):
+        (found,) = memo.translate(split_at_white_space(pa.array([f"the w{at}"])))
+        assert found == b"thew%d" % at and memo.entries.nbytes <= 8000
+    assert len(computed) == len(set(computed)) == 1001
+
+
 def test_scratch_tables_are_removed(spark):
     with scratch(spark) as keep:
         (file, *_) = keep(spark.range(3)).inputFiles()
