@@ -101,16 +101,18 @@ def column_changes(raw: DataFrame, revisions: DataFrame, spec: Spec = HOUSEHOLD)
 
     A revision replaces a whole row, so a feed that leaves a field out blanks good answers. That
     shows here as a large ``n_blanked``, even where the rates hardly move.
+
+    Both sides cross the join packed, and only the rows that match are spelled out.
     """
     def values(name: str) -> Column:
         return F.array(*[F.col(column).cast("string") for column in spec.columns]).alias(name)
 
     winners = materialise(winning_revisions(revisions, spec))
     stored = to_packed(dated(raw, spec), ["row_id"], spec)
-    replaced = stored.join(broadcast_if_small(winners.select("row_id")), "row_id", "semi")
-    pairs = unpack(compiled_apart(replaced)).select("row_id", values("old")).join(
-        unpack(winners).select("row_id", values("new")), "row_id"
-    )
+    revised = winners.select("row_id", F.struct(*stored.drop("row_id").columns).alias("revised"))
+    matched = stored.join(broadcast_if_small(revised), "row_id")
+    replaced = unpack(compiled_apart(matched)).select(values("old"), "revised.*")
+    pairs = unpack(compiled_apart(replaced)).select("old", values("new"))
     names = F.posexplode(constant_array(spec.columns)).alias("at", "column_name")
     before, after = F.get("old", "at"), F.get("new", "at")
     effects = {

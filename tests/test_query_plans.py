@@ -6,6 +6,8 @@ import pytest
 
 from tallyhouse.catalogue import QUERIES
 from tallyhouse.operators.decoding import dated, decode_rows, split_by_faults, to_packed
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
+from tallyhouse.plain_sql import statements
 from tallyhouse.questionnaire import HOUSEHOLD, PARTITION, PERIOD, SYMPTOMS
 from tallyhouse.sinks.tree import replace_partitions
 from tallyhouse.sources import deliveries
@@ -14,7 +16,7 @@ from tallyhouse.sources.deliveries import describe_files, packed_lines, read_del
 from tallyhouse.sources.tables import RAW, read_table
 from tallyhouse.sources.tree import in_partitions, read_tree
 from tallyhouse.workspace import session_settings
-from tests.support import AUGUST, JULY, curated, physical_plan, write_files
+from tests.support import AUGUST, JULY, assert_matches_sql, curated, physical_plan, write_files
 
 # The JVM never compiles a longer method, and interprets it many times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -56,6 +58,21 @@ def test_wide_joins_stay_compiled(spark, small_data, name):
     assert longest_method(QUERIES[name](spark, small_data)) < LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("name", ["revision_impact", "revision_column_changes"])
+def test_revisions_over_the_limit_are_never_broadcast(spark, odd_data, name):
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        result = QUERIES[name](spark, odd_data)
+    assert "Broadcast" not in physical_plan(result)
+    assert longest_method(result) < LONGEST_COMPILED_METHOD
+    assert_matches_sql(result, odd_data, statements()[name])
+
+
+def test_revisions_within_the_limit_are_broadcast_once_and_packed(spark, odd_data):
+    plan = physical_plan(QUERIES["revision_column_changes"](spark, odd_data))
+    assert plan.count("BroadcastExchange") == 1
+    assert "Sim" not in plan.partition("BroadcastExchange")[2]
+
+
 @pytest.mark.parametrize("name, shuffles", {
     "curate_standardised": 0,
     "report_symptom_prevalence": 1,
