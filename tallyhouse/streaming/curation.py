@@ -9,7 +9,7 @@ from tallyhouse.functions.periods import has_period
 from tallyhouse.operators.decoding import dated, to_packed
 from tallyhouse.operators.packing import unpack
 from tallyhouse.questionnaire import HOUSEHOLD
-from tallyhouse.sinks.tree import clustered, write_settings
+from tallyhouse.sinks.tree import clustered, stream_write_settings
 from tallyhouse.spec import Spec
 from tallyhouse.streaming.runner import StreamOptions, start
 
@@ -27,7 +27,8 @@ def start_curation(
     curated = unpack(clustered(to_packed(dated(raw, spec), ["row_id"], spec), partition_by))
     to_tree = curated.writeStream.format("parquet").partitionBy(*partition_by)
     to_quarantine = raw.where(~has_period(spec)).writeStream.format("parquet")
+    settings = stream_write_settings(spark)
     return [
-        start(spark, to_tree.option("path", target), options, "curated", write_settings(spark)),
+        start(spark, to_tree.option("path", target), options, "curated", settings),
         start(spark, to_quarantine.option("path", quarantine), options, "quarantine"),
     ]
