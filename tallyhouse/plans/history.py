curated_version_history: number versions in one shuffle

Symptom: Building the history shuffled over five times the size of its input.
Evidence: Every record went through the steps meant for very busy ones: a range sort, two border tables and two windows, seven shuffles of about 2.5 million rows each on 0.04 GB.
Fix: Compare and number a record's versions in one shuffle and one sort. Only records with over 100,000 revisions are still shared among tasks by range.
Effect: at 1 GB of input CPU 1147 -> 597 s, shuffle 2.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.49 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 369 MB; at 6 GB of input CPU 4729 -> 2315 s, shuffle 18.30 -> 5.36 GB, spill 0.93 -> 0.00 GB, read 3.79 -> 3.04 GB, longest task 56 -> 57 s, peak JVM execution memory of a task 1141 -> 302 MB; with hot keys, at 1 GB of input CPU 1059 -> 624 s, shuffle 2.97 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.49 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 369 MB.

@@ -1,7 +1,8 @@
 """Every version of each corrected record, with the time in which it was valid.
 
-One record may have a third of all revisions. So versions are sorted into ranges, windows see one
-range at a time, and what crosses a range's border travels in a table of a few rows for each range.
+A record's versions meet in one shuffle, and are compared and numbered in one sort. But one record
+may have a third of all revisions. The versions of such busy records are sorted into ranges, windows
+see one range at a time, and what crosses a border travels in a table of a few rows for each range.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.counts import count_by
 from tallyhouse.operators.decoding import dated, to_packed
 from tallyhouse.operators.packing import unpack
 from tallyhouse.operators.revisions import VERSION, rejected_revisions
@@ -20,6 +22,9 @@ from tallyhouse.sources.tree import read_tree
 from tallyhouse.spec import Spec
 from tallyhouse.workspace import materialise
 
+# Up to so many revisions, some 10 MB in a sort, a record is not worth sharing among tasks.
+BUSY_REVISIONS = 100_000
+
 _TURN = ("is_revision", *VERSION)
 _STRETCH = ["row_id", "range"]
 
@@ -61,11 +66,47 @@ def version_history(raw: DataFrame, revisions: DataFrame, spec: Spec = HOUSEHOLD
     versions = landed.unionByName(revised, allowMissingColumns=True).withColumn(
         "is_revision", F.col("revision_id").isNotNull()
     )
-    ranged = versions.repartitionByRange("row_id", *_TURN)
-    changes = _changes(materialise(ranged.withColumn("range", F.spark_partition_id())), content)
-    numbered = unpack(_numbered(materialise(changes)))
+    if busy := _busy_records(usable):
+        is_busy = F.col("row_id").isin(busy)
+        others = _by_record(versions.where(F.col("row_id").isNull() | ~is_busy), content)
+        shared = _by_range(versions.where(is_busy), content)
+        numbered = others.unionByName(shared, allowMissingColumns=True)
+    else:
+        numbered = _by_record(versions, content)
     validity = "version_no", "revision_id", "valid_from", "valid_to", "is_current"
-    return numbered.select("row_id", *validity, *spec.columns)
+    return unpack(numbered).select("row_id", *validity, *spec.columns)
+
+
+def _busy_records(revisions: DataFrame) -> list[int]:
+    """The ids of the records to share among tasks: at most one for each shuffle partition.
+
+    A record that is not among that many busiest has no more than a partition's share of revisions.
+    """
+    n_partitions = int(revisions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = count_by(revisions, ["row_id"]).where(F.col("n") > BUSY_REVISIONS)
+    return [row.row_id for row in busy.orderBy(F.desc("n"), "row_id").take(n_partitions)]
+
+
+def _by_record(versions: DataFrame, content: list[str]) -> DataFrame:
+    """The numbered changes, with each record in one task."""
+    values, in_turn = F.struct(*content), Window.partitionBy("row_id").orderBy(*_TURN)
+    compared = versions.withColumns({
+        "is_change": ~values.eqNullSafe(F.lag(values).over(in_turn)),
+        "valid_from": F.greatest("revised_at", F.max("landed_at").over(in_turn)),
+    })
+    return compared.where("is_change").withColumns({
+        "version_no": F.row_number().over(in_turn),
+        "valid_to": F.lead("valid_from").over(in_turn),
+        "is_current": F.lead("is_change").over(in_turn).isNull(),
+    })
+
+
+def _by_range(versions: DataFrame, content: list[str]) -> DataFrame:
+    """Like :func:`_by_record`, with each record shared among tasks."""
+    # Spark reads the rows once to choose the borders and once more to shuffle them.
+    ranged = materialise(versions).repartitionByRange("row_id", *_TURN)
+    changes = _changes(materialise(ranged.withColumn("range", F.spark_partition_id())), content)
+    return _numbered(materialise(changes))
 
 
 def _changes(versions: DataFrame, content: list[str]) -> DataFrame:

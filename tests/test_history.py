@@ -1,14 +1,26 @@
 """The history of corrected records, also when one record has most of the revisions."""
 
+from collections import Counter
 from datetime import timedelta
 
-from tallyhouse.plans.history import as_of, build_history
-from tallyhouse.sources.tables import REVISIONS
+import pytest
+
+from tallyhouse.plain_sql import statements
+from tallyhouse.plans.history import as_of, build_history, version_history
+from tallyhouse.sources.tables import RAW, REVISIONS, read_table
 from tallyhouse.workspace import session_settings
-from tests.support import bag, frame, raw, revision_rows, utc
+from tests.support import assert_matches_sql, bag, frame, physical_plan, raw, revision_rows, utc
+
+BUSY_REVISIONS = "tallyhouse.plans.history.BUSY_REVISIONS"
+
+
+@pytest.fixture(params=["by_record", "by_range"])
+def either_way(request, monkeypatch):
+    if request.param == "by_range":
+        monkeypatch.setattr(BUSY_REVISIONS, 1)
 
 
-def test_a_hot_record_is_numbered_across_ranges(spark, folder):
+def test_a_hot_record_is_numbered_across_ranges(spark, folder, either_way):
     times = [utc(2020, 9, 1) + timedelta(minutes=at) for at in range(900)]
     codes = ["1" if at < 400 else "21"[at // 3 % 2] for at in range(900)]
     feed = revision_rows(
@@ -31,3 +43,42 @@ def test_a_hot_record_is_numbered_across_ranges(spark, folder):
     for at in (0, 402, 405, 899):
         label = {"1": "Sim", "2": "Não"}[codes[at]]
         assert bag(as_of(history, times[at]), "febre") == {(label,): 1}
+
+
+def test_landed_rows_are_read_shuffled_and_sorted_once(spark, small_data):
+    tables = (read_table(spark, small_data, name) for name in (RAW, REVISIONS))
+    plan = physical_plan(version_history(*tables))
+    # The second scan and the second shuffle are those of the revisions alone.
+    assert [plan.count(step) for step in ("FileScan", "Exchange", "Sort [")] == [2, 2, 1]
+
+
+def test_a_busy_record_is_shared_among_tasks(spark, monkeypatch):
+    monkeypatch.setattr(BUSY_REVISIONS, 100)
+    feed = revision_rows([{"row_id": 0, "b0011": "12"[at % 2]} for at in range(800)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = version_history(raw(spark, [{}, {}]), frame(spark, REVISIONS, feed))
+        placed = history.selectExpr("spark_partition_id() AS task", "version_no").collect()
+    tasks = Counter(row.task for row in placed)
+    assert tasks.total() == 802 and max(tasks.values()) < 500
+
+
+def test_dirty_tables_give_the_same_history_either_way(spark, odd_data, either_way):
+    history = version_history(*(read_table(spark, odd_data, name) for name in (RAW, REVISIONS)))
+    assert_matches_sql(history, odd_data, statements()["curated_version_history"])
+
+
+def test_null_and_repeated_ids_make_one_record_each(spark, either_way):
+    later, revised = utc(2020, 8, 9), utc(2020, 9, 1)
+    landed = raw(spark, [{"row_id": None}] * 2 + [{}, {"row_id": 2, "landed_at": later}, {}])
+    feed = revision_rows([
+        {"row_id": 2, "revised_at": revised, "b0011": "1"}, {"row_id": 7}, {"row_id": None}
+    ])
+    history = version_history(landed, frame(spark, REVISIONS, feed * 2))
+    found = history.select(history.columns[:6]).orderBy("row_id", "version_no").toArrow()
+    assert [tuple(row.values()) for row in found.to_pylist()] == [
+        (None, 1, None, utc(2020, 8, 1), None, True),
+        (2, 1, None, later, revised, False),
+        (2, 2, 0, revised, None, True),
+        (4, 1, None, utc(2020, 8, 1), None, True),
+        (7, 1, 1, None, None, True),
+    ]
