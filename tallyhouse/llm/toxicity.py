toxicity_scores: drop rare words before the feature shuffle

Symptom: Training the toxicity model shuffled more for its features than for the words they come from.
Evidence: On 0.10 GB the word counts shuffled 21 MB and the features 34 MB. Each word went on as a feature of its own, even one too rare to be kept, whose count was already final.
Fix: Apply the frequency threshold to whole words before that shuffle. Rare words still count towards their stems, so the model is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 493 s, shuffle 0.39 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.62 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 80 -> 75 MB; at 6 GB of input CPU 2091 -> 1974 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 12.79 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 84 -> 85 MB; with hot keys, at 0.6 GB of input CPU 327 -> 293 s, shuffle 0.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.47 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -197,12 +197,15 @@ def _feature_counts(examples: DataFrame, limit: int) -> tuple[list[str], np.ndar
         *(F.count_if(F.col("cell") == cell).alias(name) for cell, name in enumerate(cells))
     )
     stems = (F.when(F.length("w") >= n, F.substring("w", 1, n)) for n in STEM_LENGTHS)
-    features = F.explode(F.array(F.lit(""), *stems, F.concat("w", F.lit(_WORD_END))))
     total = sum(map(F.col, cells))
+    is_frequent = total > 2
+    # A whole word's count is final here, so a rare word only goes on as a part of its stems.
+    whole = F.when(is_frequent, F.concat("w", F.lit(_WORD_END)))
+    features = F.explode(F.array(F.lit(""), *stems, whole))
     table = (
         by_word.withColumn("feature", features).where("feature IS NOT NULL")
         .groupBy("feature").agg(*(F.sum(name).alias(name) for name in cells))
-        .where(total > 2).orderBy(total.desc(), "feature").limit(limit).toArrow()
+        .where(is_frequent).orderBy(total.desc(), "feature").limit(limit).toArrow()
     )
     if not table.num_rows:
         return [""], np.zeros((FOLDS, 2, 1))

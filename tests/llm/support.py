@@ -36,3 +36,11 @@ def least_reachable(nodes, links):
 def runs_python(df) -> bool:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return any(word in plan for word in ("Python", "Pandas", "InArrow"))
+
+
+def shuffle_metrics(df, metric: str) -> list[int]:
+    """``metric`` of each shuffle, last first, once ``df`` has run without adaptive execution."""
+    steps = [df._jdf.queryExecution().executedPlan()]
+    for step in steps:
+        steps += [step.children().apply(at) for at in range(step.children().size())]
+    return [step.metrics().apply(metric).value() for step in steps if step.nodeName() == "Exchange"]

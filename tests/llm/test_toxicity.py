@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import queries, toxicity
 from tallyhouse.llm.segments import ChanceLaw, maximal_segments
 from tallyhouse.llm.tables import LABELS, read_corpus
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
 from tallyhouse.sources.tables import control_frame
-from tests.llm.support import documents, random_words
+from tallyhouse.workspace import session_settings
+from tests.llm.support import documents, random_words, shuffle_metrics
 
 # Insults made up for the tests.
 INSULTS = ["grumblewort", "grumblesnout", "grumblepot"]
@@ -77,6 +78,23 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert score_toxicity(docs, model).first().score < 0.5
 
 
+@pytest.fixture
+def plans_fixed_in_advance(spark):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def test_rare_words_are_only_shuffled_on_as_stems(spark, monkeypatch, plans_fixed_in_advance):
+    texts = ["walks to", "walked to", "Walking to", "", None, " ".join(map(str, range(100)))]
+    rows = [(0, text, 0) for text in texts]
+    examples = control_frame(spark, rows, "y int, text string, fold int")
+    fetched, fetch = [], type(examples).toArrow
+    monkeypatch.setattr(type(examples), "toArrow", lambda df: fetched.append(df) or fetch(df))
+    features, counts = toxicity._feature_counts(examples, 100)
+    assert dict(zip(features, counts[0, 0])) == {"": 106, "to$": 3, "wal": 3, "walk": 3}
+    assert shuffle_metrics(fetched[0], "shuffleRecordsWritten")[0] < 50
+
+
 def test_held_out_precision_and_recall(spark, large_data):
     scored = queries.toxicity_scores(spark, large_data)
     found = scored.join(read_corpus(spark, large_data, LABELS), "doc_id").collect()
