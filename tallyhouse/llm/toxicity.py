toxicity_scores: shuffle only texts that have relatives

Symptom: Training shuffled every labelled text in full, only to keep one of each family of near copies.
Evidence: On 0.51 GB that step wrote 173 MB, the largest shuffle, yet 68,199 of its 77,238 rows were kept.
Fix: Store the texts with their family, count the families by their number alone, and compare only those with several texts. Their list follows max_examples, and is measured before it is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 472 -> 493 s, shuffle 0.39 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.62 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 80 -> 75 MB; at 6 GB of input CPU 2091 -> 1974 s, shuffle 0.62 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 12.45 -> 12.79 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 84 -> 85 MB; with hot keys, at 0.6 GB of input CPU 327 -> 293 s, shuffle 0.16 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.47 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 73 -> 71 MB.

@@ -26,11 +26,13 @@ from tallyhouse.llm.chunks import ChunkMemo, split_at_white_space
 from tallyhouse.llm.columns import text_or_empty
 from tallyhouse.llm.segments import ChanceLaw, maximal_segments
 from tallyhouse.llm.shingles import shingle_sets
-from tallyhouse.llm.storage import scratch
+from tallyhouse.llm.storage import Keep, scratch
 from tallyhouse.llm.tasks import map_columns, per_worker
+from tallyhouse.operators.joins import broadcast_if_small
 
 FOLDS = 4
 STEM_LENGTHS = range(3, 9)
+TEXT_BYTES_PER_TASK = 8 * 1024 * 1024
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _WORD_END = "$"
@@ -91,11 +93,7 @@ def train_toxicity(
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).dropna()
     labelled = texts.join(F.broadcast(chosen), "id").drop("id")
     with scratch(docs.sparkSession) as keep:
-        examples = keep(
-            map_columns(labelled, ["text"], _with_family, "text string, family long")
-            .groupBy("family", "y").agg(F.min("text").alias("text"))
-            .select("y", "text", F.pmod("family", F.lit(FOLDS)).alias("fold"))
-        )
+        examples = _examples(labelled, keep)
         features, counts = _feature_counts(examples, training.max_features)
         parents, totals = _parents(features), counts.sum(0)
         without_fold = np.stack([_weights(totals - fold, parents, training) for fold in counts])
@@ -185,6 +183,26 @@ def _with_family(texts: pa.Array) -> tuple[pa.Array, list[int]]:
     return texts, [int(tokens[:1].sum()) for tokens in shingle_sets(texts, 3)]
 
 
+def _examples(labelled: DataFrame, keep: Keep) -> DataFrame:
+    """The least ``text`` of each family and label ``y``, with its ``fold``.
+
+    A text that is alone in its family has nothing to be compared with, and is never shuffled.
+    """
+    found = map_columns(labelled, ["text"], _with_family, "text string, family long")
+    texts = keep(found.withColumn("n_bytes", F.octet_length("text")))
+    repeated = texts.groupBy("family").count().where("count > 1").select("family")
+    shared = broadcast_if_small(keep(repeated))
+    alone, related = (texts.join(shared, "family", how) for how in ("anti", "semi"))
+    least = keep(related.groupBy("family", "y").agg(F.min("text").alias("text")))
+    examples = alone.drop("n_bytes").unionByName(least)
+
+    # A large corpus leaves a few texts in each of many files, too few to combine their words.
+    n_bytes = texts.select(F.sum("n_bytes")).first()[0] or 0
+    n_cores = labelled.sparkSession.sparkContext.defaultParallelism
+    gathered = examples.coalesce(max(n_cores, math.ceil(n_bytes / TEXT_BYTES_PER_TASK)))
+    return gathered.select("y", "text", F.pmod("family", F.lit(FOLDS)).alias("fold"))
+
+
 def _feature_counts(examples: DataFrame, limit: int) -> tuple[list[str], np.ndarray]:
     """Features, and their uses by fold, label and feature. A text uses each word once at most.
 

@@ -8,13 +8,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallyhouse.llm import queries, toxicity
+from tallyhouse.llm import queries, storage, toxicity
 from tallyhouse.llm.segments import ChanceLaw, maximal_segments
 from tallyhouse.llm.tables import LABELS, read_corpus
 from tallyhouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.sources.tables import control_frame
 from tallyhouse.workspace import session_settings
-from tests.llm.support import documents, random_words, shuffle_metrics
+from tests.llm.support import bag, documents, random_words, shuffle_metrics
 
 # Insults made up for the tests.
 INSULTS = ["grumblewort", "grumblesnout", "grumblepot"]
@@ -95,6 +96,32 @@ def test_rare_words_are_only_shuffled_on_as_stems(spark, monkeypatch, plans_fixe
     assert shuffle_metrics(fetched[0], "shuffleRecordsWritten")[0] < 50
 
 
+def test_texts_without_relatives_are_not_shuffled(spark, monkeypatch, plans_fixed_in_advance):
+    rng = random.Random(3)
+    texts = [" ".join(random_words(rng, 500)) for _ in range(100)]
+    docs = documents(spark, enumerate(texts + texts[:2]))
+    labels = control_frame(spark, [(at, at % 2) for at in range(102)], "doc_id long, toxic int")
+    shuffled, write = [], storage._write
+
+    def measured(df, path):
+        df.collect()
+        shuffled.extend(shuffle_metrics(df, "dataSize"))
+        return write(df, path)
+
+    monkeypatch.setattr(storage, "_write", measured)
+    train_toxicity(docs, labels)
+    assert 0 < sum(shuffled) < sum(map(len, texts)) / 5
+
+
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_LIMIT_SETTING: "0"}])
+def test_each_family_gives_its_least_text_for_each_label(spark, settings):
+    kept = [(0, ""), (0, "A b c"), (1, "a b c"), (0, "all alone"), (1, "x y z"), (0, "x y z")]
+    dropped = [(0, ""), (0, " \n"), (0, "a b c")] + [(1, "a b c")] * 50
+    labelled = control_frame(spark, dropped + kept, "y int, text string")
+    with session_settings(spark, settings), storage.scratch(spark) as keep:
+        assert bag(toxicity._examples(labelled, keep).drop("fold").collect()) == bag(kept)
+
+
 def test_held_out_precision_and_recall(spark, large_data):
     scored = queries.toxicity_scores(spark, large_data)
     found = scored.join(read_corpus(spark, large_data, LABELS), "doc_id").collect()
